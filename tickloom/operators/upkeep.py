@@ -1,0 +1,131 @@
+"""Upkeep of stored trades: compacting, repairing, summarising and expiring. Every job can be run again."""
+
+from collections.abc import Sequence
+from datetime import date
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.clock import DAY, HOUR, utc_date
+from tickloom.functions.values import UNKNOWN_DAY, trade_day
+from tickloom.operators.bars import bar_schema, merge_bars, time_bars
+from tickloom.operators.messages import decode_messages, good_records, rejected_messages, without_good_bytes
+from tickloom.operators.rows import repeat_rows
+from tickloom.operators.trades import is_valid_record, valid_trades
+from tickloom.schemas import TOTAL, TRADE_COLUMNS, TRADE_SCHEMA
+from tickloom.sources.scratch import materialize
+from tickloom.sources.tables import AppendTable, RevisedTable
+
+
+def trades_by_day(spark: SparkSession, path: str, **options) -> RevisedTable:
+    """The five-string trades by ``trade_day``, sorted so that lookups by symbol and time skip row groups."""
+    partition = ("trade_day", trade_day(F.col("timestamp")))
+    return RevisedTable(spark, path, TRADE_SCHEMA, partition, sort_by=("symbol", "timestamp"), **options)
+
+
+def daily_bar_table(spark: SparkSession, path: str) -> RevisedTable:
+    """Daily bars with the labels of the increments that created and last revised each."""
+    schema = f"symbol string, start_ms bigint, {bar_schema()}, created_by string, revised_by string"
+    return RevisedTable(spark, path, schema, ("trade_date", utc_date("start_ms")))
+
+
+def hourly_archive(spark: SparkSession, path: str) -> AppendTable:
+    """What remains of expired trades. Trades that turn up after their hour has expired add a further row."""
+    return AppendTable(spark, path, f"symbol string, hour_start timestamp, trades bigint, volume {TOTAL}")
+
+
+def compact(records: DataFrame, table: RevisedTable) -> None:
+    """Rewrite the days of ``records`` as few files. Readers switch only if the row counts agree."""
+    table.replace(records, f"compact-{uuid4().hex}", expected_rows=records.count())
+
+
+def missing_records(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The copies of each record that ``expected`` has more often than ``stored``.
+
+    This is ``exceptAll``, except that a huge group of copies is written out by many tasks.
+    """
+    weighted = expected.select(*TRADE_COLUMNS, F.lit(1).alias("copies")).unionByName(
+        stored.select(*TRADE_COLUMNS, F.lit(-1).alias("copies"))
+    )
+    balance = weighted.groupBy(*TRADE_COLUMNS).agg(F.sum("copies").alias("copies"))
+    return repeat_rows(balance, "copies").drop("copy")
+
+
+def backfill(table: AppendTable, messages: DataFrame, quarantine: AppendTable) -> DataFrame:
+    """Append the messages' records that the table lacks, keeping real repeats, and return them.
+
+    Bad messages go to the quarantine unless they are there already.
+    """
+    label = f"backfill-{uuid4().hex}"
+    decoded = materialize(without_good_bytes(decode_messages(messages)), "decoded-messages")
+    rejected = rejected_messages(decoded).join(quarantine.read(), ["topic", "partition", "offset"], "left_anti")
+    quarantine.append(rejected.hint("rebalance"), label)
+    missing = materialize(missing_records(table.read(), good_records(decoded)), "missing-records")
+    table.append(missing, label)
+    return missing
+
+
+def rebuild_days(table: RevisedTable, records: DataFrame, days: Sequence[date]) -> None:
+    """Replace whole days with those of ``records``. A day that has no records ends up empty."""
+    names = [day.isoformat() for day in days]
+    fresh = records.select(*TRADE_COLUMNS).where(trade_day(F.col("timestamp")).isin(names))
+    table.replace(fresh, f"rebuild-{uuid4().hex}", names)
+
+
+def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each day's rows and distinct symbols in two states of the trade table."""
+
+    def counts(records: DataFrame, state: str) -> DataFrame:
+        return records.groupBy(trade_day(F.col("timestamp")).alias("trade_day")).agg(
+            F.count("*").alias(f"rows_{state}"), F.count_distinct("symbol").alias(f"symbols_{state}")
+        )
+
+    both = counts(before, "before").join(counts(after, "after"), "trade_day", "full").fillna(0)
+    return both.select("trade_day", "rows_before", "rows_after", "symbols_before", "symbols_after")
+
+
+def merge_into_daily_bars(table: RevisedTable, trades: DataFrame, label: str) -> None:
+    """Add an increment of valid trades, once per ``label``, rewriting only the days that it touches."""
+    day = ("symbol", "start_ms")
+    provenance = [
+        F.coalesce(F.max("created_by"), F.lit(label)).alias("created_by"),
+        F.when(F.bool_or(F.isnull("revised_by")), label).otherwise(F.max("revised_by")).alias("revised_by"),
+    ]
+    unlabelled = F.lit(None).cast("string")
+    bars = time_bars(trades, DAY).withColumns({"created_by": unlabelled, "revised_by": unlabelled})
+    table.upsert(bars, label, lambda both: merge_bars(both, *day, extra=provenance))
+
+
+def expire(table: RevisedTable, archive: AppendTable, cutoff: date) -> None:
+    """Fold the valid trades of the days before ``cutoff`` into hourly totals. Invalid rows stay.
+
+    The archive is written first, under a label that stays the same until the trades are gone from the table.
+    If a run fails between the two steps, run it again before anything else changes the table.
+    """
+    days = [day for day in table.partitions() if day != UNKNOWN_DAY and day < cutoff.isoformat()]
+    old = table.read(days)
+    expired = valid_trades(old)
+    if expired.isEmpty():
+        return
+    label = f"expire-{cutoff}-from-revision-{table.revision()}"
+    hours = time_bars(expired, HOUR).select(
+        "symbol", F.timestamp_millis("start_ms").alias("hour_start"), "trades", "volume"
+    )
+    archive.append(hours, label)
+    table.replace(old.where(~is_valid_record()), label, days)
+
+
+def retention_report(records: DataFrame, archived: DataFrame) -> DataFrame:
+    """Per symbol, day and tier, the rows kept and the trades and volume that they stand for."""
+    live = valid_trades(records).select(
+        "symbol", "time_ms", F.lit("live").alias("tier"), F.lit(1).alias("trades"), "volume"
+    )
+    archive = archived.select(
+        "symbol", F.unix_millis("hour_start").alias("time_ms"), F.lit("archive").alias("tier"), "trades", "volume"
+    )
+    return (
+        live.unionByName(archive)
+        .groupBy("symbol", utc_date("time_ms").alias("trade_date"), "tier")
+        .agg(F.count("*").alias("rows_kept"), F.sum("trades").alias("trades"), F.sum("volume").alias("volume"))
+    )
