@@ -7,6 +7,7 @@ is wrapped in a document that only parses to its end if the text is one value. A
 
 import re
 from collections.abc import Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Printable ASCII without escapes. Java matches a class of single characters five times faster than one of ranges.
+_PLAIN_CHARACTERS = "".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\')
+_PLAIN_STRING = f'"[{re.escape(_PLAIN_CHARACTERS)}]*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
@@ -36,21 +40,35 @@ def _quote_fractions(text: Column, keys: Iterable[str]) -> Column:
     return F.when(text.rlike(r":\s*+-?\d++[.eE]"), quoted).otherwise(text)
 
 
-def parse_record(text: Column, keys: Sequence[str]) -> Column:
-    """Parse the given top-level keys as texts. Compute this once and read it with :func:`record_of`."""
+def _parsed_record(text: Column, keys: Sequence[str]) -> Column:
+    def only_value(parsed: Column) -> Column:
+        whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.array_size(parsed["values"]) == 1)
+        return F.when(whole, F.get(parsed["values"], 0))
+
     fields = ", ".join(f"`{key}`: string" for key in keys)
     schema = f"values array<struct<{fields}>>, closed boolean, corrupt string"
-    return F.from_json(_wrapped(_quote_fractions(text, keys)), schema, _STRICT)
+    # Handing the parse to a function evaluates it once, however often the function reads it.
+    return F.transform(F.array(F.from_json(_wrapped(_quote_fractions(text, keys)), schema, _STRICT)), only_value)[0]
+
+
+def _plain_record_pattern(keys: Sequence[str]) -> str:
+    """Matches an object of plain strings that starts with ``keys`` and does not repeat them."""
+    names = [re.escape(key) for key in keys]
+    wanted = ", ?".join(f'"{name}": ?{_PLAIN_STRING}' for name in names)
+    other = f', ?(?!"(?:{"|".join(names)})"){_PLAIN_STRING}: ?{_PLAIN_STRING}'
+    return rf"\A\{{{wanted}(?:{other})*+\}}\z"
 
 
-def record_of(parsed: Column) -> Column:
-    """The struct of texts, or null unless exactly one JSON object was parsed.
+def text_record(data: Column, keys: Sequence[str]) -> Column:
+    """The given top-level keys as a struct of texts, or null unless ``data`` is exactly one UTF-8 JSON object.
 
-    Strings stay, other values give their JSON text, and JSON null and absent keys give null. Of a repeated
-    key the last value counts.
+    Strings stay, other values give their JSON text, and JSON null and absent keys give null. Of a repeated key
+    the last value counts. A record in the usual form is cut at its quotes, which is cheaper than parsing it.
     """
-    whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.array_size(parsed["values"]) == 1)
-    return F.when(whole, F.get(parsed["values"], 0))
+    text = data.cast("string")
+    quoted = (F.substring_index(F.substring_index(text, '"', 4 * place), '"', -1) for place in count(1))
+    plain = F.struct(*(value.alias(key) for key, value in zip(keys, quoted)))
+    return F.when(text.rlike(_plain_record_pattern(keys)), plain).otherwise(_parsed_record(utf8_text(data), keys))
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:

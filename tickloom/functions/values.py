@@ -8,7 +8,6 @@ from tickloom.schemas import AMOUNT, NULL_TEXT
 
 UNKNOWN_DAY = "unknown"
 
-_EPOCH_MILLIS = r"\A[0-9]{13}\z"
 _CODE_LIST = r"\A\[(?:'[A-Za-z0-9]++'(?:, '[A-Za-z0-9]++')*+)?\]\z"
 _HUGE_EXPONENT = r"[eE][+-]?0*+[0-9]{4}"
 
@@ -28,7 +27,9 @@ def amount(text: Column) -> Column:
 
 def epoch_millis(text: Column) -> Column:
     """A trade time. Only 13 digits count, which keeps out seconds and microseconds."""
-    return F.when(text.rlike(_EPOCH_MILLIS), text.try_cast("bigint"))
+    # Behind a leading 1, nothing but 13 digits makes a number of 14. That is cheaper than a regex.
+    millis = F.concat(F.lit("1"), text).try_cast("bigint") - 10**13
+    return F.when((millis >= 0) & (F.octet_length(text) == 13), millis)
 
 
 def trade_day(text: Column) -> Column:

@@ -28,8 +28,9 @@ def _list_item_text(item: Column) -> Column:
 
 def feed_text(value: Column) -> Column:
     """A variant as messages spell it: ``None`` for null, ``['1', '12']`` for a list, else its text."""
+    text = _scalar_text(value)
     items = F.array_join(F.transform(value.try_cast("array<variant>"), _list_item_text), ", ")
-    return F.coalesce(F.concat(F.lit("["), items, F.lit("]")), _scalar_text(value))
+    return F.when(text.startswith("["), F.coalesce(F.concat(F.lit("["), items, F.lit("]")), text)).otherwise(text)
 
 
 def printable(data: Column) -> Column:

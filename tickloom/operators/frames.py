@@ -59,7 +59,7 @@ def frame_trades(
     element = F.col("element")
     trades = parsed.select(*origin, F.posexplode(elements).alias("position", "element")).where(_is_trade(element))
     if symbols is not None:
-        trades = trades.where(json_text.string_value(element["s"]).isin(*symbols))
+        trades = trades.where(element["s"].try_cast("string").isin(*symbols))
     return trades.select(
         *origin,
         "position",

@@ -33,8 +33,7 @@ def decode_messages(messages: DataFrame, extra_fields: Sequence[str] = ()) -> Da
     """
     text = json_text.utf8_text(F.col("value"))
     trade = F.col("trade")
-    decoded = compute_once(messages, trade=json_text.parse_record(text, [*TRADE_COLUMNS, *extra_fields]))
-    decoded = decoded.withColumn("trade", json_text.record_of(trade))
+    decoded = compute_once(messages, trade=json_text.text_record(F.col("value"), [*TRADE_COLUMNS, *extra_fields]))
     # A null field may be absent or JSON null. Only those few messages are read again, to list their keys.
     has_null_field = F.concat(*(trade[name] for name in TRADE_COLUMNS)).isNull()
     absent = json_text.absent_keys(F.json_object_keys(text), TRADE_COLUMNS)

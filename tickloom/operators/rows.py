@@ -14,11 +14,10 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for expressions that are too costly to evaluate twice.
 
     The optimizer copies a projected expression into every filter on it. It does not look through a generator,
-    so the columns are produced by one that yields exactly one row.
+    so the columns are passed through one that yields exactly one row.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(computed)))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def with_json(rows: DataFrame, name: str, text: Column, verbatim_keys: Iterable[str] = ()) -> DataFrame:

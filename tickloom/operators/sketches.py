@@ -11,7 +11,7 @@ from tickloom.sources.scratch import materialize
 
 PRICE_SKETCH_SCHEMA = "symbol string, trades bigint, sketch binary, trade_date date"
 
-# At most 8 KiB per sketch, for a standard error of 0.8 percent.
+# One byte per bucket makes 16 KiB per sketch, for a standard error of 0.8 percent.
 _SKETCH_LOG_BUCKETS = 14
 # Below this, a volume has at most 15 digits and survives the way through a double.
 _EXACT_AS_DOUBLE = 10**7

@@ -18,10 +18,10 @@ from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import AppendTable, RevisedTable
 
 
-def trades_by_day(spark: SparkSession, path: str, **options) -> RevisedTable:
+def trades_by_day(spark: SparkSession, path: str, schema: str = TRADE_SCHEMA, **options) -> RevisedTable:
     """The five-string trades by ``trade_day``, sorted so that lookups by symbol and time skip row groups."""
     partition = ("trade_day", trade_day(F.col("timestamp")))
-    return RevisedTable(spark, path, TRADE_SCHEMA, partition, sort_by=("symbol", "timestamp"), **options)
+    return RevisedTable(spark, path, schema, partition, sort_by=("symbol", "timestamp"), **options)
 
 
 def daily_bar_table(spark: SparkSession, path: str) -> RevisedTable:
@@ -35,9 +35,12 @@ def hourly_archive(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, f"symbol string, hour_start timestamp, trades bigint, volume {TOTAL}")
 
 
-def compact(records: DataFrame, table: RevisedTable) -> None:
-    """Rewrite the days of ``records`` as few files. Readers switch only if the row counts agree."""
-    table.replace(records, f"compact-{uuid4().hex}", expected_rows=records.count())
+def compact(table: RevisedTable, records: DataFrame, label: str) -> None:
+    """Add new records, rewriting each day they touch as few files. Readers switch only if the row counts agree."""
+    added = table.count_by_partition(records)
+    stored = table.read(added)
+    expected_rows = stored.count() + sum(added.values())
+    table.replace(stored.unionByName(records), label, expected_rows=expected_rows)
 
 
 def missing_records(stored: DataFrame, expected: DataFrame) -> DataFrame:
@@ -69,7 +72,7 @@ def backfill(table: AppendTable, messages: DataFrame, quarantine: AppendTable) -
 def rebuild_days(table: RevisedTable, records: DataFrame, days: Sequence[date]) -> None:
     """Replace whole days with those of ``records``. A day that has no records ends up empty."""
     names = [day.isoformat() for day in days]
-    fresh = records.select(*TRADE_COLUMNS).where(trade_day(F.col("timestamp")).isin(names))
+    fresh = records.select(*table.read([]).columns).where(trade_day(F.col("timestamp")).isin(names))
     table.replace(fresh, f"rebuild-{uuid4().hex}", names)
 
 
@@ -100,20 +103,24 @@ def merge_into_daily_bars(table: RevisedTable, trades: DataFrame, label: str) ->
 def expire(table: RevisedTable, archive: AppendTable, cutoff: date) -> None:
     """Fold the valid trades of the days before ``cutoff`` into hourly totals. Invalid rows stay.
 
-    The archive is written first, under a label that stays the same until the trades are gone from the table.
-    If a run fails between the two steps, run it again before anything else changes the table.
+    The totals are safely written before any trade is removed, and shown once the trades are gone. Wherever a run
+    fails, the next one leaves each trade counted exactly once.
     """
+    for earlier in table.labels():
+        if earlier.startswith("expire-"):
+            archive.reveal(earlier)
     days = [day for day in table.partitions() if day != UNKNOWN_DAY and day < cutoff.isoformat()]
     old = table.read(days)
     expired = valid_trades(old)
     if expired.isEmpty():
         return
-    label = f"expire-{cutoff}-from-revision-{table.revision()}"
+    label = f"expire-{uuid4().hex}"
     hours = time_bars(expired, HOUR).select(
         "symbol", F.timestamp_millis("start_ms").alias("hour_start"), "trades", "volume"
     )
-    archive.append(hours, label)
+    archive.stage(hours, label)
     table.replace(old.where(~is_valid_record()), label, days)
+    archive.reveal(label)
 
 
 def retention_report(records: DataFrame, archived: DataFrame) -> DataFrame:

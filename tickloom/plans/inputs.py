@@ -29,7 +29,7 @@ def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trades of the trade table."""
-    return valid_trades(spread(stored_records(spark, data_dir)))
+    return valid_trades(stored_records(spark, data_dir))
 
 
 def parsed_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,8 +32,8 @@ def compact_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     landed = spread(inputs.stored_records(spark, data_dir))
     landed.write.option("maxRecordsPerFile", _SMALL_FILE_ROWS).parquet(warehouse.trades.path)
-    compacted = upkeep.trades_by_day(spark, warehouse.beside_table("by_day"))
-    upkeep.compact(warehouse.trades.read(), compacted)
+    compacted = warehouse.trades_by_day()
+    upkeep.compact(compacted, warehouse.trades.read(), "landed-files")
     return compacted.read().select(trade_day(F.col("timestamp")).alias("trade_day"), "*")
 
 

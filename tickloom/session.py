@@ -9,6 +9,8 @@ def session_options(settings: Settings | None = None) -> dict[str, str]:
     options = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Recording the call site of every column expression would take longer than a small batch.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Split a hot join key even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }

@@ -8,6 +8,7 @@ from pyspark.sql.catalog import Table
 from pyspark.sql.types import StructType
 
 from tickloom.sources.datasets import no_rows
+from tickloom.sources.tables import RevisedTable
 
 PREVIEW_ROWS = 10
 
@@ -33,15 +34,41 @@ class Namespace:
     def create(self, location: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {_string(location)}")
 
-    def register(self, table: str, path: str, schema: str, table_format: str = "parquet") -> None:
-        """Register existing files as an external table, or add the columns that it lacks so far."""
-        name = self._qualified(table)
-        # A Delta table carries its own schema and refuses a second declaration that differs from it.
-        columns = "" if table_format == "delta" else f"({schema})"
+    def register(
+        self, table: str, path: str, schema: str, table_format: str = "parquet", partition_by: str | None = None
+    ) -> None:
+        """Register existing files as an external table, or add the columns and partitions it lacks so far."""
+        name, location = self._qualified(table), f"LOCATION {_string(path)}"
+        if table_format == "delta":
+            # A Delta table describes its own columns and partitions.
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING delta {location}")
+            return
+        partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {partitioning} {location}")
+        self._add_columns(name, schema)
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
+
+    def register_revised(self, table: str, source: RevisedTable) -> None:
+        """Register a partitioned external table and point each partition at its current folder."""
+        name, column = self._qualified(table), _identifier(source.partition_by)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} {columns} "
-            f"USING {_identifier(table_format)} LOCATION {_string(path)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({source.schema}, {column} string) USING parquet "
+            f"PARTITIONED BY ({column}) LOCATION {_string(f'{source.path}/catalog')}"
         )
+        self._add_columns(name, source.schema)
+        listed = {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        current = source.partitions()
+        for value in sorted(listed | current.keys()):
+            partition = f"PARTITION ({column} = {_string(value)})"
+            if value not in current:
+                self.spark.sql(f"ALTER TABLE {name} DROP {partition}")
+            elif value in listed:
+                self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_string(current[value])}")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} ADD {partition} LOCATION {_string(current[value])}")
+
+    def _add_columns(self, name: str, schema: str) -> None:
         known = {column.lower() for column in self.spark.table(name).columns}
         added = [field for field in StructType.fromDDL(schema) if field.name.lower() not in known]
         if added:

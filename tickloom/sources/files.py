@@ -18,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -70,6 +74,10 @@ class Location:
 class OwnFolder(Location):
     """A folder that this process made with :meth:`Location.new_folder`. Nothing else can be removed."""
 
+    def partition_folders(self) -> list[OwnFolder]:
+        """The ``column=value`` folders that have been written into this one."""
+        return [OwnFolder(self.spark, (self / name).path) for name in self.names() if "=" in name]
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 

@@ -1,6 +1,8 @@
 """Working space that all executors share, so that losing one of them loses nothing."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,3 +37,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch's rows while several outputs read them. Lost blocks are recomputed from the source."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

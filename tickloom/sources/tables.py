@@ -5,6 +5,7 @@ the table has already taken changes nothing, so a job that failed halfway can si
 """
 
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickloom.sources.datasets import no_rows, stream_parquet
 from tickloom.sources.files import Location, OwnFolder
+from tickloom.sources.scratch import cached
 
 MAX_ROWS_PER_FILE = 10_000_000
 
@@ -49,36 +51,53 @@ class AppendTable:
     partition_by: str | None = None
     format: str = "parquet"
 
+    @property
+    def _root(self) -> Location:
+        return Location(self.spark, self.path)
+
+    def _staging(self, label: str) -> Location:
+        return self._root / "_appends" / quote(label, safe="")
+
+    def exists(self) -> bool:
+        return self._root.exists()
+
+    def create(self) -> None:
+        """Make an empty table unless there is one."""
+        if self.format == "delta" and not self.exists():
+            self.append(no_rows(self.spark, self.schema), "create")
+        self._root.make_folder()
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows unless an append with this label has been made before."""
         if self.format == "delta":
-            options = {"mergeSchema": "true", "txnAppId": label, "txnVersion": "0"}
-            _writer(rows, self.partition_by).save(self.path, "delta", "append", **options)
-            return
-        # Files are written out of sight and a receipt names the finished attempt. Only then do they move
-        # into the table, so a repeat finishes the move instead of writing the rows again.
-        root = Location(self.spark, self.path)
-        staging = root / "_appends" / quote(label, safe="")
-        receipt = staging / "receipt"
-        if not receipt.exists():
+            _writer(rows, self.partition_by).save(self.path, "delta", "append", **delta_options(label))
+        else:
+            self.stage(rows, label)
+            self.reveal(label)
+
+    def stage(self, rows: DataFrame, label: str) -> None:
+        """First half of a Parquet append: write the files out of sight, and a receipt once all are there."""
+        staging = self._staging(label)
+        if not (staging / "receipt").exists():
             attempt = staging.new_folder("attempt")
             _writer(rows, self.partition_by).mode("append").parquet(attempt.path)
-            receipt.write_text(attempt.path.rpartition("/")[2])
-        _move_data_files(staging / receipt.read_text(), root)
+            (staging / "receipt").write_text(attempt.name)
+
+    def reveal(self, label: str) -> None:
+        """Second half: move into the table whichever staged files have not been moved yet."""
+        staging = self._staging(label)
+        _move_data_files(staging / (staging / "receipt").read_text(), self._root)
 
     def read(self) -> DataFrame:
         if self.schema is None:
             return self.spark.read.load(self.path, self.format, mergeSchema="true")
-        if not Location(self.spark, self.path).exists():
+        if not self.exists():
             return no_rows(self.spark, self.schema)
         return self.spark.read.load(self.path, self.format, self.schema if self.format == "parquet" else None)
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows of some partitions, without listing the files of the others."""
-        values = list(values)
-        if self.format == "delta":
-            return self.read().where(F.col(self.partition_by).isin(values))
-        folders = (Location(self.spark, self.path) / f"{self.partition_by}={value}" for value in values)
+        """The rows of some partitions of a Parquet table, without listing the files of the others."""
+        folders = (self._root / f"{self.partition_by}={value}" for value in values)
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:
             return no_rows(self.spark, self.schema)
@@ -92,13 +111,19 @@ class AppendTable:
         return stream_parquet(self.spark, self.path, self.schema, files_per_batch)
 
 
+def delta_options(label: str) -> dict[str, str]:
+    """Delta's own way to take a write once. A label that ends in ``.<number>`` is a step of one series."""
+    series, step = re.fullmatch(r"(.*?)(?:\.(\d+))?", label).groups("0")
+    return {"mergeSchema": "true", "txnAppId": series, "txnVersion": step}
+
+
 class RevisedTable:
     """A Parquet table with one writer, whose partitions are replaced by writing new ones beside them.
 
-    ``partition`` is a named expression over the table's columns. Each revision ends with a small file that
+    ``partition`` is a name and an expression over the table's columns. Each revision ends with a small file that
     maps every partition to its current folder, so readers see all of a change or none of it.
 
-    Folders that this object wrote are removed ``keep_revisions`` revisions after their last use. Folders from
+    A folder that this object wrote is removed ``keep_revisions`` revisions after it was replaced. Folders from
     other runs are never removed; :meth:`unused_folders` lists them.
     """
 
@@ -112,54 +137,39 @@ class RevisedTable:
         keep_revisions: int = 60,
     ):
         self.spark = spark
+        self.path = path
         self.schema = schema
-        self._root = Location(spark, path)
-        self._partition_name = partition[0]
+        self.partition_by = partition[0]
         self._partition_value = partition[1].cast("string")
+        self._root = Location(spark, path)
         self._sort_by = sort_by
         self._keep_revisions = keep_revisions
         self._last_used: dict[OwnFolder, int] = {}
         self._revision = max(map(int, filter(str.isdigit, (self._root / "_revisions").names())), default=0)
 
-    def _revision_file(self, number: int) -> Location:
-        return self._root / "_revisions" / f"{number:010d}"
-
-    def _contents(self, number: int) -> dict:
-        return json.loads(self._revision_file(number).read_text())
-
     def revision(self) -> int:
         """The number of the newest revision; 0 for a table that has never been written."""
         while self._revision_file(self._revision + 1).exists():
             self._revision += 1
         return self._revision
 
-    def _folders(self) -> dict[str, str]:
-        newest = self.revision()
-        return self._contents(newest)["folders"] if newest else {}
+    def partitions(self) -> dict[str, str]:
+        """Each partition's value as text, with the folder that holds its rows."""
+        return {name: (self._root / folder).path for name, folder in self._contents(self.revision())["folders"].items()}
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [(self._root / folder).path for folder in folders]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def labels(self) -> list[str]:
+        """The labels of all revisions, oldest first."""
+        return [self._contents(number)["label"] for number in range(1, self.revision() + 1)]
 
-    def partitions(self) -> list[str]:
-        return sorted(self._folders())
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that these rows would be stored in."""
-        return [row[0] for row in rows.select(self._partition_value).distinct().collect()]
+    def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that these rows would be stored in, with the number of rows for each."""
+        return dict(rows.groupBy(self._partition_value).count().collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
-        folders = self._folders()
+        folders = self.partitions()
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        return self._read_folders(folders[name] for name in sorted(wanted))
-
-    def has_taken(self, label: str) -> bool:
-        if not (self._root / "data" / quote(label, safe="")).exists():
-            return False
-        return any(self._contents(number)["label"] == label for number in range(self.revision(), 0, -1))
+        return self._read_folders([folders[name] for name in sorted(wanted)])
 
     def replace(
         self, rows: DataFrame, label: str, partitions: Iterable[str] = (), expected_rows: int | None = None
@@ -168,53 +178,54 @@ class RevisedTable:
 
         With ``expected_rows``, readers only switch to the new files if these hold that many rows.
         """
-        if self.has_taken(label):
+        home = f"data/{quote(label, safe='')}"
+        newest_first = (self._contents(number)["label"] for number in range(self.revision(), 0, -1))
+        if (self._root / home).exists() and label in newest_first:
             return
-        emptied = set(partitions)
-        kept = {name: folder for name, folder in self._folders().items() if name not in emptied}
         number = self._revision + 1
-        attempt = (self._root / "data" / quote(label, safe="")).new_folder("attempt")
-        written = self._write(rows, attempt)
+        attempt = (self._root / home).new_folder("attempt")
+        located = rows.withColumn(self.partition_by, self._partition_value)
+        _writer(located, self.partition_by, self._sort_by).mode("append").parquet(attempt.path)
+        written = {unquote(folder.name.partition("=")[2]): folder for folder in attempt.partition_folders()}
         if expected_rows is not None:
-            found = self._read_folders(written.values()).count()
+            found = self._read_folders([folder.path for folder in written.values()]).count()
             if found != expected_rows:
                 raise RuntimeError(f"{attempt.path} holds {found} rows instead of {expected_rows}")
-        self._revision_file(number).write_text(json.dumps({"label": label, "folders": kept | written}))
-        self._last_used[attempt] = number
-        self._remove_own_leftovers(number, kept | written)
+
+        emptied = set(partitions)
+        folders = {name: folder for name, folder in self._contents(number - 1)["folders"].items() if name not in emptied}
+        folders |= {name: f"{home}/{attempt.name}/{folder.name}" for name, folder in written.items()}
+        self._revision_file(number).write_text(json.dumps({"label": label, "folders": folders}))
+        self._last_used |= dict.fromkeys(written.values(), number)
+        self._remove_own_leftovers()
 
     def upsert(self, changes: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions that ``changes`` touch, as ``combine`` of stored and changed rows."""
-        changes = changes.persist()
-        try:
-            touched = self.partitions_of(changes)
-            if touched:
+        with cached(changes):
+            if touched := self.count_by_partition(changes):
                 self.replace(combine(self.read(touched).unionByName(changes)), label, touched)
-        finally:
-            changes.unpersist()
 
     def unused_folders(self) -> list[str]:
         """Partition folders that have been replaced, for their owner to remove once no reader needs them."""
-        current = set(self._folders().values())
-        ever = {
-            folder for number in range(1, self._revision) for folder in self._contents(number)["folders"].values()
-        }
-        replaced = (self._root / folder for folder in sorted(ever - current))
-        return [folder.path for folder in replaced if folder.exists()]
-
-    def _write(self, rows: DataFrame, attempt: Location) -> dict[str, str]:
-        located = rows.withColumn(self._partition_name, self._partition_value)
-        _writer(located, self._partition_name, self._sort_by).mode("append").parquet(attempt.path)
-        relative = attempt.path.removeprefix((self._root / "").path)
-        return {
-            unquote(name.partition("=")[2]): f"{relative}/{name}" for name in attempt.names() if "=" in name
-        }
-
-    def _remove_own_leftovers(self, number: int, folders: dict[str, str]) -> None:
-        in_use = {(self._root / folder.rpartition("/")[0]).path for folder in folders.values()}
-        for attempt, last_used in list(self._last_used.items()):
-            if attempt.path in in_use:
-                self._last_used[attempt] = number
-            elif number - last_used > self._keep_revisions:
-                attempt.remove()
-                del self._last_used[attempt]
+        current = set(self.partitions().values())
+        revisions = (self._contents(number) for number in range(1, self._revision))
+        ever = {self._root / folder for revision in revisions for folder in revision["folders"].values()}
+        return sorted(folder.path for folder in ever if folder.path not in current and folder.exists())
+
+    def _revision_file(self, number: int) -> Location:
+        return self._root / "_revisions" / f"{number:010d}"
+
+    def _contents(self, number: int) -> dict:
+        return json.loads(self._revision_file(number).read_text()) if number else {"folders": {}}
+
+    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+    def _remove_own_leftovers(self) -> None:
+        current = set(self.partitions().values())
+        for folder, last_used in list(self._last_used.items()):
+            if folder.path in current:
+                self._last_used[folder] = self._revision
+            elif self._revision - last_used > self._keep_revisions:
+                folder.remove()
+                del self._last_used[folder]

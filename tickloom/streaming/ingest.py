@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.messages import decode_messages, good_records, rejected_messages, without_good_bytes
 from tickloom.operators.rows import spread
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendTable
-from tickloom.streaming.runner import BatchJob, cached
+from tickloom.streaming.runner import BatchJob
 
 
 class BadMessageError(ValueError):

@@ -9,8 +9,9 @@ from tickloom.operators.sequences import with_earlier
 from tickloom.operators.topic_health import OFFSETS_PER_STRETCH
 from tickloom.operators.trades import message_trades
 from tickloom.schemas import AMOUNT
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendTable, RevisedTable
-from tickloom.streaming.runner import BatchJob, Schedule, cached
+from tickloom.streaming.runner import BatchJob, Schedule
 
 
 def _table_of_symbols(spark: SparkSession, path: str, schema: str) -> RevisedTable:

@@ -11,9 +11,10 @@ from tickloom.operators.frames import frame_trades, parse_frames, rejected_frame
 from tickloom.operators.messages import encode_messages
 from tickloom.operators.rows import spread
 from tickloom.schemas import DEFAULT_SYMBOLS
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import Topic
-from tickloom.streaming.runner import BatchJob, cached
+from tickloom.streaming.runner import BatchJob
 
 
 class BadFrameError(ValueError):

@@ -7,8 +7,9 @@ from tickloom.functions.clock import HOUR, floor_to
 from tickloom.operators.messages import decode_messages
 from tickloom.operators.rows import spread
 from tickloom.schemas import TRADE_COLUMNS, TRADE_SCHEMA
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendTable
-from tickloom.streaming.runner import BatchJob, cached
+from tickloom.streaming.runner import BatchJob
 
 
 class IngestWithoutRetries(BatchJob):

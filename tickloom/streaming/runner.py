@@ -1,8 +1,7 @@
 """Starting and stopping streams whose batches are written exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,7 +33,7 @@ class Schedule:
 
         def labelled(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}-{batch_id}")
+            handle(batch, f"{query_id}.{batch_id}")
 
         return self.writer(stream).outputMode(output_mode).foreachBatch(labelled).start()
 
@@ -49,16 +48,6 @@ def run(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while several outputs read them. Lost blocks are recomputed from the source."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 class BatchJob(ABC):
     """A stream that is handled batch by batch. ``process`` also takes an ordinary DataFrame."""
 

@@ -18,8 +18,9 @@ from tickloom.operators.rows import spread
 from tickloom.operators.sectors import with_sector
 from tickloom.operators.trades import message_trades
 from tickloom.schemas import AMOUNT, TOTAL
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendTable, RevisedTable
-from tickloom.streaming.runner import BatchJob, cached
+from tickloom.streaming.runner import BatchJob
 
 MAX_DELAY = 2 * MINUTE
 

@@ -13,8 +13,9 @@ from tickloom.operators.messages import decode_messages
 from tickloom.operators.rows import lookup
 from tickloom.schemas import DEFAULT_SYMBOLS
 from tickloom.sources.datasets import no_rows
+from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendTable, RevisedTable
-from tickloom.streaming.runner import Schedule, cached
+from tickloom.streaming.runner import Schedule
 
 _DEADLINE_MICROS = MINUTE * 1000
 _TRADE_SCHEMA = "frame_id bigint, position int, symbol string, time_ms bigint, at_us bigint"
@@ -54,7 +55,7 @@ class UnpublishedTrades:
         spark: SparkSession,
         path: str,
         period: int = HOUR,
-        symbols: Sequence[str] = DEFAULT_SYMBOLS,
+        symbols: Sequence[str] | None = DEFAULT_SYMBOLS,
         patience: int = 5 * MINUTE,
     ):
         sighting_schema = "symbol string, time_ms bigint, at_us bigint, period bigint"
@@ -79,8 +80,9 @@ class UnpublishedTrades:
             epoch_millis(F.col("trade.timestamp")).alias("time_ms"),
             F.unix_micros("timestamp").alias("at_us"),
         )
-        both = trades.unionByName(sightings.where(F.col("symbol").isin(*self.symbols)), allowMissingColumns=True)
-        return both.where(F.col("time_ms").isNotNull())
+        if self.symbols is not None:
+            sightings = sightings.where(F.col("symbol").isin(*self.symbols))
+        return trades.unionByName(sightings, allowMissingColumns=True).where(F.col("time_ms").isNotNull())
 
     def start(self, frames: DataFrame, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
         return schedule.start(self.events(frames, messages), self.process)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators import upkeep
 from tickloom.operators.messages import REJECTED_MESSAGE_SCHEMA
 from tickloom.operators.trades import TYPED_TRADE_SCHEMA, typed_trades
 from tickloom.schemas import TRADE_COLUMNS
@@ -14,8 +15,9 @@ from tickloom.settings import Settings
 from tickloom.sources.catalog import Namespace
 from tickloom.sources.files import Location
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.tables import AppendTable, RevisedTable
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
+from tickloom.streaming.dashboard import Dashboard
 from tickloom.streaming.ingest import Ingest
 from tickloom.streaming.publish import OnBadInput, Publisher
 from tickloom.streaming.runner import Schedule
@@ -51,13 +53,16 @@ class Warehouse:
 
     @property
     def topic(self) -> Topic:
+        return self.topic_named(self.settings.topic)
+
+    def topic_named(self, name: str) -> Topic:
         settings = self.settings
         if settings.brokers:
-            return KafkaTopic(self.spark, settings.brokers, settings.topic, settings.messages_per_batch)
-        folder = Location(self.spark, self.path("topics", settings.topic))
+            return KafkaTopic(self.spark, settings.brokers, name, settings.messages_per_batch)
+        folder = Location(self.spark, self.path("topics", name))
         # A reader may start before the first message is published.
         folder.make_folder()
-        return FolderTopic(self.spark, folder.path, settings.topic, files_per_batch=settings.files_per_batch)
+        return FolderTopic(self.spark, folder.path, name, files_per_batch=settings.files_per_batch)
 
     @property
     def trades(self) -> AppendTable:
@@ -70,6 +75,18 @@ class Warehouse:
         path = self.beside_table("typed")
         return AppendTable(self.spark, path, TYPED_TRADE_SCHEMA, "trade_date", self.settings.table_format)
 
+    @property
+    def archive(self) -> AppendTable:
+        return upkeep.hourly_archive(self.spark, self.beside_table("archive"))
+
+    def trades_by_day(self) -> RevisedTable:
+        return upkeep.trades_by_day(self.spark, self.beside_table("by_day"), self.trades.schema)
+
+    def follow_trades(self) -> DataFrame:
+        """The trade table as a stream, which may start before the first row is there."""
+        self.trades.create()
+        return self.trades.stream(self.settings.files_per_batch)
+
     @property
     def frame_quarantine(self) -> AppendTable:
         return AppendTable(self.spark, self.path("quarantine", "frames"))
@@ -86,6 +103,9 @@ class Warehouse:
     def typed_ingest(self) -> Ingest:
         return Ingest(self.typed_trades, self.message_quarantine("typed"), shape=typed_trades)
 
+    def dashboard(self) -> Dashboard:
+        return Dashboard(self.spark, self.beside_table("dashboard"))
+
     def namespace(self) -> Namespace:
         """The catalog namespace, created if it is absent."""
         namespace = Namespace(self.spark, self.settings.namespace)
@@ -93,9 +113,13 @@ class Warehouse:
         return namespace
 
     def register(self) -> Namespace:
-        """Make the trade table known to SQL, with any columns that it has gained, and return its namespace."""
-        table = self.trades
-        Location(self.spark, table.path).make_folder()
-        namespace = self.namespace()
-        namespace.register(self.settings.table_name, table.path, table.schema, table.format)
+        """Make the trade table and those derived from it known to SQL, as they are now."""
+        namespace, name = self.namespace(), self.settings.table_name
+        self.trades.create()
+        for suffix, table in {"": self.trades, "_typed": self.typed_trades, "_archive": self.archive}.items():
+            if table.exists():
+                namespace.register(name + suffix, table.path, table.schema, table.format, table.partition_by)
+        for suffix, table in {"_by_day": self.trades_by_day(), "_hourly": self.dashboard().bars}.items():
+            if table.revision():
+                namespace.register_revised(name + suffix, table)
         return namespace
