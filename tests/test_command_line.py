@@ -96,5 +96,6 @@ def test_settings_for_kafka_and_object_storage(spark):
     wanted = {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "price", "maxOffsetsPerTrigger": "1000"}
     assert warehouse.topic.reader_options().items() >= (wanted | {"startingOffsets": "earliest"}).items()
     options = session_options(settings)
-    assert options["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false" and "delta" in options["spark.sql.extensions"]
+    assert options["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+    assert "delta" in options["spark.sql.extensions"]
     assert "made-up" not in repr(settings)

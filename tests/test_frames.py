@@ -73,7 +73,8 @@ def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark, payloads
 
 def test_rejects_name_their_place_and_reason(spark):
     # Made-up broken payloads.
-    payloads = [payload_of(element(), {"s": "A", "P": 1, "c": None}, json.dumps(element())), "{'data': []}", "{}x", "{}"]
+    partly_bad = payload_of(element(), {"s": "A", "P": 1, "c": None}, json.dumps(element()))
+    payloads = [partly_bad, "{'data': []}", "{}x", "{}"]
     assert_rows(
         rejected_frames(parsed(spark, payloads)).select("payload", F.inline("rejects")),
         [
@@ -90,8 +91,8 @@ def test_failing_fast_sends_exactly_what_it_accounts_for(spark):
     frames = parsed(spark, [payload_of(element("A"), element(None), {}, element("B"), 7), payload_of(), None])
     sent = frame_trades(frames, stop_at_first_bad=True)
     assert_rows(sent.select("symbol", "symbol_json"), [("A", '"A"'), ("None", "null")])
-    account = fail_fast_account(frames).select("frame_id", "failed", "published", "lost")
-    assert_rows(account, [(0, True, 2, 1), (1, False, 0, 0), (2, True, 0, 0)])
+    account = fail_fast_account(frames).select("frame_id", "cause", "published", "lost")
+    assert_rows(account, [(0, "missing_key", 2, 1), (1, None, 0, 0), (2, "invalid_json", 0, 0)])
 
 
 def test_strict_rejection_fails_the_job(spark, odd_market):
@@ -111,4 +112,5 @@ def test_landing_keeps_a_frame_with_line_breaks_whole(spark, tmp_path):
     land_frames(dataset(spark, "feed_frames", [frame(spread_out), frame(None)]), str(tmp_path))
     landed = read_landed_frames(spark, str(tmp_path))
     assert landed.count() == 2
-    assert_rows(frame_trades(parse_frames(landed)).select("position", *TRADE_COLUMNS), by_hand.frame_records(spread_out))
+    found = frame_trades(parse_frames(landed)).select("position", *TRADE_COLUMNS)
+    assert_rows(found, by_hand.frame_records(spread_out))

@@ -88,5 +88,6 @@ def test_price_step_marks(spark, market):
 
 def test_few_of_a_busy_symbols_trades_reach_the_ordered_walk(spark):
     rng = random.Random(0)
-    records = [record(price=1000 if step == 9000 else rng.randint(9990, 10010) / 100, time=MONDAY + step) for step in range(20_000)]
+    records = [record(price=rng.randint(9990, 10010) / 100, time=MONDAY + step) for step in range(20_000)]
+    records[9000] = record(price=1000, time=MONDAY + 9000)
     assert possible_marks(trades(spark, records), percent=1).count() < 40

@@ -51,7 +51,8 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(warehouse):
     ingest(warehouse)
     ingest(warehouse)
     assert_rows(warehouse.trades.read(), [record(), record(), record("ZED")])
-    assert_rows(warehouse.message_quarantine().read().select("offset", "value", "reason"), [(2, BROKEN, "invalid_json")])
+    quarantined = warehouse.message_quarantine().read()
+    assert_rows(quarantined.select("offset", "value", "reason"), [(2, BROKEN, "invalid_json")])
 
 
 def test_a_new_checkpoint_is_not_taken_for_a_replay(warehouse):

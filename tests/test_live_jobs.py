@@ -76,7 +76,8 @@ def test_the_publisher_watch_survives_restarts_and_replays(spark, odd_market, tm
 
     def run_anew():
         watch = UnpublishedTrades(spark, str(tmp_path), period=DAY)
-        run(watch.start(stream_parquet(spark, str(tmp_path / "frames"), SCHEMAS["feed_frames"]), topic.stream(), schedule))
+        feed = stream_parquet(spark, str(tmp_path / "frames"), SCHEMAS["feed_frames"])
+        run(watch.start(feed, topic.stream(), schedule))
         return watch
 
     arrivals = zip(halves(odd_market, "feed_frames", "received_at"), halves(odd_market, "price_messages", "timestamp"))
@@ -95,12 +96,14 @@ def test_a_trade_is_confirmed_by_an_earlier_or_a_later_batch(spark, tmp_path):
     watch = UnpublishedTrades(spark, str(tmp_path))
 
     def process(label, frames, messages):
-        watch.process(watch.events(dataset(spark, "feed_frames", frames), dataset(spark, "price_messages", messages)), label)
+        events = watch.events(dataset(spark, "feed_frames", frames), dataset(spark, "price_messages", messages))
+        watch.process(events, label)
 
     process("first", [], [trade_message(0, MONDAY, symbol="AMZN")])
     process("second", [frame(payload_of(element("AMZN"), element("META"), element("NFLX")))], [])
     assert watch.result().isEmpty()
-    just_in_time, too_late = trade_message(1, MONDAY, MINUTE, symbol="META"), trade_message(2, MONDAY, HOUR, symbol="NFLX")
+    just_in_time = trade_message(1, MONDAY, MINUTE, symbol="META")
+    too_late = trade_message(2, MONDAY, HOUR, symbol="NFLX")
     process("third", [], [just_in_time, too_late])
     assert_rows(watch.result().select("position", "symbol"), [(2, "NFLX")])
 
@@ -130,4 +133,5 @@ def test_a_closed_bar_is_emitted_once_the_watermark_has_passed(spark, tmp_path):
 
     misdated = trade_message(1, MONDAY + DAY, delay=-DAY)
     assert emitted_after(trade_message(0, MONDAY, price=1), misdated).isEmpty()
-    assert_rows(emitted_after(trade_message(2, MONDAY + 1, price=2), trade_message(3, MONDAY + 3 * MINUTE)), [(1, 2, 2)])
+    closed = emitted_after(trade_message(2, MONDAY + 1, price=2), trade_message(3, MONDAY + 3 * MINUTE))
+    assert_rows(closed, [(1, 2, 2)])

@@ -33,7 +33,8 @@ def assert_decodes_as_by_hand(spark, values):
 
 def test_odd_values(spark):
     # Made-up broken and unusual values.
-    endings = [b"} ", b"}x", b"}{}", b"},{}", b"}]", b",}", b', "symbol": "LAST"}', b', "volume": null}', b', "x": NaN}']
+    endings = [b"} ", b"}x", b"}{}", b"},{}", b"}]", b",}"]
+    endings += [b', "symbol": "LAST"}', b', "volume": null}', b', "x": NaN}']
     endings += [b', "volume": 190.50}', b', "x": "\xff"}', b', "x": {"symbol": 1, "symbol": 2}}', b', "x": "\\q"}']
     others = [None, b"", b" ", b"null", b"{}", b"[" + GOOD + b"]", GOOD.replace(b'"', b"'"), b"\xef\xbb\xbf" + GOOD]
     others += [GOOD.replace(b"symbol", b"Symbol"), GOOD.replace(b"symbol", b"\\u0073ymbol"), value_of(record('"\\Ä\n'))]
@@ -55,7 +56,7 @@ def test_damaged_values_are_read_as_a_strict_parser_reads_them(spark, values):
 
 
 def test_other_json_values_give_their_json_text(spark):
-    value = b'{"symbol": true, "last_price": 1e-05, "timestamp": 5, "volume": {"z": 1.0, "a": 2}, "trade_conditions": ["1"]}'
+    value = b'{"symbol":true, "last_price":1e-05, "timestamp":5, "volume":{"z": 1.0, "a": 2}, "trade_conditions":["1"]}'
     found = decode_messages(messages_of(spark, [value]), ["venue"]).select("trade.*")
     assert_rows(found, [("true", "1e-05", "5", '{"z":1.0,"a":2}', '["1"]', None)])
 

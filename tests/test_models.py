@@ -65,17 +65,18 @@ def test_correlations_add_up_across_blocks_and_chunks(spark, odd_market, monkeyp
 
 
 def test_a_constant_series_has_no_correlation_and_explains_nothing(spark):
-    rows = [(symbol, hour, move) for hour in range(30) for symbol, move in [("STEADY", 0.0123), ("WILD", hour % 7 / 99)]]
+    rows = [row for hour in range(30) for row in [("STEADY", hour, 0.0123), ("WILD", hour, hour % 7 / 99)]]
     moves = spark.createDataFrame(rows, "symbol string, hour long, log_return double")
     assert_rows(returns.correlations(moves), [("STEADY", "WILD", 30, None)])
     assert_rows(returns.market_betas(moves), [("STEADY", 30, 0.0123, 0.0, None), ("WILD", 30, None, None, None)])
 
 
 def test_clusters_are_stable_and_explain_the_profiles(spark, sample_market):
-    spans = [(to_millis(row["opens_at"]), to_millis(row["closes_at"])) for row in by_hand.rows(sample_market, "market_sessions")]
+    sessions = by_hand.rows(sample_market, "market_sessions")
+    spans = [range(to_millis(row["opens_at"]), to_millis(row["closes_at"])) for row in sessions]
     counts = {}
     for symbol, history in by_hand.trades_by_symbol(sample_market).items():
-        slices = [13 * (time - start) // (end - start) for time, *_ in history for start, end in spans if start <= time < end]
+        slices = [13 * span.index(time) // len(span) for time, *_ in history for span in spans if time in span]
         if len(slices) >= 50:
             counts[symbol] = np.bincount(slices, minlength=13)
     counts = pd.DataFrame(counts).T.sort_index()
@@ -99,11 +100,15 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark, distinct):
 
 
 def test_the_volume_forecast_beats_its_baseline_on_later_days(spark, sample_market):
-    actual = {key: math.log1p(sum(trade.volume for trade in hour)) for key, hour in hourly_trades(sample_market).items()}
+    hours = hourly_trades(sample_market)
+    actual = {key: math.log1p(sum(trade.volume for trade in hour)) for key, hour in hours.items()}
     training = pd.Series({key: value for key, value in actual.items() if key[1] < CUTOFF})
     means = training.groupby(level=0).mean()
-    expected = [(*key, value, float(means.get(key[0], training.mean()))) for key, value in actual.items() if key[1] >= CUTOFF]
-    forecast = research.forecast_hourly_volume(spark, sample_market).withColumn("hour_start", F.unix_millis("hour_start"))
+    expected = [
+        (*key, value, float(means.get(key[0], training.mean()))) for key, value in actual.items() if key[1] >= CUTOFF
+    ]
+    forecast = research.forecast_hourly_volume(spark, sample_market)
+    forecast = forecast.withColumn("hour_start", F.unix_millis("hour_start"))
     assert_rows(forecast.drop("predicted"), expected)
     found = forecast.toPandas()
     assert np.isfinite(found["predicted"]).all()
@@ -166,7 +171,13 @@ def test_planted_oddities_rank_first_with_their_cause(spark):
     rng = random.Random(0)
     usual = {"SMALL": (5, 10), "LARGE": (500, 100_000)}
     records = [
-        record(symbol, round(price * rng.uniform(1, 1.002), 4), MONDAY + minute * MINUTE + step, rng.randint(size, 2 * size), "['1']")
+        record(
+            symbol,
+            price=round(price * rng.uniform(1, 1.002), 4),
+            time=MONDAY + minute * MINUTE + step,
+            volume=rng.randint(size, 2 * size),
+            conditions="['1']",
+        )
         for symbol, (price, size) in usual.items()
         for minute in range(300)
         for step in range(rng.randint(3, 5))
@@ -178,7 +189,8 @@ def test_planted_oddities_rank_first_with_their_cause(spark):
     sessions = dataset(spark, "market_sessions", [(moment(MONDAY).date(), moment(MONDAY), moment(MONDAY + 5 * HOUR))])
     scored = anomalies.score_minutes(anomalies.minute_measures(trades(spark, records), sessions))
     found = anomalies.most_unusual(scored, places=3).select("symbol", F.unix_millis("minute_start") - MONDAY, "cause")
-    assert_rows(found, [("SMALL", 50 * MINUTE, "volume"), ("LARGE", 100 * MINUTE, "price_move"), ("LARGE", 200 * MINUTE, "conditions")])
+    planted = [("SMALL", 50, "volume"), ("LARGE", 100, "price_move"), ("LARGE", 200, "conditions")]
+    assert_rows(found, [(symbol, minute * MINUTE, cause) for symbol, minute, cause in planted])
 
 
 def test_every_session_with_trades_gets_a_ranking(spark, sample_market):

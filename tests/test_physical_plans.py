@@ -79,5 +79,5 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, f
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(100_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    rows = spark.range(100_000, numPartitions=8).withColumn("key", F.expr("if(id % 10 > 0, 0, id)"))
     assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))

@@ -13,6 +13,6 @@ def test_plan_returns_what_its_sql_states(spark, market, name):
 
 
 def test_the_comparison_notices_a_single_wrong_tie(spark, odd_market):
-    wrong = expected_sql("minute_bars").replace("last(price ORDER BY time_ms, price)", "last(price ORDER BY time_ms, -price)")
+    wrong = expected_sql("minute_bars").replace("time_ms, price) AS close", "time_ms, -price) AS close")
     with pytest.raises(AssertionError, match="wanted"):
         assert_matches_sql(all_plans()["minute_bars"](spark, odd_market), odd_market, wrong)

@@ -14,8 +14,9 @@ from tickloom.operators.percentiles import exact_percentiles
 
 def test_facts_about_earlier_rows(spark):
     rng = random.Random(0)
-    series = {key: [(at, rng.choice([None, rng.randrange(999)])) for at in sorted(rng.sample(range(-99, 99), 40))] for key in "ab"}
-    frame = spark.createDataFrame([(key, *point) for key in series for point in series[key]], "key string, at long, v long")
+    times = {key: sorted(rng.sample(range(-99, 99), 40)) for key in "ab"}
+    series = {key: [(at, rng.choice([None, rng.randrange(999)])) for at in times[key]] for key in times}
+    frame = spark.createDataFrame([(key, *row) for key in series for row in series[key]], "key string, at long, v long")
     found = sequences.with_earlier(frame, ["key"], "at", 7, greatest={"best": F.col("v")}, count="number")
     expected = [
         (key, *point, max((value for _, value in points[:number] if value is not None), default=None), number)
@@ -27,7 +28,7 @@ def test_facts_about_earlier_rows(spark):
 
 def test_latest_event_at_a_probe(spark):
     events = spark.createDataFrame([("a", 1, 5), ("a", 1, 6), ("a", 50, 2), ("b", 0, 9)], "key string, at long, v long")
-    probes = spark.createDataFrame([("a", 0), ("a", 1), ("a", 49), ("a", 49), ("a", 50), ("c", 9)], "key string, at long")
+    probes = spark.createDataFrame([*(("a", at) for at in (0, 1, 49, 49, 50)), ("c", 9)], "key string, at long")
     found = sequences.latest_at(probes, events, ["key"], "at", 10).select("key", "at", "latest.v")
     assert_rows(found, [("a", 0, None), ("a", 1, 6), ("a", 49, 6), ("a", 50, 2), ("c", 9, None)])
 

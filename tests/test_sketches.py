@@ -49,11 +49,12 @@ def test_distinct_prices_are_within_five_percent(spark, market):
 
 
 def test_any_range_of_days_is_answered_from_small_sketches(spark):
-    records = [record(price=day * 10_000 + step + 1, time=MONDAY + day * DAY) for day in range(3) for step in range(20_000)]
+    records = [record("AAPL", day * 10_000 + step + 1, MONDAY + day * DAY) for day in range(3) for step in range(20000)]
     daily = sketches.daily_price_sketches(trades(spark, records))
     buckets, header = 2**14, 40
     assert daily.agg(F.max(F.length("sketch"))).first()[0] == buckets + header
-    assert math.isclose(sketches.distinct_prices(daily.where("trade_date > '2025-03-10'")).first().prices, 30_000, rel_tol=0.03)
+    last_two_days = sketches.distinct_prices(daily.where("trade_date > '2025-03-10'"))
+    assert math.isclose(last_two_days.first().prices, 30_000, rel_tol=0.03)
 
 
 def test_the_sample_is_drawn_evenly_without_replacement(spark, market):

@@ -20,18 +20,21 @@ def minute_measures(trades: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each symbol's session minutes, described on logarithmic scales by the ``MEASURES``.
 
     ``price_move`` is the range of the minute and the previous close, allowing for the time in between.
-    ``conditions`` is how rare, for this symbol, the condition lists of the minute's trades are on average.
+    ``conditions`` is how much rarer than usual, for this symbol, the condition lists of the minute's trades are;
+    it is scaled so that many rare trades weigh more than one.
     """
     minute = ["symbol", "session_date", "opens_us", "start_ms"]
     in_session = in_sessions(trades, sessions).withColumn("start_ms", floor_to("time_ms", MINUTE))
     parts = summarize(in_session.fillna("", "trade_conditions"), *minute, "trade_conditions")
     parts = materialize(parts, "minutes-by-conditions")
+    symbol, share = Window.partitionBy("symbol"), F.col("share")
     rarity = (
         parts.groupBy("symbol", "trade_conditions")
         .agg(F.sum("trades").alias("uses"))
-        .withColumn("rarity", F.log(F.sum("uses").over(Window.partitionBy("symbol")) / F.col("uses")))
+        .withColumn("share", F.col("uses") / F.sum("uses").over(symbol))
+        .withColumn("rarity", F.sum(share * F.log(share)).over(symbol) - F.log(share))
     )
-    conditions = (F.sum(F.col("rarity") * F.col("trades")) / F.sum("trades")).alias("conditions")
+    conditions = F.asinh(F.sum(F.col("rarity") * F.col("trades")) / F.sqrt(F.sum("trades"))).alias("conditions")
     bars = merge_bars(lookup(parts, rarity, ["symbol", "trade_conditions"]), *minute, extra=[conditions])
 
     in_order = Window.partitionBy("symbol", "session_date").orderBy("start_ms")

@@ -91,15 +91,19 @@ def rejected_frames(parsed: DataFrame) -> DataFrame:
 
 
 def fail_fast_account(parsed: DataFrame) -> DataFrame:
-    """Per frame, what stopping at its first bad element costs: ``failed``, ``published`` and ``lost``."""
+    """Per frame, whether it ``failed`` and from what ``cause``, and the trades ``published`` and ``lost`` by then."""
     counted = compute_once(
         parsed,
         published=_trades_before_first_bad(),
         _trades=F.coalesce(F.array_size(F.filter("elements", _is_trade)), F.lit(0)),
     )
+    stop = F.col("published").cast("int")
+    bad_element = F.when(stop < F.array_size("elements"), _element_reject(F.get("elements", stop), stop))
+    cause = F.coalesce("frame_error", bad_element["reason"])
     return counted.select(
         *parsed.drop("payload", *_PARSED_COLUMNS).columns,
-        (F.col("frame_error").isNotNull() | (F.col("published") < F.array_size("elements"))).alias("failed"),
+        cause.isNotNull().alias("failed"),
+        cause.alias("cause"),
         "published",
         (F.col("_trades") - F.col("published")).alias("lost"),
     )

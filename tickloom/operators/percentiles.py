@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import quotient
+from tickloom.operators.rows import shared
 from tickloom.operators.sequences import rows_so_far
 
 # Bands are about 0.1 percent wide, so the whole range of a decimal has fewer than 100,000 of them.
@@ -24,7 +25,7 @@ def exact_percentiles(
     """
     number = F.col(value).cast("double")
     band = F.signum(number) * F.floor(F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    histogram = histogram.withColumn("_band", F.coalesce(band.cast("int"), F.lit(0)))
+    histogram = shared(histogram).withColumn("_band", band.cast("int"))
     places = {name: quotient(F.col("group_size") * percent + 99, 100) for name, percent in percents.items()}
 
     group = Window.partitionBy(*keys)

@@ -20,6 +20,15 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """Let several branches of a plan use one computation of these rows.
+
+    Spark reuses a shuffle only if the plans below it are equal. This keeps each branch from pushing its own
+    filters and choice of columns down there.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def with_json(rows: DataFrame, name: str, text: Column, verbatim_keys: Iterable[str] = ()) -> DataFrame:
     """Parse ``text`` once into the variant column ``name``, which is null unless the text is one JSON value."""
     json_text.allow_repeated_keys(rows.sparkSession)
@@ -30,30 +39,31 @@ def with_json(rows: DataFrame, name: str, text: Column, verbatim_keys: Iterable[
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among the cores before heavy parsing. Inputs with enough splits stay in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows to a table with one row per key, where a single key may hold much of ``rows``.
 
     Adaptive execution only splits a hot key if both sides come straight from a shuffle. An aggregate on the
-    same keys would reuse its own shuffle instead, so its keys are passed on as new columns.
+    same keys would reuse its own shuffle instead, unless :func:`shared` hides that one from the planner.
     """
-    return rows.join(compute_once(table, **{key: F.col(key) for key in keys}), list(keys), how)
+    return rows.join(shared(table), list(keys), how)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, numbering the repeats from 1 in ``copy``.
 
-    Repeats are made in chunks that are shuffled first, so no task has to write out a huge group alone.
+    A huge group is cut into chunks that are shuffled first, so no task has to write it out alone.
     """
+
+    def numbered(chunks: DataFrame) -> DataFrame:
+        last = F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), F.col(copies))
+        return chunks.withColumn("copy", F.explode(F.sequence("_first", last))).drop("_first", copies)
+
     first = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(copies), F.lit(COPIES_PER_CHUNK)))
     chunks = rows.where(F.col(copies) > 0).withColumn("_first", first)
+    huge = F.col(copies) > COPIES_PER_CHUNK
     # A fixed number of tasks keeps adaptive execution from merging the chunks, which look small in bytes.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    last = F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), F.col(copies))
-    return (
-        chunks.repartition(tasks, *chunks.columns)
-        .withColumn("copy", F.explode(F.sequence("_first", last)))
-        .drop("_first", copies)
-    )
+    return numbered(chunks.where(~huge)).unionByName(numbered(chunks.where(huge).repartition(tasks, *chunks.columns)))

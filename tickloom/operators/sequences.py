@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_to, quotient
+from tickloom.operators.rows import shared
 
 TRAILING_BLOCK_ROWS = 10_000
 SMOOTHING_BLOCK_ROWS = 256
@@ -25,11 +26,6 @@ def rows_so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _stretch(order: str, span: int) -> Column:
-    # A key that cannot be null adds no filter to one side of the join, so both sides share their input.
-    return F.coalesce(floor_to(order, span), F.lit(0))
-
-
 def with_earlier(
     rows: DataFrame,
     keys: Sequence[str],
@@ -46,7 +42,7 @@ def with_earlier(
     an integer that is unique within a key, so no window holds more than ``span`` rows.
     """
     greatest = greatest or {}
-    rows = rows.withColumn("_stretch", _stretch(order, span))
+    rows = shared(rows).withColumn("_stretch", floor_to(order, span))
     across = rows_before(Window.partitionBy(*keys).orderBy("_stretch"))
     within = rows_before(Window.partitionBy(*keys, "_stretch").orderBy(order))
 
@@ -66,9 +62,7 @@ def with_earlier(
     return joined.withColumns(facts).drop("_stretch", "_carried")
 
 
-def latest_at(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, span: int
-) -> DataFrame:
+def latest_at(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, span: int) -> DataFrame:
     """An as-of lookup: for each distinct key and time of ``probes``, the ``latest`` event at or before it.
 
     ``latest`` is a struct of the event's time and other columns, or null. Among events of one instant the
@@ -119,7 +113,7 @@ def with_smoothed(
         raise ValueError("A decay must be at least 0.1 and below 1")
     place = F.pmod(F.col(number), F.lit(size))
     rows = rows.withColumns(
-        {"_block": _stretch(number, size)}
+        {"_block": floor_to(number, size)}
         | {name: value / F.pow(F.lit(decay), place) for name, (value, decay) in series.items()}
     )
     blocks = Window.partitionBy(*keys).orderBy("_block")
@@ -131,17 +125,9 @@ def with_smoothed(
         earlier = F.collect_list(name).over(blocks.rowsBetween(-reach, -1))
         return F.aggregate(earlier, F.lit(0.0), lambda state, total: (state + total) * decay**size)
 
-    carried = (
-        rows.groupBy(*keys, "_block")
-        .agg(*(F.sum(name).alias(name) for name in series))
-        .select(
-            *keys,
-            "_block",
-            F.struct(*(left_behind(name, decay).alias(name) for name, (_, decay) in series.items())).alias(
-                "_carried"
-            ),
-        )
-    )
+    totals = rows.groupBy(*keys, "_block").agg(*(F.sum(name).alias(name) for name in series))
+    states = F.struct(*(left_behind(name, decay).alias(name) for name, (_, decay) in series.items()))
+    carried = totals.select(*keys, "_block", states.alias("_carried"))
     solved = {
         name: (F.col("_carried")[name] + F.sum(name).over(within)) * F.pow(F.lit(decay), place)
         for name, (_, decay) in series.items()

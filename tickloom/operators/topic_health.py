@@ -85,19 +85,28 @@ def unread_messages(messages: DataFrame, saves: DataFrame, reader: str) -> DataF
 
 
 def reader_lag(messages: DataFrame, saves: DataFrame) -> DataFrame:
-    """For each reader of a topic, how many messages of each partition it has yet to read, and the oldest."""
+    """For each reader of a topic, how many messages of each partition it has yet to read, and the oldest.
+
+    The saved positions cut a partition into segments. Messages are counted once per segment, however many
+    readers there are.
+    """
     keys = ["reader", *_PARTITION]
-    positions = (
-        messages.select(*_PARTITION)
-        .distinct()
-        .join(saves.select("reader", "topic").distinct(), "topic")
-        .join(saved_positions(saves), keys, "left")
+    positions = materialize(saved_positions(saves), "reader-positions")
+    cuts = positions.groupBy(*_PARTITION).agg(F.collect_set("next_offset").alias("cuts"))
+    segments = (
+        messages.join(cuts, _PARTITION, "left")
+        .groupBy(*_PARTITION, F.array_size(F.filter("cuts", lambda cut: cut <= F.col("offset"))))
+        .agg(F.count("*").alias("size"), F.min("offset").alias("start"), F.min("timestamp").alias("oldest"))
     )
-    unread = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
+    unread = F.col("next_offset").isNull() | (F.col("start") >= F.col("next_offset"))
     return (
-        messages.join(materialize(positions, "reader-positions"), _PARTITION)
+        segments.join(positions.select("reader", "topic").distinct(), "topic")
+        .join(positions, keys, "left")
         .groupBy(*keys, "next_offset")
-        .agg(F.count_if(unread).alias("unread"), F.min(F.when(unread, F.col("timestamp"))).alias("oldest_unread"))
+        .agg(
+            F.sum(F.when(unread, F.col("size")).otherwise(0)).alias("unread"),
+            F.min(F.when(unread, F.col("oldest"))).alias("oldest_unread"),
+        )
     )
 
 

@@ -155,8 +155,8 @@ def block_trade_impact(trades: DataFrame, min_volume: Decimal | int = 1000) -> D
     """Every large trade with the last price before it, and the last within 1 and 30 minutes after it."""
     # Each lookup wants the latest print in a range, given in milliseconds from the block trade.
     ranges = {"price_before": (-30 * MINUTE, -1), "price_1m": (1, MINUTE), "price_30m": (1, 30 * MINUTE)}
-    trades = materialize(trades.select("symbol", "time_ms", "price", "volume"), "valid-trades")
-    blocks = trades.where(F.col("volume") >= min_volume)
+    trades = trades.select("symbol", "time_ms", "price", "volume")
+    blocks = materialize(trades.where(F.col("volume") >= min_volume), "block-trades")
     ends = F.array(*(F.col("time_ms") + end for _, end in ranges.values()))
     probes = blocks.select("symbol", F.explode(ends).alias("time_ms"))
     answers = latest_at(probes, trades.drop("volume"), ["symbol"], "time_ms", HOUR)

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators.frames import parse_frames
 from tickloom.operators.rows import spread
 from tickloom.operators.trades import message_trades, valid_trades
-from tickloom.sources.datasets import dataset_path, read_dataset
+from tickloom.sources.datasets import FILES_PER_BATCH, dataset_path, read_dataset
 from tickloom.sources.topics import FolderTopic
 
 
-def price_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return FolderTopic(spark, dataset_path(data_dir, "price_messages"))
+def price_topic(spark: SparkSession, data_dir: str, files_per_batch: int | None = FILES_PER_BATCH) -> FolderTopic:
+    return FolderTopic(spark, dataset_path(data_dir, "price_messages"), files_per_batch=files_per_batch)
 
 
 def price_messages(spark: SparkSession, data_dir: str) -> DataFrame:

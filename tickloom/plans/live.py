@@ -1,10 +1,13 @@
-"""The live jobs, run over an archived message log until it is drained."""
+"""The live jobs, run over an archived message log until it is drained.
+
+An archive's files are in no particular order, so the jobs that depend on the order of arrival take it as one batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import DAY
 from tickloom.plans import inputs
-from tickloom.sources.datasets import stream_dataset
+from tickloom.sources.datasets import FILES_PER_BATCH, stream_dataset
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.prices import LatestPrices, PriceJumps
@@ -14,10 +17,12 @@ from tickloom.streaming.totals import MinuteBars, SectorTurnover, SlidingVwap, T
 from tickloom.streaming.unpublished import UnpublishedTrades
 
 
-def _drain(spark: SparkSession, data_dir: str, job_type: type, **options) -> DataFrame:
+def _drain(
+    spark: SparkSession, data_dir: str, job_type: type, files_per_batch: int | None = FILES_PER_BATCH, **options
+) -> DataFrame:
     folder = scratch_folder(spark, "live")
     job = job_type(spark, folder, **options)
-    run(job.start(inputs.price_topic(spark, data_dir).stream(), Schedule(f"{folder}/checkpoint")))
+    run(job.start(inputs.price_topic(spark, data_dir, files_per_batch).stream(), Schedule(f"{folder}/checkpoint")))
     return job.result()
 
 
@@ -28,7 +33,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute bars that a two-minute watermark has closed, each emitted once and never revised."""
-    return _drain(spark, data_dir, ClosedBars)
+    return _drain(spark, data_dir, ClosedBars, files_per_batch=None)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +58,7 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for prices that jump two percent or more from the symbol's previous message."""
-    return _drain(spark, data_dir, PriceJumps)
+    return _drain(spark, data_dir, PriceJumps, files_per_batch=None)
 
 
 def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,8 @@ def stream_unpublished_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribed trades from the feed that did not reach the topic within a minute."""
     folder = scratch_folder(spark, "live")
     watch = UnpublishedTrades(spark, folder, period=DAY)
-    frames = stream_dataset(spark, data_dir, "feed_frames")
-    run(watch.start(frames, inputs.price_topic(spark, data_dir).stream(), Schedule(f"{folder}/checkpoint")))
+    frames = stream_dataset(spark, data_dir, "feed_frames", files_per_batch=None)
+    messages = inputs.price_topic(spark, data_dir, files_per_batch=None).stream()
+    run(watch.start(frames, messages, Schedule(f"{folder}/checkpoint")))
     watch.finish()
     return watch.result()

@@ -18,7 +18,9 @@ from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import RevisedTable
 from tickloom.warehouse import Warehouse
 
-_SMALL_FILE_ROWS = 20_000
+# Landing makes at least this many files, and none with more rows than this.
+_SMALL_FILES = 100
+_SMALL_FILE_ROWS = 100_000
 
 
 def _copy_by_day(spark: SparkSession, data_dir: str) -> RevisedTable:
@@ -30,8 +32,9 @@ def _copy_by_day(spark: SparkSession, data_dir: str) -> RevisedTable:
 def compact_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the trades as many small files, compact them into few files per day, and read the result."""
     warehouse = Warehouse.scratch(spark)
-    landed = spread(inputs.stored_records(spark, data_dir))
-    landed.write.option("maxRecordsPerFile", _SMALL_FILE_ROWS).parquet(warehouse.trades.path)
+    records = inputs.stored_records(spark, data_dir)
+    rows_per_file = min(max(records.count() // _SMALL_FILES, 1), _SMALL_FILE_ROWS)
+    spread(records).write.option("maxRecordsPerFile", rows_per_file).parquet(warehouse.trades.path)
     compacted = warehouse.trades_by_day()
     upkeep.compact(compacted, warehouse.trades.read(), "landed-files")
     return compacted.read().select(trade_day(F.col("timestamp")).alias("trade_day"), "*")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.values import amount
 from tickloom.operators import feed_health
-from tickloom.operators.frames import fail_fast_account, frame_trades
+from tickloom.operators.frames import frame_trades
 from tickloom.operators.messages import decode_messages, encode_messages
 from tickloom.operators.rows import spread
 from tickloom.plans import inputs
@@ -25,9 +25,10 @@ def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all symbols, abandoning a frame at its first bad element, and account for every frame."""
-    publisher = Warehouse.scratch(spark, symbols=None).publisher(OnBadInput.ABANDON_FRAME)
-    publisher.process(read_dataset(spark, data_dir, "feed_frames"), "all-frames")
-    return fail_fast_account(inputs.parsed_frames(spark, data_dir)).select("frame_id", "failed", "published", "lost")
+    warehouse = Warehouse.scratch(spark, symbols=None)
+    publisher = warehouse.publisher(OnBadInput.ABANDON_FRAME)
+    run(publisher.start(stream_dataset(spark, data_dir, "feed_frames"), warehouse.schedule("publish")))
+    return publisher.accounts.read().select("frame_id", "failed", "published", "lost")
 
 
 def flatten_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from importlib.resources import files
 
 def _statements(*folder: str) -> dict[str, str]:
     entries = files(__name__).joinpath(*folder).iterdir()
-    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in entries if entry.name.endswith(".sql")}
+    statements = (entry for entry in entries if entry.name.endswith(".sql"))
+    return {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in statements}
 
 
 def plans_with_sql() -> list[str]:

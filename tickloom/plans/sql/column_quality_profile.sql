@@ -9,9 +9,10 @@ WITH cells AS (
     FROM stored_trades
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (symbol, last_price, "timestamp", volume, trade_conditions))
 )
-SELECT column_name, count(*) AS row_count, count(*) FILTER (cell IS NULL) AS "nulls",
+SELECT column_name, count(cells.column_name) AS row_count, row_count - count(cell) AS "nulls",
        count(*) FILTER (cell = 'None') AS none_texts, count(*) FILTER (cell = '') AS empties,
        count(*) FILTER (cell NOT IN ('', 'None') AND NOT well_formed) AS malformed,
        count(DISTINCT cell) AS distinct_values, max(length(cell))::INTEGER AS max_length
-FROM cells
+FROM (SELECT unnest(['symbol', 'last_price', 'timestamp', 'volume', 'trade_conditions']) AS column_name)
+LEFT JOIN cells USING (column_name)
 GROUP BY column_name

@@ -11,6 +11,8 @@ def session_options(settings: Settings | None = None) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         # Recording the call site of every column expression would take longer than a small batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Keep the generated code of all of a batch's stages for the next batch.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # Split a hot join key even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }
@@ -20,8 +22,9 @@ def session_options(settings: Settings | None = None) -> dict[str, str]:
         options |= {
             "spark.hadoop.fs.s3a.endpoint": settings.storage_endpoint,
             "spark.hadoop.fs.s3a.path.style.access": "true",
-            "spark.hadoop.fs.s3a.connection.ssl.enabled": str(settings.storage_endpoint.startswith("https:")).lower(),
         }
+        if settings.storage_endpoint.startswith("http:"):
+            options["spark.hadoop.fs.s3a.connection.ssl.enabled"] = "false"
     if settings.storage_access_key and settings.storage_secret_key:
         options |= {
             "spark.hadoop.fs.s3a.access.key": settings.storage_access_key,

@@ -55,7 +55,7 @@ class Settings:
     symbols: tuple[str, ...] | None = DEFAULT_SYMBOLS
     frames_path: str | None = None
     interval: str = "10 seconds"
-    messages_per_batch: int | None = None
+    messages_per_batch: int = 50_000_000
     files_per_batch: int | None = None
     metastore_uri: str | None = None
     storage_endpoint: str | None = None

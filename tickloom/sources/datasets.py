@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import ENVELOPE_SCHEMA, FRAME_SCHEMA, TRADE_SCHEMA
 
+# A long backlog is worked off in batches of this many files, so that a failure repeats little.
+FILES_PER_BATCH = 10_000
+
 SCHEMAS = {
     "stored_trades": TRADE_SCHEMA,
     "price_messages": ENVELOPE_SCHEMA,
@@ -34,13 +37,13 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, dataset_path(data_dir, name), SCHEMAS[name])
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    return stream_parquet(spark, dataset_path(data_dir, name), SCHEMAS[name], files_per_batch)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet folder, or read one Parquet file as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:

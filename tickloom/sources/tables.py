@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.sources.datasets import no_rows, stream_parquet
 from tickloom.sources.files import Location, OwnFolder
@@ -193,7 +192,8 @@ class RevisedTable:
                 raise RuntimeError(f"{attempt.path} holds {found} rows instead of {expected_rows}")
 
         emptied = set(partitions)
-        folders = {name: folder for name, folder in self._contents(number - 1)["folders"].items() if name not in emptied}
+        before = self._contents(number - 1)["folders"]
+        folders = {name: folder for name, folder in before.items() if name not in emptied}
         folders |= {name: f"{home}/{attempt.name}/{folder.name}" for name, folder in written.items()}
         self._revision_file(number).write_text(json.dumps({"label": label, "folders": folders}))
         self._last_used |= dict.fromkeys(written.values(), number)

@@ -10,7 +10,6 @@ from tickloom.streaming.runner import Schedule
 # Topic, partition, offset, key and value.
 LINE_FORMAT = "%s:%d:%d: key=%s value=%s"
 LINE_SCHEMA = "partition int, offset bigint, line string"
-CONSOLE_LINES = 1000
 
 
 def message_lines(messages: DataFrame) -> DataFrame:
@@ -21,9 +20,13 @@ def message_lines(messages: DataFrame) -> DataFrame:
 
 
 def dump_to_console(messages: DataFrame, schedule: Schedule) -> StreamingQuery:
-    """Show the lines as they come. The console says so when a batch has more than it shows."""
-    writer = schedule.writer(message_lines(messages).select("line"))
-    return writer.start(format="console", truncate="false", numRows=CONSOLE_LINES)
+    """Print the lines as they come, for a person to watch. A busy topic belongs in :func:`dump_to_text`."""
+
+    def show(lines: DataFrame, label: str) -> None:
+        for row in lines.toLocalIterator():
+            print(row.line)
+
+    return schedule.start(message_lines(messages), show)
 
 
 def dump_to_text(messages: DataFrame, schedule: Schedule, path: str) -> StreamingQuery:

@@ -7,7 +7,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.frames import frame_trades, parse_frames, rejected_frames
+from tickloom.operators.frames import fail_fast_account, frame_trades, parse_frames, rejected_frames
 from tickloom.operators.messages import encode_messages
 from tickloom.operators.rows import spread
 from tickloom.schemas import DEFAULT_SYMBOLS
@@ -41,15 +41,21 @@ def quarantine_frames(parsed: DataFrame, quarantine: AppendTable, label: str, st
 
 @dataclass(frozen=True)
 class Publisher(BatchJob):
-    """Publishes the trades of ``symbols``, or of every symbol if that is None."""
+    """Publishes the trades of ``symbols``, or of every symbol if that is None.
+
+    When frames are abandoned at their first bad element, ``accounts`` records what each one sent and lost.
+    """
 
     topic: Topic
     quarantine: AppendTable
+    accounts: AppendTable
     symbols: Sequence[str] | None = DEFAULT_SYMBOLS
     on_bad_input: OnBadInput = OnBadInput.SKIP_ELEMENT
 
     def process(self, frames: DataFrame, label: str) -> None:
+        abandon = self.on_bad_input == OnBadInput.ABANDON_FRAME
         with cached(parse_frames(spread(frames))) as parsed:
             quarantine_frames(parsed, self.quarantine, label, strict=self.on_bad_input == OnBadInput.FAIL)
-            trades = frame_trades(parsed, self.symbols, self.on_bad_input == OnBadInput.ABANDON_FRAME)
-            self.topic.publish(encode_messages(trades), label)
+            self.topic.publish(encode_messages(frame_trades(parsed, self.symbols, abandon)), label)
+            if abandon:
+                self.accounts.append(fail_fast_account(parsed), label)

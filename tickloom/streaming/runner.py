@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,12 +31,14 @@ class Schedule:
         A replayed batch gets the label it had before. Labels include the id kept in the checkpoint, so batches
         of a job that starts over are not mistaken for replays.
         """
+        query_id: Future[str] = Future()
 
         def labelled(batch: DataFrame, batch_id: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{query_id}.{batch_id}")
+            handle(batch, f"{query_id.result()}.{batch_id}")
 
-        return self.writer(stream).outputMode(output_mode).foreachBatch(labelled).start()
+        query = self.writer(stream).outputMode(output_mode).foreachBatch(labelled).start()
+        query_id.set_result(query.id)
+        return query
 
 
 def run(*queries: StreamingQuery) -> None:

@@ -95,7 +95,8 @@ class Warehouse:
         return AppendTable(self.spark, self.path("quarantine", self.settings.table_name, job), REJECTED_MESSAGE_SCHEMA)
 
     def publisher(self, on_bad_input: OnBadInput = OnBadInput.SKIP_ELEMENT) -> Publisher:
-        return Publisher(self.topic, self.frame_quarantine, self.settings.symbols, on_bad_input)
+        accounts = AppendTable(self.spark, self.path("frame_accounts"))
+        return Publisher(self.topic, self.frame_quarantine, accounts, self.settings.symbols, on_bad_input)
 
     def ingest(self, strict: bool = False) -> Ingest:
         return Ingest(self.trades, None if strict else self.message_quarantine(), self.settings.extra_fields)
