@@ -55,6 +55,12 @@ def test_a_batch_that_was_written_but_not_committed_is_not_doubled(warehouse):
     assert_rows(quarantined.select("offset", "value", "reason"), [(2, BROKEN, "invalid_json")])
 
 
+def test_a_small_batch_adds_one_file(warehouse):
+    send(warehouse, *[value_of(record())] * 100)
+    ingest(warehouse)
+    assert len(warehouse.trades.read().inputFiles()) == 1
+
+
 def test_a_new_checkpoint_is_not_taken_for_a_replay(warehouse):
     send(warehouse, value_of(record()))
     ingest(warehouse, "lost")

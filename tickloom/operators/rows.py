@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import json_text
 
 COPIES_PER_CHUNK = 100_000
+_TASKS_PER_SPLIT = 8
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -37,9 +38,9 @@ def with_json(rows: DataFrame, name: str, text: Column, verbatim_keys: Iterable[
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among the cores before heavy parsing. Inputs with enough splits stay in place."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Share a scan with few splits among idle cores before heavy parsing. A large scan stays in place."""
+    splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < splits < cores else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

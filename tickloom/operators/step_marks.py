@@ -1,4 +1,9 @@
-"""Marks at which a price has moved a set percentage from its previous mark."""
+"""Marks at which a price has moved a set percentage from its previous mark.
+
+Every mark depends on the one before, so trades have to be walked in order. Two facts keep that walk short for a
+busy symbol. Where its price is calm, almost no trade can be a mark, and the others are dropped in parallel. Where
+it is wild, some trades are marks whatever came before, and the walk is split at those.
+"""
 
 from collections.abc import Iterator
 
@@ -9,63 +14,87 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MINUTE, floor_to, utc_date
 from tickloom.operators.sequences import rows_before, rows_so_far
 from tickloom.schemas import AMOUNT
+from tickloom.sources.scratch import materialize
 
 _CELL = 10 * MINUTE
-_MARK_SCHEMA = f"symbol string, trade_date date, mark int, time_ms bigint, price {AMOUNT}, direction int"
+_DAY = ["symbol", "trade_date"]
+_LEG = [*_DAY, "leg"]
 
 
 def possible_marks(trades: DataFrame, percent: int) -> DataFrame:
-    """Drop, in parallel, the trades that cannot be a mark whatever came before them.
+    """The trades that may be a mark, judged within their ``cell`` of time alone.
 
     Take a run of trades whose prices span less than one step. If one of them is a mark, any price in that span
     is within a step of it. If none is, both ends of the span are within a step of the standing mark. Either
     way, a next trade inside the span is no mark. A new run starts after each jump, so a bad tick spoils little.
+
+    The standing mark is always within a step of the last trade, so a trade two steps from that one is a mark
+    for certain. It has its direction in ``sure``, and it and the rest of its cell are ``after_sure``.
     """
-    price = F.col("price")
+    price, previous, low, high = map(F.col, ("price", "previous", "low", "high"))
     cell = Window.partitionBy("symbol", "cell").orderBy("time_ms", "price")
     run = rows_before(Window.partitionBy("symbol", "cell", "run").orderBy("time_ms", "price"))
-    previous = F.lag(price).over(cell)
-    low, high = F.col("low"), F.col("high")
+    jump = F.abs(price - previous) * 100 >= previous * percent
+    two_steps = F.greatest(price, previous) * (100 - percent) >= F.least(price, previous) * (100 + percent)
     inside_calm_run = ((high - low) * 100 < low * percent) & price.between(low, high)
     return (
         trades.select("symbol", "time_ms", "price")
         .distinct()
         .withColumn("cell", floor_to("time_ms", _CELL))
-        .withColumn("jump", F.abs(price - previous) * 100 >= previous * percent)
-        .withColumn("run", F.count_if("jump").over(rows_so_far(cell)))
+        .withColumn("previous", F.lag(price).over(cell))
+        .withColumn("run", F.count_if(jump).over(rows_so_far(cell)))
+        .withColumn("after_sure", F.bool_or(two_steps).over(rows_so_far(cell)))
         .withColumns({"low": F.min(price).over(run), "high": F.max(price).over(run)})
         .where(low.isNull() | ~inside_calm_run)
-        .select("symbol", utc_date("time_ms").alias("trade_date"), "time_ms", "price")
+        .withColumn("sure", F.when(two_steps, F.signum(price - previous).cast("int")).otherwise(0))
+        .select("symbol", utc_date("time_ms").alias("trade_date"), "cell", "time_ms", "price", "sure", "after_sure")
     )
 
 
-def step_marks(trades: DataFrame, percent: int = 1) -> DataFrame:
-    """Each symbol's marks per UTC day, starting with the day's first trade.
+def _in_legs(candidates: DataFrame) -> DataFrame:
+    """Cut each day into legs that start with a known mark: the day's first trade, or a cell's first sure mark."""
+    earlier_cells = rows_before(Window.partitionBy(*_DAY).orderBy("cell"))
+    own_leg = F.when(F.col("after_sure"), F.col("cell"))
+    cells = candidates.groupBy(*_DAY, "cell").agg(F.max(own_leg).alias("leg"))
+    inherited = cells.withColumn("leg", F.max("leg").over(earlier_cells))
+    return candidates.join(inherited, [*_DAY, "cell"]).select(
+        *_DAY, F.coalesce(own_leg, "leg", F.lit(-1)).alias("leg"), "time_ms", "price", "sure"
+    )
 
-    Every mark depends on the one before, so the few possible marks of a day are walked in order. They stream
-    past in batches, and only the standing mark is kept between them.
-    """
+
+def _walk_legs(legs: DataFrame, percent: int) -> DataFrame:
+    """The marks of each leg, numbered from 0. Trades stream past, and only the standing mark is kept."""
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        day = level = number = None
+        current = level = number = None
         for batch in batches:
             marks = []
-            for symbol, trade_date, time_ms, price in batch.itertuples(index=False, name=None):
-                if (symbol, trade_date) != day:
-                    day, number, direction = (symbol, trade_date), 0, 0
+            for *leg, time_ms, price, sure in batch.itertuples(index=False, name=None):
+                if leg != current:
+                    current, number, direction = leg, 0, sure
                 elif abs(price - level) * 100 >= level * percent:
                     number, direction = number + 1, 1 if price > level else -1
                 else:
                     continue
                 level = price
-                marks.append((symbol, trade_date, number, time_ms, price, direction))
+                marks.append((*leg, number, time_ms, price, direction))
             if marks:
                 yield pd.DataFrame(marks)
 
-    return (
-        possible_marks(trades, percent)
-        .repartition("symbol", "trade_date")
-        .sortWithinPartitions("symbol", "time_ms", "price")
-        .mapInPandas(walk, _MARK_SCHEMA)
-        .select("symbol", "trade_date", "mark", F.timestamp_millis("time_ms").alias("trade_time"), "price", "direction")
+    schema = f"symbol string, trade_date date, leg bigint, number int, time_ms bigint, price {AMOUNT}, direction int"
+    return legs.repartition(*_LEG).sortWithinPartitions("symbol", "time_ms", "price").mapInPandas(walk, schema)
+
+
+def step_marks(trades: DataFrame, percent: int = 1) -> DataFrame:
+    """Each symbol's marks per UTC day, starting with the day's first trade as mark 0."""
+    candidates = materialize(possible_marks(trades, percent), "possible-marks")
+    marks = materialize(_walk_legs(_in_legs(candidates), percent), "marks")
+    earlier_legs = rows_before(Window.partitionBy(*_DAY).orderBy("leg"))
+    starts = marks.groupBy(*_LEG).count().withColumn("start", F.coalesce(F.sum("count").over(earlier_legs), F.lit(0)))
+    return marks.join(starts, _LEG).select(
+        *_DAY,
+        (F.col("start") + F.col("number")).cast("int").alias("mark"),
+        F.timestamp_millis("time_ms").alias("trade_time"),
+        "price",
+        "direction",
     )

@@ -58,7 +58,7 @@ def missing_records(stored: DataFrame, expected: DataFrame) -> DataFrame:
 def backfill(table: AppendTable, messages: DataFrame, quarantine: AppendTable) -> DataFrame:
     """Append the messages' records that the table lacks, keeping real repeats, and return them.
 
-    Bad messages go to the quarantine unless they are there already.
+    Records are the five texts; further columns stay null. Bad messages are quarantined unless they are already.
     """
     label = f"backfill-{uuid4().hex}"
     decoded = materialize(without_good_bytes(decode_messages(messages)), "decoded-messages")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tickloom.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, PRICE_TOPIC
 from tickloom.sources.tables import AppendTable
 
+MESSAGES_PER_TASK = 250_000
+
 Start = Literal["earliest", "latest"]
 
 
@@ -28,7 +30,7 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             # Messages are keyed by symbol, so partitions are uneven. This splits the busy ones over tasks.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
         }
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)

@@ -10,6 +10,7 @@ from tickloom.operators.messages import decode_messages, good_records, rejected_
 from tickloom.operators.rows import spread
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendTable
+from tickloom.sources.topics import MESSAGES_PER_TASK
 from tickloom.streaming.runner import BatchJob
 
 
@@ -38,13 +39,12 @@ class Ingest(BatchJob):
 
     def process(self, messages: DataFrame, label: str) -> None:
         with cached(without_good_bytes(decode_messages(spread(messages), self.extra_fields))) as batch:
-            self._set_aside(rejected_messages(batch), label)
-            self.table.append(self.shape(good_records(batch)), label)
-
-    def _set_aside(self, rejected: DataFrame, label: str) -> None:
-        first = rejected.agg(F.min(F.struct("topic", "partition", "offset", "reason"))).first()[0]
-        if first is None:
-            return
-        if self.quarantine is None:
-            raise BadMessageError(f"Bad message {first.topic}:{first.partition}:{first.offset}: {first.reason}")
-        self.quarantine.append(rejected.hint("rebalance"), label)
+            bad = F.when(F.col("reason").isNotNull(), F.struct("topic", "partition", "offset", "reason"))
+            size, first_bad = batch.agg(F.count("*"), F.min(bad)).first()
+            if first_bad and self.quarantine is None:
+                raise BadMessageError("Bad message {}:{}:{}: {}".format(*first_bad))
+            # A small batch is parsed by many tasks, but should not leave a file for each of them.
+            gathered = batch.coalesce(size // MESSAGES_PER_TASK + 1)
+            if first_bad:
+                self.quarantine.append(rejected_messages(gathered), label)
+            self.table.append(self.shape(good_records(gathered)), label)

@@ -1,5 +1,6 @@
 """Starting and stopping streams whose batches are written exactly once."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from concurrent.futures import Future
@@ -8,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_POLL_SECONDS = 0.05
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -44,8 +47,13 @@ class Schedule:
 def run(*queries: StreamingQuery) -> None:
     """Wait for streams to end. A failure or an interrupt stops them all and is passed on."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            # Waiting here, and not inside the JVM, lets an interrupt through cleanly.
+            time.sleep(_POLL_SECONDS)
+            for query in [query for query in running if not query.isActive]:
+                query.awaitTermination()
+                running.remove(query)
     finally:
         for query in queries:
             query.stop()
