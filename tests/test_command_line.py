@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -39,7 +40,8 @@ def test_from_frames_to_sql(spark, root, capsys):
     assert "Appended 0 rows" in printed and "|AAPL" in printed and f"{root.name}.ticks_typed" in printed
     counts = "SELECT (SELECT count(*) FROM ticks) AS stored, count(DISTINCT trade_date) AS days FROM ticks_typed"
     assert_rows(answer(spark, root, "sql", counts), [(2, 2)])
-    assert answer(spark, root, "dashboard", "--once").where("chart = 'latest_price'").count() == 1
+    cli.main(["dashboard", "--once"])
+    assert_rows(answer(spark, root, "sql", "SELECT value FROM ticks_dashboard WHERE chart = 'day_volume'"), [(1.0,)])
     assert spark.read.parquet(str(root / "topics" / "copy")).count() == 2
 
 
@@ -50,16 +52,26 @@ def test_upkeep_commands(spark, root):
     assert_rows(answer(spark, root, "sql", tiers), [("2025-03-11", 1)])
 
 
-def test_commands_that_follow_the_topic(spark, root, odd_market):
+def test_dumping_to_the_console_and_to_files(spark, root, capsys):
     cli.main(["dump", "--once"])
     cli.main(["dump", "--once", "--text-folder", str(root / "lines")])
-    assert spark.read.text(str(root / "lines")).where("value LIKE 'price:%: key=\"AAPL\" value={%'").count() == 2
-    assert_rows(answer(spark, root, "follow", "latest-prices", "--once").select("symbol", "trades"), [("AAPL", 2)])
-    sectors = answer(spark, root, "follow-sectors", dataset_path(odd_market, "instruments"), "--once")
-    assert_rows(sectors.select("sector"), [("Fruit",), ("Fruit",)])
+    printed = capsys.readouterr().out.splitlines()
+    assert len(printed) == 2 and all(re.match(r'price:\d+:\d+: key="AAPL" value=\{', line) for line in printed)
+    assert_rows(spark.read.text(str(root / "lines")), [(line,) for line in printed])
+
+
+def test_live_results_can_be_queried(spark, root, odd_market, monkeypatch):
+    monkeypatch.setenv("INSTRUMENTS_PATH", dataset_path(odd_market, "instruments"))
     deliver(root / "frame_table", "feed_frames", [frame(payload_of(element("META")))])
-    flagged = answer(spark, root, "watch-publisher", str(root / "frame_table"), "--once", "--final")
-    assert_rows(flagged.select("symbol"), [("META",)])
+    cli.main(["follow", "daily_bars", "--once"])
+    cli.main(["follow", "sector_turnover", "--once"])
+    cli.main(["watch-publisher", str(root / "frame_table"), "--once", "--final"])
+    names = """
+        SELECT symbol FROM ticks_daily_bars
+        UNION ALL SELECT sector FROM ticks_sector_turnover
+        UNION ALL SELECT symbol FROM ticks_unpublished
+    """
+    assert_rows(answer(spark, root, "sql", names), [("AAPL",), ("AAPL",), ("Fruit",), ("Fruit",), ("META",)])
 
 
 def test_plans_are_listed_and_run(spark, odd_market, monkeypatch, capsys):

@@ -9,9 +9,8 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import MONDAY, dataset, element, frame, message, payload_of, record, value_of
 from tests.streams import deliver, forget_last_commit
 from tickloom.functions.clock import DAY, HOUR, MINUTE, SECOND
-from tickloom.plans import inputs
 from tickloom.plans.sql import expected_sql
-from tickloom.sources.datasets import SCHEMAS, stream_parquet
+from tickloom.sources.datasets import SCHEMAS, dataset_path, stream_parquet
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.dashboard import Dashboard
@@ -47,7 +46,7 @@ def trade_message(offset, time, delay=0, **fields):
 
 @pytest.mark.parametrize("plan", JOBS)
 def test_batches_restarts_and_replays_change_nothing(spark, odd_market, tmp_path, plan):
-    options = {"instruments": inputs.instruments(spark, odd_market)} if JOBS[plan] is SectorTurnover else {}
+    options = {"instruments_path": dataset_path(odd_market, "instruments")} if JOBS[plan] is SectorTurnover else {}
     topic, schedule = FolderTopic(spark, str(tmp_path / "topic")), Schedule(str(tmp_path / "checkpoint"))
 
     def run_anew():

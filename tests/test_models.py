@@ -127,6 +127,12 @@ def test_wide_ranges_are_told_apart_on_later_days(spark, sample_market):
     assert found["probability"].between(0, 1).all() and area_under_curve(found["wide"], found["probability"]) >= 0.7
 
 
+def test_the_direction_forecast_beats_chance_on_later_days(spark, sample_market):
+    found = research.forecast_price_direction(spark, sample_market).where("went_up IS NOT NULL").toPandas()
+    # With some 5,000 bars, chance alone stays within 0.025 of one half.
+    assert area_under_curve(found["went_up"], found["probability_up"]) > 0.53
+
+
 def test_a_planted_momentum_is_learned(spark):
     rng, records = random.Random(0), []
     for symbol in "ABC":

@@ -17,7 +17,7 @@ def test_facts_about_earlier_rows(spark):
     times = {key: sorted(rng.sample(range(-99, 99), 40)) for key in "ab"}
     series = {key: [(at, rng.choice([None, rng.randrange(999)])) for at in times[key]] for key in times}
     frame = spark.createDataFrame([(key, *row) for key in series for row in series[key]], "key string, at long, v long")
-    found = sequences.with_earlier(frame, ["key"], "at", 7, greatest={"best": F.col("v")}, count="number")
+    found = sequences.with_earlier(frame, ["key"], "at", 7, greatest={"best": F.col("v")}, totals={"number": F.lit(1)})
     expected = [
         (key, *point, max((value for _, value in points[:number] if value is not None), default=None), number)
         for key, points in series.items()

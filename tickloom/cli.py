@@ -18,25 +18,10 @@ from tickloom.settings import Settings
 from tickloom.sources.datasets import stream_parquet
 from tickloom.sources.landed_frames import stream_landed_frames
 from tickloom.sources.scratch import scratch_folder
-from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.dump import dump_to_console, dump_to_text
-from tickloom.streaming.prices import LatestPrices, PriceJumps
 from tickloom.streaming.publish import OnBadInput
-from tickloom.streaming.retries import IngestWithoutRetries
 from tickloom.streaming.runner import Schedule, run
-from tickloom.streaming.totals import MinuteBars, SectorTurnover, SlidingVwap, TradeBursts
-from tickloom.streaming.unpublished import UnpublishedTrades
-from tickloom.warehouse import Warehouse
-
-LIVE_JOBS = {
-    "minute-bars": MinuteBars,
-    "closed-bars": ClosedBars,
-    "latest-prices": LatestPrices,
-    "sliding-vwap": SlidingVwap,
-    "trade-bursts": TradeBursts,
-    "price-jumps": PriceJumps,
-    "drop-retries": IngestWithoutRetries,
-}
+from tickloom.warehouse import TOPIC_JOBS, Warehouse
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -102,39 +87,25 @@ def dump(args: argparse.Namespace) -> None:
 
 
 def dashboard(args: argparse.Namespace) -> None:
-    """Keep the dashboard's bars current from the trade table."""
+    """Keep the dashboard's charts current from the trade table."""
     warehouse = _warehouse(args)
-    job = warehouse.dashboard()
-    run(job.start(warehouse.follow_trades(), warehouse.schedule("dashboard", args.live)))
-    _deliver(job.result(), args)
+    run(warehouse.live_job("dashboard").start(warehouse.follow_trades(), warehouse.schedule("dashboard", args.live)))
 
 
 def follow(args: argparse.Namespace) -> None:
     """Keep a live table current from the topic."""
     warehouse = _warehouse(args)
-    job = LIVE_JOBS[args.job](warehouse.spark, warehouse.beside_table(args.job))
-    run(job.start(warehouse.topic.stream(), warehouse.schedule(args.job, args.live)))
-    _deliver(job.result(), args)
-
-
-def follow_sectors(args: argparse.Namespace) -> None:
-    """Keep hourly traded value per sector current from the topic."""
-    warehouse = _warehouse(args)
-    instruments = warehouse.spark.read.parquet(args.instruments)
-    job = SectorTurnover(warehouse.spark, warehouse.beside_table("sectors"), instruments)
-    run(job.start(warehouse.topic.stream(), warehouse.schedule("sectors", args.live)))
-    _deliver(job.result(), args)
+    run(warehouse.live_job(args.job).start(warehouse.topic.stream(), warehouse.schedule(args.job, args.live)))
 
 
 def watch_publisher(args: argparse.Namespace) -> None:
     """Flag the subscribed trades of a frame table that do not reach the topic within a minute."""
     warehouse = _warehouse(args)
-    job = UnpublishedTrades(warehouse.spark, warehouse.beside_table("unpublished"), symbols=warehouse.settings.symbols)
+    job = warehouse.live_job("unpublished")
     frames = stream_parquet(warehouse.spark, args.frames_table, FRAME_SCHEMA)
     run(job.start(frames, warehouse.topic.stream(), warehouse.schedule("unpublished", args.live)))
     if args.final:
         job.finish()
-    _deliver(job.result(), args)
 
 
 def replay(args: argparse.Namespace) -> None:
@@ -211,10 +182,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(register)
     add(sql, answers).add_argument("statement")
     add(dump, streams).add_argument("--text-folder", help="write the lines here instead of to the console")
-    add(dashboard, streams, answers)
-    add(follow, streams, answers).add_argument("job", choices=LIVE_JOBS)
-    add(follow_sectors, streams, answers).add_argument("instruments", help="Parquet table of symbols and sectors")
-    command = add(watch_publisher, streams, answers)
+    add(dashboard, streams)
+    add(follow, streams).add_argument("job", choices=TOPIC_JOBS)
+    command = add(watch_publisher, streams)
     command.add_argument("frames_table")
     command.add_argument("--final", action="store_true", help="with --once: also flag trades that still wait")
     add(replay).add_argument("topic")

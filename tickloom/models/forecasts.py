@@ -1,7 +1,7 @@
 """Forecasts of a symbol's next bar: its volume, its range and its direction.
 
 All three models are fitted on the bars before a cutoff and scored on those from it on. A bar's features come
-from the calendar and from the symbol's earlier bars only, in training and in scoring alike.
+from the calendar and from earlier bars only, in training and in scoring alike.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY, HOUR, MINUTE, quotient, to_millis
 from tickloom.operators.bars import time_bars
 from tickloom.operators.indicators import numbered
+from tickloom.operators.rows import lookup
 from tickloom.operators.sequences import with_earlier, with_trailing
 from tickloom.operators.volume import order_flow
 from tickloom.sources.scratch import materialize
@@ -24,17 +25,30 @@ from tickloom.sources.scratch import materialize
 EXCHANGE_TIME_ZONE = "America/New_York"
 
 _SAME_HOUR_DAYS = 20
+# The market's move includes this many symbols that stood still, so that a single trade is not the market.
+_UNMOVED_SYMBOLS = 3
 _BASIS_POINTS = 10_000
 
 
+def _hourly_bars(trades: DataFrame, **measures: Column) -> DataFrame:
+    """Numbered hourly bars, described by expressions over a bar's columns."""
+    bars = time_bars(trades, HOUR).withColumns(measures).select("symbol", "start_ms", *measures)
+    return with_earlier(bars, ["symbol"], "start_ms", 100 * DAY, totals={"number": F.lit(1)})
+
+
 def _examples(
-    bars: DataFrame, measures: Sequence[str], lookbacks: Sequence[int], cutoff: datetime, same_hour: bool
+    bars: DataFrame,
+    cutoff: datetime,
+    measures: Sequence[str],
+    lookbacks: Sequence[int],
+    same_hour: bool = False,
+    known: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Numbered bars with ``features``, split into those for training and those for scoring.
 
     Each measure is averaged over the last bars of every lookback and, with ``same_hour``, over the same hour
     of earlier days. Every average includes the training mean as one more bar, which steadies short histories
-    and stands in for missing ones.
+    and stands in for missing ones. ``known`` columns are settled before a bar starts and are used as they are.
     """
     bars = materialize(bars, "numbered-bars")
     in_training = F.col("start_ms") < to_millis(cutoff)
@@ -62,7 +76,7 @@ def _examples(
         by_day = Window.partitionBy("symbol", "local_hour").orderBy("start_ms")
         described = described.withColumns(past_means(by_day, _SAME_HOUR_DAYS, "same_hour"))
 
-    numbers = described.drop(*timed.columns).columns
+    numbers = [*described.drop(*timed.columns).columns, *known]
     hours = [(F.col("local_hour") == hour).cast("double") for hour in range(24)]
     examples = materialize(described, "examples").withColumn("features", array_to_vector(F.array(*numbers, *hours)))
     return examples.where(in_training), examples.where(~in_training)
@@ -81,11 +95,8 @@ def _with_probability(training: DataFrame, scoring: DataFrame, outcome: str) ->
 
 def forecast_volume(trades: DataFrame, cutoff: datetime) -> DataFrame:
     """Each hour's ``actual`` log volume, the symbol's training mean as ``baseline``, and the ``predicted`` value."""
-    bars = time_bars(trades, HOUR).select(
-        "symbol", "start_ms", F.log1p("volume").alias("actual"), F.log("trades").alias("activity")
-    )
-    bars = with_earlier(materialize(bars, "hourly-bars"), ["symbol"], "start_ms", 100 * DAY, count="number")
-    training, scoring = _examples(bars, ["actual", "activity"], [1, 5, 100], cutoff, same_hour=True)
+    bars = _hourly_bars(trades, actual=F.log1p("volume"), activity=F.log("trades"))
+    training, scoring = _examples(bars, cutoff, ["actual", "activity"], [1, 5, 100], same_hour=True)
     if training.isEmpty():
         scored = scoring.withColumn("predicted", F.col("actual_100"))
     else:
@@ -108,20 +119,29 @@ def forecast_wide_ranges(trades: DataFrame, cutoff: datetime, wide_basis_points:
     wide = high * _BASIS_POINTS >= low * (_BASIS_POINTS + wide_basis_points)
     # A bad tick makes an hour wide, but should not pass for a hundred wide hours in the averages.
     width = F.least(F.log(high.cast("double") / low.cast("double")) * _BASIS_POINTS / wide_basis_points, F.lit(4.0))
-    bars = time_bars(trades, HOUR).select(
-        "symbol",
-        "start_ms",
-        wide.alias("wide"),
-        wide.cast("double").alias("was_wide"),
-        F.sqrt(width).alias("width"),
-        F.log("trades").alias("activity"),
-    )
-    bars = with_earlier(materialize(bars, "hourly-bars"), ["symbol"], "start_ms", 100 * DAY, count="number")
-    training, scoring = _examples(bars, ["was_wide", "width", "activity"], [1, 5, 50], cutoff, same_hour=True)
+    bars = _hourly_bars(trades, wide=wide, was_wide=wide.cast("double"), width=F.sqrt(width), activity=F.log("trades"))
+    training, scoring = _examples(bars, cutoff, ["was_wide", "width", "activity"], [1, 5, 50], same_hour=True)
     scored = _with_probability(training, scoring, "wide")
     return scored.select("symbol", F.timestamp_millis("start_ms").alias("hour_start"), "wide", "probability")
 
 
+def _with_market_moves(bars: DataFrame, width: int) -> DataFrame:
+    """Add the market's move during a symbol's previous bar, and from then until this bar's start.
+
+    A symbol that has not traded for a while tends to catch up with what the others did meanwhile.
+    """
+    bars = materialize(bars, "bar-moves")
+    fresh = F.col("start_ms") - F.col("previous_ms") == width
+    move = F.sum(F.when(fresh, F.col("move")).otherwise(0)) / (F.count_if(fresh) + _UNMOVED_SYMBOLS)
+    intervals = bars.groupBy("start_ms").agg(move.alias("market_move"))
+    levels = with_earlier(intervals, [], "start_ms", 100 * DAY, totals={"level": F.col("market_move")})
+    now = levels.select("start_ms", "level")
+    then = levels.toDF("previous_ms", "market_then", "level_then")
+    since = F.col("level") - F.col("level_then") - F.col("market_then")
+    joined = lookup(lookup(bars, now, ["start_ms"]), then, ["previous_ms"]).withColumn("market_since", F.tanh(since))
+    return joined.fillna(0.0, ["market_then", "market_since"]).drop("level", "level_then")
+
+
 def forecast_direction(trades: DataFrame, cutoff: datetime, width: int = 5 * MINUTE) -> DataFrame:
     """Whether each bar closed above the one before, and the chance predicted from past moves and order flow.
 
@@ -138,7 +158,8 @@ def forecast_direction(trades: DataFrame, cutoff: datetime, width: int = 5 * MIN
             "move": F.tanh(100 * change / F.col("close").cast("double")),
         }
     )
-    training, scoring = _examples(bars, ["direction", "move", "imbalance"], [1, 3, 12], cutoff, same_hour=False)
+    measures, known = ["direction", "move", "imbalance"], ["market_then", "market_since"]
+    training, scoring = _examples(_with_market_moves(bars, width), cutoff, measures, [1, 3, 12], known=known)
     return _with_probability(training.where(F.col("went_up").isNotNull()), scoring, "went_up").select(
         "symbol",
         F.timestamp_millis("start_ms").alias("bar_start"),

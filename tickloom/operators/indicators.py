@@ -10,10 +10,11 @@ from tickloom.sources.scratch import materialize
 
 
 def numbered(bars: DataFrame) -> DataFrame:
-    """Add each bar's ``number`` from 0 in its symbol's history, and its ``change`` from the previous close."""
+    """Add each bar's ``number`` from 0 in its symbol's history, and its ``change`` since the bar at ``previous_ms``."""
     previous = {"_previous": F.struct("start_ms", "close")}
-    bars = with_earlier(bars, ["symbol"], "start_ms", 10 * DAY, greatest=previous, count="number")
-    return bars.withColumn("change", (F.col("close") - F.col("_previous.close")).cast(AMOUNT)).drop("_previous")
+    bars = with_earlier(bars, ["symbol"], "start_ms", 10 * DAY, greatest=previous, totals={"number": F.lit(1)})
+    change = (F.col("close") - F.col("_previous.close")).cast(AMOUNT)
+    return bars.withColumns({"change": change, "previous_ms": F.col("_previous.start_ms")}).drop("_previous")
 
 
 def moving_average(closes: DataFrame, bars: int = 20, deviations: float = 2.0) -> DataFrame:
@@ -53,7 +54,7 @@ def macd(closes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
         f"ema_{span}": (F.when(F.col("number") == 0, close).otherwise(close * share), 1 - share)
         for span, share in step.items()
     }
-    bars = materialize(numbered(closes).drop("change"), "numbered-bars")
+    bars = materialize(numbered(closes).drop("change", "previous_ms"), "numbered-bars")
 
     def smoothed_again(span: int) -> Column:
         weight = step[signal] * (1 - step[span]) / (step[signal] - step[span])

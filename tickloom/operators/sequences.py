@@ -33,33 +33,30 @@ def with_earlier(
     span: int,
     *,
     greatest: Mapping[str, Column] | None = None,
-    count: str | None = None,
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add facts about each row's predecessors among the rows of its key.
+    """Add the ``greatest`` and the ``totals`` of values over all earlier rows of each row's key.
 
-    ``greatest`` names values whose maximum over all earlier rows is wanted; the greatest struct that starts
-    with ``order`` is the previous row. ``count`` names a column for the number of earlier rows. ``order`` is
-    an integer that is unique within a key, so no window holds more than ``span`` rows.
+    The greatest struct that starts with ``order`` is the previous row, and the total of 1 numbers the rows from 0.
+    ``order`` is an integer that is unique within a key, so no window holds more than ``span`` rows.
     """
-    greatest = greatest or {}
+    greatest, totals = greatest or {}, totals or {}
+    folds = {name: (F.max, value) for name, value in greatest.items()}
+    folds |= {name: (F.sum, value) for name, value in totals.items()}
     rows = shared(rows).withColumn("_stretch", floor_to(order, span))
     across = rows_before(Window.partitionBy(*keys).orderBy("_stretch"))
     within = rows_before(Window.partitionBy(*keys, "_stretch").orderBy(order))
 
-    summaries = rows.groupBy(*keys, "_stretch").agg(
-        F.count("*").alias("_rows"), *(F.max(value).alias(name) for name, value in greatest.items())
-    )
-    carried = F.struct(
-        F.coalesce(F.sum("_rows").over(across), F.lit(0)).alias("_rows"),
-        *(F.max(name).over(across).alias(name) for name in greatest),
-    )
-    facts = {
-        name: F.greatest(F.col("_carried")[name], F.max(value).over(within)) for name, value in greatest.items()
-    }
-    if count:
-        facts[count] = F.col("_carried._rows") + F.count("*").over(within)
+    summaries = rows.groupBy(*keys, "_stretch").agg(*(fold(value).alias(name) for name, (fold, value) in folds.items()))
+    carried = F.struct(*(fold(name).over(across).alias(name) for name, (fold, _) in folds.items()))
+
+    def combined(name: str) -> Column:
+        fold, value = folds[name]
+        parts = F.col("_carried")[name], fold(value).over(within)
+        return F.greatest(*parts) if name in greatest else F.zeroifnull(parts[0]) + F.zeroifnull(parts[1])
+
     joined = rows.join(summaries.select(*keys, "_stretch", carried.alias("_carried")), [*keys, "_stretch"])
-    return joined.withColumns(facts).drop("_stretch", "_carried")
+    return joined.withColumns({name: combined(name) for name in folds}).drop("_stretch", "_carried")
 
 
 def latest_at(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, span: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import DAY
 from tickloom.plans import inputs
-from tickloom.sources.datasets import FILES_PER_BATCH, stream_dataset
+from tickloom.sources.datasets import FILES_PER_BATCH, dataset_path, stream_dataset
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.prices import LatestPrices, PriceJumps
@@ -63,7 +63,7 @@ def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traded value per sector, kept current from the topic."""
-    return _drain(spark, data_dir, SectorTurnover, instruments=inputs.instruments(spark, data_dir), period=DAY)
+    return _drain(spark, data_dir, SectorTurnover, instruments_path=dataset_path(data_dir, "instruments"), period=DAY)
 
 
 def stream_unpublished_trades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ def session_options(settings: Settings | None = None) -> dict[str, str]:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Keep the generated code of all of a batch's stages for the next batch.
         "spark.sql.codegen.cache.maxEntries": "1000",
+        # Streams leave many small files: let a task take more of them, and let small inputs split further.
+        "spark.sql.files.openCostInBytes": "1m",
         # Split a hot join key even where that costs the next step a shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     }

@@ -31,6 +31,7 @@ _VARIABLES = {
     "PRICE_TOPIC": ("topic", str),
     "SYMBOLS": ("symbols", lambda text: None if text == "*" else _names(text)),
     "FRAMES_PATH": ("frames_path", str),
+    "INSTRUMENTS_PATH": ("instruments_path", str),
     "TRIGGER_INTERVAL": ("interval", str),
     "MAX_MESSAGES_PER_BATCH": ("messages_per_batch", int),
     "MAX_FILES_PER_BATCH": ("files_per_batch", int),
@@ -54,6 +55,7 @@ class Settings:
     topic: str = PRICE_TOPIC
     symbols: tuple[str, ...] | None = DEFAULT_SYMBOLS
     frames_path: str | None = None
+    instruments_path: str | None = None
     interval: str = "10 seconds"
     messages_per_batch: int = 50_000_000
     files_per_batch: int | None = None

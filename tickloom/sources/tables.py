@@ -177,11 +177,12 @@ class RevisedTable:
 
         With ``expected_rows``, readers only switch to the new files if these hold that many rows.
         """
+        number = self.revision() + 1
         home = f"data/{quote(label, safe='')}"
-        newest_first = (self._contents(number)["label"] for number in range(self.revision(), 0, -1))
-        if (self._root / home).exists() and label in newest_first:
+        # Revisions are only searched, newest first, for a label that has been attempted before.
+        taken = (self._contents(earlier)["label"] for earlier in range(number - 1, 0, -1))
+        if (self._root / home).exists() and label in taken:
             return
-        number = self._revision + 1
         attempt = (self._root / home).new_folder("attempt")
         located = rows.withColumn(self.partition_by, self._partition_value)
         _writer(located, self.partition_by, self._sort_by).mode("append").parquet(attempt.path)

@@ -17,7 +17,9 @@ from tickloom.operators.bars import bar_schema, candlesticks, merge_bars, time_b
 from tickloom.operators.rows import spread
 from tickloom.operators.sectors import with_sector
 from tickloom.operators.trades import message_trades
+from tickloom.operators.upkeep import daily_bar_table, merge_into_daily_bars
 from tickloom.schemas import AMOUNT, TOTAL
+from tickloom.sources.datasets import SCHEMAS
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendTable, RevisedTable
 from tickloom.streaming.runner import BatchJob
@@ -56,6 +58,19 @@ class MinuteBars(BatchJob):
         return candlesticks(self.bars.read())
 
 
+class DailyBars(BatchJob):
+    """Daily bars of all trades. A late trade revises its own day."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.bars = daily_bar_table(spark, f"{path}/bars")
+
+    def process(self, messages: DataFrame, label: str) -> None:
+        merge_into_daily_bars(self.bars, message_trades(spread(messages)), label)
+
+    def result(self) -> DataFrame:
+        return candlesticks(self.bars.read())
+
+
 class SlidingVwap(BatchJob):
     """The volume-weighted price of the timely trades in windows of ``minutes`` that start every minute."""
 
@@ -145,13 +160,16 @@ class TradeBursts(BatchJob):
 
 
 class SectorTurnover(BatchJob):
-    """Hourly traded value per sector. A late trade revises its own hour, however old."""
+    """Hourly traded value per sector. A late trade revises its own hour, however old.
+
+    The instruments are read anew for each batch, so a new listing needs no restart.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, instruments: DataFrame, period: int = HOUR):
+    def __init__(self, spark: SparkSession, path: str, instruments_path: str, period: int = HOUR):
         schema = "sector string, hour_start timestamp, trades bigint, turnover double, largest_trade double"
         partition = ("period", floor_to(F.unix_millis("hour_start"), period))
         self.totals = RevisedTable(spark, f"{path}/totals", schema, partition)
-        self.instruments = instruments
+        self.instruments_path = instruments_path
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
@@ -162,7 +180,8 @@ class SectorTurnover(BatchJob):
         )
 
     def process(self, messages: DataFrame, label: str) -> None:
-        parts = with_sector(message_trades(spread(messages)), self.instruments).select(
+        instruments = messages.sparkSession.read.schema(SCHEMAS["instruments"]).parquet(self.instruments_path)
+        parts = with_sector(message_trades(spread(messages)), instruments).select(
             "sector",
             F.timestamp_millis(floor_to("time_ms", HOUR)).alias("hour_start"),
             F.lit(1).alias("trades"),

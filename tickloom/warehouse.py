@@ -17,10 +17,28 @@ from tickloom.sources.files import Location
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import AppendTable, RevisedTable
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
+from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.dashboard import Dashboard
 from tickloom.streaming.ingest import Ingest
+from tickloom.streaming.prices import LatestPrices, PriceJumps
 from tickloom.streaming.publish import OnBadInput, Publisher
+from tickloom.streaming.retries import IngestWithoutRetries
 from tickloom.streaming.runner import Schedule
+from tickloom.streaming.totals import DailyBars, MinuteBars, SectorTurnover, SlidingVwap, TradeBursts
+from tickloom.streaming.unpublished import UnpublishedTrades
+
+TOPIC_JOBS = {
+    "minute_bars": MinuteBars,
+    "closed_bars": ClosedBars,
+    "daily_bars": DailyBars,
+    "latest_prices": LatestPrices,
+    "sliding_vwap": SlidingVwap,
+    "trade_bursts": TradeBursts,
+    "price_jumps": PriceJumps,
+    "sector_turnover": SectorTurnover,
+    "without_retries": IngestWithoutRetries,
+}
+LIVE_JOBS = TOPIC_JOBS | {"dashboard": Dashboard, "unpublished": UnpublishedTrades}
 
 
 @dataclass(frozen=True)
@@ -104,8 +122,13 @@ class Warehouse:
     def typed_ingest(self) -> Ingest:
         return Ingest(self.typed_trades, self.message_quarantine("typed"), shape=typed_trades)
 
-    def dashboard(self) -> Dashboard:
-        return Dashboard(self.spark, self.beside_table("dashboard"))
+    def live_job(self, name: str):
+        """One of the ``LIVE_JOBS``, with its tables beside the trade table."""
+        options = {
+            "sector_turnover": {"instruments_path": self.settings.instruments_path or self.path("instruments")},
+            "unpublished": {"symbols": self.settings.symbols},
+        }
+        return LIVE_JOBS[name](self.spark, self.beside_table(name), **options.get(name, {}))
 
     def namespace(self) -> Namespace:
         """The catalog namespace, created if it is absent."""
@@ -114,13 +137,18 @@ class Warehouse:
         return namespace
 
     def register(self) -> Namespace:
-        """Make the trade table and those derived from it known to SQL, as they are now."""
+        """Make the trade table and all that has been derived so far known to SQL, as ``<table>_<suffix>``.
+
+        The results of live jobs change with every batch, so they become views of this session only.
+        """
         namespace, name = self.namespace(), self.settings.table_name
         self.trades.create()
         for suffix, table in {"": self.trades, "_typed": self.typed_trades, "_archive": self.archive}.items():
             if table.exists():
                 namespace.register(name + suffix, table.path, table.schema, table.format, table.partition_by)
-        for suffix, table in {"_by_day": self.trades_by_day(), "_hourly": self.dashboard().bars}.items():
-            if table.revision():
-                namespace.register_revised(name + suffix, table)
+        if (by_day := self.trades_by_day()).revision():
+            namespace.register_revised(f"{name}_by_day", by_day)
+        for job in LIVE_JOBS:
+            if Location(self.spark, self.beside_table(job)).exists():
+                self.live_job(job).result().createOrReplaceTempView(f"`{name}_{job}`")
         return namespace
