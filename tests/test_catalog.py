@@ -1,6 +1,8 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from tests import by_hand
 from tests.compare import assert_rows, rows_of
 from tests.made_up import MONDAY, dataset, record
@@ -48,3 +50,13 @@ def test_the_registered_table_by_day_follows_its_revisions(spark):
     found = warehouse.register().query("SELECT trade_day, symbol FROM prices_by_day")
     assert_rows(found, [("2025-03-10", "NEW"), ("2025-03-12", "NEW")])
     assert len(table.unused_folders()) == 2
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark):
+    warehouse = Warehouse.scratch(spark)
+    namespace = warehouse.namespace()
+    rows = spark.sql("SELECT 1 AS id, 'old' AS trade_day")
+    rows.write.partitionBy("trade_day").saveAsTable(f"{namespace.name}.taken")
+    with pytest.raises(ValueError, match="not external"):
+        namespace.register_revised("taken", warehouse.trades_by_day())
+    assert_rows(namespace.table("taken"), [(1, "old")])

@@ -71,18 +71,18 @@ def test_a_constant_series_has_no_correlation_and_explains_nothing(spark):
     assert_rows(returns.market_betas(moves), [("STEADY", 30, 0.0123, 0.0, None), ("WILD", 30, None, None, None)])
 
 
-def test_clusters_are_stable_and_explain_the_profiles(spark, sample_market):
-    sessions = by_hand.rows(sample_market, "market_sessions")
+def test_clusters_are_stable_and_explain_the_profiles(spark, market):
+    sessions = by_hand.rows(market, "market_sessions")
     spans = [range(to_millis(row["opens_at"]), to_millis(row["closes_at"])) for row in sessions]
     counts = {}
-    for symbol, history in by_hand.trades_by_symbol(sample_market).items():
+    for symbol, history in by_hand.trades_by_symbol(market).items():
         slices = [13 * span.index(time) // len(span) for time, *_ in history for span in spans if time in span]
         if len(slices) >= 50:
             counts[symbol] = np.bincount(slices, minlength=13)
     counts = pd.DataFrame(counts).T.sort_index()
     profiles = counts.div(counts.sum(axis=1), axis=0)
 
-    found = research.cluster_trading_patterns(spark, sample_market).toPandas().set_index("symbol").sort_index()
+    found = research.cluster_trading_patterns(spark, market).toPandas().set_index("symbol").sort_index()
     assert found["trades"].to_dict() == counts.sum(axis=1).to_dict()
     means = profiles.groupby(found["cluster"]).mean()
     assert list(means.index) == [0, 1, 2, 3]
@@ -199,8 +199,16 @@ def test_planted_oddities_rank_first_with_their_cause(spark):
     assert_rows(found, [(symbol, minute * MINUTE, cause) for symbol, minute, cause in planted])
 
 
-def test_every_session_with_trades_gets_a_ranking(spark, sample_market):
-    found = research.detect_unusual_trading(spark, sample_market).toPandas().sort_values("place")
-    assert found["session_date"].nunique() > 10
-    for _, session in found.groupby("session_date"):
-        assert list(session["place"]) == list(range(1, 101)) and session["score"].is_monotonic_decreasing
+def test_every_session_with_trades_gets_a_ranking(spark, market):
+    minutes = defaultdict(set)
+    histories = by_hand.trades_by_symbol(market)
+    for session in by_hand.rows(market, "market_sessions"):
+        span = range(to_millis(session["opens_at"]), to_millis(session["closes_at"]))
+        for symbol, history in histories.items():
+            minutes[session["session_date"]] |= {(symbol, time // MINUTE) for time, *_ in history if time in span}
+    found = research.detect_unusual_trading(spark, market).toPandas().sort_values("place")
+    assert np.isfinite(found["score"]).all()
+    for session_date, traded in minutes.items():
+        ranking = found[found["session_date"] == session_date]
+        assert list(ranking["place"]) == list(range(1, min(len(traded), 100) + 1))
+        assert ranking["score"].is_monotonic_decreasing

@@ -14,17 +14,16 @@ from tickloom.sources.datasets import read_dataset
 
 @pytest.fixture
 def configure(spark):
-    changed = []
+    before = {}
 
     def set_options(options):
         for name, value in options.items():
-            changed.append(name)
+            before.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
 
     set_options({"spark.sql.maxMetadataStringLength": 2000})
     yield set_options
-    for name in changed:
-        spark.conf.unset(name)
+    set_options(before)
 
 
 @pytest.fixture
@@ -46,7 +45,7 @@ def test_decoding_parses_once_without_python_or_a_shuffle(spark, odd_market, fin
 def test_publishing_parses_once_without_python_or_a_shuffle(spark, odd_market, final_plan):
     frames = parse_frames(read_dataset(spark, odd_market, "feed_frames"))
     plan = final_plan(encode_messages(frame_trades(frames, DEFAULT_SYMBOLS)))
-    assert plan.count("parseJson(") == 1 and "ReadSchema: struct<payload:string>" in plan
+    assert plan.count("parseJson(concat(") == 1 and "ReadSchema: struct<payload:string>" in plan
     assert "Exchange" not in plan and "Python" not in plan
 
 
@@ -71,13 +70,15 @@ def test_the_trades_are_scanned_once(spark, odd_market, final_plan, name):
     assert final_plan(all_plans()[name](spark, odd_market)).count("FileScan") == 1
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, final_plan):
+def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure, final_plan):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
     rows = spark.range(100_000, numPartitions=8).withColumn("key", F.expr("if(id % 10 > 0, 0, id)"))
-    assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert "skew=true" in final_plan(joined.groupBy("key").max("id", "count"))

@@ -1,5 +1,6 @@
 """Entry point for ``python -m tickloom`` and for ``spark-submit``."""
 
+import logging
 import signal
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ from tickloom import cli
 
 def main() -> None:
     """Run a command. However it ends, its streams and the session are stopped."""
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
     signal.signal(signal.SIGTERM, signal.default_int_handler)
     try:
         cli.main()

@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.json_text import string_value
 from tickloom.schemas import NULL_TEXT
 
+_PLAIN_CODES = r'\A\[(?:"\w++",?)*+\]\z'
+
 # The well-formed UTF-8 byte sequences (RFC 3629, section 4), with each byte read as one character.
 _UTF8_SEQUENCE = (
     r"[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]"
@@ -15,22 +16,33 @@ _UTF8_SEQUENCE = (
 _REPLACEMENT_BYTES = "\N{REPLACEMENT CHARACTER}".encode().decode("ISO-8859-1")
 
 
-def _scalar_text(value: Column) -> Column:
-    text = value.try_cast("string")
-    is_boolean = text.isin("true", "false") & string_value(value).isNull()
-    return F.when(is_boolean, F.initcap(text)).otherwise(F.coalesce(text, F.lit(NULL_TEXT)))
+def _scalar_text(json: Column) -> Column:
+    unescaped = F.when(json.contains("\\"), F.parse_json(json).cast("string")).otherwise(F.replace(json, F.lit('"')))
+    return (
+        F.when(json.startswith('"'), unescaped)
+        .when(json == "null", NULL_TEXT)
+        .when(json.isin("true", "false"), F.initcap(json))
+        .otherwise(json)
+    )
+
+
+def _item_text(item: Column) -> Column:
+    json = F.to_json(item)
+    text = _scalar_text(json)
+    quoted = F.concat(F.lit("'"), F.regexp_replace(text, r"['\\]", r"\\$0"), F.lit("'"))
+    return F.when(json.startswith('"'), quoted).otherwise(text)
 
 
-def _list_item_text(item: Column) -> Column:
-    escaped = F.regexp_replace(string_value(item), r"['\\]", r"\\$0")
-    return F.coalesce(F.concat(F.lit("'"), escaped, F.lit("'")), _scalar_text(item))
+def _list_text(json: Column) -> Column:
+    # A list of plain codes differs from its JSON only in punctuation.
+    codes = F.replace(F.replace(json, F.lit('"'), F.lit("'")), F.lit(","), F.lit(", "))
+    items = F.array_join(F.transform(F.parse_json(json).cast("array<variant>"), _item_text), ", ")
+    return F.when(json.rlike(_PLAIN_CODES), codes).otherwise(F.format_string("[%s]", items))
 
 
-def feed_text(value: Column) -> Column:
-    """A variant as messages spell it: ``None`` for null, ``['1', '12']`` for a list, else its text."""
-    text = _scalar_text(value)
-    items = F.array_join(F.transform(value.try_cast("array<variant>"), _list_item_text), ", ")
-    return F.when(text.startswith("["), F.coalesce(F.concat(F.lit("["), items, F.lit("]")), text)).otherwise(text)
+def feed_text(json: Column) -> Column:
+    """Compact JSON as messages spell it: ``None`` for null, ``['1', '12']`` for a list, a string without quotes."""
+    return F.when(json.startswith("["), _list_text(json)).otherwise(_scalar_text(json))
 
 
 def printable(data: Column) -> Column:

@@ -63,7 +63,7 @@ def score_minutes(minutes: DataFrame) -> DataFrame:
 
     def centred(rows: DataFrame, key: str) -> DataFrame:
         means = rows.groupBy(key).agg(F.struct(*(F.avg(name).alias(name) for name in MEASURES)).alias("mean"))
-        joined = rows.join(materialize(means, "usual-measures"), key)
+        joined = lookup(rows, materialize(means, "usual-measures"), [key])
         return joined.withColumns({name: F.col(name) - F.col("mean")[name] for name in MEASURES}).drop("mean")
 
     def deviation(name: str) -> Column:
@@ -79,7 +79,7 @@ def score_minutes(minutes: DataFrame) -> DataFrame:
 
     z_scores = {name: F.col(name) / F.greatest(F.col("sd")[name], F.lit(1e-6)) for name in MEASURES}
     strongest = F.greatest(*(F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in z_scores.items()))
-    return residuals.join(deviations, "symbol").select(
+    return lookup(residuals, deviations, ["symbol"]).select(
         "session_date",
         "symbol",
         F.timestamp_millis("start_ms").alias("minute_start"),

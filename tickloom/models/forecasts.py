@@ -133,10 +133,10 @@ def _with_market_moves(bars: DataFrame, width: int) -> DataFrame:
     bars = materialize(bars, "bar-moves")
     fresh = F.col("start_ms") - F.col("previous_ms") == width
     move = F.sum(F.when(fresh, F.col("move")).otherwise(0)) / (F.count_if(fresh) + _UNMOVED_SYMBOLS)
-    intervals = bars.groupBy("start_ms").agg(move.alias("market_move"))
-    levels = with_earlier(intervals, [], "start_ms", 100 * DAY, totals={"level": F.col("market_move")})
+    market = bars.groupBy("start_ms").agg(move.alias("move")).withColumn("symbol", F.lit("market"))
+    levels = with_earlier(market, ["symbol"], "start_ms", 100 * DAY, totals={"level": F.col("move")})
     now = levels.select("start_ms", "level")
-    then = levels.toDF("previous_ms", "market_then", "level_then")
+    then = levels.select("start_ms", "move", "level").toDF("previous_ms", "market_then", "level_then")
     since = F.col("level") - F.col("level_then") - F.col("market_then")
     joined = lookup(lookup(bars, now, ["start_ms"]), then, ["previous_ms"]).withColumn("market_since", F.tanh(since))
     return joined.fillna(0.0, ["market_then", "market_since"]).drop("level", "level_then")

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, quotient, utc_date
 from tickloom.operators.bars import time_bars, with_prices
+from tickloom.operators.rows import lookup
 from tickloom.operators.sequences import with_earlier
 from tickloom.schemas import AMOUNT, DEFAULT_SYMBOLS
 from tickloom.sources.scratch import materialize
 
 
 def price_board(daily_bars: DataFrame) -> DataFrame:
-    """Each symbol's latest price, its change since its previous trading day's close, and the day's volume."""
+    """Each symbol's latest price, its change since its previous trading day's close, and the day's volume.
+
+    Each task keeps only a symbol's last two days before the shuffle.
+    """
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("start_ms"))
     last_days = daily_bars.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= 2)
     board = last_days.withColumn("previous_close", F.lead("closing.price").over(newest_first))
@@ -65,7 +69,7 @@ def downsample(trades: DataFrame, buckets: int = 500) -> DataFrame:
         F.max_by(point, F.struct("price", -F.col("time_ms"))),
     )
     return (
-        trades.join(materialize(spans, "symbol-spans"), "symbol")
+        lookup(trades, materialize(spans, "symbol-spans"), ["symbol"])
         .groupBy("symbol", bucket.cast("int").alias("bucket"))
         .agg(F.array_distinct(kept).alias("points"))
         .select("symbol", "bucket", F.inline("points"))

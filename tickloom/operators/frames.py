@@ -60,12 +60,10 @@ def frame_trades(
     trades = parsed.select(*origin, F.posexplode(elements).alias("position", "element")).where(_is_trade(element))
     if symbols is not None:
         trades = trades.where(element["s"].try_cast("string").isin(*symbols))
-    return trades.select(
-        *origin,
-        "position",
-        *(feed_text(element[key]).alias(name) for key, name in FEED_KEYS.items()),
-        F.to_json(element["s"]).alias("symbol_json"),
-    )
+    as_json = F.array(*(F.to_json(element[key]) for key in FEED_KEYS))
+    spelled = compute_once(trades, texts=F.transform(as_json, feed_text))
+    texts = (F.col("texts")[place].alias(name) for place, name in enumerate(FEED_KEYS.values()))
+    return spelled.select(*origin, "position", *texts, F.to_json(element["s"]).alias("symbol_json"))
 
 
 def _reject(position: Column, reason: Column, missing_keys: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import values
 from tickloom.functions.clock import HOUR, MINUTE, floor_to
 from tickloom.operators.percentiles import exact_percentiles
+from tickloom.operators.rows import lookup
 from tickloom.schemas import NULL_TEXT, TRADE_COLUMNS
 from tickloom.sources.scratch import materialize
 
@@ -74,7 +75,7 @@ def bad_ticks(trades: DataFrame, percent: int = 5, min_trades: int = 5) -> DataF
     medians = materialize(medians.where(F.col("group_size") >= min_trades), "hourly-medians")
     price, median = F.col("price"), F.col("median_price")
     return (
-        trades.join(medians, hour)
+        lookup(trades, medians, hour, "inner")
         .where(F.abs(price - median) * 100 > median * percent)
         .select(
             "symbol",
@@ -98,9 +99,10 @@ def symbol_coverage(records: DataFrame, instruments: DataFrame) -> DataFrame:
     status = F.when(F.col("listed").isNull(), "unlisted").when(F.col("row_count").isNull(), "silent")
     # ``upper`` would also fold letters outside ASCII into listed symbols.
     tidied = F.translate(F.trim("symbol"), ascii_lowercase, ascii_uppercase)
+    probably_meant = F.when(F.col("listed").isNull(), tidied) == F.col("likely_symbol")
     return (
         stored.join(listed.withColumn("listed", F.lit(True)), "symbol", "full")
-        .join(listed.toDF("likely_symbol"), F.when(F.col("listed").isNull(), tidied) == F.col("likely_symbol"), "left")
+        .join(listed.toDF("likely_symbol"), probably_meant, "left")
         .select(
             "symbol",
             status.otherwise("active").alias("status"),

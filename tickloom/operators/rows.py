@@ -44,12 +44,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a table with one row per key, where a single key may hold much of ``rows``.
+    """Join many rows to a table with few rows per key, where a single key may hold much of ``rows``.
 
-    Adaptive execution only splits a hot key if both sides come straight from a shuffle. An aggregate on the
-    same keys would reuse its own shuffle instead, unless :func:`shared` hides that one from the planner.
+    Spark broadcasts the table if it is below the size threshold. Beyond that, adaptive execution splits a hot key,
+    but only if neither the table nor the next step shares the join's shuffle. So the keys are hidden from both.
     """
-    return rows.join(shared(table), list(keys), how)
+    joined = rows.join(shared(table), list(keys), how)
+    return compute_once(joined, **{key: F.col(key) for key in keys})
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

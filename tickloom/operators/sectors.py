@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, floor_to, utc_date
+from tickloom.operators.rows import lookup
 
 UNKNOWN_SECTOR = "(unknown)"
 ALL = "(all)"
@@ -15,7 +16,7 @@ def _sector() -> Column:
 
 def with_sector(rows: DataFrame, instruments: DataFrame) -> DataFrame:
     """Add each symbol's ``sector``, which is ``(unknown)`` if it is unlisted or has none."""
-    return rows.join(instruments.select("symbol", "sector"), "symbol", "left").withColumn("sector", _sector())
+    return lookup(rows, instruments.select("symbol", "sector"), ["symbol"]).withColumn("sector", _sector())
 
 
 def turnover_rollup(daily_bars: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -49,11 +50,11 @@ def _prices_at_closes(trades: DataFrame, sessions: DataFrame) -> DataFrame:
     ).withColumn("day", floor_to("close_ms", DAY))
 
     # A day's closes cut it into parts, and only a symbol's last trade of each part can be a closing price.
+    # That leaves about two rows per symbol and day, however busy the symbol is.
     cuts = closes.groupBy("day").agg(F.collect_list("close_ms").alias("cuts"))
     part = F.array_size(F.filter("cuts", lambda cut: cut < F.col("time_ms")))
     candidates = (
-        trades.withColumn("day", floor_to("time_ms", DAY))
-        .join(cuts, "day", "left")
+        lookup(trades.withColumn("day", floor_to("time_ms", DAY)), cuts, ["day"])
         .groupBy("symbol", "day", part)
         .agg(F.max(F.struct("time_ms", "price")).alias("last"))
     )

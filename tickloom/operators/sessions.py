@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import DAY, MINUTE, floor_to, quotient
 from tickloom.functions.values import condition_list
 from tickloom.operators.bars import OHLC_COLUMNS, merge_bars, summarize, with_prices
+from tickloom.operators.rows import lookup
 from tickloom.operators.sequences import rows_so_far
 from tickloom.schemas import TOTAL
 
@@ -27,12 +28,8 @@ def in_sessions(trades: DataFrame, sessions: DataFrame) -> DataFrame:
         F.explode(days).alias("_day"),
     )
     time_us = F.col("time_ms") * 1000
-    return (
-        trades.withColumn("_day", floor_to("time_ms", DAY))
-        .join(calendar, "_day")
-        .where((F.col("opens_us") <= time_us) & (time_us < F.col("closes_us")))
-        .drop("_day")
-    )
+    same_day = lookup(trades.withColumn("_day", floor_to("time_ms", DAY)), calendar, ["_day"], "inner")
+    return same_day.where((F.col("opens_us") <= time_us) & (time_us < F.col("closes_us"))).drop("_day")
 
 
 def session_slot(width: int) -> Column:

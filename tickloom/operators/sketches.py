@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
-from tickloom.operators.rows import repeat_rows
+from tickloom.operators.rows import lookup, repeat_rows
 from tickloom.operators.sequences import rows_so_far
 from tickloom.schemas import AMOUNT
 from tickloom.sources.scratch import materialize
@@ -32,7 +32,7 @@ def volume_quantiles(trades: DataFrame, accuracy: int = 10_000) -> DataFrame:
     volume = F.col("estimate").try_cast(AMOUNT)
     if not blurred.isEmpty():
         keys = ["symbol", "estimate"]
-        matches = trades.withColumn("estimate", as_double).join(blurred, keys, "left_semi")
+        matches = lookup(trades.withColumn("estimate", as_double), blurred, keys, "left_semi")
         estimates = estimates.join(matches.groupBy(*keys).agg(F.min("volume").alias("exact")), keys, "left")
         volume = F.coalesce("exact", volume)
     return estimates.groupBy("symbol", "trades").agg(

@@ -7,7 +7,7 @@ from tickloom.functions import json_text
 from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_to
 from tickloom.functions.wire_text import printable
 from tickloom.operators.percentiles import exact_percentiles
-from tickloom.operators.rows import compute_once, with_json
+from tickloom.operators.rows import compute_once, lookup, with_json
 from tickloom.operators.sequences import with_earlier
 from tickloom.schemas import NULL_TEXT, TRADE_COLUMNS
 from tickloom.sources.scratch import materialize
@@ -78,7 +78,7 @@ def unread_messages(messages: DataFrame, saves: DataFrame, reader: str) -> DataF
     """The messages from a reader's saved positions on, and all of a partition for which it has none."""
     positions = saved_positions(saves.where(F.col("reader") == reader)).drop("reader")
     return (
-        messages.join(materialize(positions, "reader-positions"), _PARTITION, "left")
+        lookup(messages, materialize(positions, "reader-positions"), _PARTITION)
         .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
         .select(*messages.columns)
     )
@@ -94,7 +94,7 @@ def reader_lag(messages: DataFrame, saves: DataFrame) -> DataFrame:
     positions = materialize(saved_positions(saves), "reader-positions")
     cuts = positions.groupBy(*_PARTITION).agg(F.collect_set("next_offset").alias("cuts"))
     segments = (
-        messages.join(cuts, _PARTITION, "left")
+        lookup(messages, cuts, _PARTITION)
         .groupBy(*_PARTITION, F.array_size(F.filter("cuts", lambda cut: cut <= F.col("offset"))))
         .agg(F.count("*").alias("size"), F.min("offset").alias("start"), F.min("timestamp").alias("oldest"))
     )
@@ -117,7 +117,7 @@ def blocked_partitions(decoded: DataFrame) -> DataFrame:
     first_bad = verdicts.where(~good).groupBy("partition").agg(F.min(offset).alias("first_bad_offset"))
     blocked = F.coalesce(offset >= F.col("first_bad_offset"), F.lit(False))
     return (
-        verdicts.join(materialize(first_bad, "first-bad-offsets"), "partition", "left")
+        lookup(verdicts, materialize(first_bad, "first-bad-offsets"), ["partition"])
         .groupBy("partition", "first_bad_offset")
         .agg(
             F.count_if(~blocked).alias("good_before"),

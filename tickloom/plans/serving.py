@@ -1,5 +1,6 @@
 """From the trade table to SQL and the dashboard."""
 
+import logging
 from datetime import UTC, datetime
 from hashlib import sha256
 
@@ -19,6 +20,8 @@ from tickloom.streaming.dashboard import Dashboard
 from tickloom.streaming.runner import run
 from tickloom.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FRESHNESS_CHART = r"""
     SELECT symbol,
            count(*) AS row_count,
@@ -41,10 +44,10 @@ def _stored_prices(spark: SparkSession, data_dir: str) -> Namespace:
 
 
 def register_and_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the trade files as an external table, find it in the namespace's listing and preview it."""
+    """Register the trade files as an external table, log the namespace's tables, and preview ten rows."""
     namespace = _stored_prices(spark, data_dir)
-    (listed,) = namespace.tables()
-    return namespace.preview(listed.name)
+    log.info("Tables in %s: %s", namespace.name, ", ".join(table.name for table in namespace.tables()))
+    return namespace.preview("prices")
 
 
 def list_namespace_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,8 @@ class Namespace:
             f"CREATE TABLE IF NOT EXISTS {name} ({source.schema}, {column} string) USING parquet "
             f"PARTITIONED BY ({column}) LOCATION {_string(f'{source.path}/catalog')}"
         )
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not external; dropping its partitions would delete its files")
         self._add_columns(name, source.schema)
         listed = {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         current = source.partitions()

@@ -5,6 +5,7 @@ the table has already taken changes nothing, so a job that failed halfway can si
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from tickloom.sources.datasets import no_rows, stream_parquet
 from tickloom.sources.files import Location, OwnFolder
 from tickloom.sources.scratch import cached
 
+log = logging.getLogger(__name__)
+
 MAX_ROWS_PER_FILE = 10_000_000
 
 
@@ -77,10 +80,12 @@ class AppendTable:
     def stage(self, rows: DataFrame, label: str) -> None:
         """First half of a Parquet append: write the files out of sight, and a receipt once all are there."""
         staging = self._staging(label)
-        if not (staging / "receipt").exists():
-            attempt = staging.new_folder("attempt")
-            _writer(rows, self.partition_by).mode("append").parquet(attempt.path)
-            (staging / "receipt").write_text(attempt.name)
+        if (staging / "receipt").exists():
+            log.info("%s already has %s", self.path, label)
+            return
+        attempt = staging.new_folder("attempt")
+        _writer(rows, self.partition_by).mode("append").parquet(attempt.path)
+        (staging / "receipt").write_text(attempt.name)
 
     def reveal(self, label: str) -> None:
         """Second half: move into the table whichever staged files have not been moved yet."""
@@ -182,6 +187,7 @@ class RevisedTable:
         # Revisions are only searched, newest first, for a label that has been attempted before.
         taken = (self._contents(earlier)["label"] for earlier in range(number - 1, 0, -1))
         if (self._root / home).exists() and label in taken:
+            log.info("%s already has %s", self.path, label)
             return
         attempt = (self._root / home).new_folder("attempt")
         located = rows.withColumn(self.partition_by, self._partition_value)
@@ -197,6 +203,7 @@ class RevisedTable:
         folders = {name: folder for name, folder in before.items() if name not in emptied}
         folders |= {name: f"{home}/{attempt.name}/{folder.name}" for name, folder in written.items()}
         self._revision_file(number).write_text(json.dumps({"label": label, "folders": folders}))
+        log.info("Revision %d of %s rewrote %d of %d partitions", number, self.path, len(written), len(folders))
         self._last_used |= dict.fromkeys(written.values(), number)
         self._remove_own_leftovers()
 

@@ -1,5 +1,6 @@
 """The ingest: messages in, one table row per good message out, and the rest to quarantine."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from tickloom.sources.tables import AppendTable
 from tickloom.sources.topics import MESSAGES_PER_TASK
 from tickloom.streaming.runner import BatchJob
 
+log = logging.getLogger(__name__)
+
 
 class BadMessageError(ValueError):
     """A strict ingest met a message that it cannot decode."""
@@ -40,7 +43,7 @@ class Ingest(BatchJob):
     def process(self, messages: DataFrame, label: str) -> None:
         with cached(without_good_bytes(decode_messages(spread(messages), self.extra_fields))) as batch:
             bad = F.when(F.col("reason").isNotNull(), F.struct("topic", "partition", "offset", "reason"))
-            size, first_bad = batch.agg(F.count("*"), F.min(bad)).first()
+            size, bad_count, first_bad = batch.agg(F.count("*"), F.count(bad), F.min(bad)).first()
             if first_bad and self.quarantine is None:
                 raise BadMessageError("Bad message {}:{}:{}: {}".format(*first_bad))
             # A small batch is parsed by many tasks, but should not leave a file for each of them.
@@ -48,3 +51,4 @@ class Ingest(BatchJob):
             if first_bad:
                 self.quarantine.append(rejected_messages(gathered), label)
             self.table.append(self.shape(good_records(gathered)), label)
+        log.info("Batch %s: %d rows to %s, %d to quarantine", label, size - bad_count, self.table.path, bad_count)
