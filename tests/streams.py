@@ -1,6 +1,9 @@
 """Feeding and disturbing file streams."""
 
+import os
+import time
 from collections.abc import Iterable
+from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
 
@@ -10,12 +13,14 @@ from tests.made_up import arrow_table
 from tickloom.streaming.runner import Schedule
 
 
-def deliver(folder: str | Path, name: str, rows: Iterable[tuple]) -> None:
+def deliver(folder: str | Path, name: str, rows: Iterable[tuple], age: timedelta = timedelta()) -> None:
     """Let one new file with rows of the data set ``name`` appear in a folder."""
     folder = Path(folder)
     folder.mkdir(exist_ok=True)
     hidden = folder / f"_{uuid4().hex}.parquet"
     pq.write_table(arrow_table(name, rows), hidden)
+    written = time.time() - age.total_seconds()
+    os.utime(hidden, (written, written))
     hidden.rename(folder / hidden.name[1:])
 
 

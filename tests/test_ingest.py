@@ -1,6 +1,7 @@
 """The publisher and the ingest across stops, replays and failures."""
 
 import time
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -61,6 +62,18 @@ def test_a_small_batch_adds_one_file(warehouse):
     assert len(warehouse.trades.read().inputFiles()) == 1
 
 
+def test_a_file_that_arrives_with_an_old_date_is_read(warehouse):
+    query = warehouse.ingest().start(warehouse.topic.stream(), warehouse.schedule("ingest", live=True))
+    try:
+        send(warehouse, value_of(record()))
+        query.processAllAvailable()
+        deliver(warehouse.topic.path, "price_messages", [message(value_of(record()), 1)], age=timedelta(days=30))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.trades.read().count() == 2
+
+
 def test_a_new_checkpoint_is_not_taken_for_a_replay(warehouse):
     send(warehouse, value_of(record()))
     ingest(warehouse, "lost")

@@ -59,17 +59,23 @@ def test_bars_are_combined_before_their_only_shuffle(spark, odd_market, final_pl
     assert plan.count("Exchange") == 1 and "partial_min" in plan and "trade_conditions" not in plan
 
 
-@pytest.mark.parametrize("name", ["largest_trades", "stratified_trade_sample", "daily_top_movers"])
+@pytest.mark.parametrize("name", ["largest_trades", "latest_price_board", "daily_top_movers"])
 def test_rankings_are_cut_before_the_shuffle(spark, odd_market, final_plan, name):
     plan = final_plan(all_plans()[name](spark, odd_market))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
-@pytest.mark.parametrize("name", ["bar_moving_average", "tick_rule_order_flow", "stratified_trade_sample"])
+@pytest.mark.parametrize("name", ["bar_moving_average", "tick_rule_order_flow", "daily_risk"])
 def test_the_trades_are_scanned_once(spark, odd_market, final_plan, name):
     assert final_plan(all_plans()[name](spark, odd_market)).count("FileScan") == 1
 
 
+def test_the_sample_drops_other_minutes_before_any_shuffle(spark, odd_market, final_plan):
+    plan = final_plan(all_plans()["stratified_trade_sample"](spark, odd_market))
+    down_to_the_scan = plan[plan.index("LeftSemi") : plan.index("stored_trades")]
+    assert "Exchange" not in down_to_the_scan
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure, final_plan):
     configure(
         {

@@ -21,6 +21,8 @@ _STRICT = {
 _PLAIN_CHARACTERS = "".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\')
 _PLAIN_STRING = f'"[{re.escape(_PLAIN_CHARACTERS)}]*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Spark's names for the JSON types. It has several more, all for numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
 
 
 def utf8_text(data: Column) -> Column:
@@ -98,15 +100,8 @@ def members(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """A variant's JSON type: string, number, boolean, null, array or object."""
-    first = F.substring(F.to_json(value), 1, 1)
-    return (
-        F.when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == "n", "null")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first.isNotNull(), "number")
-    )
+    types = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    return F.coalesce(types[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
 def string_value(value: Column) -> Column:

@@ -1,11 +1,11 @@
 """Small summaries and samples of very many trades."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import utc_date
-from tickloom.operators.rows import lookup, repeat_rows
-from tickloom.operators.sequences import rows_so_far
+from tickloom.functions.clock import DAY, MINUTE, floor_to, utc_date
+from tickloom.operators.rows import lookup
+from tickloom.operators.sequences import rows_before, rows_so_far, with_earlier
 from tickloom.schemas import AMOUNT
 from tickloom.sources.scratch import materialize
 
@@ -56,7 +56,10 @@ def distinct_prices(sketches: DataFrame) -> DataFrame:
 
 
 def distinct_prices_so_far(sketches: DataFrame) -> DataFrame:
-    """Per symbol and day, the estimated number of distinct prices on that day and up to that day."""
+    """Per symbol and day, the estimated number of distinct prices on that day and up to that day.
+
+    A symbol's window holds one sketch per day, however many trades stand behind it.
+    """
     so_far = rows_so_far(Window.partitionBy("symbol").orderBy("trade_date"))
     return sketches.select(
         "symbol",
@@ -79,28 +82,52 @@ def busiest_price_levels(trades: DataFrame, one_in: int = 500) -> DataFrame:
     return counted.where(F.col("trades") * one_in >= F.col("all_trades"))
 
 
+def _random_ranks(population: Column, size: int, seed: int) -> Column:
+    """Up to ``size`` distinct numbers below ``population``, every such set equally likely (Floyd's algorithm)."""
+
+    def add_one(drawn: Column, highest: Column) -> Column:
+        rank = F.pmod(F.xxhash64(F.lit(seed), "symbol", highest), highest + 1)
+        return F.array_append(drawn, F.when(F.array_contains(drawn, rank), highest).otherwise(rank))
+
+    steps = F.sequence(F.greatest(population - size, F.lit(0)), population - 1)
+    return F.aggregate(steps, F.array().cast("array<bigint>"), add_one)
+
+
 def stratified_sample(trades: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """Up to ``size`` trades per symbol, each equally likely, with the ``weight`` of the trades it stands for.
 
-    Every trade draws a ticket by hashing its values, its number among equal trades and the seed, so row order
-    does not matter. Each task keeps only its lowest tickets before the final shuffle.
+    Ranks in a symbol's sorted trades are drawn first, so row order does not matter. Counts per minute show where
+    those ranks lie, and only the trades of these few minutes are shuffled.
     """
-    trade = ["symbol", "time_ms", "price", "volume"]
-    distinct = trades.groupBy(*trade).count()
-    totals = distinct.groupBy("symbol").agg(F.sum("count").alias("trades"))
-    by_ticket = Window.partitionBy("symbol").orderBy("ticket", *trade[1:])
+    minute, trade = ["symbol", "minute_ms"], ["time_ms", "price", "volume"]
+
+    def draws_among(first: Column) -> Column:
+        return F.filter("draws", lambda draw: (draw["rank"] - first).between(0, F.col("count") - 1))
+
+    trades = trades.withColumn("minute_ms", floor_to("time_ms", MINUTE))
+    counts = materialize(trades.groupBy(*minute).count(), "minute-counts")
+    ranks = _random_ranks(F.col("trades"), size, seed)
+    symbols = (
+        counts.groupBy("symbol")
+        .agg(F.sum("count").alias("trades"))
+        .withColumn("draws", F.transform(ranks, lambda rank, at: F.struct((at + 1).alias("draw"), rank.alias("rank"))))
+        .withColumn("weight", F.col("trades") / F.least("trades", F.lit(size)))
+    )
+    placed = with_earlier(counts, ["symbol"], "minute_ms", 10 * DAY, totals={"before": F.col("count")})
+    wanted = (
+        lookup(placed, symbols, ["symbol"])
+        .select(*minute, "before", "weight", draws_among(F.col("before")).alias("draws"))
+        .where(F.array_size("draws") > 0)
+    )
+    wanted = materialize(wanted, "sampled-minutes")
+
+    in_minute = rows_before(Window.partitionBy(*minute).orderBy(*trade))
     return (
-        repeat_rows(distinct, "count")
-        .withColumn("ticket", F.xxhash64(F.lit(seed), *trade, "copy"))
-        .withColumn("draw", F.row_number().over(by_ticket))
-        .where(F.col("draw") <= size)
-        .join(totals, "symbol")
-        .select(
-            "symbol",
-            "draw",
-            F.timestamp_millis("time_ms").alias("trade_time"),
-            "price",
-            "volume",
-            (F.col("trades") / F.least("trades", F.lit(size))).alias("weight"),
-        )
+        lookup(trades, wanted.select(*minute), minute, "left_semi")
+        .groupBy(*minute, *trade)
+        .count()
+        .join(wanted, minute)
+        .withColumn("before", F.col("before") + F.zeroifnull(F.sum("count").over(in_minute)))
+        .select("*", F.inline(draws_among(F.col("before"))))
+        .select("symbol", "draw", F.timestamp_millis("time_ms").alias("trade_time"), "price", "volume", "weight")
     )

@@ -11,7 +11,7 @@ from tickloom.functions.clock import DAY, HOUR, utc_date
 from tickloom.functions.values import UNKNOWN_DAY, trade_day
 from tickloom.operators.bars import bar_schema, merge_bars, time_bars
 from tickloom.operators.messages import decode_messages, good_records, rejected_messages, without_good_bytes
-from tickloom.operators.rows import repeat_rows
+from tickloom.operators.rows import lookup, repeat_rows
 from tickloom.operators.trades import is_valid_record, valid_trades
 from tickloom.schemas import TOTAL, TRADE_COLUMNS, TRADE_SCHEMA
 from tickloom.sources.scratch import materialize
@@ -46,8 +46,12 @@ def compact(table: RevisedTable, records: DataFrame, label: str) -> None:
 def missing_records(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """The copies of each record that ``expected`` has more often than ``stored``.
 
-    This is ``exceptAll``, except that a huge group of copies is written out by many tasks.
+    This is ``exceptAll``, except that stored days without an expected record are not shuffled, and that a huge
+    group of copies is written out by many tasks.
     """
+    day = trade_day(F.col("timestamp")).alias("day")
+    days = materialize(expected.select(day).distinct(), "expected-days")
+    stored = lookup(stored.select(*TRADE_COLUMNS, day), days, ["day"], "left_semi")
     weighted = expected.select(*TRADE_COLUMNS, F.lit(1).alias("copies")).unionByName(
         stored.select(*TRADE_COLUMNS, F.lit(-1).alias("copies"))
     )

@@ -1,6 +1,7 @@
 """External tables in the session's catalog, so that charts can reach the files by name."""
 
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from tickloom.sources.tables import RevisedTable
 
 PREVIEW_ROWS = 10
 
+# The current database belongs to the whole session, so threads take turns at changing it.
+_CURRENT_DATABASE = Lock()
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -91,14 +95,16 @@ class Namespace:
         catalog = self.spark.catalog
         for table in self.tables():
             catalog.refreshTable(self._qualified(table.name))
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(_identifier(self.name))
-        try:
-            return self.spark.sql(sql)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        with _CURRENT_DATABASE:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(_identifier(self.name))
+            try:
+                return self.spark.sql(sql)
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def preview(self, table: str) -> DataFrame:
+        """Any ten rows of a table."""
         return self.query(f"SELECT * FROM {self._qualified(table)} LIMIT {PREVIEW_ROWS}")
 
     def describe(self) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.schemas import ENVELOPE_SCHEMA, FRAME_SCHEMA, TRADE_SCHEMA
 
@@ -43,10 +44,13 @@ def stream_dataset(
     return stream_parquet(spark, dataset_path(data_dir, name), SCHEMAS[name], files_per_batch)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of new files. Spark's default would skip any that arrive dated a week before the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet folder, or read one Parquet file as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches only that path.
-    return reader.parquet(re.sub(r"(\w)/*$", r"[\1]", path))
+    return file_stream(spark, files_per_batch).schema(schema).parquet(re.sub(r"(\w)/*$", r"[\1]", path))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.sources.datasets import file_stream
+
 
 def _as_frames(lines: DataFrame) -> DataFrame:
     return lines.select(
@@ -19,10 +21,7 @@ def read_landed_frames(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_landed_frames(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The same frames as a stream that picks up new files."""
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_frames(reader.text(path))
+    return _as_frames(file_stream(spark, files_per_batch).text(path))
 
 
 def land_frames(frames: DataFrame, path: str) -> None:
