@@ -6,8 +6,8 @@ import pytest
 from tests import by_hand
 from tests.compare import assert_rows, rows_of
 from tests.made_up import MONDAY, dataset, record
+from tickloom import upkeep
 from tickloom.functions.clock import DAY
-from tickloom.operators import upkeep
 from tickloom.plans import serving
 from tickloom.warehouse import Warehouse
 

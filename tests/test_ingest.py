@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.made_up import element, message, payload_of, record, value_of
 from tests.streams import deliver, forget_last_commit
+from tickloom.operators.messages import decode_messages
 from tickloom.settings import Settings
 from tickloom.sources.landed_frames import stream_landed_frames
 from tickloom.streaming.publish import OnBadInput
@@ -118,12 +119,18 @@ def test_the_publisher_resumes_and_keeps_a_symbol_in_order(warehouse):
     forget_last_commit(warehouse.schedule("publish"))
     publish(warehouse, payload_of(element(price=3)))
     publish(warehouse)
-    messages = warehouse.topic.read().orderBy("offset").collect()
-    assert [row.value.decode().split('"')[7] for row in messages] == ["1", "2", "3"]
+    messages = decode_messages(warehouse.topic.read()).orderBy("offset").collect()
+    assert [row.trade.last_price for row in messages] == ["1", "2", "3"]
     assert {(bytes(row.key), row.partition) for row in messages} == {(b'"AAPL"', messages[0].partition)}
     assert_rows(warehouse.frame_quarantine.read().select(F.explode("rejects.reason")), [("missing_key",), ("no_data",)])
 
 
+def test_the_frames_of_a_file_are_published_in_order(warehouse):
+    publish(warehouse, *(payload_of(element(price=price)) for price in range(50)))
+    published = decode_messages(warehouse.topic.read()).orderBy("offset").collect()
+    assert [int(row.trade.last_price) for row in published] == list(range(50))
+
+
 def test_a_strict_publisher_sends_nothing_of_a_bad_batch(warehouse):
     with pytest.raises(StreamingQueryException, match="not_object"):
         publish(warehouse, payload_of(element(), 7), on_bad_input=OnBadInput.FAIL)

@@ -76,7 +76,7 @@ def test_the_publisher_watch_survives_restarts_and_replays(spark, odd_market, tm
     def run_anew():
         watch = UnpublishedTrades(spark, str(tmp_path), period=DAY)
         feed = stream_parquet(spark, str(tmp_path / "frames"), SCHEMAS["feed_frames"])
-        run(watch.start(feed, topic.stream(), schedule))
+        run(watch.start(watch.events(feed, topic.stream()), schedule))
         return watch
 
     arrivals = zip(halves(odd_market, "feed_frames", "received_at"), halves(odd_market, "price_messages", "timestamp"))

@@ -75,7 +75,7 @@ def test_a_large_group_of_copies_is_written_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(rows, "COPIES_PER_CHUNK", 10)
     counts = {"many": 205, "one": 1, "none": 0, "fewer": -3}
     repeated = rows.repeat_rows(spark.createDataFrame(list(counts.items()), "key string, copies long"), "copies")
-    assert_rows(repeated, [(key, copy + 1) for key, copies in counts.items() for copy in range(copies)])
+    assert_rows(repeated, [(key,) for key, copies in counts.items() for _ in range(copies)])
     assert repeated.where("key = 'many'").select(F.spark_partition_id()).distinct().count() > 4
 
 

@@ -4,8 +4,8 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.made_up import MONDAY, dataset, message, record, trades, value_of
+from tickloom import upkeep
 from tickloom.functions.clock import DAY
-from tickloom.operators import upkeep
 from tickloom.operators.bars import with_prices
 from tickloom.settings import Settings
 from tickloom.sources.tables import AppendTable, RevisedTable

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tickloom.operators import upkeep
+from tickloom import upkeep
 from tickloom.operators.messages import decode_messages, encode_messages, good_records
 from tickloom.plans import all_plans
 from tickloom.schemas import FRAME_SCHEMA
@@ -103,7 +103,7 @@ def watch_publisher(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     job = warehouse.live_job("unpublished")
     frames = stream_parquet(warehouse.spark, args.frames_table, FRAME_SCHEMA)
-    run(job.start(frames, warehouse.topic.stream(), warehouse.schedule("unpublished", args.live)))
+    run(job.start(job.events(frames, warehouse.topic.stream()), warehouse.schedule("unpublished", args.live)))
     if args.final:
         job.finish()
 

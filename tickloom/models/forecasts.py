@@ -73,6 +73,7 @@ def _examples(
     timed = bars.withColumn("local_hour", quotient(F.unix_millis(local_time), HOUR) % 24)
     described = with_trailing(timed, ["symbol"], "number", max(lookbacks), history)
     if same_hour:
+        # This window holds one bar per day.
         by_day = Window.partitionBy("symbol", "local_hour").orderBy("start_ms")
         described = described.withColumns(past_means(by_day, _SAME_HOUR_DAYS, "same_hour"))
 

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. Those that use an intermediate result twice, or need its size, write it to scratch space when called.
+"""

@@ -54,18 +54,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Repeat each row as often as its column ``copies`` says, numbering the repeats from 1 in ``copy``.
+    """Repeat each row as often as its column ``copies`` says.
 
     A huge group is cut into chunks that are shuffled first, so no task has to write it out alone.
     """
 
-    def numbered(chunks: DataFrame) -> DataFrame:
-        last = F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), F.col(copies))
-        return chunks.withColumn("copy", F.explode(F.sequence("_first", last))).drop("_first", copies)
+    def expand(chunks: DataFrame) -> DataFrame:
+        last = F.least(F.col("_copy") + (COPIES_PER_CHUNK - 1), F.col(copies))
+        return chunks.withColumn("_copy", F.explode(F.sequence("_copy", last))).drop("_copy", copies)
 
     first = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(copies), F.lit(COPIES_PER_CHUNK)))
-    chunks = rows.where(F.col(copies) > 0).withColumn("_first", first)
+    chunks = rows.where(F.col(copies) > 0).withColumn("_copy", first)
     huge = F.col(copies) > COPIES_PER_CHUNK
     # A fixed number of tasks keeps adaptive execution from merging the chunks, which look small in bytes.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return numbered(chunks.where(~huge)).unionByName(numbered(chunks.where(huge).repartition(tasks, *chunks.columns)))
+    return expand(chunks.where(~huge)).unionByName(expand(chunks.where(huge).repartition(tasks, *chunks.columns)))

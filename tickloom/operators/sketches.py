@@ -1,11 +1,13 @@
 """Small summaries and samples of very many trades."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MINUTE, floor_to, utc_date
 from tickloom.operators.rows import lookup
-from tickloom.operators.sequences import rows_before, rows_so_far, with_earlier
+from tickloom.operators.sequences import rows_before, rows_so_far
 from tickloom.schemas import AMOUNT
 from tickloom.sources.scratch import materialize
 
@@ -93,41 +95,46 @@ def _random_ranks(population: Column, size: int, seed: int) -> Column:
     return F.aggregate(steps, F.array().cast("array<bigint>"), add_one)
 
 
-def stratified_sample(trades: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
-    """Up to ``size`` trades per symbol, each equally likely, with the ``weight`` of the trades it stands for.
+def _hand_down(groups: DataFrame, parts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Give each group's ``draws`` to the parts that hold their ranks, and keep only those parts.
 
-    Ranks in a symbol's sorted trades are drawn first, so row order does not matter. Counts per minute show where
-    those ranks lie, and only the trades of these few minutes are shuffled.
+    A part has the ``count`` of its trades, and ``before`` is the rank of a group's or a part's first trade.
     """
-    minute, trade = ["symbol", "minute_ms"], ["time_ms", "price", "volume"]
-
-    def draws_among(first: Column) -> Column:
-        return F.filter("draws", lambda draw: (draw["rank"] - first).between(0, F.col("count") - 1))
-
-    trades = trades.withColumn("minute_ms", floor_to("time_ms", MINUTE))
-    counts = materialize(trades.groupBy(*minute).count(), "minute-counts")
-    ranks = _random_ranks(F.col("trades"), size, seed)
-    symbols = (
-        counts.groupBy("symbol")
-        .agg(F.sum("count").alias("trades"))
-        .withColumn("draws", F.transform(ranks, lambda rank, at: F.struct((at + 1).alias("draw"), rank.alias("rank"))))
-        .withColumn("weight", F.col("trades") / F.least("trades", F.lit(size)))
-    )
-    placed = with_earlier(counts, ["symbol"], "minute_ms", 10 * DAY, totals={"before": F.col("count")})
-    wanted = (
-        lookup(placed, symbols, ["symbol"])
-        .select(*minute, "before", "weight", draws_among(F.col("before")).alias("draws"))
+    earlier = F.sum("count").over(rows_before(Window.partitionBy(*keys).orderBy(*order)))
+    own = F.filter("draws", lambda draw: (draw["rank"] - F.col("before")).between(0, F.col("count") - 1))
+    return (
+        parts.join(groups, list(keys))
+        .withColumn("before", F.col("before") + F.zeroifnull(earlier))
+        .select(*keys, *order, "before", "weight", own.alias("draws"))
         .where(F.array_size("draws") > 0)
     )
-    wanted = materialize(wanted, "sampled-minutes")
 
-    in_minute = rows_before(Window.partitionBy(*minute).orderBy(*trade))
+
+def stratified_sample(trades: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
+    """Up to ``size`` trades per symbol, each equally likely, with the ``weight`` of the trades it stands for.
+
+    Ranks in a symbol's sorted trades are drawn first, so row order does not matter. Counts by day and by minute
+    show where those ranks lie, and only the trades of these few minutes are shuffled.
+    """
+    day, minute, trade = ["symbol", "day"], ["symbol", "day", "minute"], ["time_ms", "price", "volume"]
+    trades = trades.withColumns({"day": floor_to("time_ms", DAY), "minute": floor_to("time_ms", MINUTE)})
+    minutes = materialize(trades.groupBy(*minute).count(), "minute-counts")
+    days = minutes.groupBy(*day).agg(F.sum("count").alias("count"))
+
+    population = F.col("population")
+    ranks = _random_ranks(population, size, seed)
+    symbols = minutes.groupBy("symbol").agg(F.sum("count").alias("population"))
+    drawn = symbols.select(
+        "symbol",
+        F.lit(0).alias("before"),
+        (population / F.least(population, F.lit(size))).alias("weight"),
+        F.transform(ranks, lambda rank, at: F.struct((at + 1).alias("draw"), rank.alias("rank"))).alias("draws"),
+    )
+    drawn_days = _hand_down(drawn, days, ["symbol"], ["day"])
+    drawn_minutes = materialize(_hand_down(drawn_days, minutes, day, ["minute"]), "sampled-minutes")
+    candidates = lookup(trades, drawn_minutes.select(*minute), minute, "left_semi").groupBy(*minute, *trade).count()
     return (
-        lookup(trades, wanted.select(*minute), minute, "left_semi")
-        .groupBy(*minute, *trade)
-        .count()
-        .join(wanted, minute)
-        .withColumn("before", F.col("before") + F.zeroifnull(F.sum("count").over(in_minute)))
-        .select("*", F.inline(draws_among(F.col("before"))))
+        _hand_down(drawn_minutes, candidates, minute, trade)
+        .withColumn("draw", F.explode("draws.draw"))
         .select("symbol", "draw", F.timestamp_millis("time_ms").alias("trade_time"), "price", "volume", "weight")
     )

@@ -12,16 +12,16 @@ from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.prices import LatestPrices, PriceJumps
 from tickloom.streaming.retries import IngestWithoutRetries
-from tickloom.streaming.runner import Schedule, run
+from tickloom.streaming.runner import LiveJob, Schedule, run
 from tickloom.streaming.totals import MinuteBars, SectorTurnover, SlidingVwap, TradeBursts
 from tickloom.streaming.unpublished import UnpublishedTrades
 
 
 def _drain(
-    spark: SparkSession, data_dir: str, job_type: type, files_per_batch: int | None = FILES_PER_BATCH, **options
+    spark: SparkSession, data_dir: str, kind: type[LiveJob], files_per_batch: int | None = FILES_PER_BATCH, **options
 ) -> DataFrame:
     folder = scratch_folder(spark, "live")
-    job = job_type(spark, folder, **options)
+    job = kind(spark, folder, **options)
     run(job.start(inputs.price_topic(spark, data_dir, files_per_batch).stream(), Schedule(f"{folder}/checkpoint")))
     return job.result()
 
@@ -72,6 +72,6 @@ def stream_unpublished_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     watch = UnpublishedTrades(spark, folder, period=DAY)
     frames = stream_dataset(spark, data_dir, "feed_frames", files_per_batch=None)
     messages = inputs.price_topic(spark, data_dir, files_per_batch=None).stream()
-    run(watch.start(frames, messages, Schedule(f"{folder}/checkpoint")))
+    run(watch.start(watch.events(frames, messages), Schedule(f"{folder}/checkpoint")))
     watch.finish()
     return watch.result()

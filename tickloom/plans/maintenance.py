@@ -6,9 +6,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom import upkeep
 from tickloom.functions.clock import utc_date
 from tickloom.functions.values import trade_day
-from tickloom.operators import upkeep
 from tickloom.operators.bars import OHLC_COLUMNS, with_prices
 from tickloom.operators.messages import decode_messages, good_records
 from tickloom.operators.rows import spread

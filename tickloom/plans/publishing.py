@@ -19,14 +19,15 @@ from tickloom.warehouse import Warehouse
 def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the frames into one keyed message per subscribed trade, and read the topic back."""
     warehouse = Warehouse.scratch(spark)
-    run(warehouse.publisher().start(stream_dataset(spark, data_dir, "feed_frames"), warehouse.schedule("publish")))
+    publisher = warehouse.publisher(keep_order=False)
+    run(publisher.start(stream_dataset(spark, data_dir, "feed_frames"), warehouse.schedule("publish")))
     return decode_messages(warehouse.topic.read()).select("topic", F.col("key").cast("string"), "trade.*")
 
 
 def publish_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all symbols, abandoning a frame at its first bad element, and account for every frame."""
     warehouse = Warehouse.scratch(spark, symbols=None)
-    publisher = warehouse.publisher(OnBadInput.ABANDON_FRAME)
+    publisher = warehouse.publisher(OnBadInput.ABANDON_FRAME, keep_order=False)
     run(publisher.start(stream_dataset(spark, data_dir, "feed_frames"), warehouse.schedule("publish")))
     return publisher.accounts.read().select("frame_id", "failed", "published", "lost")
 

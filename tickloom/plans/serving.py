@@ -95,7 +95,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     land_frames(read_dataset(spark, data_dir, "feed_frames"), warehouse.frames_path)
     frames = stream_landed_frames(spark, warehouse.frames_path)
-    run(warehouse.publisher().start(frames, warehouse.schedule("publish")))
+    run(warehouse.publisher(keep_order=False).start(frames, warehouse.schedule("publish")))
     run(warehouse.ingest().start(warehouse.topic.stream(), warehouse.schedule("ingest")))
     return symbol_summary(warehouse.register().table(warehouse.settings.table_name))
 

@@ -78,7 +78,8 @@ class FolderTopic:
     def publish(self, messages: DataFrame, label: str) -> None:
         """Add ``key`` and ``value`` once per label.
 
-        Equal keys share a partition. Offsets rise but have gaps, as each task numbers its own messages.
+        Equal keys share a partition. Offsets rise but have gaps, as each task numbers its own messages. Every
+        call reads the folder's offsets to continue after them, so a topic that runs for months belongs on Kafka.
         """
         end = self.read().agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
         enveloped = messages.select(

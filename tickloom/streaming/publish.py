@@ -44,6 +44,8 @@ class Publisher(BatchJob):
     """Publishes the trades of ``symbols``, or of every symbol if that is None.
 
     When frames are abandoned at their first bad element, ``accounts`` records what each one sent and lost.
+    With ``keep_order``, the trades of one input split are sent in their order, by one task. Without it, a small
+    batch is shared among idle cores, which suits frames whose order means nothing.
     """
 
     topic: Topic
@@ -51,10 +53,11 @@ class Publisher(BatchJob):
     accounts: AppendTable
     symbols: Sequence[str] | None = DEFAULT_SYMBOLS
     on_bad_input: OnBadInput = OnBadInput.SKIP_ELEMENT
+    keep_order: bool = True
 
     def process(self, frames: DataFrame, label: str) -> None:
         abandon = self.on_bad_input == OnBadInput.ABANDON_FRAME
-        with cached(parse_frames(spread(frames))) as parsed:
+        with cached(parse_frames(frames if self.keep_order else spread(frames))) as parsed:
             quarantine_frames(parsed, self.quarantine, label, strict=self.on_bad_input == OnBadInput.FAIL)
             self.topic.publish(encode_messages(frame_trades(parsed, self.symbols, abandon)), label)
             if abandon:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -59,6 +60,14 @@ def run(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+class LiveJob(Protocol):
+    """A job that keeps a result current. The result can be read while the job runs, also by another process."""
+
+    def start(self, stream: DataFrame, schedule: Schedule, /) -> StreamingQuery: ...
+
+    def result(self) -> DataFrame: ...
+
+
 class BatchJob(ABC):
     """A stream that is handled batch by batch. ``process`` also takes an ordinary DataFrame."""
 

@@ -17,12 +17,12 @@ from tickloom.operators.bars import bar_schema, candlesticks, merge_bars, time_b
 from tickloom.operators.rows import spread
 from tickloom.operators.sectors import with_sector
 from tickloom.operators.trades import message_trades
-from tickloom.operators.upkeep import daily_bar_table, merge_into_daily_bars
 from tickloom.schemas import AMOUNT, TOTAL
 from tickloom.sources.datasets import SCHEMAS
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendTable, RevisedTable
 from tickloom.streaming.runner import BatchJob
+from tickloom.upkeep import daily_bar_table, merge_into_daily_bars
 
 MAX_DELAY = 2 * MINUTE
 
@@ -130,7 +130,8 @@ class TradeBursts(BatchJob):
         )
 
     def process(self, messages: DataFrame, label: str) -> None:
-        # Trades within one interval of the silence's length always share a burst.
+        # Trades within one interval of the silence's length always share a burst. So the clock, and not the
+        # number of trades, bounds the pieces that a symbol brings to the session window.
         cells = time_bars(_timely_trades(messages), self.silence).select(
             "symbol",
             F.col("opening.time_ms").alias("first_ms"),

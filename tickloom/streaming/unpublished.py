@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.clock import HOUR, MINUTE, floor_to
 from tickloom.functions.values import epoch_millis
@@ -15,7 +14,7 @@ from tickloom.schemas import DEFAULT_SYMBOLS
 from tickloom.sources.datasets import no_rows
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import AppendTable, RevisedTable
-from tickloom.streaming.runner import Schedule
+from tickloom.streaming.runner import BatchJob
 
 _DEADLINE_MICROS = MINUTE * 1000
 _TRADE_SCHEMA = "frame_id bigint, position int, symbol string, time_ms bigint, at_us bigint"
@@ -43,11 +42,12 @@ def _unconfirmed(trades: DataFrame, sightings: DataFrame) -> DataFrame:
     return checked.where(~F.coalesce(confirmed, F.lit(False))).select(*trades.columns)
 
 
-class UnpublishedTrades:
+class UnpublishedTrades(BatchJob):
     """Flags the feed's trades of ``symbols`` that no message confirms within a minute of their arrival.
 
     An unconfirmed trade waits in a table until both streams are ``patience`` past its deadline, which allows
-    for partitions that are read later than others. Call :meth:`finish` when no more input will come.
+    for partitions that are read later than others. Start it on :meth:`events`, and call :meth:`finish` when no
+    more input will come.
     """
 
     def __init__(
@@ -84,9 +84,6 @@ class UnpublishedTrades:
             sightings = sightings.where(F.col("symbol").isin(*self.symbols))
         return trades.unionByName(sightings, allowMissingColumns=True).where(F.col("time_ms").isNotNull())
 
-    def start(self, frames: DataFrame, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.start(self.events(frames, messages), self.process)
-
     def process(self, events: DataFrame, label: str) -> None:
         at, from_feed = F.col("at_us"), F.col("frame_id").isNotNull()
         with cached(events):

@@ -56,7 +56,7 @@ def missing_records(stored: DataFrame, expected: DataFrame) -> DataFrame:
         stored.select(*TRADE_COLUMNS, F.lit(-1).alias("copies"))
     )
     balance = weighted.groupBy(*TRADE_COLUMNS).agg(F.sum("copies").alias("copies"))
-    return repeat_rows(balance, "copies").drop("copy")
+    return repeat_rows(balance, "copies")
 
 
 def backfill(table: AppendTable, messages: DataFrame, quarantine: AppendTable) -> DataFrame:

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import upkeep
+from tickloom import upkeep
 from tickloom.operators.messages import REJECTED_MESSAGE_SCHEMA
 from tickloom.operators.trades import TYPED_TRADE_SCHEMA, typed_trades
 from tickloom.schemas import TRADE_COLUMNS
@@ -23,7 +23,7 @@ from tickloom.streaming.ingest import Ingest
 from tickloom.streaming.prices import LatestPrices, PriceJumps
 from tickloom.streaming.publish import OnBadInput, Publisher
 from tickloom.streaming.retries import IngestWithoutRetries
-from tickloom.streaming.runner import Schedule
+from tickloom.streaming.runner import LiveJob, Schedule
 from tickloom.streaming.totals import DailyBars, MinuteBars, SectorTurnover, SlidingVwap, TradeBursts
 from tickloom.streaming.unpublished import UnpublishedTrades
 
@@ -112,9 +112,9 @@ class Warehouse:
     def message_quarantine(self, job: str = "ingest") -> AppendTable:
         return AppendTable(self.spark, self.path("quarantine", self.settings.table_name, job), REJECTED_MESSAGE_SCHEMA)
 
-    def publisher(self, on_bad_input: OnBadInput = OnBadInput.SKIP_ELEMENT) -> Publisher:
+    def publisher(self, on_bad_input: OnBadInput = OnBadInput.SKIP_ELEMENT, keep_order: bool = True) -> Publisher:
         accounts = AppendTable(self.spark, self.path("frame_accounts"))
-        return Publisher(self.topic, self.frame_quarantine, accounts, self.settings.symbols, on_bad_input)
+        return Publisher(self.topic, self.frame_quarantine, accounts, self.settings.symbols, on_bad_input, keep_order)
 
     def ingest(self, strict: bool = False) -> Ingest:
         return Ingest(self.trades, None if strict else self.message_quarantine(), self.settings.extra_fields)
@@ -122,7 +122,7 @@ class Warehouse:
     def typed_ingest(self) -> Ingest:
         return Ingest(self.typed_trades, self.message_quarantine("typed"), shape=typed_trades)
 
-    def live_job(self, name: str):
+    def live_job(self, name: str) -> LiveJob:
         """One of the ``LIVE_JOBS``, with its tables beside the trade table."""
         options = {
             "sector_turnover": {"instruments_path": self.settings.instruments_path or self.path("instruments")},
