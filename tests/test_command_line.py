@@ -46,6 +46,8 @@ def test_from_frames_to_sql(spark, root, capsys):
 
 
 def test_upkeep_commands(spark, root):
+    cli.main(["repair"])
+    assert_rows(answer(spark, root, "audit"), [("2025-03-10", 0, 1, 0), ("2025-03-11", 0, 1, 0)])
     for command in (["backfill"], ["compact"], ["rebuild", "2025-03-11"], ["expire", "2025-03-11"], ["compact"]):
         cli.main(command)
     tiers = "SELECT trade_day, (SELECT sum(trades) FROM ticks_archive) AS archived FROM ticks_by_day"

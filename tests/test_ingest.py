@@ -1,5 +1,6 @@
 """The publisher and the ingest across stops, replays and failures."""
 
+import json
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -15,6 +16,7 @@ from tickloom.operators.messages import decode_messages
 from tickloom.settings import Settings
 from tickloom.sources.landed_frames import stream_landed_frames
 from tickloom.streaming.publish import OnBadInput
+from tickloom.streaming.repair import Repair
 from tickloom.streaming.runner import run
 from tickloom.warehouse import Warehouse
 
@@ -114,6 +116,19 @@ def test_the_typed_table_keeps_undated_rows_and_a_second_run_adds_none(warehouse
     assert warehouse.message_quarantine("typed").read().count() == 1
 
 
+def test_repair_appends_intact_trades_once_and_invents_nothing(warehouse):
+    # Made-up faults: four that leave the trade intact, and four that do not.
+    good = value_of(record(conditions="['1']"))
+    mendable = [b"[" + good + b"]", json.dumps(good.decode()).encode(), good.upper(), value_of(record()[:4])]
+    send(warehouse, *mendable, BROKEN, None, value_of(record()[:3]), b"[" + good + b"," + good + b"]")
+    ingest(warehouse)
+    for _ in range(2):
+        run(Repair(warehouse.ingest()).start(warehouse.message_quarantine().stream(), warehouse.schedule("repair")))
+        forget_last_commit(warehouse.schedule("repair"))
+    assert_rows(warehouse.trades.read(), [record(conditions="['1']")] * 3 + [record(conditions="None")])
+    assert warehouse.message_quarantine().read().count() == 8
+
+
 def test_the_publisher_resumes_and_keeps_a_symbol_in_order(warehouse):
     publish(warehouse, payload_of(element(price=1), element("OTHER"), {}, element(price=2)), '{"type":"ping"}')
     forget_last_commit(warehouse.schedule("publish"))

@@ -20,6 +20,7 @@ from tickloom.sources.landed_frames import stream_landed_frames
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.dump import dump_to_console, dump_to_text
 from tickloom.streaming.publish import OnBadInput
+from tickloom.streaming.repair import Repair
 from tickloom.streaming.runner import Schedule, run
 from tickloom.warehouse import TOPIC_JOBS, Warehouse
 
@@ -114,6 +115,20 @@ def replay(args: argparse.Namespace) -> None:
     warehouse.topic_named(args.topic).publish(encode_messages(warehouse.trades.read()), f"replay-{uuid4().hex}")
 
 
+def repair(args: argparse.Namespace) -> None:
+    """Mend the newly quarantined messages whose trade is intact, and append them to the trade table."""
+    warehouse = _warehouse(args)
+    quarantine = warehouse.message_quarantine()
+    quarantine.create()
+    run(Repair(warehouse.ingest()).start(quarantine.stream(), warehouse.schedule("repair")))
+
+
+def audit(args: argparse.Namespace) -> None:
+    """Compare the trade table with the topic, day by day."""
+    warehouse = _warehouse(args)
+    _deliver(upkeep.audit(warehouse.trades.read(), warehouse.topic.read()), args)
+
+
 def backfill(args: argparse.Namespace) -> None:
     """Append what the topic has and the trade table lacks."""
     warehouse = _warehouse(args)
@@ -188,6 +203,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("frames_table")
     command.add_argument("--final", action="store_true", help="with --once: also flag trades that still wait")
     add(replay).add_argument("topic")
+    add(repair)
+    add(audit, answers)
     add(backfill)
     add(compact)
     add(rebuild).add_argument("days", nargs="+", type=date.fromisoformat)

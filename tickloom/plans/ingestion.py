@@ -16,6 +16,7 @@ from tickloom.sources.datasets import read_dataset
 from tickloom.sources.tables import AppendTable
 from tickloom.streaming import dump
 from tickloom.streaming.ingest import BadMessageError, Ingest
+from tickloom.streaming.repair import Repair
 from tickloom.streaming.runner import run
 from tickloom.warehouse import Warehouse
 
@@ -87,15 +88,28 @@ def build_typed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _fill_quarantine(warehouse: Warehouse, data_dir: str) -> AppendTable:
+    quarantine = warehouse.message_quarantine()
+    quarantine.append(rejected_messages(decode_messages(inputs.price_messages(warehouse.spark, data_dir))), "topic")
+    return quarantine
+
+
 def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that cannot be decoded, and list them with the reason."""
-    quarantine = Warehouse.scratch(spark).message_quarantine()
-    quarantine.append(rejected_messages(decode_messages(inputs.price_messages(spark, data_dir))), "all-messages")
+    quarantine = _fill_quarantine(Warehouse.scratch(spark), data_dir)
     return quarantine.read().select(
         "partition", "offset", "reason", "missing_keys", F.octet_length("value").alias("value_bytes")
     )
 
 
+def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the bad messages, mend those whose trade is intact, and return the rows that this wins back."""
+    warehouse = Warehouse.scratch(spark)
+    quarantine = _fill_quarantine(warehouse, data_dir)
+    run(Repair(warehouse.ingest()).start(quarantine.stream(), warehouse.schedule("repair")))
+    return warehouse.trades.read()
+
+
 def decode_from_saved_offsets(spark: SparkSession, data_dir: str, reader: str = "ingest") -> DataFrame:
     """Decode the good messages that a stopped reader has yet to read."""
     saves = read_dataset(spark, data_dir, "reader_offsets")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom import upkeep
 from tickloom.operators import feed_health, quality, sessions, topic_health
 from tickloom.operators.frames import frame_trades
 from tickloom.operators.rows import spread
@@ -51,6 +52,11 @@ def reconcile_feed_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.reconcile(received, inputs.topic_trades(spark, data_dir))
 
 
+def audit_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade table against the topic, day by day, to see which days need a backfill or a rebuild."""
+    return upkeep.audit(inputs.stored_records(spark, data_dir), inputs.price_messages(spark, data_dir))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that are missing from each partition."""
     return topic_health.offset_gaps(read_dataset(spark, data_dir, "price_messages"))

@@ -43,20 +43,34 @@ def compact(table: RevisedTable, records: DataFrame, label: str) -> None:
     table.replace(stored.unionByName(records), label, expected_rows=expected_rows)
 
 
-def missing_records(stored: DataFrame, expected: DataFrame) -> DataFrame:
-    """The copies of each record that ``expected`` has more often than ``stored``.
+def _count_copies(stored: DataFrame, sent: DataFrame) -> DataFrame:
+    """Each distinct record with its copies ``in_table`` and ``on_topic``, on the days that the topic covers.
 
-    This is ``exceptAll``, except that stored days without an expected record are not shuffled, and that a huge
-    group of copies is written out by many tasks.
+    A topic holds only the last days, so most of the table is dropped before the shuffle.
     """
-    day = trade_day(F.col("timestamp")).alias("day")
-    days = materialize(expected.select(day).distinct(), "expected-days")
-    stored = lookup(stored.select(*TRADE_COLUMNS, day), days, ["day"], "left_semi")
-    weighted = expected.select(*TRADE_COLUMNS, F.lit(1).alias("copies")).unionByName(
-        stored.select(*TRADE_COLUMNS, F.lit(-1).alias("copies"))
+    day = trade_day(F.col("timestamp")).alias("trade_day")
+    days = materialize(sent.select(day).distinct(), "topic-days")
+    stored = lookup(stored.select(*TRADE_COLUMNS, day, F.lit(False).alias("sent")), days, ["trade_day"], "left_semi")
+    return (
+        stored.unionByName(sent.select(*TRADE_COLUMNS, day, F.lit(True).alias("sent")))
+        .groupBy("trade_day", *TRADE_COLUMNS)
+        .agg(F.count_if(~F.col("sent")).alias("in_table"), F.count_if("sent").alias("on_topic"))
+    )
+
+
+def audit(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """For each day on the topic, the records that the table has too, lacks, and has in excess."""
+    sent = materialize(good_records(decode_messages(messages)).select(*TRADE_COLUMNS), "topic-records")
+    matched = F.least("in_table", "on_topic")
+    return (
+        _count_copies(stored, sent)
+        .groupBy("trade_day")
+        .agg(
+            F.sum(matched).alias("matched"),
+            F.sum(F.col("on_topic") - matched).alias("topic_only"),
+            F.sum(F.col("in_table") - matched).alias("table_only"),
+        )
     )
-    balance = weighted.groupBy(*TRADE_COLUMNS).agg(F.sum("copies").alias("copies"))
-    return repeat_rows(balance, "copies")
 
 
 def backfill(table: AppendTable, messages: DataFrame, quarantine: AppendTable) -> DataFrame:
@@ -68,7 +82,9 @@ def backfill(table: AppendTable, messages: DataFrame, quarantine: AppendTable) -
     decoded = materialize(without_good_bytes(decode_messages(messages)), "decoded-messages")
     rejected = rejected_messages(decoded).join(quarantine.read(), ["topic", "partition", "offset"], "left_anti")
     quarantine.append(rejected.hint("rebalance"), label)
-    missing = materialize(missing_records(table.read(), good_records(decoded)), "missing-records")
+    counts = _count_copies(table.read(), good_records(decoded))
+    shortfall = counts.select(*TRADE_COLUMNS, (F.col("on_topic") - F.col("in_table")).alias("copies"))
+    missing = materialize(repeat_rows(shortfall, "copies"), "missing-records")
     table.append(missing, label)
     return missing
 
