@@ -54,6 +54,22 @@ def test_upkeep_commands(spark, root):
     assert_rows(answer(spark, root, "sql", tiers), [("2025-03-11", 1)])
 
 
+def test_the_ingest_does_not_repeat_what_a_backfill_has_added(spark, root):
+    # The first backfill meets no checkpoint, as after losing it. The second meets one that lags behind the topic.
+    for expected_rows in (2, 3):
+        cli.main(["backfill"])
+        cli.main(["ingest", "--once"])
+        assert spark.read.parquet(str(root / "ticks")).count() == expected_rows
+        (root / "frames" / f"{expected_rows}.txt").write_text(payload_of(element()))
+        cli.main(["publish", "--once"])
+
+
+def test_compaction_does_not_repeat_what_a_rebuild_has_added(spark, root):
+    for command in (["ingest", "--once"], ["rebuild", "2025-03-10"], ["compact"]):
+        cli.main(command)
+    assert_rows(answer(spark, root, "sql", "SELECT trade_day FROM ticks_by_day"), [("2025-03-10",), ("2025-03-11",)])
+
+
 def test_dumping_to_the_console_and_to_files(spark, root, capsys):
     cli.main(["dump", "--once"])
     cli.main(["dump", "--once", "--text-folder", str(root / "lines")])

@@ -52,6 +52,12 @@ def test_values_keep_their_text(spark):
     assert_flattens_as_by_hand(spark, payloads)
 
 
+def test_a_huge_frame_is_read_whole(spark):
+    payload = payload_of(*(element(price=place + 0.5, conditions=["1"]) for place in range(100_000)))
+    matching = frame_trades(parsed(spark, [payload])).where("last_price = concat(position, '.5')")
+    assert matching.count() == 100_000
+
+
 def test_the_last_of_a_repeated_key_counts(spark):
     assert_flattens_as_by_hand(spark, ['{"data":1,"data":[{"s":"A","p":1,"t":2,"v":3,"c":null,"s":"B"}]}'])
 

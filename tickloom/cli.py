@@ -4,13 +4,12 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from tickloom import upkeep
-from tickloom.operators.messages import decode_messages, encode_messages, good_records
+from tickloom.operators.messages import encode_messages
 from tickloom.plans import all_plans
 from tickloom.schemas import FRAME_SCHEMA
 from tickloom.session import build_session
@@ -130,25 +129,21 @@ def audit(args: argparse.Namespace) -> None:
 
 
 def backfill(args: argparse.Namespace) -> None:
-    """Append what the topic has and the trade table lacks."""
-    warehouse = _warehouse(args)
-    added = upkeep.backfill(warehouse.trades, warehouse.topic.read(), warehouse.message_quarantine())
-    print(f"Appended {added.count()} rows")
+    """Append what the topic has and the trade table lacks. Stop the ingest first."""
+    print(f"Appended {_warehouse(args).backfill()} rows")
 
 
 def compact(args: argparse.Namespace) -> None:
     """Fold the trade table's new files into the table by day."""
     warehouse = _warehouse(args)
-    compact_batch = partial(upkeep.compact, warehouse.trades_by_day())
-    run(warehouse.schedule("compact").start(warehouse.follow_trades(), compact_batch))
+    warehouse.compact()
     warehouse.register()
 
 
 def rebuild(args: argparse.Namespace) -> None:
-    """Replace days of the table by day with a fresh read of the topic."""
+    """Replace past days of the table by day with a fresh read of the topic."""
     warehouse = _warehouse(args)
-    records = good_records(decode_messages(warehouse.topic.read(), warehouse.settings.extra_fields))
-    upkeep.rebuild_days(warehouse.trades_by_day(), records, args.days)
+    warehouse.rebuild(args.days)
     warehouse.register()
 
 

@@ -57,7 +57,7 @@ class Settings:
     frames_path: str | None = None
     instruments_path: str | None = None
     interval: str = "10 seconds"
-    messages_per_batch: int = 50_000_000
+    messages_per_batch: int | None = 50_000_000
     files_per_batch: int | None = None
     metastore_uri: str | None = None
     storage_endpoint: str | None = None

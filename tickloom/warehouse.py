@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import upkeep
-from tickloom.operators.messages import REJECTED_MESSAGE_SCHEMA
+from tickloom.operators.messages import REJECTED_MESSAGE_SCHEMA, decode_messages, good_records
 from tickloom.operators.trades import TYPED_TRADE_SCHEMA, typed_trades
 from tickloom.schemas import TRADE_COLUMNS
 from tickloom.settings import Settings
 from tickloom.sources.catalog import Namespace
 from tickloom.sources.files import Location
-from tickloom.sources.scratch import scratch_folder
+from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.sources.tables import AppendTable, RevisedTable
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickloom.streaming.closed_bars import ClosedBars
@@ -23,7 +26,7 @@ from tickloom.streaming.ingest import Ingest
 from tickloom.streaming.prices import LatestPrices, PriceJumps
 from tickloom.streaming.publish import OnBadInput, Publisher
 from tickloom.streaming.retries import IngestWithoutRetries
-from tickloom.streaming.runner import LiveJob, Schedule
+from tickloom.streaming.runner import LiveJob, Schedule, run
 from tickloom.streaming.totals import DailyBars, MinuteBars, SectorTurnover, SlidingVwap, TradeBursts
 from tickloom.streaming.unpublished import UnpublishedTrades
 
@@ -130,6 +133,39 @@ class Warehouse:
         }
         return LIVE_JOBS[name](self.spark, self.beside_table(name), **options.get(name, {}))
 
+    def backfill(self) -> int:
+        """Append what the topic has and the trade table lacks, and return how many rows that was.
+
+        The ingest must be stopped. Its checkpoint ends up past all that was merged, so that it repeats nothing.
+        """
+        appended = 0
+
+        def merge(messages: DataFrame, label: str = "") -> None:
+            nonlocal appended
+            appended += upkeep.backfill(self.trades, messages, self.message_quarantine()).count()
+
+        schedule = self.schedule("ingest")
+        if (Location(self.spark, schedule.checkpoint) / "commits").names():
+            so_far = materialize(self.topic.read(), "topic-so-far")
+            run(self.ingest().start(self.topic.stream(), schedule))
+            merge(so_far)
+        else:
+            # Copies are counted over the whole topic, so it has to be the new checkpoint's one first batch.
+            unlimited = Warehouse(self.spark, replace(self.settings, messages_per_batch=None, files_per_batch=None))
+            run(schedule.start(unlimited.topic.stream(), merge))
+        return appended
+
+    def compact(self) -> None:
+        """Fold the trade table's new files into the table by day."""
+        run(self.schedule("compact").start(self.follow_trades(), partial(upkeep.compact, self.trades_by_day())))
+
+    def rebuild(self, days: Sequence[date]) -> None:
+        """Replace days of the table by day from the topic. The ingest must have read all their messages."""
+        # Files that still wait for compaction would otherwise bring their rows a second time.
+        self.compact()
+        records = good_records(decode_messages(self.topic.read(), self.settings.extra_fields))
+        upkeep.rebuild_days(self.trades_by_day(), records, days)
+
     def namespace(self) -> Namespace:
         """The catalog namespace, created if it is absent."""
         namespace = Namespace(self.spark, self.settings.namespace)
