@@ -70,6 +70,11 @@ def test_the_trades_are_scanned_once(spark, odd_market, final_plan, name):
     assert final_plan(all_plans()[name](spark, odd_market)).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("name", ["running_vwap", "block_trade_impact", "subscribed_trades", "bar_moving_average"])
+def test_nothing_that_grows_with_the_trades_is_broadcast(spark, odd_market, final_plan, name):
+    assert "Broadcast" not in final_plan(all_plans()[name](spark, odd_market))
+
+
 def test_the_sample_drops_other_minutes_before_any_shuffle(spark, odd_market, final_plan):
     plan = final_plan(all_plans()["stratified_trade_sample"](spark, odd_market))
     down_to_the_scan = plan[plan.index("LeftSemi") : plan.index("stored_trades")]

@@ -81,7 +81,7 @@ def subscribed_trades(frame_trades: DataFrame, requests: DataFrame) -> DataFrame
     trades = materialize(trades, "feed-trades")
     decisions = latest_at(trades, subscription_changes(requests), keys, "at_us", _STRETCH_MICROS)
     subscribed = decisions.where(F.col("latest.type") == "subscribe")
-    kept = lookup(trades, subscribed, [*keys, "at_us"], "inner")
+    kept = lookup(trades, subscribed.hint("merge"), [*keys, "at_us"], "inner")
     return kept.select("frame_id", "position", "symbol", "latest.request_id")
 
 

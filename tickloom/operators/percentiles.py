@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import quotient
-from tickloom.operators.rows import shared
+from tickloom.operators.rows import join_summaries, shared
 from tickloom.operators.sequences import rows_so_far
 
 # Bands are about 0.1 percent wide, so the whole range of a decimal has fewer than 100,000 of them.
@@ -38,7 +38,7 @@ def exact_percentiles(
     holds_a_place = reduce(or_, ((place - F.col("_below")).between(1, F.col("_size")) for place in places.values()))
     in_band = rows_so_far(Window.partitionBy(*keys, "_band").orderBy(value))
     return (
-        histogram.join(bands.where(holds_a_place), [*keys, "_band"])
+        join_summaries(histogram, bands.where(holds_a_place), [*keys, "_band"])
         .withColumn("_reached", F.col("_below") + F.sum("count").over(in_band))
         .groupBy(*keys, "group_size")
         .agg(*(F.min(F.when(F.col("_reached") >= at, F.col(value))).alias(name) for name, at in places.items()))

@@ -48,11 +48,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Spark broadcasts the table if it is below the size threshold. Beyond that, adaptive execution splits a hot key,
     but only if neither the table nor the next step shares the join's shuffle. So the keys are hidden from both.
+    Give a table that grows with the trades the hint ``merge``: its estimated size can be far too low.
     """
     joined = rows.join(shared(table), list(keys), how)
     return compute_once(joined, **{key: F.col(key) for key in keys})
 
 
+def join_summaries(rows: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each bounded group of rows its one summary, by a shuffle that a window over the groups then reuses."""
+    return rows.join(summaries.hint("shuffle_hash"), list(keys))
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_to, quotient
-from tickloom.operators.rows import shared
+from tickloom.operators.rows import join_summaries, shared
 
 TRAILING_BLOCK_ROWS = 10_000
 SMOOTHING_BLOCK_ROWS = 256
@@ -55,7 +55,7 @@ def with_earlier(
         parts = F.col("_carried")[name], fold(value).over(within)
         return F.greatest(*parts) if name in greatest else F.zeroifnull(parts[0]) + F.zeroifnull(parts[1])
 
-    joined = rows.join(summaries.select(*keys, "_stretch", carried.alias("_carried")), [*keys, "_stretch"])
+    joined = join_summaries(rows, summaries.select(*keys, "_stretch", carried.alias("_carried")), [*keys, "_stretch"])
     return joined.withColumns({name: combined(name) for name in folds}).drop("_stretch", "_carried")
 
 
@@ -129,4 +129,4 @@ def with_smoothed(
         name: (F.col("_carried")[name] + F.sum(name).over(within)) * F.pow(F.lit(decay), place)
         for name, (_, decay) in series.items()
     }
-    return rows.join(carried, [*keys, "_block"]).withColumns(solved).drop("_block", "_carried")
+    return join_summaries(rows, carried, [*keys, "_block"]).withColumns(solved).drop("_block", "_carried")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, MINUTE, floor_to, utc_date
-from tickloom.operators.rows import lookup
+from tickloom.operators.rows import join_summaries, lookup
 from tickloom.operators.sequences import rows_before, rows_so_far
 from tickloom.schemas import AMOUNT
 from tickloom.sources.scratch import materialize
@@ -103,7 +103,7 @@ def _hand_down(groups: DataFrame, parts: DataFrame, keys: Sequence[str], order:
     earlier = F.sum("count").over(rows_before(Window.partitionBy(*keys).orderBy(*order)))
     own = F.filter("draws", lambda draw: (draw["rank"] - F.col("before")).between(0, F.col("count") - 1))
     return (
-        parts.join(groups, list(keys))
+        join_summaries(parts, groups, keys)
         .withColumn("before", F.col("before") + F.zeroifnull(earlier))
         .select(*keys, *order, "before", "weight", own.alias("draws"))
         .where(F.array_size("draws") > 0)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_to, utc_date
+from tickloom.operators.rows import join_summaries
 from tickloom.operators.sequences import rows_before, rows_so_far
 from tickloom.schemas import AMOUNT
 from tickloom.sources.scratch import materialize
@@ -57,7 +58,7 @@ def _in_legs(candidates: DataFrame) -> DataFrame:
     own_leg = F.when(F.col("after_sure"), F.col("cell"))
     cells = candidates.groupBy(*_DAY, "cell").agg(F.max(own_leg).alias("leg"))
     inherited = cells.withColumn("leg", F.max("leg").over(earlier_cells))
-    return candidates.join(inherited, [*_DAY, "cell"]).select(
+    return join_summaries(candidates, inherited, [*_DAY, "cell"]).select(
         *_DAY, F.coalesce(own_leg, "leg", F.lit(-1)).alias("leg"), "time_ms", "price", "sure"
     )
 
@@ -91,7 +92,7 @@ def step_marks(trades: DataFrame, percent: int = 1) -> DataFrame:
     marks = materialize(_walk_legs(_in_legs(candidates), percent), "marks")
     earlier_legs = rows_before(Window.partitionBy(*_DAY).orderBy("leg"))
     starts = marks.groupBy(*_LEG).count().withColumn("start", F.coalesce(F.sum("count").over(earlier_legs), F.lit(0)))
-    return marks.join(starts, _LEG).select(
+    return join_summaries(marks, starts, _LEG).select(
         *_DAY,
         (F.col("start") + F.col("number")).cast("int").alias("mark"),
         F.timestamp_millis("time_ms").alias("trade_time"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, MINUTE, floor_to, utc_date
 from tickloom.functions.values import add_totals, condition_list
-from tickloom.operators.rows import lookup
+from tickloom.operators.rows import join_summaries, lookup
 from tickloom.operators.sequences import latest_at, rows_before, rows_so_far
 from tickloom.operators.trades import prints
 from tickloom.schemas import TOTAL
@@ -92,14 +92,14 @@ def running_vwap(trades: DataFrame, recent: int = 5 * MINUTE) -> DataFrame:
     def vwap(part: str) -> Column:
         return (F.col("own_turnover") + F.coalesce(f"{part}_turnover", F.lit(0.0))) / volume(part).cast("double")
 
-    figures = in_block.join(before_block, ["symbol", "block"]).select(
+    figures = join_summaries(in_block, before_block, ["symbol", "block"]).select(
         "symbol",
         "time_ms",
         volume("earlier").alias("day_volume"),
         vwap("earlier").alias("day_vwap"),
         vwap("echo").alias("recent_vwap"),
     )
-    joined = lookup(trades, figures, ["symbol", "time_ms"])
+    joined = lookup(trades, figures.hint("merge"), ["symbol", "time_ms"])
     return joined.select(*_trade_columns(), "day_volume", "day_vwap", "recent_vwap")
 
 
@@ -171,4 +171,4 @@ def block_trade_impact(trades: DataFrame, min_volume: Decimal | int = 1000) -> D
             for name, (start, end) in ranges.items()
         )
     )
-    return lookup(blocks, prices, ["symbol", "time_ms"]).select(*_trade_columns(), *ranges)
+    return lookup(blocks, prices.hint("merge"), ["symbol", "time_ms"]).select(*_trade_columns(), *ranges)

@@ -38,7 +38,7 @@ def _unconfirmed(trades: DataFrame, sightings: DataFrame) -> DataFrame:
         .agg(F.max(F.when(F.col("same"), at)).alias("last_us"), F.min(F.when(~F.col("same"), at)).alias("next_us"))
     )
     confirmed = (F.col("last_us") >= at) | (F.col("next_us") <= at + _DEADLINE_MICROS)
-    checked = lookup(trades.withColumn("cell", cell), cells, [*_IDENTITY, "cell"])
+    checked = lookup(trades.withColumn("cell", cell), cells.hint("merge"), [*_IDENTITY, "cell"])
     return checked.where(~F.coalesce(confirmed, F.lit(False))).select(*trades.columns)
 
 
