@@ -38,7 +38,8 @@ class IngestWithoutRetries(BatchJob):
         )
         with cached(records.distinct()) as arrived:
             stored = self.table.read_partitions(row.period for row in arrived.select("period").distinct().collect())
-            self.table.append(arrived.join(stored, ["partition", "sent_at", "value_digest"], "left_anti"), label)
+            first_copies = arrived.join(stored.hint("merge"), ["partition", "sent_at", "value_digest"], "left_anti")
+            self.table.append(first_copies, label)
 
     def result(self) -> DataFrame:
         return self.table.read().select("partition", "sent_at", *TRADE_COLUMNS)
