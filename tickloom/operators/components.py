@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.rows import lookup
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import Steps
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -37,6 +37,7 @@ def component_roots(pairs: DataFrame) -> DataFrame:
     """
     edges = pairs.select(F.greatest(*pairs.columns).alias("node"), F.least(*pairs.columns).alias("parent"))
     edges = edges.where(F.col("node") != F.col("parent"))
+    passes = Steps()
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges).distinct()).distinct(), "component-edges")
+        edges = passes.advance(_small_star(_large_star(edges).distinct()).distinct, "component-edges")
     return edges.withColumnRenamed("parent", "root")

@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+SMALL_FILE_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Location:
@@ -54,13 +56,19 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Cannot move {self.path} to {target.path}")
 
-    def read_text(self) -> str:
+    def read_bytes(self, limit: int = SMALL_FILE_BYTES) -> bytes:
+        """The content of a small file. One of more than ``limit`` bytes is refused."""
+        if self._file_system.getFileStatus(self._hadoop_path).getLen() > limit:
+            raise ValueError(f"{self.path} is larger than {limit} bytes")
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")

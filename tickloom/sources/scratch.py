@@ -1,12 +1,18 @@
 """Working space that all executors share, so that losing one of them loses nothing."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, OwnFolder
+
+# Once rows are written, nothing will read the shuffles that led to them.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders_of_step: ContextVar[list[OwnFolder] | None] = ContextVar("folders_of_step", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -21,12 +27,30 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends, unless :class:`Steps` made it."""
     folder = Location(spark, _shared_root(spark)).new_folder(purpose)
     folder.remove_on_exit()
+    if (folders := _folders_of_step.get()) is not None:
+        folders.append(folder)
     return folder.path
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to scratch space and read them back.
 
@@ -35,10 +59,33 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Steps:
+    """A series of tables, each made from the one before, of which only the latest takes up scratch space."""
+
+    def __init__(self) -> None:
+        self._latest: list[OwnFolder] = []
+
+    def advance(self, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
+        """Materialize a step's result. Then free the step's own working tables, and the result of the step before."""
+        folders: list[OwnFolder] = []
+        token = _folders_of_step.set(folders)
+        try:
+            result = materialize(step(), purpose)
+        finally:
+            _folders_of_step.reset(token)
+        for folder in (*self._latest, *folders[:-1]):
+            folder.remove()
+        self._latest = folders[-1:]
+        if (outer := _folders_of_step.get()) is not None:
+            outer += self._latest
+        return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch's rows while several outputs read them. Lost blocks are recomputed from the source."""
