@@ -80,7 +80,7 @@ def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark, payloads
 def test_rejects_name_their_place_and_reason(spark):
     # Made-up broken payloads.
     partly_bad = payload_of(element(), {"s": "A", "P": 1, "c": None}, json.dumps(element()))
-    payloads = [partly_bad, "{'data': []}", "{}x", "{}"]
+    payloads = [partly_bad, "{'data': []}", "{}x", "{}", payload_of(element()) + '],"x":[1']
     assert_rows(
         rejected_frames(parsed(spark, payloads)).select("payload", F.inline("rejects")),
         [
@@ -89,6 +89,7 @@ def test_rejects_name_their_place_and_reason(spark):
             (payloads[1], -1, "invalid_json", None),
             (payloads[2], -1, "invalid_json", None),
             (payloads[3], -1, "no_data", None),
+            (payloads[4], -1, "invalid_json", None),
         ],
     )
 

@@ -33,7 +33,7 @@ def assert_decodes_as_by_hand(spark, values):
 
 def test_odd_values(spark):
     # Made-up broken and unusual values.
-    endings = [b"} ", b"}x", b"}{}", b"},{}", b"}]", b",}"]
+    endings = [b"} ", b"}x", b"}{}", b"},{}", b"}]", b",}", b'}],"x":[1', b'}],"values":[' + GOOD]
     endings += [b', "symbol": "LAST"}', b', "volume": null}', b', "x": NaN}']
     endings += [b', "volume": 190.50}', b', "x": "\xff"}', b', "x": {"symbol": 1, "symbol": 2}}', b', "x": "\\q"}']
     others = [None, b"", b" ", b"null", b"{}", b"[" + GOOD + b"]", GOOD.replace(b'"', b"'"), b"\xef\xbb\xbf" + GOOD]
@@ -61,6 +61,12 @@ def test_other_json_values_give_their_json_text(spark):
     assert_rows(found, [("true", "1e-05", "5", '{"z":1.0,"a":2}', '["1"]', None)])
 
 
+def test_nested_values_keep_their_numbers_under_any_key(spark):
+    value = GOOD[:-1] + b',"volume":{"volume":1.5},"symbol":[{"last_price":190.50,"volume":"2.5"}]}'
+    found = decode_messages(messages_of(spark, [value])).select("trade.volume", "trade.symbol")
+    assert_rows(found, [('{"volume":1.5}', '[{"last_price":190.50,"volume":"2.5"}]')])
+
+
 def test_schema_drift_counts_the_last_of_a_repeated_key(spark):
     found = topic_health.schema_drift(messages_of(spark, [b'{"a": 1, "a": "1", "A": false, "b": [], "c": -1.5e3}']))
     expected = [("a", "string", 1), ("A", "boolean", 1), ("b", "array", 1), ("c", "number", 1)]

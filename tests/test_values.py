@@ -16,7 +16,8 @@ CASES = {
         "1e-12": Decimal(0),
         "-3": Decimal(-3),
         "99999999999999999999.99999999": Decimal("99999999999999999999.99999999"),
-        **dict.fromkeys([None, "", "None", "nan", "inf", "190,5", "1e+30", "１２", "1e-999999999", "1e2147483647"]),
+        **dict.fromkeys([None, "", "None", "nan", "inf", "190,5", "1e+30", "１２", "xe-1000", "1e2147483647"]),
+        **dict.fromkeys(["1e-999", "1e-1000", "1e-999999999", "0e1000"], Decimal(0)),
     },
     values.epoch_millis: {
         "1741564800000": 1741564800000,

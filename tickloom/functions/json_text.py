@@ -1,17 +1,20 @@
 """Strict JSON reading and writing with Spark's built-in parsers.
 
-The parsers need help in two places. They stop after the first value and ignore what follows, so each text
-is wrapped in a document that only parses to its end if the text is one value. And they respell numbers
-(``100.0``, ``190.50``), so fractional numbers are quoted first where their text matters.
+The parsers need help in two places. They stop after the first value and ignore what follows, so each text is put in
+an array with an end marker, which comes second only if the text is one value. And they respell numbers (``100.0``,
+``190.50``), so fractional numbers are quoted first where their text matters.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import count
+from secrets import token_hex
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Drawn anew by each process, so that no input can hold it.
+_MARKER = f"m{token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,26 +34,49 @@ def utf8_text(data: Column) -> Column:
 
 
 def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    return F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":"end"}}]}}'))
 
 
-def _quote_fractions(text: Column, keys: Iterable[str]) -> Column:
-    names = "|".join(re.escape(key) for key in keys)
-    if not names:
-        return text
-    quoted = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_FRACTION})', '$1"$2"')
-    return F.when(text.rlike(r":\s*+-?\d++[.eE]"), quoted).otherwise(text)
+def _quote_fractions(text: Column, key_pattern: str, prefix: str = "") -> Column:
+    quoted = F.regexp_replace(text, rf'("(?:{key_pattern})"\s*+:\s*+)({_FRACTION})', f'$1"{prefix}$2"')
+    return F.when(text.rlike(r":\s*+-?\d++[.eE]"), quoted).otherwise(text) if key_pattern else text
 
 
-def _parsed_record(text: Column, keys: Sequence[str]) -> Column:
+def _any_of(keys: Iterable[str]) -> str:
+    return "|".join(map(re.escape, keys))
+
+
+def _unquoted(value: Column) -> Column:
+    """A value's text without the marked quotes around its fractions, at whatever depth they stand."""
+    return F.regexp_replace(value, rf'\A{_MARKER}|"{_MARKER}([^"]++)"', "$1")
+
+
+def _parsed_object(text: Column, key_pattern: str, schema: str, read: Callable[[Column], Column]) -> Column:
     def only_value(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.array_size(parsed["values"]) == 1)
-        return F.when(whole, F.get(parsed["values"], 0))
+        values = parsed[_MARKER]
+        whole = parsed["corrupt"].isNull() & (F.array_size(values) == 2) & (F.get(values, 1)[_MARKER] == "end")
+        return F.when(whole & F.get(values, 0).isNotNull(), read(F.get(values, 0)))
 
-    fields = ", ".join(f"`{key}`: string" for key in keys)
-    schema = f"values array<struct<{fields}>>, closed boolean, corrupt string"
+    wrapped = _wrapped(_quote_fractions(text, key_pattern, _MARKER))
     # Handing the parse to a function evaluates it once, however often the function reads it.
-    return F.transform(F.array(F.from_json(_wrapped(_quote_fractions(text, keys)), schema, _STRICT)), only_value)[0]
+    return F.transform(F.array(F.from_json(wrapped, f"{_MARKER} array<{schema}>, corrupt string", _STRICT)), only_value)[0]
+
+
+def _parsed_record(text: Column, keys: Sequence[str]) -> Column:
+    def record(fields: Column) -> Column:
+        return F.struct(*(_unquoted(fields[key]).alias(key) for key in keys))
+
+    fields = ", ".join(f"`{key}`: string" for key in (*keys, _MARKER))
+    return _parsed_object(text, _any_of(keys), f"struct<{fields}>", record)
+
+
+def text_entries(text: Column) -> Column:
+    """Every ``key`` and ``value`` of exactly one JSON object, in order and as :func:`text_record` reads them."""
+
+    def entry(raw: Column) -> Column:
+        return F.struct(raw.key.alias("key"), _unquoted(raw.value).alias("value"))
+
+    return _parsed_object(text, r"\w++", "map<string,string>", lambda found: F.transform(F.map_entries(found), entry))
 
 
 def _plain_record_pattern(keys: Sequence[str]) -> str:
@@ -83,14 +109,13 @@ def parse_document(text: Column, verbatim_keys: Iterable[str] = ()) -> Column:
 
     Fractional numbers under ``verbatim_keys`` become strings that hold their text.
     """
-    return F.try_parse_json(_wrapped(_quote_fractions(text, verbatim_keys)))
+    return F.try_parse_json(_wrapped(_quote_fractions(text, _any_of(verbatim_keys))))
 
 
 def document_of(parsed: Column) -> Column:
     """The value as a variant, or null unless exactly one JSON value was parsed."""
-    alone = F.try_variant_get(parsed, "$.values[1]", "variant").isNull()
-    closed = F.try_variant_get(parsed, "$.closed", "boolean")
-    return F.when(alone & closed, F.try_variant_get(parsed, "$.values[0]", "variant"))
+    alone = F.try_variant_get(parsed, f"$.{_MARKER}[1].{_MARKER}", "string") == "end"
+    return F.when(alone, F.try_variant_get(parsed, f"$.{_MARKER}[0]", "variant"))
 
 
 def members(value: Column) -> Column:

@@ -20,9 +20,9 @@ def symbol_name(text: Column) -> Column:
 def amount(text: Column) -> Column:
     """A price or volume in ASCII digits, exponent allowed, rounded half up to eight places."""
     is_ascii = F.octet_length(text) == F.length(text)
-    # Even try_cast throws on an exponent such as e-999999999. Plain numbers skip the regex.
-    overflows = (text.contains("e") | text.contains("E")) & text.rlike(_HUGE_EXPONENT)
-    return F.when(is_ascii & ~overflows, text.try_cast(AMOUNT))
+    # Even try_cast throws on an exponent such as e-999999999, which a double reads as 0. Plain numbers skip the regex.
+    extreme = (text.contains("e") | text.contains("E")) & text.rlike(_HUGE_EXPONENT)
+    return F.when(is_ascii, F.when(extreme, text.try_cast("double").try_cast(AMOUNT)).otherwise(text.try_cast(AMOUNT)))
 
 
 def epoch_millis(text: Column) -> Column:
