@@ -54,7 +54,7 @@ def test_return_factors(spark, market):
 
 
 def test_factors_settle_when_the_block_is_narrower_than_the_market(spark, odd_market, monkeypatch):
-    monkeypatch.setattr(factors, "MAX_BLOCK_CELLS", 80)
+    monkeypatch.setattr(factors, "BLOCK_VECTORS", 3)
     assert_factors_match_numpy(spark, odd_market)
 
 
@@ -64,6 +64,14 @@ def test_correlations_add_up_across_blocks_and_chunks(spark, odd_market, monkeyp
     assert_matches_sql(research.return_correlation(spark, odd_market), odd_market, expected_sql("return_correlation"))
 
 
+def test_only_links_leave_the_tiles_when_only_links_are_wanted(spark, odd_market, capsys):
+    moves = returns.hourly_returns(inputs.stored_trades(spark, odd_market))
+    links = returns.correlations(moves, at_least=0.6)
+    links.explain()
+    assert "MapInPandas" in capsys.readouterr().out.splitlines()[2]
+    assert_rows(links, rows_of(returns.correlations(moves).where("correlation >= 0.6")))
+
+
 def test_a_constant_series_has_no_correlation_and_explains_nothing(spark):
     rows = [row for hour in range(30) for row in [("STEADY", hour, 0.0123), ("WILD", hour, hour % 7 / 99)]]
     moves = spark.createDataFrame(rows, "symbol string, hour long, log_return double")
@@ -131,6 +139,7 @@ def test_the_direction_forecast_beats_chance_on_later_days(spark, sample_market)
     found = research.forecast_price_direction(spark, sample_market).where("went_up IS NOT NULL").toPandas()
     # With some 5,000 bars, chance alone stays within 0.025 of one half.
     assert area_under_curve(found["went_up"], found["probability_up"]) > 0.53
+    assert set(found["feature_set"]) == {"own_bars_and_market"} and found["validation_auc"].min() > 0.5
 
 
 def test_a_planted_momentum_is_learned(spark):
@@ -194,21 +203,33 @@ def test_planted_oddities_rank_first_with_their_cause(spark):
     records.append(record("LARGE", 500.5, MONDAY + 200 * MINUTE, 100_000, "['9']"))
     sessions = dataset(spark, "market_sessions", [(moment(MONDAY).date(), moment(MONDAY), moment(MONDAY + 5 * HOUR))])
     scored = anomalies.score_minutes(anomalies.minute_measures(trades(spark, records), sessions))
-    found = anomalies.most_unusual(scored, places=3).select("symbol", F.unix_millis("minute_start") - MONDAY, "cause")
+    found = anomalies.rank_minutes(scored).where("place <= 3")
+    found = found.select("symbol", F.unix_millis("minute_start") - MONDAY, "cause")
     planted = [("SMALL", 50, "volume"), ("LARGE", 100, "price_move"), ("LARGE", 200, "conditions")]
     assert_rows(found, [(symbol, minute * MINUTE, cause) for symbol, minute, cause in planted])
 
 
-def test_every_session_with_trades_gets_a_ranking(spark, market):
-    minutes = defaultdict(set)
-    histories = by_hand.trades_by_symbol(market)
-    for session in by_hand.rows(market, "market_sessions"):
-        span = range(to_millis(session["opens_at"]), to_millis(session["closes_at"]))
-        for symbol, history in histories.items():
-            minutes[session["session_date"]] |= {(symbol, time // MINUTE) for time, *_ in history if time in span}
-    found = research.detect_unusual_trading(spark, market).toPandas().sort_values("place")
-    assert np.isfinite(found["score"]).all()
-    for session_date, traded in minutes.items():
-        ranking = found[found["session_date"] == session_date]
-        assert list(ranking["place"]) == list(range(1, min(len(traded), 100) + 1))
-        assert ranking["score"].is_monotonic_decreasing
+def test_any_number_of_oddities_is_ranked_in_a_session_and_at_night(spark):
+    rng = random.Random(0)
+    planted = {(f"S{number}", 840 + 3 * minute) for number in range(30) for minute in rng.sample(range(100), 5)}
+    planted.add(("COIN", 180))
+    minutes = [(f"S{number}", minute) for number in range(30) for minute in range(840, 1140)]
+    records = [
+        record(symbol, 100, MONDAY + minute * MINUTE, 10**6 if (symbol, minute) in planted else rng.randint(10, 20))
+        for symbol, minute in [*minutes, *(("COIN", minute) for minute in range(1440))]
+    ]
+    sessions = [(moment(MONDAY).date(), moment(MONDAY + 14 * HOUR), moment(MONDAY + 19 * HOUR))]
+    measures = anomalies.minute_measures(trades(spark, records), dataset(spark, "market_sessions", sessions))
+    found = anomalies.rank_minutes(anomalies.score_minutes(measures)).where("place <= 151")
+    expected = [(symbol, MONDAY + minute * MINUTE, symbol != "COIN") for symbol, minute in planted]
+    assert_rows(found.select("symbol", F.unix_millis("minute_start"), "in_session"), expected)
+
+
+def test_every_traded_minute_is_ranked_within_its_day(spark, market):
+    histories = by_hand.trades_by_symbol(market).items()
+    minutes = {(symbol, trade.time // MINUTE * MINUTE) for symbol, history in histories for trade in history}
+    found = research.detect_unusual_trading(spark, market).withColumn("minute_start", F.unix_millis("minute_start"))
+    found = found.toPandas().sort_values("place")
+    assert sorted(zip(found["symbol"], found["minute_start"])) == sorted(minutes) and np.isfinite(found["score"]).all()
+    for _, ranking in found.groupby("trade_date"):
+        assert list(ranking["place"]) == list(range(1, len(ranking) + 1)) and ranking["score"].is_monotonic_decreasing

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE, floor_to, quotient
+from tickloom.functions.clock import DAY, MINUTE, floor_to, quotient, utc_date
 from tickloom.operators.bars import merge_bars, summarize
-from tickloom.operators.rows import lookup
-from tickloom.operators.sessions import in_sessions
+from tickloom.operators.rows import join_summaries, lookup
+from tickloom.operators.sequences import rows_before
+from tickloom.operators.sessions import in_sessions, session_slot
 from tickloom.sources.scratch import materialize
 
 MEASURES = ("price_move", "volume", "trade_count", "conditions")
@@ -14,19 +15,28 @@ MEASURES = ("price_move", "volume", "trade_count", "conditions")
 # The market's variance counts as this many minutes of a symbol's own, so a short history raises no false alarm.
 _MARKET_WEIGHT = 20
 _BASIS_POINTS = 10_000
+_HALF_HOUR = 30 * MINUTE
+_BANDS_PER_UNIT = 1000
+
+
+def _half_hours(minutes: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add ``half_hour``: counted up from a session's open, or outside sessions down from -1 through the UTC day."""
+    starts = minutes.select(F.col("start_ms").alias("time_ms")).distinct()
+    slots = in_sessions(starts, sessions).groupBy(F.col("time_ms").alias("start_ms"))
+    slots = materialize(slots.agg(F.min(session_slot(_HALF_HOUR)).alias("half_hour")), "session-minutes")
+    off_session = -1 - quotient(F.col("start_ms") % DAY, _HALF_HOUR)
+    return lookup(minutes, slots, ["start_ms"]).withColumn("half_hour", F.coalesce("half_hour", off_session))
 
 
 def minute_measures(trades: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each symbol's session minutes, described on logarithmic scales by the ``MEASURES``.
+    """Each symbol's minutes with a trade, in a session or not, described on logarithmic scales by the ``MEASURES``.
 
     ``price_move`` is the range of the minute and the previous close, allowing for the time in between.
     ``conditions`` is how much rarer than usual, for this symbol, the condition lists of the minute's trades are;
     it is scaled so that many rare trades weigh more than one.
     """
-    minute = ["symbol", "session_date", "opens_us", "start_ms"]
-    in_session = in_sessions(trades, sessions).withColumn("start_ms", floor_to("time_ms", MINUTE))
-    parts = summarize(in_session.fillna("", "trade_conditions"), *minute, "trade_conditions")
-    parts = materialize(parts, "minutes-by-conditions")
+    timed = trades.fillna("", "trade_conditions").withColumn("start_ms", floor_to("time_ms", MINUTE))
+    parts = materialize(summarize(timed, "symbol", "start_ms", "trade_conditions"), "minutes-by-conditions")
     symbol, share = Window.partitionBy("symbol"), F.col("share")
     rarity = (
         parts.groupBy("symbol", "trade_conditions")
@@ -35,17 +45,17 @@ def minute_measures(trades: DataFrame, sessions: DataFrame) -> DataFrame:
         .withColumn("rarity", F.sum(share * F.log(share)).over(symbol) - F.log(share))
     )
     conditions = F.asinh(F.sum(F.col("rarity") * F.col("trades")) / F.sqrt(F.sum("trades"))).alias("conditions")
-    bars = merge_bars(lookup(parts, rarity, ["symbol", "trade_conditions"]), *minute, extra=[conditions])
+    rated = lookup(_half_hours(parts, sessions), rarity, ["symbol", "trade_conditions"])
+    bars = merge_bars(rated, "symbol", "start_ms", "half_hour", extra=[conditions])
 
-    in_order = Window.partitionBy("symbol", "session_date").orderBy("start_ms")
+    in_order = Window.partitionBy("symbol", floor_to("start_ms", DAY)).orderBy("start_ms")
     previous = F.lag("closing.price").over(in_order)
     minutes_passed = F.coalesce((F.col("start_ms") - F.lag("start_ms").over(in_order)) / MINUTE, F.lit(1.0))
     span = F.log(F.greatest("high", previous).cast("double") / F.least("low", previous).cast("double"))
     return bars.select(
         "symbol",
-        "session_date",
         "start_ms",
-        quotient(F.col("start_ms") * 1000 - F.col("opens_us"), 30 * MINUTE * 1000).alias("half_hour"),
+        "half_hour",
         F.log1p(span * _BASIS_POINTS / F.sqrt(minutes_passed)).alias("price_move"),
         F.log("volume").alias("volume"),
         F.log("trades").alias("trade_count"),
@@ -57,7 +67,8 @@ def score_minutes(minutes: DataFrame) -> DataFrame:
     """Add each measure's deviation from normal as ``<measure>_z``, their combined ``score``, and its ``cause``.
 
     Normal is the symbol's own mean, shifted by what is usual across the market in that half hour of the
-    session, as every open and close is busy. Only excess counts: a quiet minute is not unusual.
+    session, as every open and close is busy, or of the day outside sessions. Only excess counts: a quiet minute is
+    not unusual.
     """
     minutes = materialize(minutes, "minute-measures")
 
@@ -80,17 +91,26 @@ def score_minutes(minutes: DataFrame) -> DataFrame:
     z_scores = {name: F.col(name) / F.greatest(F.col("sd")[name], F.lit(1e-6)) for name in MEASURES}
     strongest = F.greatest(*(F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in z_scores.items()))
     return lookup(residuals, deviations, ["symbol"]).select(
-        "session_date",
+        utc_date("start_ms").alias("trade_date"),
         "symbol",
         F.timestamp_millis("start_ms").alias("minute_start"),
+        (F.col("half_hour") >= 0).alias("in_session"),
         F.sqrt(sum(F.greatest(z, F.lit(0.0)) ** 2 for z in z_scores.values())).alias("score"),
         strongest["name"].alias("cause"),
         *(z.alias(f"{name}_z") for name, z in z_scores.items()),
     )
 
 
-def most_unusual(scored: DataFrame, places: int = 100) -> DataFrame:
-    """The highest-scoring minutes of each session, across all symbols."""
-    ranking = Window.partitionBy("session_date").orderBy(F.desc("score"), "symbol", "minute_start")
-    ranked = scored.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
-    return ranked.select("session_date", "place", *scored.drop("session_date").columns)
+def rank_minutes(scored: DataFrame) -> DataFrame:
+    """Give every minute its ``place`` within its UTC day, across all symbols, from the highest score down.
+
+    A day is cut into narrow bands of scores, and the many minutes that score 0 by their time. Each band is sorted on
+    its own, and starts where the counts of the bands above it end.
+    """
+    band = F.struct(F.ceil(-_BANDS_PER_UNIT * F.col("score")), F.when(F.col("score") == 0, F.col("minute_start")))
+    banded, keys = materialize(scored, "scored-minutes").withColumn("band", band), ["trade_date", "band"]
+    higher = F.zeroifnull(F.sum("count").over(rows_before(Window.partitionBy("trade_date").orderBy("band"))))
+    starts = banded.groupBy(*keys).count().select(*keys, higher.alias("higher"))
+    in_band = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "minute_start", "symbol"))
+    place = (F.col("higher") + in_band).alias("place")
+    return join_summaries(banded, starts, keys).select("trade_date", place, *scored.drop("trade_date").columns)

@@ -1,98 +1,126 @@
-"""The common factors behind hourly returns: principal components by subspace iteration.
+"""The common factors behind hourly returns: principal components by a restarted block Krylov method.
 
-Spark multiplies the covariance with a block of trial vectors without ever forming it, so the block's size is
-the only thing that has to fit in one process. With few symbols the block spans them all and one pass is exact.
+The covariance is never formed. Trial vectors are a DataFrame with one row per symbol, and two joins with the returns
+multiply them by it. The driver sees only their inner products, a matrix of fixed size, whatever the number of symbols.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.models.returns import symbols_with_history
 from tickloom.sources.datasets import no_rows
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import Steps, materialize
 
 FACTOR_SCHEMA = "factor int, symbol string, variance_share double, loading double"
 
-# The block of trial vectors is broadcast, and never holds more than this many doubles (32 MB).
-MAX_BLOCK_CELLS = 4_000_000
-MAX_PASSES = 500
+# Each pass adds a block of this many trial vectors to the best ones so far, of which it keeps three blocks.
+BLOCK_VECTORS = 32
+_KEPT_BLOCKS = 3
 _TOLERANCE = 1e-8
+_ROUNDING = 1e-13
 
 
-def _gram_times(hours: DataFrame, symbols: pd.Index, block: np.ndarray) -> np.ndarray:
-    """``X.T @ X @ block`` for the matrix ``X`` of returns, which has a row per hour and a column per symbol."""
-    shared = hours.sparkSession.sparkContext.broadcast((symbols, block))
-    hours_per_step = max(1, MAX_BLOCK_CELLS // len(symbols))
+def _scaled(vector: str, factor: Column) -> Column:
+    return F.transform(vector, lambda entry: entry * factor)
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, vectors = shared.value
-        product = np.zeros_like(vectors)
-        for batch in batches:
-            for start in range(0, len(batch), hours_per_step):
-                step = batch[start : start + hours_per_step]
-                dense = np.zeros((len(step), len(names)))
-                for row, traded, returns in zip(dense, step["symbols"], step["returns"]):
-                    row[names.get_indexer(traded)] = returns
-                product += dense.T @ (dense @ vectors)
-        yield pd.DataFrame({"row": np.arange(len(names)), "part": list(product)})
-
-    summed = (
-        hours.mapInPandas(multiply, "row bigint, part array<double>")
-        .groupBy("row")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("part"))))
-        .collect()
+
+def _vector_sum(vector: Column) -> Column:
+    return vector_to_array(Summarizer.sum(array_to_vector(vector)))
+
+
+def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    return batch[column].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def _with_trials_multiplied(symbols: DataFrame, returns: DataFrame) -> DataFrame:
+    """Move the ``trials`` to the ``vectors``, and their products with the returns' cross moments to the ``images``."""
+    value = F.col("log_return")
+    hours = returns.join(symbols.select("symbol", "trials").hint("shuffle_hash"), "symbol").groupBy("hour")
+    hours = hours.agg(_vector_sum(_scaled("trials", value)).alias("moves"))
+    products = returns.join(hours.hint("shuffle_hash"), "hour").groupBy("symbol")
+    products = products.agg(_vector_sum(_scaled("moves", value)).alias("products"))
+    return symbols.join(products.hint("shuffle_hash"), "symbol").select(
+        "symbol", "mean", F.concat("vectors", "trials").alias("vectors"), F.concat("images", "products").alias("images")
     )
-    shared.destroy()
-    return np.array([values for _, values in sorted(summed)])
+
+
+def _inner_products(symbols: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the vectors with themselves, with their images and with the means."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = _matrix(batch, "vectors")
+            products = vectors.T @ np.column_stack([vectors, _matrix(batch, "images"), batch["mean"].to_numpy()])
+            yield pa.record_batch({"row": np.arange(len(products)), "part": list(products)})
+
+    rows = symbols.mapInArrow(multiply, "row bigint, part array<double>").groupBy("row").agg(_vector_sum(F.col("part")))
+    products = np.array([values for _, values in sorted(rows.collect())])
+    return products[:, : len(products)], products[:, len(products) : -1], products[:, -1]
+
+
+def _best_mixes(overlaps: np.ndarray, covariances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The variances, largest first, of the best unit-length mixes of vectors that may depend on each other."""
+    scales = 1 / np.sqrt(np.where(np.diag(overlaps) > 0, np.diag(overlaps), np.inf))
+    sizes, axes = np.linalg.eigh(overlaps * np.outer(scales, scales))
+    independent = sizes > _TOLERANCE * sizes[-1]
+    basis = scales[:, None] * axes[:, independent] / np.sqrt(sizes[independent])
+    # Nearly dependent vectors leave the basis a little skew, which one more step mends.
+    basis = basis @ np.linalg.inv(np.linalg.cholesky(basis.T @ overlaps @ basis)).T
+    variances, mixes = np.linalg.eigh(basis.T @ covariances @ basis)
+    return variances[::-1], basis @ mixes[:, ::-1]
+
+
+def _mixed(symbols: DataFrame, mixes: np.ndarray, variances: np.ndarray, means: np.ndarray, block: int) -> DataFrame:
+    """The mixes as the new vectors. The next trials are what the leading ones lack of being components."""
+
+    def mix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, images = _matrix(batch, "vectors") @ mixes, _matrix(batch, "images") @ mixes
+            residuals = images - np.outer(batch["mean"].to_numpy(), means @ mixes) - vectors * variances
+            arrays = {"vectors": list(vectors), "images": list(images), "trials": list(residuals[:, :block].copy())}
+            yield pa.record_batch({"symbol": batch["symbol"], "mean": batch["mean"], **arrays})
+
+    arrays = ", ".join(f"{name} array<double>" for name in ("vectors", "images", "trials"))
+    return symbols.mapInArrow(mix, f"symbol string, mean double, {arrays}")
 
 
 def principal_factors(returns: DataFrame, factors: int = 3) -> DataFrame:
     """Each symbol's ``loading`` on the leading components of the covariance, a missing return counting as 0."""
-    spark = returns.sparkSession
-    eligible = symbols_with_history(returns)
-    size = eligible.count()
-    if size == 0:
-        return no_rows(spark, FACTOR_SCHEMA)
-    factors, width = min(factors, size), min(size, MAX_BLOCK_CELLS // size)
-    if width < factors:
-        raise ValueError(f"{factors} factors of {size} symbols exceed {MAX_BLOCK_CELLS} loadings")
-
-    # The check above bounds the symbols, and with them the length of an hour's row.
-    by_hour = (
-        returns.join(eligible, "symbol", "left_semi")
-        .groupBy("hour")
-        .agg(F.collect_list(F.struct("symbol", "log_return")).alias("row"))
-        .select(F.col("row.symbol").alias("symbols"), F.col("row.log_return").alias("returns"))
-    )
-    hours = materialize(by_hour, "returns-by-hour")
-    count = hours.count()
-    sums = eligible.toPandas().set_index("symbol").sort_index()
-    totals = sums["total"].to_numpy()
-    variation = (sums["squares"] - totals**2 / count).sum()
-
-    block = np.linalg.qr(np.random.default_rng(0).normal(size=(size, width))).Q
-    for _ in range(MAX_PASSES):
-        image = _gram_times(hours, sums.index, block) - np.outer(totals, totals @ block) / count
-        strengths, mixes = np.linalg.eigh(block.T @ image)
-        strengths, mixes = strengths[::-1][:factors], mixes[:, ::-1][:, :factors]
-        components = block @ mixes
-        if np.abs(image @ mixes - components * strengths).max() <= _TOLERANCE * np.abs(image).max():
+    eligible = materialize(symbols_with_history(returns), "symbols-with-history")
+    returns = materialize(returns.join(eligible, "symbol", "left_semi"), "eligible-returns")
+    hours = returns.select("hour").distinct().count()
+    if hours == 0:
+        return no_rows(returns.sparkSession, FACTOR_SCHEMA)
+    # Scaled so that the covariance, times the hours, is the cross moments less the outer product of the means.
+    mean = F.col("total") / hours**0.5
+    squares, variation = eligible.agg(F.sum("squares"), F.sum(F.col("squares") - mean**2)).first()
+
+    block, nothing = max(BLOCK_VECTORS, factors), F.array().cast("array<double>")
+    trials = F.transform(F.sequence(F.lit(1), F.lit(block)), lambda column: F.xxhash64("symbol", column) / 2.0**63)
+    symbols = eligible.withColumns({"mean": mean, "vectors": nothing, "images": nothing, "trials": trials})
+    passes = Steps()
+    while True:
+        symbols = passes.advance(partial(_with_trials_multiplied, symbols, returns), "factor-vectors")
+        overlaps, moments, means = _inner_products(symbols)
+        variances, mixes = _best_mixes(overlaps, moments - np.outer(means, means))
+        variances, mixes = variances[: _KEPT_BLOCKS * block], mixes[:, : _KEPT_BLOCKS * block]
+        symbols = _mixed(symbols, mixes, variances, means, block)
+        found = range(min(factors, len(variances)))
+        errors = F.sum(sum(F.col("trials")[factor] ** 2 for factor in found))
+        error, *totals = symbols.agg(F.sqrt(errors), *(F.sum(F.col("vectors")[factor]) for factor in found)).first()
+        if error <= _TOLERANCE * abs(variances[0]) + _ROUNDING * squares:
             break
-        block = np.linalg.qr(image).Q
-    else:
-        raise RuntimeError(f"The factors did not settle within {MAX_PASSES} passes")
-
-    components *= np.where(components.sum(axis=0) < 0, -1, 1)
-    shares = [float(max(strength, 0) / variation) if variation > 0 else None for strength in strengths]
-    rows = [
-        (factor + 1, symbol, shares[factor], float(loading))
-        for factor in range(factors)
-        for symbol, loading in zip(sums.index, components[:, factor])
-    ]
-    return spark.createDataFrame(rows, FACTOR_SCHEMA)
+
+    def entry(factor: int) -> Column:
+        share = float(max(variances[factor], 0) / variation) if variation > 0 else None
+        loading = F.col("vectors")[factor] * (-1 if totals[factor] < 0 else 1)
+        return F.struct(F.lit(factor + 1), "symbol", F.lit(share).cast("double"), loading)
+
+    return symbols.select(F.inline(F.array(*map(entry, found)))).toDF("factor", "symbol", "variance_share", "loading")

@@ -6,8 +6,11 @@ from the calendar and from earlier bars only, in training and in scoring alike.
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
+from statistics import fmean
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -28,6 +31,10 @@ _SAME_HOUR_DAYS = 20
 # The market's move includes this many symbols that stood still, so that a single trade is not the market.
 _UNMOVED_SYMBOLS = 3
 _BASIS_POINTS = 10_000
+# What the direction forecast may use besides a symbol's own past. Validation before the cutoff picks one.
+_DIRECTION_FEATURES = {"own_bars": (), "own_bars_and_market": ("market_then", "market_since")}
+# The shares of the training bars after which validation starts to look ahead.
+_VALIDATION_STARTS = [0.5, 0.75]
 
 
 def _hourly_bars(trades: DataFrame, **measures: Column) -> DataFrame:
@@ -42,13 +49,12 @@ def _examples(
     measures: Sequence[str],
     lookbacks: Sequence[int],
     same_hour: bool = False,
-    known: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Numbered bars with ``features``, split into those for training and those for scoring.
 
     Each measure is averaged over the last bars of every lookback and, with ``same_hour``, over the same hour
     of earlier days. Every average includes the training mean as one more bar, which steadies short histories
-    and stands in for missing ones. ``known`` columns are settled before a bar starts and are used as they are.
+    and stands in for missing ones.
     """
     bars = materialize(bars, "numbered-bars")
     in_training = F.col("start_ms") < to_millis(cutoff)
@@ -77,7 +83,7 @@ def _examples(
         by_day = Window.partitionBy("symbol", "local_hour").orderBy("start_ms")
         described = described.withColumns(past_means(by_day, _SAME_HOUR_DAYS, "same_hour"))
 
-    numbers = [*described.drop(*timed.columns).columns, *known]
+    numbers = described.drop(*timed.columns).columns
     hours = [(F.col("local_hour") == hour).cast("double") for hour in range(24)]
     examples = materialize(described, "examples").withColumn("features", array_to_vector(F.array(*numbers, *hours)))
     return examples.where(in_training), examples.where(~in_training)
@@ -143,10 +149,27 @@ def _with_market_moves(bars: DataFrame, width: int) -> DataFrame:
     return joined.fillna(0.0, ["market_then", "market_since"]).drop("level", "level_then")
 
 
+def _with_features(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
+    more = F.array(*columns).cast("array<double>")
+    return examples.withColumn("features", array_to_vector(F.concat(vector_to_array("features"), more)))
+
+
+def _walk_forward_auc(training: DataFrame, outcome: str, starts: Sequence[float]) -> float:
+    """The mean area under the ROC curve over the stretches from each start, by a model of the bars before it."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    areas, time = [], F.col("start_ms")
+    for start, end in pairwise([*starts, float("inf")]):
+        scored = _with_probability(training.where(time < start), training.where((time >= start) & (time < end)), outcome)
+        areas.append(evaluator.evaluate(scored.withColumn("label", F.col(outcome).cast("double"))))
+    return fmean(areas or [0.5])
+
+
 def forecast_direction(trades: DataFrame, cutoff: datetime, width: int = 5 * MINUTE) -> DataFrame:
     """Whether each bar closed above the one before, and the chance predicted from past moves and order flow.
 
     ``went_up`` is null for a symbol's first bar and for an unchanged close; such bars are not trained on.
+    ``feature_set`` names the features that did best in walk-forward validation within the training bars, and
+    ``validation_auc`` is their figure there. No bar from the cutoff on has a say in that.
     """
     bought, sold = F.col("buy_volume").cast("double"), F.col("sell_volume").cast("double")
     imbalance = (bought - sold) / (bought + sold + F.col("unsigned_volume").cast("double"))
@@ -159,12 +182,21 @@ def forecast_direction(trades: DataFrame, cutoff: datetime, width: int = 5 * MIN
             "move": F.tanh(100 * change / F.col("close").cast("double")),
         }
     )
-    measures, known = ["direction", "move", "imbalance"], ["market_then", "market_since"]
-    training, scoring = _examples(_with_market_moves(bars, width), cutoff, measures, [1, 3, 12], known=known)
-    return _with_probability(training.where(F.col("went_up").isNotNull()), scoring, "went_up").select(
+    examples = _examples(_with_market_moves(bars, width), cutoff, ["direction", "move", "imbalance"], [1, 3, 12])
+    training, scoring = examples[0].where(F.col("went_up").isNotNull()), examples[1]
+    starts = sorted(set(training.approxQuantile("start_ms", _VALIDATION_STARTS, 1e-4)))
+    areas = {
+        name: _walk_forward_auc(_with_features(training, columns), "went_up", starts)
+        for name, columns in _DIRECTION_FEATURES.items()
+    }
+    chosen = max(areas, key=areas.get)
+    training, scoring = (_with_features(part, _DIRECTION_FEATURES[chosen]) for part in (training, scoring))
+    return _with_probability(training, scoring, "went_up").select(
         "symbol",
         F.timestamp_millis("start_ms").alias("bar_start"),
         "went_up",
         F.col("probability").alias("probability_up"),
         (F.col("probability") > 0.5).alias("predicted_up"),
+        F.lit(chosen).alias("feature_set"),
+        F.lit(areas[chosen]).alias("validation_auc"),
     )

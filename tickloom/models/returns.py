@@ -1,6 +1,8 @@
 """Hourly returns and how they relate across symbols."""
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -46,32 +48,46 @@ def symbols_with_history(returns: DataFrame) -> DataFrame:
     return symbols.where(F.col("hours") >= MIN_HOURS)
 
 
-def _pair_moments(returns: DataFrame) -> DataFrame:
-    """For each pair of symbols, the count, sums, squares and products of returns over their common hours.
-
-    Symbols are hashed into blocks and time is cut into chunks. A task multiplies the matrices of two blocks
-    over one chunk, so its size is fixed and no row is ever made per pair and hour.
+def _tile_correlations(chunks: Iterable[list[tuple]], one_block: bool, at_least: float | None) -> pd.DataFrame:
+    """Add up the moments of two blocks of symbols over their chunks of time, and correlate their pairs."""
+    places: dict[tuple[str, int], int] = {}
+    moments = np.zeros((4, 0, 0))
+    for series in chunks:
+        numbers = [places.setdefault((row.symbol, row.block), len(places)) for row in series]
+        slots, columns = np.unique(np.concatenate([row.slots for row in series]), return_inverse=True)
+        rows = np.repeat(numbers, [len(row.slots) for row in series])
+        values, present = np.zeros((2, len(places), len(slots)))
+        values[rows, columns], present[rows, columns] = np.concatenate([row.returns for row in series]), 1
+        moments = np.pad(moments, [(0, 0), *[(0, len(places) - moments.shape[1])] * 2])
+        moments += [present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T]
+
+    (hours, sums, squares, products), (symbols, blocks) = moments, np.array(list(places), object).T
+    a, b = np.nonzero((symbols[:, None] < symbols) & ((blocks[:, None] != blocks) | one_block) & (hours >= MIN_HOURS))
+    centred = squares - sums**2 / np.maximum(hours, 1)
+    variation = np.where(centred > squares * _CONSTANT_VARIANCE_SHARE, centred, np.nan)
+    ratios = (products[a, b] - sums[a, b] * sums[b, a] / hours[a, b]) / np.sqrt(variation[a, b] * variation[b, a])
+    pairs = {"symbol_a": symbols[a], "symbol_b": symbols[b], "hours": hours[a, b].astype(np.int64)}
+    found = pd.DataFrame(pairs | {"correlation": ratios.clip(-1, 1)})
+    return found if at_least is None else found[ratios >= at_least]
+
+
+def correlations(returns: DataFrame, at_least: float | None = None) -> DataFrame:
+    """The Pearson correlation of each pair of symbols over their common hours; null if either is constant.
+
+    Symbols are hashed into blocks and time is cut into chunks. The chunks of two blocks stream through one task, whose
+    memory is thus fixed, and only the pairs that reach ``at_least``, if it is given, ever leave it.
     """
-    moments = ["hours", "sum_a", "sum_b", "squares_a", "squares_b", "products"]
-
-    def multiply(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        slots, columns = np.unique(np.concatenate(tile["slots"].to_numpy()), return_inverse=True)
-        rows = np.repeat(np.arange(len(tile)), tile["slots"].map(len))
-        values, present = np.zeros((2, len(tile), len(slots)))
-        values[rows, columns] = np.concatenate(tile["returns"].to_numpy())
-        present[rows, columns] = 1
-        hours, sums, squares = (matrix @ present.T for matrix in (present, values, values**2))
-
-        symbols, block = tile["symbol"].to_numpy(), tile["block"].to_numpy()
-        belongs_here = (block[:, None] != block) | (key[0] == key[1])
-        a, b = np.nonzero((symbols[:, None] < symbols) & belongs_here & (hours > 0))
-        found = [hours[a, b], sums[a, b], sums[b, a], squares[a, b], squares[b, a], (values @ values.T)[a, b]]
-        return pd.DataFrame({"symbol_a": symbols[a], "symbol_b": symbols[b], **dict(zip(moments, found))})
+
+    def correlate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        for (first, second), tile in groupby(rows, lambda row: (row.first, row.second)):
+            chunks = (list(series) for _, series in groupby(tile, lambda row: row.chunk))
+            yield _tile_correlations(chunks, first == second, at_least)
 
     eligible = symbols_with_history(returns)
     blocks = max(1, math.ceil(eligible.count() / SYMBOLS_PER_BLOCK))
     point = F.struct((F.col("hour") % HOURS_PER_CHUNK).alias("slot"), "log_return")
-    series = (
+    return (
         returns.join(eligible, "symbol", "left_semi")
         .groupBy("symbol", quotient(F.col("hour"), HOURS_PER_CHUNK).alias("chunk"))
         .agg(F.collect_list(point).alias("points"))
@@ -83,34 +99,16 @@ def _pair_moments(returns: DataFrame) -> DataFrame:
             F.pmod(F.xxhash64("symbol"), F.lit(blocks)).alias("block"),
             F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner"),
         )
+        .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
+        .repartition("first", "second")
+        .sortWithinPartitions("first", "second", "chunk")
+        .mapInPandas(correlate, "symbol_a string, symbol_b string, hours bigint, correlation double")
     )
-    schema = "symbol_a string, symbol_b string, " + ", ".join(f"{name} double" for name in moments)
-    return (
-        series.groupBy(F.least("block", "partner"), F.greatest("block", "partner"), "chunk")
-        .applyInPandas(multiply, schema)
-        .groupBy("symbol_a", "symbol_b")
-        .agg(*(F.sum(name).alias(name) for name in moments))
-    )
-
-
-def correlations(returns: DataFrame) -> DataFrame:
-    """The Pearson correlation of each pair of symbols over their common hours; null if either is constant."""
-    hours = F.col("hours")
-
-    def variation(side: str) -> Column:
-        squares = F.col(f"squares_{side}")
-        centred = squares - F.col(f"sum_{side}") ** 2 / hours
-        return F.when(centred > squares * _CONSTANT_VARIANCE_SHARE, centred)
-
-    ratio = (F.col("products") - F.col("sum_a") * F.col("sum_b") / hours) / F.sqrt(variation("a") * variation("b"))
-    correlation = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
-    pairs = _pair_moments(returns).where(hours >= MIN_HOURS)
-    return pairs.select("symbol_a", "symbol_b", hours.cast("bigint"), correlation.alias("correlation"))
 
 
 def comovement_groups(returns: DataFrame, min_correlation: float = 0.6) -> DataFrame:
     """Each symbol's group: all symbols that it reaches through a chain of well-correlated pairs."""
-    linked = correlations(returns).where(F.col("correlation") >= min_correlation)
+    linked = correlations(returns, at_least=min_correlation)
     links = materialize(linked.select("symbol_a", "symbol_b"), "symbol-links")
     ends = links.select(F.explode(F.array("symbol_a", "symbol_b")).alias("symbol"))
     members = (

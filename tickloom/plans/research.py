@@ -57,6 +57,6 @@ def forecast_price_direction(spark: SparkSession, data_dir: str, cutoff: datetim
 
 
 def detect_unusual_trading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's hundred minutes that depart most from their symbol's normal trading, with the cause."""
+    """Every traded minute, ranked within its day by how far it departs from its symbol's normal, with the cause."""
     minutes = anomalies.minute_measures(inputs.stored_trades(spark, data_dir), inputs.sessions(spark, data_dir))
-    return anomalies.most_unusual(anomalies.score_minutes(minutes))
+    return anomalies.rank_minutes(anomalies.score_minutes(minutes))

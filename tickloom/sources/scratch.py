@@ -12,7 +12,7 @@ from tickloom.sources.files import Location, OwnFolder
 # Once rows are written, nothing will read the shuffles that led to them.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_folders_of_step: ContextVar[list[OwnFolder] | None] = ContextVar("folders_of_step", default=None)
+_working_folders: ContextVar[list[OwnFolder] | None] = ContextVar("working_folders", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -27,10 +27,10 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends, unless :class:`Steps` made it."""
+    """A new folder under ``spark.checkpoint.dir``. It lasts as long as its :func:`working_space`, or the application."""
     folder = Location(spark, _shared_root(spark)).new_folder(purpose)
     folder.remove_on_exit()
-    if (folders := _folders_of_step.get()) is not None:
+    if (folders := _working_folders.get()) is not None:
         folders.append(folder)
     return folder.path
 
@@ -64,6 +64,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_space() -> Iterator[list[OwnFolder]]:
+    """Free the scratch folders made within a block when it ends, except any that it takes out of this list."""
+    folders: list[OwnFolder] = []
+    token = _working_folders.set(folders)
+    try:
+        yield folders
+    finally:
+        _working_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 class Steps:
     """A series of tables, each made from the one before, of which only the latest takes up scratch space."""
 
@@ -72,16 +85,10 @@ class Steps:
 
     def advance(self, step: Callable[[], DataFrame], purpose: str) -> DataFrame:
         """Materialize a step's result. Then free the step's own working tables, and the result of the step before."""
-        folders: list[OwnFolder] = []
-        token = _folders_of_step.set(folders)
-        try:
+        with working_space() as folders:
             result = materialize(step(), purpose)
-        finally:
-            _folders_of_step.reset(token)
-        for folder in (*self._latest, *folders[:-1]):
-            folder.remove()
-        self._latest = folders[-1:]
-        if (outer := _folders_of_step.get()) is not None:
+            self._latest, folders[-1:] = folders[-1:], self._latest
+        if (outer := _working_folders.get()) is not None:
             outer += self._latest
         return result
 
