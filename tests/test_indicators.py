@@ -4,6 +4,7 @@ import random
 from decimal import Decimal
 from itertools import accumulate, groupby, pairwise
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,8 +12,9 @@ from tests import by_hand
 from tests.compare import assert_rows
 from tests.made_up import MONDAY, arrow_table, moment, record, trades
 from tickloom.functions.clock import DAY, HOUR, MINUTE
-from tickloom.operators.step_marks import possible_marks
+from tickloom.operators.step_marks import chain_of_marks, possible_marks, step_marks
 from tickloom.plans import prices
+from tickloom.sources.scratch import session_settings
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +93,22 @@ def test_few_of_a_busy_symbols_trades_reach_the_ordered_walk(spark):
     records = [record(price=rng.randint(9990, 10010) / 100, time=MONDAY + step) for step in range(20_000)]
     records[9000] = record(price=1000, time=MONDAY + 9000)
     assert possible_marks(trades(spark, records), percent=1).count() < 40
+
+
+def test_a_day_of_swings_between_one_and_two_steps_is_walked_across_batches(spark):
+    swings = [record(price=(100, 101.5, 101.2)[step % 3], time=MONDAY + step * 10_000) for step in range(6000)]
+    extremes = [record("HUGE", "9" * 20, MONDAY + step) for step in (0, HOUR)] + [record("HUGE", "1e-8", MONDAY + 2 * HOUR)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+        marks = step_marks(trades(spark, swings + extremes)).select("symbol", "mark", "direction")
+    expected = [("AAPL", mark, 1 if mark % 2 else -1) for mark in range(1, 4000)]
+    assert_rows(marks, [("AAPL", 0, 0), *expected, ("HUGE", 0, 0), ("HUGE", 1, -1)])
+
+
+def test_the_chain_of_marks_equals_a_walk_row_by_row():
+    rng = np.random.default_rng(0)
+    for size in (1, 2, 3, 64, 1000):
+        levels, forced, marks = 1000 + np.cumsum(rng.integers(-2, 3, size)), rng.random(size) < 0.01, [0]
+        for row in range(1, size):
+            if forced[row] or abs(levels[row] - levels[marks[-1]]) >= 5:
+                marks.append(row)
+        assert chain_of_marks(levels, levels - 5, levels + 5, forced).tolist() == marks

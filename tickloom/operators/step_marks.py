@@ -2,13 +2,17 @@
 
 Every mark depends on the one before, so trades have to be walked in order. Two facts keep that walk short for a
 busy symbol. Where its price is calm, almost no trade can be a mark, and the others are dropped in parallel. Where
-it is wild, some trades are marks whatever came before, and the walk is split at those.
+it is wild, some trades are marks whatever came before, and the walk is split at those. What is left is
+walked a batch at a time, by array operations.
 """
 
 from collections.abc import Iterator
+from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE, floor_to, utc_date
@@ -63,27 +67,56 @@ def _in_legs(candidates: DataFrame) -> DataFrame:
     )
 
 
+def chain_of_marks(prices: np.ndarray, lows: np.ndarray, highs: np.ndarray, forced: np.ndarray) -> np.ndarray:
+    """The rows that are marks, from row 0 on: each is the first to reach the last one's low or high, or is ``forced``.
+
+    Every row finds its own next mark at once, by skipping ever shorter spans whose extremes stay within its bounds.
+    The chain through those is then followed by doubling, so n rows take log n array steps however wild they are.
+    """
+    beyond = np.iinfo(np.int64).max
+    minima, maxima = [np.append(prices, 0)], [np.append(np.where(forced, beyond, prices), beyond)]
+    for level in range(len(prices).bit_length()):
+        ahead = np.minimum(np.arange(len(prices) + 1) + (1 << level), len(prices))
+        minima.append(np.minimum(minima[-1], minima[-1][ahead]))
+        maxima.append(np.maximum(maxima[-1], maxima[-1][ahead]))
+    following = np.arange(1, len(prices) + 1)
+    for level in reversed(range(len(minima))):
+        following += ((minima[level][following] > lows) & (maxima[level][following] < highs)) << level
+
+    marks, following = np.zeros(1, np.int64), np.append(following, len(prices))
+    while marks[-1] < len(prices):
+        marks, following = np.append(marks, following[marks]), following[following]
+    return marks[marks < len(prices)]
+
+
 def _walk_legs(legs: DataFrame, percent: int) -> DataFrame:
-    """The marks of each leg, numbered from 0. Trades stream past, and only the standing mark is kept."""
+    """The marks of each leg, numbered from 0. Only the standing mark is carried from one batch to the next."""
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = level = number = None
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        standing, number = [], 0
         for batch in batches:
-            marks = []
-            for *leg, time_ms, price, sure in batch.itertuples(index=False, name=None):
-                if leg != current:
-                    current, number, direction = leg, 0, sure
-                elif abs(price - level) * 100 >= level * percent:
-                    number, direction = number + 1, 1 if price > level else -1
-                else:
-                    continue
-                level = price
-                marks.append((*leg, number, time_ms, price, direction))
-            if marks:
-                yield pd.DataFrame(marks)
-
-    schema = f"symbol string, trade_date date, leg bigint, number int, time_ms bigint, price {AMOUNT}, direction int"
-    return legs.repartition(*_LEG).sortWithinPartitions("symbol", "time_ms", "price").mapInPandas(walk, schema)
+            rows = pa.concat_batches([*standing, batch])
+            new_leg = np.append(not standing, np.any([pc.not_equal(rows[key][1:], rows[key][:-1]) for key in _LEG], 0))
+            # Ranks compare as the decimals do, and fit a machine word.
+            ranks = pc.rank(pa.concat_arrays([rows["price"], rows["low"], rows["high"]]), tiebreaker="dense")
+            prices, lows, highs = ranks.to_numpy().astype(np.int64).reshape(3, -1)
+            chain = chain_of_marks(prices, lows, highs, new_leg)
+
+            places, starts = np.arange(len(chain)), new_leg[chain]
+            numbers = places - np.maximum.accumulate(np.where(starts, places, -number))
+            directions = np.where(starts, rows["sure"].to_numpy()[chain], np.sign(np.diff(prices[chain], prepend=0)))
+            marks = rows.take(chain).drop_columns(["sure", "low", "high"])
+            yield marks.append_column("number", numbers).append_column("direction", directions)[len(standing) :]
+            standing, number = [rows.take(chain[-1:])], numbers[-1]
+
+    def bound(rounding, change: int) -> Column:
+        """The nearest price that is a whole step away. One too large to exist is null, which ranks last."""
+        return rounding(F.col("price") * F.lit(Decimal(100 + change).scaleb(-2)), 8).try_cast(AMOUNT)
+
+    ordered = legs.repartition(*_LEG).sortWithinPartitions("symbol", "time_ms", "price")
+    bounded = ordered.withColumns({"low": bound(F.floor, -percent), "high": bound(F.ceil, percent)})
+    columns = f"time_ms bigint, price {AMOUNT}, number bigint, direction bigint"
+    return bounded.mapInArrow(walk, f"symbol string, trade_date date, leg bigint, {columns}")
 
 
 def step_marks(trades: DataFrame, percent: int = 1) -> DataFrame:
@@ -97,5 +130,5 @@ def step_marks(trades: DataFrame, percent: int = 1) -> DataFrame:
         (F.col("start") + F.col("number")).cast("int").alias("mark"),
         F.timestamp_millis("time_ms").alias("trade_time"),
         "price",
-        "direction",
+        F.col("direction").cast("int"),
     )
