@@ -8,16 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.sources.datasets import SCHEMAS, dataset_path
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Answer DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(dataset_path(data_dir, name))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

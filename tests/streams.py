@@ -2,12 +2,14 @@
 
 import os
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 
 from tests.made_up import arrow_table
 from tickloom.streaming.runner import Schedule
@@ -30,3 +32,24 @@ def forget_last_commit(schedule: Schedule) -> None:
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
+
+
+@contextmanager
+def rows_scanned(spark: SparkSession, totals: list[int]) -> Iterator[None]:
+    """Append to ``totals`` the number of rows that the block's queries take from Parquet files."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_query() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList(store.executionsCount() - 1, 1).head().executionId()
+
+    before, scans = last_query(), {}
+    yield
+    for query in range(before + 1, last_query() + 1):
+        values = {int(entry.getKey()): entry.getValue() for entry in listed(store.executionMetrics(query)).entrySet()}
+        for node in listed(store.planGraph(query).allNodes()):
+            for metric in listed(node.metrics()) if node.name().startswith("Scan parquet") else ():
+                if metric.name() == "number of output rows" and metric.accumulatorId() in values:
+                    scans[query, metric.accumulatorId()] = int(values[metric.accumulatorId()].replace(",", ""))
+    totals.append(sum(scans.values()))

@@ -5,10 +5,12 @@ import pytest
 
 from tests import by_hand
 from tests.compare import assert_rows, rows_of
-from tests.made_up import MONDAY, dataset, record
+from tests.made_up import MONDAY, dataset, message, record, value_of
 from tickloom import upkeep
 from tickloom.functions.clock import DAY
 from tickloom.plans import serving
+from tickloom.sources import catalog
+from tickloom.sources.scratch import session_settings
 from tickloom.warehouse import Warehouse
 
 
@@ -35,28 +37,57 @@ def test_views_are_not_listed_and_dropping_a_table_keeps_its_files(spark):
     namespace = warehouse.register()
     spark.range(1).createOrReplaceTempView("bystander")
     assert [table.name for table in namespace.tables()] == ["prices"]
-    spark.sql(f"DROP TABLE {namespace.name}.prices")
+    spark.sql(f"DROP VIEW {namespace.name}.prices")
+    spark.sql(f"DROP TABLE {namespace.name}_files.prices")
     assert namespace.describe().isEmpty()
     assert_rows(warehouse.trades.read(), [record()])
 
 
-def test_the_registered_table_by_day_follows_its_revisions(spark):
+def test_the_registered_table_follows_its_revisions(spark):
     warehouse = Warehouse.scratch(spark)
-    table = warehouse.trades_by_day()
-    upkeep.compact(table, dataset(spark, "stored_trades", [record(), record(time=MONDAY + DAY)]), "first")
-    warehouse.register()
+    warehouse.trades.append(dataset(spark, "stored_trades", [record(), record(time=MONDAY + DAY)]), "first")
+    namespace = warehouse.register()
     fresh = dataset(spark, "stored_trades", [record("NEW"), record("NEW", time=MONDAY + 2 * DAY)])
-    upkeep.rebuild_days(table, fresh, [date(2025, 3, day) for day in (10, 11, 12)])
-    found = warehouse.register().query("SELECT trade_day, symbol FROM prices_by_day")
-    assert_rows(found, [("2025-03-10", "NEW"), ("2025-03-12", "NEW")])
-    assert len(table.unused_folders()) == 2
+    upkeep.rebuild_days(warehouse.trades, fresh, [date(2025, 3, day) for day in (10, 11, 12)])
+    assert_rows(namespace.table("prices"), rows_of(fresh))
+    assert len(warehouse.trades.unused_folders()) == 2
+
+
+def test_a_reader_sees_the_table_as_before_or_after_a_change_at_every_statement(spark, monkeypatch):
+    warehouse, reader = Warehouse.scratch(spark), spark.newSession()
+    name, days = f"{warehouse.register().name}.prices", [record(time=MONDAY + day * DAY) for day in range(3)]
+    warehouse.trades.append(dataset(spark, "stored_trades", days), "first")
+    upkeep.compact(warehouse.trades)
+    warehouse.trades.append(dataset(spark, "stored_trades", days), "second")
+    planned_before, seen, run_statement = reader.table(name), [], catalog._ServedTable._sql
+
+    def run_and_read(served, statement):
+        answer = run_statement(served, statement)
+        seen.append(rows_of(reader.table(name)))
+        return answer
+
+    monkeypatch.setattr(catalog._ServedTable, "_sql", run_and_read)
+    upkeep.compact(warehouse.trades, keep_from=date(2025, 3, 11))
+    assert seen == [sorted(days * 2)] * 2 + [sorted(days[1:] * 2)] * 2
+    assert_rows(planned_before, days * 2)
+
+
+def test_a_filter_on_the_typed_tables_date_reaches_its_partitions(spark, capsys):
+    warehouse = Warehouse.scratch(spark)
+    values = [value_of(record(time=time)) for time in (MONDAY, MONDAY + DAY, "soon")]
+    warehouse.typed_ingest().process(dataset(spark, "price_messages", map(message, values, range(3))), "only")
+    namespace = warehouse.register()
+    assert_rows(namespace.query("SELECT offset FROM prices_typed WHERE trade_date IS NULL"), [(2,)])
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        namespace.query("SELECT * FROM prices_typed WHERE trade_date = '2025-03-10'").explain()
+    assert "2025-03-10" in capsys.readouterr().out.split("PartitionFilters")[1].split("PushedFilters")[0]
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark):
     warehouse = Warehouse.scratch(spark)
-    namespace = warehouse.namespace()
-    rows = spark.sql("SELECT 1 AS id, 'old' AS trade_day")
-    rows.write.partitionBy("trade_day").saveAsTable(f"{namespace.name}.taken")
+    namespace = warehouse.register()
+    taken = f"{namespace.name}_files.taken"
+    spark.sql("SELECT 1 AS id, 'old' AS trade_day").write.partitionBy("trade_day").saveAsTable(taken)
     with pytest.raises(ValueError, match="not external"):
-        namespace.register_revised("taken", warehouse.trades_by_day())
-    assert_rows(namespace.table("taken"), [(1, "old")])
+        namespace.serve("taken", warehouse.trades)
+    assert_rows(spark.table(taken), [(1, "old")])

@@ -50,8 +50,15 @@ def test_upkeep_commands(spark, root):
     assert_rows(answer(spark, root, "audit"), [("2025-03-10", 0, 1, 0), ("2025-03-11", 0, 1, 0)])
     for command in (["backfill"], ["compact"], ["rebuild", "2025-03-11"], ["expire", "2025-03-11"], ["compact"]):
         cli.main(command)
-    tiers = "SELECT trade_day, (SELECT sum(trades) FROM ticks_archive) AS archived FROM ticks_by_day"
-    assert_rows(answer(spark, root, "sql", tiers), [("2025-03-11", 1)])
+    tiers = "SELECT timestamp, (SELECT sum(trades) FROM ticks_archive) AS archived FROM ticks"
+    assert_rows(answer(spark, root, "sql", tiers), [(str(MONDAY + DAY), 1)])
+
+
+def test_an_ingest_that_does_its_own_upkeep_frees_what_it_replaces(spark, root, monkeypatch):
+    monkeypatch.setenv("KEEP_REVISIONS", "0")
+    cli.main(["ingest", "--once", "--compact-every", "1", "--keep-from", "2025-03-11"])
+    assert_rows(answer(spark, root, "sql", "SELECT timestamp FROM ticks"), [(str(MONDAY + DAY),)])
+    assert len(list((root / "ticks").rglob("*.parquet"))) == 1
 
 
 def test_the_ingest_does_not_repeat_what_a_backfill_has_added(spark, root):
@@ -59,7 +66,7 @@ def test_the_ingest_does_not_repeat_what_a_backfill_has_added(spark, root):
     for expected_rows in (2, 3):
         cli.main(["backfill"])
         cli.main(["ingest", "--once"])
-        assert spark.read.parquet(str(root / "ticks")).count() == expected_rows
+        assert spark.table(f"{root.name}.ticks").count() == expected_rows
         (root / "frames" / f"{expected_rows}.txt").write_text(payload_of(element()))
         cli.main(["publish", "--once"])
 
@@ -67,17 +74,35 @@ def test_the_ingest_does_not_repeat_what_a_backfill_has_added(spark, root):
 def test_compaction_does_not_repeat_what_a_rebuild_has_added(spark, root):
     for command in (["ingest", "--once"], ["rebuild", "2025-03-10"], ["compact"]):
         cli.main(command)
-    assert_rows(answer(spark, root, "sql", "SELECT trade_day FROM ticks_by_day"), [("2025-03-10",), ("2025-03-11",)])
+    assert_rows(answer(spark, root, "sql", "SELECT timestamp FROM ticks"), [(str(MONDAY),), (str(MONDAY + DAY),)])
 
 
 def test_dumping_to_the_console_and_to_files(spark, root, capsys):
-    cli.main(["dump", "--once"])
-    cli.main(["dump", "--once", "--text-folder", str(root / "lines")])
+    cli.main(["dump", "--once", "--from-start"])
+    cli.main(["dump", "--once", "--from-start", "--text-folder", str(root / "lines")])
     printed = capsys.readouterr().out.splitlines()
     assert len(printed) == 2 and all(re.match(r'price:\d+:\d+: key="AAPL" value=\{', line) for line in printed)
     assert_rows(spark.read.text(str(root / "lines")), [(line,) for line in printed])
 
 
+def test_a_dump_starts_at_the_latest_message_and_resumes_from_there(spark, root, capsys):
+    to_files = ["dump", "--once", "--text-folder", str(root / "lines")]
+    (root / "frames" / "second.txt").write_text(payload_of(element("META")))
+    for command in (["dump", "--once"], to_files, ["publish", "--once"], to_files):
+        cli.main(command)
+    assert not capsys.readouterr().out
+    assert [row.value.split()[1] for row in spark.read.text(str(root / "lines")).collect()] == ['key="META"']
+
+
+def test_chart_data_is_listed_in_the_catalog_for_any_session(spark, root):
+    for command in ("ingest", "dashboard", "charts"):
+        cli.main([command, "--once"])
+    reader = spark.newSession()
+    listed = {row.tableName for row in reader.sql(f"SHOW TABLES IN {root.name}").where("NOT isTemporary").collect()}
+    assert listed == {"ticks", "ticks_dashboard", "chart_hourly", "chart_daily"}
+    assert_rows(reader.sql(f"SELECT symbol, price, volume FROM {root.name}.chart_daily"), [("AAPL", 100, 1)] * 2)
+
+
 def test_live_results_can_be_queried(spark, root, odd_market, monkeypatch):
     monkeypatch.setenv("INSTRUMENTS_PATH", dataset_path(odd_market, "instruments"))
     deliver(root / "frame_table", "feed_frames", [frame(payload_of(element("META")))])
@@ -115,6 +140,7 @@ def test_settings_for_kafka_and_object_storage(spark):
             "MAX_MESSAGES_PER_BATCH": "1000",
             "TABLE_FORMAT": "delta",
             "SYMBOLS": "*",
+            "SPARK_PACKAGES": "made.up:topic:1.0, made.up:table:2.0",
             "MINIO_ENDPOINT": "http://storage:9000",
             "MINIO_ACCESS_KEY": "made-up-user",
             "MINIO_SECRET_KEY": "made-up-secret",
@@ -128,4 +154,6 @@ def test_settings_for_kafka_and_object_storage(spark):
     options = session_options(settings)
     assert options["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert "delta" in options["spark.sql.extensions"]
+    assert options["spark.jars.packages"] == "made.up:topic:1.0,made.up:table:2.0"
+    assert "spark.jars.packages" not in session_options(Settings("/lake"))
     assert "made-up" not in repr(settings)

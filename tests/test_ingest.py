@@ -1,27 +1,32 @@
 """The publisher and the ingest across stops, replays and failures."""
 
 import json
+import random
 import time
-from datetime import timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests import by_hand
 from tests.compare import assert_rows
-from tests.made_up import element, message, payload_of, record, value_of
+from tests.made_up import MONDAY, dataset, element, frame, message, payload_of, record, value_of
 from tests.streams import deliver, forget_last_commit
 from tickloom.operators.messages import decode_messages
+from tickloom.operators.topic_health import offset_gaps
+from tickloom.plans.publishing import follow_published_feed
+from tickloom.schemas import DEFAULT_SYMBOLS
 from tickloom.settings import Settings
 from tickloom.sources.landed_frames import stream_landed_frames
 from tickloom.streaming.publish import OnBadInput
-from tickloom.streaming.repair import Repair
 from tickloom.streaming.runner import run
 from tickloom.warehouse import Warehouse
 
 # A made-up message that was cut off.
 BROKEN = b'{"symbol": "AA'
+JOINS_AT = datetime(2025, 3, 26, 17, tzinfo=UTC)
 
 
 @pytest.fixture
@@ -112,7 +117,7 @@ def test_the_typed_table_keeps_undated_rows_and_a_second_run_adds_none(warehouse
         run(warehouse.typed_ingest().start(warehouse.topic.stream(), warehouse.schedule("typed")))
     days = warehouse.typed_trades.read().select("offset", F.col("trade_date").cast("string"))
     assert_rows(days, [(0, "2025-03-10"), (1, None)])
-    assert (Path(warehouse.typed_trades.path) / "trade_date=2025-03-10").is_dir()
+    assert list(Path(warehouse.typed_trades.path).rglob("trade_date=2025-03-10"))
     assert warehouse.message_quarantine("typed").read().count() == 1
 
 
@@ -123,12 +128,32 @@ def test_repair_appends_intact_trades_once_and_invents_nothing(warehouse):
     send(warehouse, *mendable, BROKEN, None, value_of(record()[:3]), b"[" + good + b"," + good + b"]")
     ingest(warehouse)
     for _ in range(2):
-        run(Repair(warehouse.ingest()).start(warehouse.message_quarantine().stream(), warehouse.schedule("repair")))
+        warehouse.repair()
         forget_last_commit(warehouse.schedule("repair"))
     assert_rows(warehouse.trades.read(), [record(conditions="['1']")] * 3 + [record(conditions="None")])
     assert warehouse.message_quarantine().read().count() == 8
 
 
+def test_repair_prefers_the_exact_key_and_leaves_disputes_in_quarantine(warehouse):
+    # Made-up messages without conditions, whose volume is spelled in several ways.
+    start = value_of(record()[:3])[:-1]
+    endings = [b'"volume":"5","Volume":"999999"', b'"VOLUME":"6","Volume":"7"', b'"VOLUME":1.50,"Volume":1.50']
+    send(warehouse, *(start + b"," + ending + b"}" for ending in [*endings, b'"route":{"Volume":"8"}']))
+    ingest(warehouse)
+    warehouse.repair()
+    assert_rows(warehouse.trades.read().select("volume"), [("5",), ("1.50",)])
+
+
+def test_audits_backfills_and_rebuilds_count_a_repaired_trade_to_the_topic(warehouse):
+    send(warehouse, value_of(record()), b"[" + value_of(record("MENDED")) + b"]")
+    ingest(warehouse)
+    warehouse.repair()
+    assert_rows(warehouse.audit(), [("2025-03-10", 2, 0, 0)])
+    warehouse.rebuild([date(2025, 3, 10)])
+    assert warehouse.backfill() == 0
+    assert_rows(warehouse.trades.read(), [record(), record("MENDED")])
+
+
 def test_the_publisher_resumes_and_keeps_a_symbol_in_order(warehouse):
     publish(warehouse, payload_of(element(price=1), element("OTHER"), {}, element(price=2)), '{"type":"ping"}')
     forget_last_commit(warehouse.schedule("publish"))
@@ -146,6 +171,42 @@ def test_the_frames_of_a_file_are_published_in_order(warehouse):
     assert [int(row.trade.last_price) for row in published] == list(range(50))
 
 
+@pytest.mark.parametrize("splits", [1, 12])
+def test_a_batch_of_any_size_is_published_in_order_of_arrival_without_gaps(warehouse, splits):
+    frames = [
+        frame(payload_of(element(price=place), element("ZED", place)), place % 3, received=MONDAY + place // 3)
+        for place in range(40)
+    ]
+    for label, part in (("first", frames[:9]), ("second", frames[9:])):
+        shuffled = dataset(warehouse.spark, "feed_frames", random.Random(0).sample(part, len(part)))
+        warehouse.publisher().process(shuffled.repartition(splits), label)
+    published = decode_messages(warehouse.topic.read()).orderBy("key", "offset").collect()
+    assert [int(row.trade.last_price) for row in published] == [*range(40)] * 2
+    assert offset_gaps(warehouse.topic.read()).isEmpty() and sum(warehouse.topic.end_offsets().values()) == 80
+
+
+def test_publishing_reads_no_earlier_message(warehouse):
+    publish(warehouse, payload_of(element(), element()))
+    for path in Path(warehouse.topic.path).rglob("*.parquet"):
+        path.write_bytes(b"made unreadable for the test")
+    publish(Warehouse(warehouse.spark, warehouse.settings), payload_of(element()))
+    assert list(warehouse.topic.end_offsets().values()) == [3]
+
+
+def test_a_follower_that_joins_midway_gets_exactly_the_later_trades_in_order(spark, market):
+    places, expected = dict.fromkeys(DEFAULT_SYMBOLS, 0), []
+    for row in sorted(by_hand.rows(market, "feed_frames"), key=lambda row: (row["received_at"], row["frame_id"])):
+        for _, symbol, price, text, *_ in by_hand.frame_records(row["payload"]):
+            if symbol in places:
+                if row["received_at"].replace(tzinfo=UTC) >= JOINS_AT:
+                    millis = int(text) if len(text) == 13 and text.isdigit() else None
+                    expected.append((symbol, places[symbol], millis, by_hand.amount(price)))
+                places[symbol] += 1
+    received = follow_published_feed(spark, market, JOINS_AT)
+    assert_rows(received.select("symbol", "place", F.unix_millis("trade_time"), "price"), expected)
+    assert received.select("symbol", "partition").distinct().count() == len({row[0] for row in expected})
+
+
 def test_a_strict_publisher_sends_nothing_of_a_bad_batch(warehouse):
     with pytest.raises(StreamingQueryException, match="not_object"):
         publish(warehouse, payload_of(element(), 7), on_bad_input=OnBadInput.FAIL)

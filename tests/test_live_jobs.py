@@ -3,14 +3,18 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import MONDAY, dataset, element, frame, message, payload_of, record, value_of
-from tests.streams import deliver, forget_last_commit
+from tests.streams import deliver, forget_last_commit, rows_scanned
 from tickloom.functions.clock import DAY, HOUR, MINUTE, SECOND
+from tickloom.operators.trades import message_trades
+from tickloom.plans import inputs
 from tickloom.plans.sql import expected_sql
-from tickloom.sources.datasets import SCHEMAS, dataset_path, stream_parquet
+from tickloom.sources import playback
+from tickloom.sources.datasets import SCHEMAS, dataset_path, read_dataset, stream_parquet
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.dashboard import Dashboard
@@ -74,7 +78,7 @@ def test_the_publisher_watch_survives_restarts_and_replays(spark, odd_market, tm
     topic, schedule = FolderTopic(spark, str(tmp_path / "topic")), Schedule(str(tmp_path / "checkpoint"))
 
     def run_anew():
-        watch = UnpublishedTrades(spark, str(tmp_path), period=DAY)
+        watch = UnpublishedTrades(spark, str(tmp_path), [0, 1, 2], period=DAY)
         feed = stream_parquet(spark, str(tmp_path / "frames"), SCHEMAS["feed_frames"])
         run(watch.start(watch.events(feed, topic.stream()), schedule))
         return watch
@@ -91,8 +95,48 @@ def test_the_publisher_watch_survives_restarts_and_replays(spark, odd_market, tm
     assert_matches_sql(watch.result(), odd_market, expected_sql("stream_unpublished_trades"))
 
 
+@pytest.mark.parametrize("first", ["frames", "messages", "all but one partition"])
+def test_the_publisher_watch_does_not_care_which_input_is_ahead(spark, sample_market, tmp_path, first):
+    topic, frames = inputs.price_topic(spark, sample_market), read_dataset(spark, sample_market, "feed_frames")
+    early_frames = F.lit(first != "messages")
+    early_messages = F.col("partition") != 1 if first == "all but one partition" else F.lit(first == "messages")
+    watch = UnpublishedTrades(spark, str(tmp_path), topic.used_partitions(), period=DAY)
+    watch.process(watch.events(frames.where(early_frames), topic.read().where(early_messages)), "first")
+    assert watch.result().isEmpty() and (1 in watch.stalled_partitions()) == (first != "messages")
+    watch.process(watch.events(frames.where(~early_frames), topic.read().where(~early_messages)), "second")
+    assert not watch.result().isEmpty()
+    watch.finish()
+    assert_matches_sql(watch.result(), sample_market, expected_sql("stream_unpublished_trades"))
+
+
+@pytest.mark.parametrize("kind", [IngestWithoutRetries, TradeBursts, PriceJumps])
+def test_ten_batches_give_the_rows_of_one_and_the_last_reads_no_more_than_an_early_one(spark, tmp_path, kind):
+    """Each batch has an old straggler, which must not drag the time in between along."""
+    spacing = HOUR if kind is TradeBursts else MINUTE
+    times = [[MONDAY + number, *(MONDAY + DAY + number * spacing + step for step in range(20))] for number in range(10)]
+    batches = [
+        [trade_message(21 * number + place, time, price=100 + 3 * (place % 2)) for place, time in enumerate(batch)]
+        for number, batch in enumerate(times)
+    ]
+    whole, batched, scanned = kind(spark, str(tmp_path / "whole")), kind(spark, str(tmp_path / "batched")), []
+    whole.process(dataset(spark, "price_messages", sum(batches, [])), "all")
+    for number, batch in enumerate(batches):
+        with rows_scanned(spark, scanned):
+            batched.process(dataset(spark, "price_messages", batch), str(number))
+    assert_rows(batched.result(), rows_of(whole.result()))
+    assert scanned[-1] <= scanned[1] and (scanned[1] > 0 or kind is IngestWithoutRetries)
+
+
+def test_an_archive_is_played_in_order_and_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(playback, "ROWS_PER_BATCH", 100)
+    player, batches = playback.Playback(spark, "id bigint"), []
+    for _ in player.arrivals(spark.range(1100).repartition(2), "id"):
+        run(Schedule(str(tmp_path)).start(player.stream(), lambda rows, _: batches.append(rows_of(rows))))
+    assert sum(batches, []) == [(number,) for number in range(1100)] and max(map(len, batches)) <= 103
+
+
 def test_a_trade_is_confirmed_by_an_earlier_or_a_later_batch(spark, tmp_path):
-    watch = UnpublishedTrades(spark, str(tmp_path))
+    watch = UnpublishedTrades(spark, str(tmp_path), partitions=[0])
 
     def process(label, frames, messages):
         events = watch.events(dataset(spark, "feed_frames", frames), dataset(spark, "price_messages", messages))
@@ -134,3 +178,14 @@ def test_a_closed_bar_is_emitted_once_the_watermark_has_passed(spark, tmp_path):
     assert emitted_after(trade_message(0, MONDAY, price=1), misdated).isEmpty()
     closed = emitted_after(trade_message(2, MONDAY + 1, price=2), trade_message(3, MONDAY + 3 * MINUTE))
     assert_rows(closed, [(1, 2, 2)])
+    assert_rows(job.omitted.read().select("offset", "reason"), [(1, "dated_ahead")])
+
+
+def test_every_valid_trade_is_in_a_closed_bar_an_open_bar_or_the_side_table(spark, odd_market, tmp_path):
+    job, messages = ClosedBars(spark, str(tmp_path)), inputs.price_topic(spark, odd_market).read()
+    for parity in (0, 1, 1):
+        job.process(messages.where(F.col("partition") % 2 == parity), str(parity))
+    bars, omitted = job.table.read().unionByName(job.open_bars.read()).collect(), job.omitted.read().collect()
+    assert sum(bar.trades for bar in bars) + len(omitted) == message_trades(messages).count()
+    assert len({(bar.symbol, bar.start_ms) for bar in bars}) == len(bars)
+    assert {trade.reason for trade in omitted} == {"late", "bar_closed"}

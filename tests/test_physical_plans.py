@@ -54,6 +54,11 @@ def test_a_lookup_gives_symbol_and_range_to_the_scan(spark, odd_market, final_pl
     assert "EqualTo(symbol,AAPL)" in plan and "GreaterThanOrEqual(timestamp,1741564800000)" in plan
 
 
+def test_saved_offsets_are_given_to_the_scan(spark, odd_market, final_plan):
+    plan = final_plan(all_plans()["decode_from_saved_offsets"](spark, odd_market))
+    assert "GreaterThanOrEqual(offset," in plan.split("PushedFilters")[1] and "Exchange" not in plan
+
+
 def test_bars_are_combined_before_their_only_shuffle(spark, odd_market, final_plan):
     plan = final_plan(all_plans()["minute_bars"](spark, odd_market))
     assert plan.count("Exchange") == 1 and "partial_min" in plan and "trade_conditions" not in plan

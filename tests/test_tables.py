@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
+from tickloom.sources.delta import delta_options
 from tickloom.sources.files import Location
-from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import AppendTable, RevisedTable, delta_options
+from tickloom.sources.scratch import Steps, materialize, scratch_folder
+from tickloom.sources.tables import Table
+from tickloom.streaming.runner import Schedule, run
 
 
 def ids(rows):
@@ -15,11 +17,11 @@ def ids(rows):
 
 
 def by_tens(spark, path, **options):
-    return RevisedTable(spark, str(path), "id bigint", ("tens", F.floor(F.col("id") / 10)), **options)
+    return Table(spark, str(path), "id bigint", ("tens", F.floor(F.col("id") / 10)), **options)
 
 
 def test_an_append_is_taken_once_per_label(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path / "table"), "id bigint")
+    table = Table(spark, str(tmp_path / "table"), "id bigint")
     assert ids(table.read()) == []
     for label in ("first", "first", "second/part"):
         table.append(spark.range(2), label)
@@ -27,7 +29,7 @@ def test_an_append_is_taken_once_per_label(spark, tmp_path):
 
 
 def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table = Table(spark, str(tmp_path), "id bigint")
     failing = spark.range(4, numPartitions=4).where(F.assert_true(F.col("id") < 3, "task lost").isNull())
     with pytest.raises(Exception, match="task lost"):
         table.append(failing, "batch")
@@ -36,35 +38,41 @@ def test_a_failed_write_shows_nothing_and_can_be_repeated(spark, tmp_path):
     assert ids(table.read()) == [0, 1, 2, 3]
 
 
-def test_a_repeat_finishes_an_append_that_stopped_between_two_files(spark, tmp_path, monkeypatch):
-    table = AppendTable(spark, str(tmp_path), "id bigint")
-    move = Location.move_to
+def test_files_that_were_written_but_never_finished_reach_no_reader_or_follower(spark, tmp_path):
+    table, followed = Table(spark, str(tmp_path / "table"), "id bigint"), []
+    table.stage(spark.range(4, numPartitions=4), "batch")
+    assert ids(table.read()) == []
+    table.append(spark.range(4, numPartitions=2), "batch")
+    schedule = Schedule(str(tmp_path / "checkpoint"))
+    run(schedule.start(table.changes(), lambda changes, _: followed.extend(ids(table.rows_of(changes)))))
+    assert ids(table.read()) == ids(Table(spark, table.path).read()) == followed == [0, 1, 2, 3]
 
-    def move_only_one(source, target):
-        if list(tmp_path.glob("*.parquet")):
-            raise OSError("connection lost")
-        move(source, target)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Location, "move_to", move_only_one)
-        table.append(spark.range(4, numPartitions=4), "batch")
-    table.append(spark.range(4, numPartitions=2), "batch")
-    assert ids(table.read()) == [0, 1, 2, 3]
+def test_an_append_makes_as_many_calls_for_forty_files_as_for_one(spark, tmp_path, monkeypatch):
+    calls, file_system = [], Location._file_system.func
+    monkeypatch.setattr(Location, "_file_system", property(lambda location: calls.append(1) or file_system(location)))
+
+    def calls_for(files):
+        calls.clear()
+        Table(spark, str(tmp_path / str(files))).append(spark.range(files, numPartitions=files), "batch")
+        return len(calls)
+
+    assert calls_for(1) == calls_for(40)
 
 
 def test_a_new_column_rewrites_no_old_file(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
+    table = Table(spark, str(tmp_path))
     table.append(spark.range(1), "old")
-    old_files = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*.parquet")}
+    old_files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
     table.append(spark.range(1, 2).withColumn("venue", F.lit("ZQA")), "new")
     assert_rows(table.read(), [(0, None), (1, "ZQA")])
-    assert old_files == {path: path.stat().st_mtime_ns for path in old_files}
+    assert old_files and old_files == {path: path.stat().st_mtime_ns for path in old_files}
 
 
 def test_reading_some_partitions(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "id bigint, parity bigint", partition_by="parity")
-    table.append(spark.range(5).withColumn("parity", F.col("id") % 2), "all")
-    assert_rows(table.read_partitions([1, 7]), [(1, 1), (3, 1)])
+    table = Table(spark, str(tmp_path), "id bigint, parity bigint", ("parity", F.col("id") % 2))
+    table.append(spark.range(5), "all")
+    assert_rows(table.read([1, 7]), [(1, 1), (3, 1)])
 
 
 def test_delta_takes_a_streams_batches_as_versions_of_one_writer():
@@ -109,6 +117,18 @@ def test_only_the_writers_own_folders_are_removed(spark, tmp_path):
     assert table.unused_folders() == [foreign]
 
 
+def test_a_series_of_steps_keeps_only_its_latest_table_and_leaves_the_session_as_it_was(spark):
+    settings, steps, working = spark.conf.getAll, Steps(), []
+
+    def step():
+        working.append(materialize(spark.range(3), "working"))
+        return working[-1]
+
+    first, second = steps.advance(step, "first"), steps.advance(step, "second")
+    remaining = [Location(spark, rows.inputFiles()[0]).exists() for rows in (*working, first, second)]
+    assert remaining == [False, False, False, True] and ids(second) == [0, 1, 2] and spark.conf.getAll == settings
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -8,7 +8,7 @@ from tickloom import upkeep
 from tickloom.functions.clock import DAY
 from tickloom.operators.bars import with_prices
 from tickloom.settings import Settings
-from tickloom.sources.tables import AppendTable, RevisedTable
+from tickloom.sources.tables import Table
 from tickloom.warehouse import Warehouse
 
 TUESDAY = MONDAY + DAY
@@ -19,23 +19,39 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, Settings(str(tmp_path)))
 
 
-def filled_by_day(warehouse, records):
-    table = warehouse.trades_by_day()
-    upkeep.compact(table, dataset(warehouse.spark, "stored_trades", records), "first")
-    return table
+def compacted(warehouse, records):
+    warehouse.trades.append(dataset(warehouse.spark, "stored_trades", records), "first")
+    upkeep.compact(warehouse.trades)
+    return warehouse.trades
 
 
 def test_compaction_rewrites_only_the_days_with_new_rows(spark, warehouse):
     records = [record(), record(), record(time=TUESDAY), record(None, None, None, None, None)]
-    table = filled_by_day(warehouse, records)
+    table = compacted(warehouse, records)
     before = table.partitions()
     for _ in range(2):
-        upkeep.compact(table, dataset(spark, "stored_trades", [record("LATE")] * 3), "second")
+        table.append(dataset(spark, "stored_trades", [record("LATE")] * 3), "second")
+        upkeep.compact(table)
     assert_rows(table.read(), records + [record("LATE")] * 3)
     assert [day for day, folder in table.partitions().items() if folder != before[day]] == ["2025-03-10"]
     assert len(table.read().inputFiles()) == 3
 
 
+def test_upkeep_bounds_the_queried_table_and_leaves_no_second_copy(spark, tmp_path):
+    warehouse = Warehouse(spark, Settings(str(tmp_path), namespace=tmp_path.name, keep_revisions=0))
+    namespace, kept = warehouse.register(), [record(time=TUESDAY), record(time="soon")]
+    table = compacted(warehouse, [record(price="nan"), *kept])
+    for label in ("second", "third"):
+        table.append(dataset(spark, "stored_trades", [record(), *kept]), label)
+    for _ in range(2):
+        upkeep.compact(table, keep_from=date(2025, 3, 11))
+        assert_rows(namespace.table("prices"), kept * 3)
+        assert len(list(tmp_path.rglob("*.parquet"))) == 2 and not table.unused_folders()
+    for label in ("third", "fourth"):
+        table.append(dataset(spark, "stored_trades", [record("OLD")]), label)
+    assert_rows(namespace.table("prices"), [*kept * 3, record("OLD")])
+
+
 def test_backfill_adds_only_missing_copies_and_only_once(spark, warehouse):
     stored = [record(), record(volume=None), record("ZED"), record("ZED")]
     warehouse.trades.append(dataset(spark, "stored_trades", stored), "stored")
@@ -50,7 +66,7 @@ def test_backfill_adds_only_missing_copies_and_only_once(spark, warehouse):
 
 
 def test_rebuilding_empties_a_day_that_the_topic_lacks(spark, warehouse):
-    table = filled_by_day(warehouse, [record(), record(time=TUESDAY), record(time=TUESDAY + DAY)])
+    table = compacted(warehouse, [record(), record(time=TUESDAY), record(time=TUESDAY + DAY)])
     fresh = dataset(spark, "stored_trades", [record("NEW"), record("IGNORED", time=TUESDAY + DAY)])
     for _ in range(2):
         upkeep.rebuild_days(table, fresh, [date(2025, 3, 10), date(2025, 3, 11)])
@@ -66,18 +82,18 @@ def test_an_increment_revises_its_days_once(spark, tmp_path):
     assert_rows(bars, [("AAPL", 7, 5, 2, "base", "late"), ("ZED", 100, 100, 1, "base", "base")])
 
 
-@pytest.mark.parametrize("failing_step", [(RevisedTable, "replace"), (AppendTable, "reveal")], ids=lambda step: step[1])
-def test_expiry_counts_each_trade_once_wherever_it_fails(spark, warehouse, monkeypatch, failing_step):
+@pytest.mark.parametrize("failing", ["trades", "archive"])
+def test_expiry_counts_each_trade_once_wherever_it_fails(spark, warehouse, monkeypatch, failing):
     staying = [record(price="nan"), record(time=TUESDAY), record(time="soon")]
-    table = filled_by_day(warehouse, [record(volume=2), record(volume=3), *staying])
+    table = compacted(warehouse, [record(volume=2), record(volume=3), *staying])
 
     def fail(*arguments):
         raise OSError("connection lost")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(*failing_step, fail)
+        patch.setattr(getattr(warehouse, failing), "finish", fail)
         upkeep.expire(table, warehouse.archive, date(2025, 3, 11))
-    upkeep.compact(table, dataset(spark, "stored_trades", [record(volume=4)]), "late")
+    table.append(dataset(spark, "stored_trades", [record(volume=4)]), "late")
     for _ in range(2):
         upkeep.expire(table, warehouse.archive, date(2025, 3, 11))
     assert_rows(table.read(), staying)

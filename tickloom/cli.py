@@ -3,7 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ from tickloom.sources.landed_frames import stream_landed_frames
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.dump import dump_to_console, dump_to_text
 from tickloom.streaming.publish import OnBadInput
-from tickloom.streaming.repair import Repair
 from tickloom.streaming.runner import Schedule, run
 from tickloom.warehouse import TOPIC_JOBS, Warehouse
 
@@ -32,6 +32,21 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(args.command, settings), settings)
 
 
+def _registered(args: argparse.Namespace) -> Warehouse:
+    warehouse = _warehouse(args)
+    warehouse.namespace().serve(warehouse.settings.table_name, warehouse.trades)
+    return warehouse
+
+
+def _print_unused_folders(warehouse: Warehouse) -> None:
+    for folder in warehouse.maintained_trades.unused_folders():
+        print(folder)
+
+
+def _first_kept_day(args: argparse.Namespace) -> date | None:
+    return args.keep_from if args.keep_days is None else datetime.now(UTC).date() - timedelta(args.keep_days)
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -51,14 +66,22 @@ def publish(args: argparse.Namespace) -> None:
 
 
 def ingest(args: argparse.Namespace) -> None:
-    """Append the topic's messages to the trade table."""
-    warehouse = _warehouse(args)
-    run(warehouse.ingest(args.strict).start(warehouse.topic.stream(), warehouse.schedule("ingest", args.live)))
+    """Append the topic's messages to the trade table, and do its upkeep between batches if asked to."""
+    warehouse = _registered(args)
+    job, batches = warehouse.ingest(args.strict), count(1)
+
+    def process(messages: DataFrame, label: str) -> None:
+        job.process(messages, label)
+        if args.compact_every and next(batches) % args.compact_every == 0:
+            upkeep.compact(warehouse.maintained_trades, _first_kept_day(args))
+
+    run(warehouse.schedule("ingest", args.live).start(warehouse.topic.stream(), process))
 
 
 def ingest_typed(args: argparse.Namespace) -> None:
     """Append the topic's messages to the typed table, which is partitioned by trade date."""
     warehouse = _warehouse(args)
+    warehouse.namespace().serve(f"{warehouse.settings.table_name}_typed", warehouse.typed_trades)
     run(warehouse.typed_ingest().start(warehouse.topic.stream(), warehouse.schedule("typed", args.live)))
 
 
@@ -79,17 +102,23 @@ def sql(args: argparse.Namespace) -> None:
 def dump(args: argparse.Namespace) -> None:
     """Print the topic's new messages, one per line."""
     warehouse = _warehouse(args)
-    messages, schedule = warehouse.topic.stream("latest"), warehouse.schedule("dump", args.live)
-    if args.text_folder:
-        run(dump_to_text(messages, Schedule(f"{args.text_folder}/_checkpoint", schedule.interval), args.text_folder))
-    else:
-        run(dump_to_console(messages, Schedule(scratch_folder(warehouse.spark, "dump"), schedule.interval)))
+    checkpoint = f"{args.text_folder}/_checkpoint" if args.text_folder else scratch_folder(warehouse.spark, "dump")
+    schedule = Schedule(checkpoint, warehouse.schedule("dump", args.live).interval)
+    messages = warehouse.topic.stream() if args.from_start else warehouse.topic.stream_new(checkpoint)
+    run(dump_to_text(messages, schedule, args.text_folder) if args.text_folder else dump_to_console(messages, schedule))
 
 
 def dashboard(args: argparse.Namespace) -> None:
-    """Keep the dashboard's charts current from the trade table."""
+    """Keep the dashboard's charts current from what is appended to the trade table."""
     warehouse = _warehouse(args)
-    run(warehouse.live_job("dashboard").start(warehouse.follow_trades(), warehouse.schedule("dashboard", args.live)))
+    schedule = warehouse.schedule("dashboard", args.live)
+    run(warehouse.live_job("dashboard").follow(warehouse.trades, schedule, warehouse.settings.files_per_batch))
+
+
+def charts(args: argparse.Namespace) -> None:
+    """Keep the catalog tables chart_hourly and chart_daily current from the topic."""
+    warehouse = _warehouse(args)
+    run(warehouse.chart_tables().start(warehouse.topic.stream(), warehouse.schedule("charts", args.live)))
 
 
 def follow(args: argparse.Namespace) -> None:
@@ -101,8 +130,8 @@ def follow(args: argparse.Namespace) -> None:
 def watch_publisher(args: argparse.Namespace) -> None:
     """Flag the subscribed trades of a frame table that do not reach the topic within a minute."""
     warehouse = _warehouse(args)
-    job = warehouse.live_job("unpublished")
-    frames = stream_parquet(warehouse.spark, args.frames_table, FRAME_SCHEMA)
+    job = warehouse.live_job("unpublished", partitions=warehouse.topic.used_partitions())
+    frames = stream_parquet(warehouse.spark, args.frames_table, FRAME_SCHEMA, warehouse.settings.files_per_batch)
     run(job.start(job.events(frames, warehouse.topic.stream()), warehouse.schedule("unpublished", args.live)))
     if args.final:
         job.finish()
@@ -111,50 +140,43 @@ def watch_publisher(args: argparse.Namespace) -> None:
 def replay(args: argparse.Namespace) -> None:
     """Publish every row of the trade table to another topic, from which a new reader can rebuild it."""
     warehouse = _warehouse(args)
-    warehouse.topic_named(args.topic).publish(encode_messages(warehouse.trades.read()), f"replay-{uuid4().hex}")
+    messages = encode_messages(warehouse.trades.read())
+    warehouse.topic_named(args.topic).publish(messages, f"replay-{uuid4().hex}", ordered=False)
 
 
 def repair(args: argparse.Namespace) -> None:
     """Mend the newly quarantined messages whose trade is intact, and append them to the trade table."""
-    warehouse = _warehouse(args)
-    quarantine = warehouse.message_quarantine()
-    quarantine.create()
-    run(Repair(warehouse.ingest()).start(quarantine.stream(), warehouse.schedule("repair")))
+    _registered(args).repair()
 
 
 def audit(args: argparse.Namespace) -> None:
     """Compare the trade table with the topic, day by day."""
-    warehouse = _warehouse(args)
-    _deliver(upkeep.audit(warehouse.trades.read(), warehouse.topic.read()), args)
+    _deliver(_warehouse(args).audit(), args)
 
 
 def backfill(args: argparse.Namespace) -> None:
     """Append what the topic has and the trade table lacks. Stop the ingest first."""
-    print(f"Appended {_warehouse(args).backfill()} rows")
+    print(f"Appended {_registered(args).backfill()} rows")
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Fold the trade table's new files into the table by day."""
-    warehouse = _warehouse(args)
-    warehouse.compact()
-    warehouse.register()
+    """Fold the trade table's new batches into few files per day, and list the folders that are no longer used."""
+    warehouse = _registered(args)
+    upkeep.compact(warehouse.maintained_trades, _first_kept_day(args))
+    _print_unused_folders(warehouse)
 
 
 def rebuild(args: argparse.Namespace) -> None:
-    """Replace past days of the table by day with a fresh read of the topic."""
-    warehouse = _warehouse(args)
-    warehouse.rebuild(args.days)
-    warehouse.register()
+    """Replace past days of the trade table with a fresh read of the topic."""
+    _registered(args).rebuild(args.days)
 
 
 def expire(args: argparse.Namespace) -> None:
-    """Fold old trades of the table by day into hourly totals, and list the folders that are no longer used."""
-    warehouse = _warehouse(args)
-    table = warehouse.trades_by_day()
-    upkeep.expire(table, warehouse.archive, args.cutoff)
-    warehouse.register()
-    for folder in table.unused_folders():
-        print(folder)
+    """Fold the trade table's old trades into hourly totals, and list the folders that are no longer used."""
+    warehouse = _registered(args)
+    warehouse.namespace().serve(f"{warehouse.settings.table_name}_archive", warehouse.archive)
+    upkeep.expire(warehouse.maintained_trades, warehouse.archive, args.cutoff)
+    _print_unused_folders(warehouse)
 
 
 def report(args: argparse.Namespace) -> None:
@@ -174,6 +196,10 @@ def build_parser() -> argparse.ArgumentParser:
     answers = argparse.ArgumentParser(add_help=False)
     answers.add_argument("--output", help="write the whole result to this new Parquet folder")
     answers.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    retention = argparse.ArgumentParser(add_help=False)
+    limits = retention.add_mutually_exclusive_group()
+    limits.add_argument("--keep-from", type=date.fromisoformat, metavar="DAY", help="drop earlier days when compacting")
+    limits.add_argument("--keep-days", type=int, metavar="DAYS", help="the same, counting back from today")
 
     parser = argparse.ArgumentParser(prog="tickloom", description="Market trade data on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -187,12 +213,17 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(publish, streams)
     command.add_argument("--frames-table", help="read frames from this Parquet table instead of FRAMES_PATH")
     command.add_argument("--on-bad-input", type=OnBadInput, choices=OnBadInput, default=OnBadInput.SKIP_ELEMENT)
-    add(ingest, streams).add_argument("--strict", action="store_true", help="fail on a bad message")
+    command = add(ingest, streams, retention)
+    command.add_argument("--strict", action="store_true", help="fail on a bad message")
+    command.add_argument("--compact-every", type=int, metavar="BATCHES", help="compact, and free the replaced files")
     add(ingest_typed, streams)
     add(register)
     add(sql, answers).add_argument("statement")
-    add(dump, streams).add_argument("--text-folder", help="write the lines here instead of to the console")
+    command = add(dump, streams)
+    command.add_argument("--text-folder", help="write the lines here instead of to the console")
+    command.add_argument("--from-start", action="store_true", help="begin with the earliest message, not the latest")
     add(dashboard, streams)
+    add(charts, streams)
     add(follow, streams).add_argument("job", choices=TOPIC_JOBS)
     command = add(watch_publisher, streams)
     command.add_argument("frames_table")
@@ -201,7 +232,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(repair)
     add(audit, answers)
     add(backfill)
-    add(compact)
+    add(compact, retention)
     add(rebuild).add_argument("days", nargs="+", type=date.fromisoformat)
     add(expire).add_argument("cutoff", type=date.fromisoformat, help="the first day to keep")
     command = add(report, answers)

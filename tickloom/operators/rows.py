@@ -37,10 +37,16 @@ def with_json(rows: DataFrame, name: str, text: Column, verbatim_keys: Iterable[
     return parsed.withColumn(name, json_text.document_of(F.col(name)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan with few splits among idle cores before heavy parsing. A large scan stays in place."""
+def task_count(rows: DataFrame) -> int:
+    """As many tasks as a scan has splits, or more if cores would be idle."""
     splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT)) if 0 < splits < cores else rows
+    return max(splits, min(cores, splits * _TASKS_PER_SPLIT))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan with few splits among idle cores before heavy parsing. Only for work that ignores row order."""
+    tasks = task_count(rows)
+    return rows.repartition(tasks) if tasks > rows.rdd.getNumPartitions() else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

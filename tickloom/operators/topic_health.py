@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import json_text
 from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_to
+from tickloom.functions.conditions import from_offsets
 from tickloom.functions.wire_text import printable
 from tickloom.operators.percentiles import exact_percentiles
 from tickloom.operators.rows import compute_once, lookup, with_json
@@ -74,14 +75,14 @@ def saved_positions(saves: DataFrame) -> DataFrame:
     return saves.groupBy("reader", *_PARTITION).agg(newest["next_offset"].alias("next_offset"))
 
 
-def unread_messages(messages: DataFrame, saves: DataFrame, reader: str) -> DataFrame:
-    """The messages from a reader's saved positions on, and all of a partition for which it has none."""
-    positions = saved_positions(saves.where(F.col("reader") == reader)).drop("reader")
-    return (
-        lookup(messages, materialize(positions, "reader-positions"), _PARTITION)
-        .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-        .select(*messages.columns)
-    )
+def unread_messages(messages: DataFrame, saves: DataFrame, reader: str, topic: str) -> DataFrame:
+    """A topic's messages from a reader's saved positions on, and all of a partition for which it has none.
+
+    The positions, one per partition, are handed to the scan, which then skips what has been read.
+    """
+    positions = saved_positions(saves.where((F.col("reader") == reader) & (F.col("topic") == topic)))
+    starts = dict(positions.select("partition", "next_offset").collect())
+    return messages.where((F.col("topic") == topic) & from_offsets(starts))
 
 
 def reader_lag(messages: DataFrame, saves: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ TYPED_TRADE_SCHEMA = (
     f"partition int, offset bigint, symbol string, trade_time timestamp, price {AMOUNT}, volume {AMOUNT}, "
     "conditions array<string>, trade_date date"
 )
+MESSAGE_TRADE_SCHEMA = (
+    "partition int, offset bigint, sent_at timestamp, symbol string, trade_conditions string, "
+    f"time_ms bigint, price {AMOUNT}, volume {AMOUNT}"
+)
 
 
 def _readings() -> dict[str, Column]:

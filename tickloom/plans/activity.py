@@ -9,7 +9,7 @@ from tickloom.operators.bars import time_bars
 from tickloom.plans import inputs
 from tickloom.sources.datasets import read_dataset
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.tables import Table
 
 
 def volume_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_distinct_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each symbol's distinct prices per day and so far, from stored daily sketches."""
-    table = AppendTable(spark, scratch_folder(spark, "price-sketches"), sketches.PRICE_SKETCH_SCHEMA)
+    table = Table(spark, scratch_folder(spark, "price-sketches"), sketches.PRICE_SKETCH_SCHEMA)
     table.append(sketches.daily_price_sketches(inputs.stored_trades(spark, data_dir)), "all-trades")
     return sketches.distinct_prices_so_far(table.read())
 

@@ -13,10 +13,10 @@ from tickloom.operators.messages import decode_messages, good_records, rejected_
 from tickloom.plans import inputs
 from tickloom.schemas import ENVELOPE_SCHEMA, TRADE_COLUMNS, TRADE_SCHEMA
 from tickloom.sources.datasets import read_dataset
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.playback import Playback
+from tickloom.sources.tables import Table
 from tickloom.streaming import dump
 from tickloom.streaming.ingest import BadMessageError, Ingest
-from tickloom.streaming.repair import Repair
 from tickloom.streaming.runner import run
 from tickloom.warehouse import Warehouse
 
@@ -38,18 +38,21 @@ def ingest_restart(spark: SparkSession, data_dir: str, handover: datetime = HAND
     """
     warehouse = Warehouse.scratch(spark)
     messages = inputs.price_topic(spark, data_dir).read()
-    arrivals = {1: F.col("timestamp") < handover, 2: F.col("timestamp") >= handover}
-    inbox = AppendTable(spark, warehouse.path("inbox"), ENVELOPE_SCHEMA)
+    early = F.col("timestamp") < handover
+    inbox = Playback(spark, ENVELOPE_SCHEMA)
     table = replace(warehouse.trades, schema=f"partition int, offset bigint, run int, {TRADE_SCHEMA}")
 
     def with_run(number: int, records: DataFrame) -> DataFrame:
         return records.select("partition", "offset", F.lit(number).alias("run"), *TRADE_COLUMNS)
 
-    for number in (1, 2, 3):
-        if number in arrivals:
-            inbox.append(messages.where(arrivals[number]), f"arrival-{number}")
+    def drain(number: int) -> None:
         ingest = Ingest(table, warehouse.message_quarantine(), shape=partial(with_run, number))
         run(ingest.start(inbox.stream(), warehouse.schedule("ingest")))
+
+    for number, arrived in ((1, early), (2, ~early)):
+        for _ in inbox.arrivals(messages.where(arrived), "offset"):
+            drain(number)
+    drain(3)
     return table.read()
 
 
@@ -70,12 +73,12 @@ def ingest_new_columns(spark: SparkSession, data_dir: str, handover: datetime =
     first = Warehouse.scratch(spark)
     second = Warehouse(spark, replace(first.settings, extra_fields=("venue",)))
     messages = inputs.price_topic(spark, data_dir).read()
-    inbox = AppendTable(spark, first.path("inbox"), ENVELOPE_SCHEMA)
+    inbox = Playback(spark, ENVELOPE_SCHEMA)
     early = F.col("timestamp") < handover
-    for name, release, arrived in (("first", first, early), ("second", second, ~early)):
-        inbox.append(messages.where(arrived), name)
-        run(release.ingest().start(inbox.stream(), release.schedule("ingest")))
+    for release, arrived in ((first, early), (second, ~early)):
         namespace = release.register()
+        for _ in inbox.arrivals(messages.where(arrived), "offset"):
+            run(release.ingest().start(inbox.stream(), release.schedule("ingest")))
     return namespace.table(second.settings.table_name)
 
 
@@ -88,7 +91,7 @@ def build_typed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fill_quarantine(warehouse: Warehouse, data_dir: str) -> AppendTable:
+def _fill_quarantine(warehouse: Warehouse, data_dir: str) -> Table:
     quarantine = warehouse.message_quarantine()
     quarantine.append(rejected_messages(decode_messages(inputs.price_messages(warehouse.spark, data_dir))), "topic")
     return quarantine
@@ -105,25 +108,24 @@ def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bad messages, mend those whose trade is intact, and return the rows that this wins back."""
     warehouse = Warehouse.scratch(spark)
-    quarantine = _fill_quarantine(warehouse, data_dir)
-    run(Repair(warehouse.ingest()).start(quarantine.stream(), warehouse.schedule("repair")))
+    _fill_quarantine(warehouse, data_dir)
+    warehouse.repair()
     return warehouse.trades.read()
 
 
 def decode_from_saved_offsets(spark: SparkSession, data_dir: str, reader: str = "ingest") -> DataFrame:
     """Decode the good messages that a stopped reader has yet to read."""
     saves = read_dataset(spark, data_dir, "reader_offsets")
-    backlog = topic_health.unread_messages(inputs.price_messages(spark, data_dir), saves, reader)
-    return good_records(decode_messages(backlog))
+    topic = inputs.price_topic(spark, data_dir)
+    return good_records(decode_messages(topic_health.unread_messages(topic.read(), saves, reader, topic.name)))
 
 
 def dump_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the topic and write each message as a line, to text files and to a table by position."""
     warehouse = Warehouse.scratch(spark)
-    messages = inputs.price_topic(spark, data_dir).stream("latest")
-    lines = AppendTable(spark, warehouse.path("lines"), dump.LINE_SCHEMA)
+    messages = inputs.price_topic(spark, data_dir).stream()
     run(
         dump.dump_to_text(messages, warehouse.schedule("dump-text"), warehouse.path("dump")),
-        dump.dump_to_table(messages, warehouse.schedule("dump-table"), lines.path),
+        dump.dump_to_table(messages, warehouse.schedule("dump-table"), warehouse.path("lines")),
     )
-    return lines.read()
+    return spark.read.schema(dump.LINE_SCHEMA).parquet(warehouse.path("lines"))

@@ -9,8 +9,8 @@ from tickloom.sources.datasets import FILES_PER_BATCH, dataset_path, read_datase
 from tickloom.sources.topics import FolderTopic
 
 
-def price_topic(spark: SparkSession, data_dir: str, files_per_batch: int | None = FILES_PER_BATCH) -> FolderTopic:
-    return FolderTopic(spark, dataset_path(data_dir, "price_messages"), files_per_batch=files_per_batch)
+def price_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
+    return FolderTopic(spark, dataset_path(data_dir, "price_messages"), files_per_batch=FILES_PER_BATCH)
 
 
 def price_messages(spark: SparkSession, data_dir: str) -> DataFrame:

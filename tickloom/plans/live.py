@@ -1,13 +1,18 @@
 """The live jobs, run over an archived message log until it is drained.
 
-An archive's files are in no particular order, so the jobs that depend on the order of arrival take it as one batch.
+An archive's files are in no particular order, so it is played back in order to the jobs that depend on one. They get it
+in ``batches`` parts, or in more where the parts would be too large.
 """
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import DAY
 from tickloom.plans import inputs
-from tickloom.sources.datasets import FILES_PER_BATCH, dataset_path, stream_dataset
+from tickloom.schemas import ENVELOPE_SCHEMA, FRAME_SCHEMA
+from tickloom.sources.datasets import dataset_path, read_dataset
+from tickloom.sources.playback import Playback
 from tickloom.sources.scratch import scratch_folder
 from tickloom.streaming.closed_bars import ClosedBars
 from tickloom.streaming.prices import LatestPrices, PriceJumps
@@ -17,12 +22,18 @@ from tickloom.streaming.totals import MinuteBars, SectorTurnover, SlidingVwap, T
 from tickloom.streaming.unpublished import UnpublishedTrades
 
 
-def _drain(
-    spark: SparkSession, data_dir: str, kind: type[LiveJob], files_per_batch: int | None = FILES_PER_BATCH, **options
-) -> DataFrame:
+def _drain(spark: SparkSession, data_dir: str, kind: type[LiveJob], **options) -> DataFrame:
     folder = scratch_folder(spark, "live")
     job = kind(spark, folder, **options)
-    run(job.start(inputs.price_topic(spark, data_dir, files_per_batch).stream(), Schedule(f"{folder}/checkpoint")))
+    run(job.start(inputs.price_topic(spark, data_dir).stream(), Schedule(f"{folder}/checkpoint")))
+    return job.result()
+
+
+def _play(spark: SparkSession, data_dir: str, kind: type[LiveJob], order: str, batches: int) -> DataFrame:
+    folder, topic = scratch_folder(spark, "live"), Playback(spark, ENVELOPE_SCHEMA)
+    job = kind(spark, folder)
+    for _ in topic.arrivals(inputs.price_topic(spark, data_dir).read(), order, batches):
+        run(job.start(topic.stream(), Schedule(f"{folder}/checkpoint")))
     return job.result()
 
 
@@ -31,9 +42,9 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, data_dir, MinuteBars, period=DAY)
 
 
-def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_bars(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The minute bars that a two-minute watermark has closed, each emitted once and never revised."""
-    return _drain(spark, data_dir, ClosedBars, files_per_batch=None)
+    return _play(spark, data_dir, ClosedBars, "timestamp", batches)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +67,9 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, data_dir, IngestWithoutRetries, period=DAY)
 
 
-def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_jumps(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Alerts for prices that jump two percent or more from the symbol's previous message."""
-    return _drain(spark, data_dir, PriceJumps, files_per_batch=None)
+    return _play(spark, data_dir, PriceJumps, "offset", batches)
 
 
 def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +77,13 @@ def stream_sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, data_dir, SectorTurnover, instruments_path=dataset_path(data_dir, "instruments"), period=DAY)
 
 
-def stream_unpublished_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unpublished_trades(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Subscribed trades from the feed that did not reach the topic within a minute."""
-    folder = scratch_folder(spark, "live")
-    watch = UnpublishedTrades(spark, folder, period=DAY)
-    frames = stream_dataset(spark, data_dir, "feed_frames", files_per_batch=None)
-    messages = inputs.price_topic(spark, data_dir, files_per_batch=None).stream()
-    run(watch.start(watch.events(frames, messages), Schedule(f"{folder}/checkpoint")))
+    folder, log = scratch_folder(spark, "live"), inputs.price_topic(spark, data_dir)
+    watch = UnpublishedTrades(spark, folder, log.used_partitions(), period=DAY)
+    feed, topic = Playback(spark, FRAME_SCHEMA), Playback(spark, ENVELOPE_SCHEMA)
+    frames = feed.arrivals(read_dataset(spark, data_dir, "feed_frames"), "received_at", batches)
+    for _ in zip_longest(frames, topic.arrivals(log.read(), "timestamp", batches)):
+        run(watch.start(watch.events(feed.stream(), topic.stream()), Schedule(f"{folder}/checkpoint")))
     watch.finish()
     return watch.result()

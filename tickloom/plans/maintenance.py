@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from tickloom import upkeep
 from tickloom.functions.clock import utc_date
-from tickloom.functions.values import trade_day
 from tickloom.operators.bars import OHLC_COLUMNS, with_prices
 from tickloom.operators.messages import decode_messages, good_records
-from tickloom.operators.rows import spread
 from tickloom.operators.trades import message_trades
 from tickloom.plans import inputs
-from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import RevisedTable
+from tickloom.schemas import ENVELOPE_SCHEMA, TRADE_SCHEMA
+from tickloom.sources.playback import Playback
+from tickloom.sources.scratch import scratch_folder, session_settings
+from tickloom.sources.tables import Table
+from tickloom.streaming.runner import run
 from tickloom.warehouse import Warehouse
 
 # Landing makes at least this many files, and none with more rows than this.
@@ -23,21 +24,42 @@ _SMALL_FILES = 100
 _SMALL_FILE_ROWS = 100_000
 
 
-def _copy_by_day(spark: SparkSession, data_dir: str) -> RevisedTable:
-    table = upkeep.trades_by_day(spark, scratch_folder(spark, "trades-by-day"), keep_revisions=0)
+def _copy_by_day(spark: SparkSession, data_dir: str) -> Table:
+    table = upkeep.trade_table(spark, scratch_folder(spark, "trades-by-day"), keep_revisions=0)
     table.replace(inputs.stored_records(spark, data_dir), "copy")
     return table
 
 
 def compact_trade_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the trades as many small files, compact them into few files per day, and read the result."""
-    warehouse = Warehouse.scratch(spark)
-    records = inputs.stored_records(spark, data_dir)
+    table, records = Warehouse.scratch(spark, keep_revisions=0).trades, inputs.stored_records(spark, data_dir)
     rows_per_file = min(max(records.count() // _SMALL_FILES, 1), _SMALL_FILE_ROWS)
-    spread(records).write.option("maxRecordsPerFile", rows_per_file).parquet(warehouse.trades.path)
-    compacted = warehouse.trades_by_day()
-    upkeep.compact(compacted, warehouse.trades.read(), "landed-files")
-    return compacted.read().select(trade_day(F.col("timestamp")).alias("trade_day"), "*")
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+        table.append(records, "landed-files")
+    upkeep.compact(table)
+    return table.read_folders(table.folders(), f"trade_day string, {TRADE_SCHEMA}")
+
+
+def maintain_live_table(
+    spark: SparkSession,
+    data_dir: str,
+    upkeep_at: datetime = datetime(2025, 3, 26, tzinfo=UTC),
+    keep_from: date = date(2025, 3, 25),
+    batches: int = 3,
+) -> DataFrame:
+    """Ingest the topic into the table that users query, stopping once to compact it and drop its old days."""
+    warehouse, topic = Warehouse.scratch(spark, keep_revisions=0), Playback(spark, ENVELOPE_SCHEMA)
+    namespace = warehouse.register()
+    messages, early = inputs.price_topic(spark, data_dir).read(), F.col("timestamp") < upkeep_at
+
+    def ingest(arrived: DataFrame, parts: int) -> None:
+        for _ in topic.arrivals(arrived, "timestamp", parts):
+            run(warehouse.ingest().start(topic.stream(), warehouse.schedule("ingest")))
+
+    ingest(messages.where(early), batches)
+    upkeep.compact(warehouse.trades, keep_from)
+    ingest(messages.where(~early), 1)
+    return namespace.query("SELECT * FROM prices")
 
 
 def backfill_missing_trades(spark: SparkSession, data_dir: str) -> DataFrame:

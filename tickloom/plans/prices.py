@@ -1,15 +1,17 @@
 """Bars, price charts and indicators from the trade table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, MINUTE
 from tickloom.operators import charts, indicators, sessions
+from tickloom.operators.backtests import crossover_trips
 from tickloom.operators.bars import bars_of_widths, candlesticks, closes, time_bars
 from tickloom.operators.step_marks import step_marks
 from tickloom.plans import inputs
 from tickloom.sources.datasets import read_dataset
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.tables import Table
 
 
 def latest_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +27,9 @@ def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_interval_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute, hourly and daily bars, stored by width so that charts can zoom without reading trades."""
     bars = candlesticks(bars_of_widths(inputs.stored_trades(spark, data_dir), (5, 60, 1440)), "width_minutes")
-    table = AppendTable(spark, scratch_folder(spark, "bars"), bars.schema.toDDL(), partition_by="width_minutes")
+    table = Table(spark, scratch_folder(spark, "bars"), bars.schema.toDDL(), ("width_minutes", F.col("width_minutes")))
     table.append(bars, "all-trades")
-    return table.read().select(*bars.columns)
+    return table.read()
 
 
 def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +89,8 @@ def daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_step_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mark each time a price has moved one percent from its last mark, for alerts that do not repeat."""
     return step_marks(inputs.stored_trades(spark, data_dir))
+
+
+def backtest_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What three intraday moving-average crossover rules would have earned on each symbol's five-minute bars."""
+    return crossover_trips(inputs.stored_trades(spark, data_dir))

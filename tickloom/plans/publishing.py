@@ -1,16 +1,21 @@
 """From feed frames, or from the trade table, to messages."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.values import amount
+from tickloom.functions.values import amount, epoch_millis
 from tickloom.operators import feed_health
 from tickloom.operators.frames import frame_trades
 from tickloom.operators.messages import decode_messages, encode_messages
 from tickloom.operators.rows import spread
+from tickloom.operators.sequences import with_earlier
+from tickloom.operators.topic_health import OFFSETS_PER_STRETCH
 from tickloom.plans import inputs
-from tickloom.schemas import TRADE_COLUMNS
+from tickloom.schemas import ENVELOPE_SCHEMA, FRAME_SCHEMA, TRADE_COLUMNS
 from tickloom.sources.datasets import read_dataset, stream_dataset
+from tickloom.sources.playback import Playback
 from tickloom.streaming.publish import OnBadInput, quarantine_frames
 from tickloom.streaming.runner import run
 from tickloom.warehouse import Warehouse
@@ -19,15 +24,14 @@ from tickloom.warehouse import Warehouse
 def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the frames into one keyed message per subscribed trade, and read the topic back."""
     warehouse = Warehouse.scratch(spark)
-    publisher = warehouse.publisher(keep_order=False)
-    run(publisher.start(stream_dataset(spark, data_dir, "feed_frames"), warehouse.schedule("publish")))
+    run(warehouse.publisher().start(stream_dataset(spark, data_dir, "feed_frames"), warehouse.schedule("publish")))
     return decode_messages(warehouse.topic.read()).select("topic", F.col("key").cast("string"), "trade.*")
 
 
 def publish_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all symbols, abandoning a frame at its first bad element, and account for every frame."""
     warehouse = Warehouse.scratch(spark, symbols=None)
-    publisher = warehouse.publisher(OnBadInput.ABANDON_FRAME, keep_order=False)
+    publisher = warehouse.publisher(OnBadInput.ABANDON_FRAME)
     run(publisher.start(stream_dataset(spark, data_dir, "feed_frames"), warehouse.schedule("publish")))
     return publisher.accounts.read().select("frame_id", "failed", "published", "lost")
 
@@ -59,5 +63,39 @@ def subscribed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_table_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every stored row as a message, and decode what was written."""
     topic = Warehouse.scratch(spark).topic
-    topic.publish(encode_messages(spread(inputs.stored_records(spark, data_dir))), "replay")
-    return decode_messages(topic.read()).select(F.col("key").cast("string"), F.col("value").cast("string"), "trade.*")
+    topic.publish(encode_messages(inputs.stored_records(spark, data_dir)), "replay", ordered=False)
+    written = decode_messages(spread(topic.read()))
+    return written.select(F.col("key").cast("string"), F.col("value").cast("string"), "trade.*")
+
+
+def follow_published_feed(
+    spark: SparkSession, data_dir: str, joins_at: datetime = datetime(2025, 3, 27, tzinfo=UTC)
+) -> DataFrame:
+    """Publish the feed in order, and list what a follower receives that joins at the topic's latest offsets midway.
+
+    ``place`` counts the symbol's earlier messages on the topic, so it shows that none was skipped or reordered.
+    """
+    warehouse, feed = Warehouse.scratch(spark), Playback(spark, FRAME_SCHEMA)
+    frames, early = read_dataset(spark, data_dir, "feed_frames"), F.col("received_at") < joins_at
+    follower, received_path = warehouse.schedule("follower"), warehouse.path("received")
+
+    def publish(arrived: DataFrame) -> None:
+        for _ in feed.arrivals(arrived, "received_at"):
+            run(warehouse.publisher().start(feed.stream(), warehouse.schedule("publish")))
+
+    publish(frames.where(early))
+    new_messages = warehouse.topic.stream_new(follower.checkpoint)
+    publish(frames.where(~early))
+    run(follower.writer(new_messages).start(received_path, "parquet"))
+
+    positions = warehouse.topic.read().select("key", "partition", "offset")
+    places = with_earlier(positions, ["key", "partition"], "offset", OFFSETS_PER_STRETCH, totals={"place": F.lit(1)})
+    received = decode_messages(spark.read.schema(ENVELOPE_SCHEMA).parquet(received_path))
+    return received.join(places.hint("merge"), positions.columns).select(
+        "partition",
+        "offset",
+        "trade.symbol",
+        "place",
+        F.timestamp_millis(epoch_millis(F.col("trade.timestamp"))).alias("trade_time"),
+        amount(F.col("trade.last_price")).alias("price"),
+    )

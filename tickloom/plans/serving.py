@@ -11,10 +11,11 @@ from tickloom.functions.clock import to_millis
 from tickloom.functions.values import epoch_millis
 from tickloom.operators.trades import symbol_summary, trades_between
 from tickloom.plans import inputs
-from tickloom.schemas import TRADE_SCHEMA
+from tickloom.schemas import ENVELOPE_SCHEMA, TRADE_SCHEMA
 from tickloom.sources.catalog import Namespace
 from tickloom.sources.datasets import dataset_path, read_dataset, stream_dataset
 from tickloom.sources.landed_frames import land_frames, stream_landed_frames
+from tickloom.sources.playback import Playback
 from tickloom.sources.scratch import materialize, scratch_folder
 from tickloom.streaming.dashboard import Dashboard
 from tickloom.streaming.runner import run
@@ -95,7 +96,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     land_frames(read_dataset(spark, data_dir, "feed_frames"), warehouse.frames_path)
     frames = stream_landed_frames(spark, warehouse.frames_path)
-    run(warehouse.publisher(keep_order=False).start(frames, warehouse.schedule("publish")))
+    run(warehouse.publisher().start(frames, warehouse.schedule("publish")))
     run(warehouse.ingest().start(warehouse.topic.stream(), warehouse.schedule("ingest")))
     return symbol_summary(warehouse.register().table(warehouse.settings.table_name))
 
@@ -106,3 +107,25 @@ def saved_dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     dashboard = Dashboard(spark, warehouse.beside_table("dashboard"))
     run(dashboard.start(stream_dataset(spark, data_dir, "stored_trades"), warehouse.schedule("dashboard")))
     return dashboard.result()
+
+
+def serve_chart_tables(
+    spark: SparkSession, data_dir: str, first_refresh: datetime = datetime(2025, 3, 25, 17, 30, tzinfo=UTC)
+) -> DataFrame:
+    """Keep the hourly and daily chart tables current from the topic, as another session reads them by name.
+
+    That session reads once when the messages sent before ``first_refresh`` are in, and once after all others.
+    """
+    warehouse, topic = Warehouse.scratch(spark), Playback(spark, ENVELOPE_SCHEMA)
+    charts, reader = warehouse.chart_tables(), spark.newSession()
+    messages, early = inputs.price_topic(spark, data_dir).read(), F.col("timestamp") < first_refresh
+    seen = warehouse.path("seen-by-reader")
+    for refresh, arrived in ((1, early), (2, ~early)):
+        for _ in topic.arrivals(messages.where(arrived), "offset"):
+            run(charts.start(topic.stream(), warehouse.schedule("charts")))
+        selects = (
+            f"SELECT {refresh} AS refresh, '{name}' AS table_name, * FROM {warehouse.settings.namespace}.{name}"
+            for name in charts.NAMES
+        )
+        reader.sql(" UNION ALL ".join(selects)).write.parquet(seen, "append")
+    return spark.read.parquet(seen)

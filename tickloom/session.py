@@ -1,4 +1,4 @@
-"""The Spark session of the command line. The master and the jars are left to ``spark-submit``."""
+"""The Spark session of the command line. The master is left to ``spark-submit``."""
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,8 @@ def session_options(settings: Settings | None = None) -> dict[str, str]:
     }
     if settings is None:
         return options
+    if settings.packages:
+        options["spark.jars.packages"] = ",".join(settings.packages)
     if settings.storage_endpoint:
         options |= {
             "spark.hadoop.fs.s3a.endpoint": settings.storage_endpoint,

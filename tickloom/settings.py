@@ -35,6 +35,8 @@ _VARIABLES = {
     "TRIGGER_INTERVAL": ("interval", str),
     "MAX_MESSAGES_PER_BATCH": ("messages_per_batch", int),
     "MAX_FILES_PER_BATCH": ("files_per_batch", int),
+    "KEEP_REVISIONS": ("keep_revisions", int),
+    "SPARK_PACKAGES": ("packages", _names),
     "METASTORE_URI": ("metastore_uri", str),
     "MINIO_ENDPOINT": ("storage_endpoint", str),
     "MINIO_ACCESS_KEY": ("storage_access_key", str),
@@ -59,6 +61,8 @@ class Settings:
     interval: str = "10 seconds"
     messages_per_batch: int | None = 50_000_000
     files_per_batch: int | None = None
+    keep_revisions: int = 1
+    packages: tuple[str, ...] = ()
     metastore_uri: str | None = None
     storage_endpoint: str | None = None
     storage_access_key: str | None = field(default=None, repr=False)

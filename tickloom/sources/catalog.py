@@ -1,17 +1,23 @@
-"""External tables in the session's catalog, so that charts can reach the files by name."""
+"""Tables in the session's catalog, so that any reader with SQL can reach the files by name."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.catalog import Table
-from pyspark.sql.types import StructType
+from pyspark.sql.catalog import Table as CatalogEntry
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickloom.sources.datasets import no_rows
-from tickloom.sources.tables import RevisedTable
+from tickloom.sources.delta import DeltaTable
+from tickloom.sources.tables import Folder, Table
 
+ALL_ROWS = "SELECT * FROM {rows}"
 PREVIEW_ROWS = 10
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # The current database belongs to the whole session, so threads take turns at changing it.
 _CURRENT_DATABASE = Lock()
@@ -38,41 +44,22 @@ class Namespace:
     def create(self, location: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.name)} LOCATION {_string(location)}")
 
-    def register(
-        self, table: str, path: str, schema: str, table_format: str = "parquet", partition_by: str | None = None
-    ) -> None:
-        """Register existing files as an external table, or add the columns and partitions it lacks so far."""
-        name, location = self._qualified(table), f"LOCATION {_string(path)}"
-        if table_format == "delta":
-            # A Delta table describes its own columns and partitions.
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING delta {location}")
-            return
-        partitioning = f"PARTITIONED BY ({_identifier(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {partitioning} {location}")
-        self._add_columns(name, schema)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
-
-    def register_revised(self, table: str, source: RevisedTable) -> None:
-        """Register a partitioned external table and point each partition at its current folder."""
-        name, column = self._qualified(table), _identifier(source.partition_by)
+    def register(self, table: str, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+        """Register existing Parquet files as an external table, or add the columns that it lacks so far."""
+        name = self._qualified(table)
+        partitioning = f"PARTITIONED BY ({', '.join(map(_identifier, partition_by))})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({source.schema}, {column} string) USING parquet "
-            f"PARTITIONED BY ({column}) LOCATION {_string(f'{source.path}/catalog')}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {partitioning} LOCATION {_string(path)}"
         )
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not external; dropping its partitions would delete its files")
-        self._add_columns(name, source.schema)
-        listed = {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        current = source.partitions()
-        for value in sorted(listed | current.keys()):
-            partition = f"PARTITION ({column} = {_string(value)})"
-            if value not in current:
-                self.spark.sql(f"ALTER TABLE {name} DROP {partition}")
-            elif value in listed:
-                self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_string(current[value])}")
-            else:
-                self.spark.sql(f"ALTER TABLE {name} ADD {partition} LOCATION {_string(current[value])}")
+        self._add_columns(name, schema)
+
+    def serve(self, name: str, table: Table | DeltaTable, query: str = ALL_ROWS) -> None:
+        """List ``query`` over the table's ``{rows}`` in the catalog, and keep it current as this object writes."""
+        if isinstance(table, DeltaTable):
+            table.create()
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} USING delta LOCATION {_string(table.path)}")
+        else:
+            table.listeners[self._qualified(name)] = _ServedTable(self, name, table, query).update
 
     def _add_columns(self, name: str, schema: str) -> None:
         known = {column.lower() for column in self.spark.table(name).columns}
@@ -80,7 +67,7 @@ class Namespace:
         if added:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
 
-    def tables(self) -> list[Table]:
+    def tables(self) -> list[CatalogEntry]:
         """The namespace's own tables, without the session's temporary views."""
         listed = self.spark.catalog.listTables(_identifier(self.name))
         return [table for table in listed if not table.isTemporary]
@@ -122,3 +109,71 @@ class Namespace:
                 )
             )
         return listing
+
+
+class _ServedTable:
+    """A permanent view over an external table, in the namespace ``<name>_files``, with one partition per folder.
+
+    Each change reaches readers by one statement, so they never see part of it. An append adds its partitions. The
+    partitions of a revision are added unseen, and then the view moves on to it. Those that it replaced stay listed
+    until the next revision, for queries that were planned before.
+    """
+
+    def __init__(self, namespace: Namespace, name: str, table: Table, query: str):
+        self._table, self._query, catalog = table, query, namespace.spark.catalog
+        files = Namespace(namespace.spark, f"{namespace.name}_files")
+        self._view, self._files = namespace._qualified(name), files._qualified(name)
+        schema = StructType.fromDDL(table.schema)
+        self._columns = ", ".join(map(_identifier, schema.names))
+        keys = StructType.fromDDL("table_revision int, table_folder string")
+        if table.partition:
+            column = table.partition[0]
+            keys.add(schema[column] if column in schema.names else StructField(column, StringType()))
+        self._keys = keys.names
+
+        files.create(f"{catalog.getDatabase(_identifier(namespace.name)).locationUri}_files")
+        if catalog.tableExists(self._files) and catalog.getTable(self._files).tableType != "EXTERNAL":
+            raise ValueError(f"{self._files} is not external; dropping its partitions would delete its files")
+        fields = StructType([*(field for field in schema if field.name not in self._keys), *keys])
+        files.register(name, f"{table.path}/_catalog", fields.toDDL(), self._keys)
+        self._switch()
+
+    def _sql(self, statement: str) -> DataFrame:
+        return self._table.spark.sql(statement)
+
+    def _key(self, folder: Folder) -> tuple[str, ...]:
+        key = str(folder.revision), sha256(folder.name.encode()).hexdigest()[:16], folder.partition or _NULL_PARTITION
+        return key[: len(self._keys)]
+
+    def _partition(self, key: tuple[str, ...]) -> str:
+        values = ("NULL" if value == _NULL_PARTITION else _string(value) for value in key)
+        return f"PARTITION ({', '.join(f'{_identifier(name)} = {value}' for name, value in zip(self._keys, values))})"
+
+    def _add(self, folders: Sequence[Folder]) -> None:
+        paths = {self._key(folder): _string(self._table.path_of(folder)) for folder in folders}
+        if paths:
+            partitions = " ".join(f"{self._partition(key)} LOCATION {path}" for key, path in paths.items())
+            self._sql(f"ALTER TABLE {self._files} ADD IF NOT EXISTS {partitions}")
+
+    def _switch(self) -> None:
+        rows = self._sql(f"SHOW PARTITIONS {self._files}").collect()
+        listed = {tuple(unquote(part.partition("=")[2]) for part in row[0].split("/")) for row in rows}
+        previous = set(map(self._key, self._table.folders(revisions_ago=1)))
+        current = {self._key(folder): folder for folder in self._table.folders()}
+        self._add([folder for key, folder in current.items() if key not in listed])
+
+        shown = f"table_revision <= {max((folder.revision for folder in current.values()), default=0)}"
+        if replaced := sorted((listed | previous) - current.keys()):
+            shown += f" AND table_folder NOT IN ({', '.join(_string(key[1]) for key in replaced)})"
+        rows = f"(SELECT {self._columns} FROM {self._files} WHERE {shown})"
+        # Replacing a view drops it first, which a reader could notice. Altering it does not.
+        verb = "ALTER" if self._table.spark.catalog.tableExists(self._view) else "CREATE"
+        self._sql(f"{verb} VIEW {self._view} AS {self._query.format(rows=rows)}")
+        if stale := listed - previous - current.keys():
+            self._sql(f"ALTER TABLE {self._files} DROP IF EXISTS {', '.join(map(self._partition, stale))}")
+
+    def update(self, written: Sequence[Folder]) -> None:
+        if any(folder.revision for folder in written):
+            self._switch()
+        else:
+            self._add(written)

@@ -50,7 +50,10 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a Parquet folder, or read one Parquet file as a stream."""
+def stream_parquet(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, nested: bool = False
+) -> DataFrame:
+    """Follow a Parquet folder, with all its subfolders if ``nested``, or read one Parquet file as a stream."""
+    reader = file_stream(spark, files_per_batch).schema(schema).option("recursiveFileLookup", nested)
     # The file source refuses the path of a single file, but takes a pattern that matches only that path.
-    return file_stream(spark, files_per_batch).schema(schema).parquet(re.sub(r"(\w)/*$", r"[\1]", path))
+    return reader.parquet(re.sub(r"(\w)/*$", r"[\1]", path))

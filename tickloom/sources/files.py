@@ -25,9 +25,12 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -36,11 +39,17 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """Sorted names of the folder's entries; none if the folder is absent."""
-        if not self.exists():
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isFile()
+
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths within this folder that match a glob, fetched in one call however many there are."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        if not matches:
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        lines = self._java("scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
+        return sorted("/".join(line.split("/")[-1 - pattern.count("/") :]) for line in lines)
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
@@ -52,7 +61,7 @@ class Location:
         return folder
 
     def move_to(self, target: Location) -> None:
-        """Rename this file, never over an existing one."""
+        """Rename this file or folder, never over an existing one."""
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Cannot move {self.path} to {target.path}")
 
@@ -71,7 +80,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all."""
-        draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
+        draft = Location(self.spark, f"{self.path.removesuffix(self.name)}_draft-{uuid4().hex}")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
@@ -85,7 +94,7 @@ class OwnFolder(Location):
 
     def partition_folders(self) -> list[OwnFolder]:
         """The ``column=value`` folders that have been written into this one."""
-        return [OwnFolder(self.spark, (self / name).path) for name in self.names() if "=" in name]
+        return [OwnFolder(self.spark, (self / name).path) for name in self.find("*=*")]
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)

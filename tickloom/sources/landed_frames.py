@@ -9,13 +9,14 @@ from tickloom.sources.datasets import file_stream
 def _as_frames(lines: DataFrame) -> DataFrame:
     return lines.select(
         F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("payload"),
     )
 
 
 def read_landed_frames(spark: SparkSession, path: str) -> DataFrame:
-    """The frames landed so far: ``source_file``, ``received_at`` and ``payload``."""
+    """The frames landed so far: ``source_file``, ``split_start`` within it, ``received_at`` and ``payload``."""
     return _as_frames(spark.read.text(path))
 
 

@@ -1,239 +1,223 @@
-"""Table folders whose writes can be repeated safely.
+"""Tables as folders of Parquet, whose files are written once, in place.
 
-Every write carries a label, such as a stream's batch number or the name of an increment. A write whose label
-the table has already taken changes nothing, so a job that failed halfway can simply run again.
+Every write has a label, such as a stream's batch number, and a folder of its own. It counts from the moment that its
+marker exists, and a label that has a marker is not written again. So a job that failed halfway can simply run again.
+
+    <table>/batch=<label>/attempt=<revision>-<id>/[<partition>=<value>/]part-….parquet
+    <table>/_finished/batch=<label>/attempt=<revision>-<id>
+
+An append has revision 0 and adds its rows. Any other write replaces the partitions that it has folders for.
 """
 
-import json
-import logging
 import re
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from dataclasses import dataclass, field
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tickloom.sources.datasets import no_rows, stream_parquet
+from tickloom.sources.datasets import file_stream, no_rows
 from tickloom.sources.files import Location, OwnFolder
 from tickloom.sources.scratch import cached
 
-log = logging.getLogger(__name__)
-
 MAX_ROWS_PER_FILE = 10_000_000
+_WRITES = "batch=*/attempt=*"
+
+
+class Folder(NamedTuple):
+    """A write's folder, or that of one of its partitions, by its path within the table."""
+
+    revision: int
+    partition: str | None
+    name: str
 
+    @classmethod
+    def named(cls, name: str) -> "Folder":
+        revision, partition = re.fullmatch(r"[^/]+/attempt=(\d+)-\w+(?:/\w+=(.*))?", name).groups()
+        return cls(int(revision), partition and unquote(partition), name)
 
-def _writer(rows: DataFrame, partition_by: str | None, sort_by: Sequence[str] = ()) -> DataFrameWriter:
-    """Write few files of bounded size. Rebalancing splits a large partition over several tasks."""
-    if partition_by is None:
-        return rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-    arranged = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
-    return arranged.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(partition_by)
 
+def _batch(label: str) -> str:
+    return "batch=" + re.sub(r"[^A-Za-z0-9.-]", lambda odd: f"_{ord(odd[0]):x}_", label)
 
-def _move_data_files(source: Location, target: Location) -> None:
-    target.make_folder()
-    for name in source.names():
-        if "=" in name:
-            _move_data_files(source / name, target / name)
-        elif name.endswith(".parquet") and not (target / name).exists():
-            (source / name).move_to(target / name)
 
+@dataclass
+class Table:
+    """``partition`` is a name and an expression over the columns. Without a ``schema``, that of the files is used.
 
-@dataclass(frozen=True)
-class AppendTable:
-    """An append-only table: a plain Parquet folder that any engine can read, or a Delta table.
+    Later writes may bring more columns; older rows read null in them. A table has one writer, which lists it only
+    once. A ``shared`` one is listed for every read, and takes appends from any job beside one that replaces.
 
-    Later appends may bring more columns; older rows read null in them. Without a ``schema``, reading merges
-    the schemas of all files.
+    A folder that this object wrote is removed ``keep_revisions`` revisions after it was replaced. Folders from other
+    runs are never removed; :meth:`unused_folders` lists them. ``listeners`` are told the folders of each finished write.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
-    partition_by: str | None = None
-    format: str = "parquet"
-
-    @property
-    def _root(self) -> Location:
-        return Location(self.spark, self.path)
-
-    def _staging(self, label: str) -> Location:
-        return self._root / "_appends" / quote(label, safe="")
+    partition: tuple[str, Column] | None = None
+    sort_by: Sequence[str] = ()
+    partition_appends: bool = True
+    shared: bool = False
+    keep_revisions: int = 60
+    listeners: dict[str, Callable[[Sequence[Folder]], None]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self._root = Location(self.spark, self.path)
+        self._finished = self._root / "_finished"
+        self._known: set[Folder] | None = None
+        self._own: dict[Folder, tuple[OwnFolder, int]] = {}
 
     def exists(self) -> bool:
         return self._root.exists()
 
-    def create(self) -> None:
-        """Make an empty table unless there is one."""
-        if self.format == "delta" and not self.exists():
-            self.append(no_rows(self.spark, self.schema), "create")
-        self._root.make_folder()
+    def has(self, label: str) -> bool:
+        return bool(self._finished.find(f"{_batch(label)}/attempt=*"))
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add the rows unless an append with this label has been made before."""
-        if self.format == "delta":
-            _writer(rows, self.partition_by).save(self.path, "delta", "append", **delta_options(label))
-        else:
-            self.stage(rows, label)
-            self.reveal(label)
-
-    def stage(self, rows: DataFrame, label: str) -> None:
-        """First half of a Parquet append: write the files out of sight, and a receipt once all are there."""
-        staging = self._staging(label)
-        if (staging / "receipt").exists():
-            log.info("%s already has %s", self.path, label)
-            return
-        attempt = staging.new_folder("attempt")
-        _writer(rows, self.partition_by).mode("append").parquet(attempt.path)
-        (staging / "receipt").write_text(attempt.name)
-
-    def reveal(self, label: str) -> None:
-        """Second half: move into the table whichever staged files have not been moved yet."""
-        staging = self._staging(label)
-        _move_data_files(staging / (staging / "receipt").read_text(), self._root)
-
-    def read(self) -> DataFrame:
-        if self.schema is None:
-            return self.spark.read.load(self.path, self.format, mergeSchema="true")
-        if not self.exists():
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.load(self.path, self.format, self.schema if self.format == "parquet" else None)
-
-    def read_partitions(self, values: Iterable[object]) -> DataFrame:
-        """The rows of some partitions of a Parquet table, without listing the files of the others."""
-        folders = (self._root / f"{self.partition_by}={value}" for value in values)
-        paths = [folder.path for folder in folders if folder.exists()]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the table's rows as they are appended."""
-        if self.format == "delta":
-            options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-            return self.spark.readStream.load(self.path, "delta", **options)
-        return stream_parquet(self.spark, self.path, self.schema, files_per_batch)
-
-
-def delta_options(label: str) -> dict[str, str]:
-    """Delta's own way to take a write once. A label that ends in ``.<number>`` is a step of one series."""
-    series, step = re.fullmatch(r"(.*?)(?:\.(\d+))?", label).groups("0")
-    return {"mergeSchema": "true", "txnAppId": series, "txnVersion": step}
-
-
-class RevisedTable:
-    """A Parquet table with one writer, whose partitions are replaced by writing new ones beside them.
-
-    ``partition`` is a name and an expression over the table's columns. Each revision ends with a small file that
-    maps every partition to its current folder, so readers see all of a change or none of it.
-
-    A folder that this object wrote is removed ``keep_revisions`` revisions after it was replaced. Folders from
-    other runs are never removed; :meth:`unused_folders` lists them.
-    """
+    def labels(self, prefix: str) -> list[str]:
+        return [name.split("/")[0].removeprefix("batch=") for name in self._finished.find(f"{_batch(prefix)}*/attempt=*")]
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition: tuple[str, Column],
-        sort_by: Sequence[str] = (),
-        keep_revisions: int = 60,
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_by = partition[0]
-        self._partition_value = partition[1].cast("string")
-        self._root = Location(spark, path)
-        self._sort_by = sort_by
-        self._keep_revisions = keep_revisions
-        self._last_used: dict[OwnFolder, int] = {}
-        self._revision = max(map(int, filter(str.isdigit, (self._root / "_revisions").names())), default=0)
-
-    def revision(self) -> int:
-        """The number of the newest revision; 0 for a table that has never been written."""
-        while self._revision_file(self._revision + 1).exists():
-            self._revision += 1
-        return self._revision
+    def _listing(self) -> set[Folder]:
+        """The finished writes that have not been removed, and their partitions."""
+        if self._known is not None:
+            return self._known
+        finished = set(self._finished.find(_WRITES))
+        names = [*self._root.find(_WRITES), *self._root.find(f"{_WRITES}/*=*")] if finished else []
+        return {Folder.named(name) for name in names if name in finished or name.rpartition("/")[0] in finished}
 
-    def partitions(self) -> dict[str, str]:
-        """Each partition's value as text, with the folder that holds its rows."""
-        return {name: (self._root / folder).path for name, folder in self._contents(self.revision())["folders"].items()}
+    def _with_rows(self, folders: Iterable[Folder]) -> list[Folder]:
+        def has_rows(folder: Folder) -> bool:
+            return "/_emptied=" not in folder.name if folder.partition else not self._partitions_write(folder.revision)
+
+        return sorted(filter(has_rows, folders), key=lambda folder: folder.name)
 
-    def labels(self) -> list[str]:
-        """The labels of all revisions, oldest first."""
-        return [self._contents(number)["label"] for number in range(1, self.revision() + 1)]
+    def _partitions_write(self, revision: int) -> bool:
+        return bool(self.partition and (revision or self.partition_appends))
+
+    def folders(self, revisions_ago: int = 0) -> list[Folder]:
+        """The folders that make up the table: the newest of each partition, and the appends not absorbed by those."""
+        listing = sorted(self._listing(), key=lambda folder: folder.revision)
+        appended = [folder for folder in listing if not folder.revision]
+        revised = [folder for folder in listing if 0 < folder.revision <= listing[-1].revision - revisions_ago]
+        newest = {folder.partition: folder for folder in revised}
+        note = self._root / newest[None].name / "_absorbed" if appended and newest else None
+        absorbed = set(note.read_text().split()) if note and note.exists() else set()
+        return self._with_rows([*newest.values(), *(folder for folder in appended if folder.name not in absorbed)])
+
+    def partitions(self) -> dict[str, str]:
+        """Each replaced partition's value as text, with the folder that holds its rows."""
+        return {folder.partition: self.path_of(folder) for folder in self.folders() if folder.revision}
 
-    def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
+    def unused_folders(self) -> list[str]:
+        """Folders that have been replaced, for their owner to remove once no reader needs them."""
+        stored, current = self._with_rows(self._listing()), set(self.folders())
+        return [self.path_of(folder) for folder in stored if folder not in current]
+
+    def path_of(self, folder: Folder) -> str:
+        return (self._root / folder.name).path
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current rows: all, or those in the folders of the given partitions."""
+        wanted = None if partitions is None else set(map(str, partitions))
+        return self.read_folders([folder for folder in self.folders() if wanted is None or folder.partition in wanted])
+
+    def read_folders(self, folders: Sequence[Folder], schema: str | None = None) -> DataFrame:
+        """If the schema names the partition column, its values come from the folders' names."""
+        schema, paths = schema or self.schema, map(self.path_of, folders)
+        if schema is None:
+            return self.spark.read.parquet(*paths, mergeSchema=True)
+        if not folders:
+            return no_rows(self.spark, schema)
+        if self.partition and self.partition[0] in (names := StructType.fromDDL(schema).names):
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(names)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def changes(self, writes_per_batch: int | None = None) -> DataFrame:
+        """A stream with one row for each append, once it is whole. :meth:`rows_of` reads a batch of them."""
+        self._finished.make_folder()
+        return file_stream(self.spark, writes_per_batch).text(f"{self._finished.path}/batch=*/attempt=0-*")
+
+    def rows_of(self, changes: DataFrame) -> DataFrame:
+        return self.read_folders([Folder.named(row.value) for row in changes.collect()])
+
+    def count_by_partition(self, rows: DataFrame) -> dict[str | None, int]:
         """The partitions that these rows would be stored in, with the number of rows for each."""
-        return dict(rows.groupBy(self._partition_value).count().collect())
+        if self.partition is None:
+            return {None: rows.count()}
+        return dict(rows.groupBy(self.partition[1].cast("string")).count().collect())
+
+    def stage(self, rows: DataFrame, label: str, revision: int = 0) -> list[Folder]:
+        """Write rows that do not count until :meth:`finish`. Rebalancing splits a large partition over tasks."""
+        self._known = None if self.shared else self._listing()
+        attempt = (self._root / _batch(label)).new_folder(f"attempt={revision}")
+        writer = rows.write
+        if self._partitions_write(revision):
+            name = self.partition[0]
+            arranged = rows.withColumn(*self.partition).hint("rebalance", name).sortWithinPartitions(name, *self.sort_by)
+            writer = arranged.write.partitionBy(name)
+        limit = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")) or MAX_ROWS_PER_FILE
+        writer.option("maxRecordsPerFile", limit).parquet(attempt.path, "append")
+        made = [attempt, *attempt.partition_folders()]
+        written = {Folder.named(own.path.removeprefix((self._root / "").path)): own for own in made}
+        self._own |= {folder: (written[folder], 0) for folder in self._with_rows(written)}
+        return list(written)
+
+    def finish(self, label: str, folders: Sequence[Folder] = ()) -> None:
+        """Make a staged write count. Without its ``folders``, it has to be the only attempt under its label."""
+        patterns = f"{_batch(label)}/attempt=*", f"{_batch(label)}/attempt=*/*=*"
+        folders = folders or [Folder.named(name) for pattern in patterns for name in self._root.find(pattern)]
+        (self._finished / folders[0].name).write_text(folders[0].name)
+        if self._known is not None:
+            self._known.update(folders)
+        for listener in self.listeners.values():
+            listener([folders[0]] if folders[0].revision else self._with_rows(folders))
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only of the given ones."""
-        folders = self.partitions()
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        return self._read_folders([folders[name] for name in sorted(wanted)])
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add the rows unless a write with this label has been made before."""
+        if not self.has(label):
+            self.finish(label, self.stage(rows, label))
 
     def replace(
-        self, rows: DataFrame, label: str, partitions: Iterable[str] = (), expected_rows: int | None = None
+        self,
+        rows: DataFrame,
+        label: str,
+        partitions: Iterable[str] = (),
+        *,
+        absorbed: Sequence[Folder] = (),
+        expected_rows: int | None = None,
     ) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty any others named in ``partitions``.
+        """Replace the partitions that ``rows`` fall in, empty any others named, and drop the ``absorbed`` appends.
 
         With ``expected_rows``, readers only switch to the new files if these hold that many rows.
         """
-        number = self.revision() + 1
-        home = f"data/{quote(label, safe='')}"
-        # Revisions are only searched, newest first, for a label that has been attempted before.
-        taken = (self._contents(earlier)["label"] for earlier in range(number - 1, 0, -1))
-        if (self._root / home).exists() and label in taken:
-            log.info("%s already has %s", self.path, label)
+        if self.has(label):
             return
-        attempt = (self._root / home).new_folder("attempt")
-        located = rows.withColumn(self.partition_by, self._partition_value)
-        _writer(located, self.partition_by, self._sort_by).mode("append").parquet(attempt.path)
-        written = {unquote(folder.name.partition("=")[2]): folder for folder in attempt.partition_folders()}
-        if expected_rows is not None:
-            found = self._read_folders([folder.path for folder in written.values()]).count()
-            if found != expected_rows:
-                raise RuntimeError(f"{attempt.path} holds {found} rows instead of {expected_rows}")
-
-        emptied = set(partitions)
-        before = self._contents(number - 1)["folders"]
-        folders = {name: folder for name, folder in before.items() if name not in emptied}
-        folders |= {name: f"{home}/{attempt.name}/{folder.name}" for name, folder in written.items()}
-        self._revision_file(number).write_text(json.dumps({"label": label, "folders": folders}))
-        log.info("Revision %d of %s rewrote %d of %d partitions", number, self.path, len(written), len(folders))
-        self._last_used |= dict.fromkeys(written.values(), number)
-        self._remove_own_leftovers()
+        listing, current = set(self._listing()), set(self.folders())
+        folders = self.stage(rows, label, 1 + max((folder.revision for folder in listing), default=0))
+        if expected_rows is not None and (found := self.read_folders(self._with_rows(folders)).count()) != expected_rows:
+            raise RuntimeError(f"{self.path_of(folders[0])} holds {found} rows instead of {expected_rows}")
+        for value in set(partitions) - {folder.partition for folder in folders}:
+            folders.append(Folder.named(f"{folders[0].name}/_emptied={value}"))
+            (self._root / folders[-1].name).make_folder()
+        if gone := [folder.name for folder in (*(listing - current), *absorbed) if not folder.revision]:
+            (self._root / folders[0].name / "_absorbed").write_text("\n".join(gone))
+        self.finish(label, folders)
+        self._free_own_folders()
 
     def upsert(self, changes: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions that ``changes`` touch, as ``combine`` of stored and changed rows."""
         with cached(changes):
-            if touched := self.count_by_partition(changes):
-                self.replace(combine(self.read(touched).unionByName(changes)), label, touched)
-
-    def unused_folders(self) -> list[str]:
-        """Partition folders that have been replaced, for their owner to remove once no reader needs them."""
-        current = set(self.partitions().values())
-        revisions = (self._contents(number) for number in range(1, self._revision))
-        ever = {self._root / folder for revision in revisions for folder in revision["folders"].values()}
-        return sorted(folder.path for folder in ever if folder.path not in current and folder.exists())
-
-    def _revision_file(self, number: int) -> Location:
-        return self._root / "_revisions" / f"{number:010d}"
-
-    def _contents(self, number: int) -> dict:
-        return json.loads(self._revision_file(number).read_text()) if number else {"folders": {}}
-
-    def _read_folders(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
-
-    def _remove_own_leftovers(self) -> None:
-        current = set(self.partitions().values())
-        for folder, last_used in list(self._last_used.items()):
-            if folder.path in current:
-                self._last_used[folder] = self._revision
-            elif self._revision - last_used > self._keep_revisions:
-                folder.remove()
-                del self._last_used[folder]
+            if any((touched := self.count_by_partition(changes)).values()):
+                stored = self.read(touched if self.partition else None)
+                self.replace(combine(stored.unionByName(changes)), label, touched)
+
+    def _free_own_folders(self) -> None:
+        for folder in (self._own.keys() & self._listing()) - set(self.folders()):
+            own, age = self._own.pop(folder)
+            if age < self.keep_revisions:
+                self._own[folder] = own, age + 1
+            else:
+                own.remove()
+                (self._known or set()).discard(folder)

@@ -1,14 +1,19 @@
 """Message topics: on Kafka, or in a Parquet folder with the same envelope."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.conditions import from_offsets
 from tickloom.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, PRICE_TOPIC
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.datasets import no_rows, stream_parquet
+from tickloom.sources.files import Location
 
 MESSAGES_PER_TASK = 250_000
 
@@ -47,16 +52,33 @@ class KafkaTopic:
         messages = self.spark.readStream.load(format="kafka", **self.reader_options(start))
         return messages.toDF(*ENVELOPE_COLUMNS)
 
-    def publish(self, messages: DataFrame, label: str) -> None:
-        """Send ``key`` and ``value`` at least once. The label goes along as a header to identify resends."""
+    def stream_new(self, checkpoint: str) -> DataFrame:
+        """Follow the messages that come after the first start of the job with this checkpoint."""
+        return self.stream("latest")
+
+    def used_partitions(self) -> set[int]:
+        """None has to be named: Kafka shares every batch among all partitions that have unread messages."""
+        return set()
+
+    def publish(self, messages: DataFrame, label: str, ordered: bool = True) -> None:
+        """Send ``key`` and ``value`` at least once. The label goes along as a header to identify resends.
+
+        A broker orders only what one producer sends, so each key's ``ordered`` messages leave from one task.
+        """
         header = F.struct(F.lit("batch").alias("key"), F.lit(label.encode()).alias("value"))
+        if ordered:
+            numbered = messages.withColumn("row", F.monotonically_increasing_id())
+            messages = numbered.repartition("key").sortWithinPartitions("row")
         records = messages.select("key", "value", F.array(header).alias("headers"))
         records.write.save(format="kafka", mode="append", **self.writer_options())
 
 
-@dataclass(frozen=True)
+@dataclass
 class FolderTopic:
-    """A topic kept as Parquet files, for archived message logs and for running without a broker."""
+    """A topic kept as Parquet files, for archived message logs and for running without a broker.
+
+    It has one publisher. Each batch is a numbered subfolder, with a note of its label and of the offsets after it.
+    """
 
     spark: SparkSession
     path: str
@@ -64,34 +86,87 @@ class FolderTopic:
     partitions: int = 8
     files_per_batch: int | None = None
 
-    @property
-    def _log(self) -> AppendTable:
-        return AppendTable(self.spark, self.path, ENVELOPE_SCHEMA)
+    def __post_init__(self) -> None:
+        self._root = Location(self.spark, self.path)
+        self._batches: int | None = None
 
     def read(self) -> DataFrame:
-        return self._log.read().where(F.col("topic") == self.name)
+        if not self._root.exists():
+            return no_rows(self.spark, ENVELOPE_SCHEMA)
+        log = self.spark.read.schema(ENVELOPE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return log.where(F.col("topic") == self.name)
 
-    def stream(self, start: Start = "earliest") -> DataFrame:
-        """Follow the folder. Files have no latest position, so a new job reads them all either way."""
-        return self._log.stream(self.files_per_batch).where(F.col("topic") == self.name)
+    def stream(self) -> DataFrame:
+        log = stream_parquet(self.spark, self.path, ENVELOPE_SCHEMA, self.files_per_batch, nested=True)
+        return log.where(F.col("topic") == self.name)
 
-    def publish(self, messages: DataFrame, label: str) -> None:
-        """Add ``key`` and ``value`` once per label.
+    def stream_new(self, checkpoint: str) -> DataFrame:
+        """Follow the messages that come after the first start of the job with this checkpoint.
 
-        Equal keys share a partition. Offsets rise but have gaps, as each task numbers its own messages. Every
-        call reads the folder's offsets to continue after them, so a topic that runs for months belongs on Kafka.
+        The scan is given the offsets to start from, so it reads no more of the earlier files than their footers.
+        """
+        start = Location(self.spark, checkpoint) / "starting-offsets"
+        if not start.exists():
+            start.write_text(json.dumps(list(self.end_offsets().items())))
+        return self.stream().where(from_offsets(dict(json.loads(start.read_text()))))
+
+    def _batch(self, number: int) -> Location:
+        return self._root / f"batch={number:010d}"
+
+    def _last_note(self) -> dict | None:
+        if self._batches is None:
+            self._batches = max((int(name.partition("=")[2]) for name in self._root.find("batch=*")), default=0)
+        while self._batch(self._batches + 1).exists():
+            self._batches += 1
+        return json.loads((self._batch(self._batches) / "_note").read_text()) if self._batches else None
+
+    def end_offsets(self) -> dict[int, int]:
+        """The next offset of each partition that has messages. Only a log that came from elsewhere is scanned."""
+        if note := self._last_note():
+            return dict(note["ends"])
+        if not self._root.exists() or not (self._root.is_file() or self._root.find("[!_]*")):
+            return {}
+        return dict(self.read().groupBy("partition").agg(F.max("offset") + 1).collect())
+
+    def used_partitions(self) -> set[int]:
+        return set(self.end_offsets())
+
+    def publish(self, messages: DataFrame, label: str, ordered: bool = True) -> None:
+        """Add ``key`` and ``value`` in the order of their rows, which costs nothing here, unless the label is the last one.
+
+        Equal keys share a partition, whose offsets continue without gaps. The rows are read twice, and have to come
+        in the same tasks both times, as files and cached rows do: first each task's keys are counted, then it numbers
+        its messages from where the tasks before it end. So no message is shuffled, however busy its key is.
         """
-        end = self.read().agg(F.coalesce(F.max("offset") + 1, F.lit(0))).first()[0]
-        enveloped = messages.select(
+        if (self._last_note() or {}).get("label") == label:
+            return
+        partition = F.pmod(F.hash("key"), F.lit(self.partitions))
+        placed = messages.withColumns({"partition": partition, "task": F.spark_partition_id()})
+        counts = placed.groupBy("task", "partition").count().toArrow().to_pandas().sort_values(["task", "partition"])
+        if counts.empty:
+            return
+        ends = self.end_offsets()
+        topic_end = counts.groupby("partition")["count"].cumsum() + [ends.get(number, 0) for number in counts.partition]
+        # Spark numbers a task's rows from its number times 2 ** 33.
+        task_end = counts.groupby("task")["count"].cumsum() + (counts.task.to_numpy(np.int64) << 33)
+        shifts = pa.table({"task": counts.task, "partition": counts.partition, "shift": topic_end - task_end})
+        row = F.monotonically_increasing_id()
+        numbered = placed.withColumn("row", row).sortWithinPartitions("partition", "row").withColumn("row", row)
+        enveloped = numbered.join(self.spark.createDataFrame(shifts), ["task", "partition"]).select(
             "key",
             "value",
             F.lit(self.name).alias("topic"),
-            F.pmod(F.hash("key"), F.lit(self.partitions)).alias("partition"),
-            (F.monotonically_increasing_id() + end).alias("offset"),
+            "partition",
+            (F.col("row") + F.col("shift")).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestamptype"),
         )
-        self._log.append(enveloped, label)
+        ends |= dict(zip(counts.partition.tolist(), topic_end.tolist()))
+        # Followers list files, so a batch stays hidden until one rename of its folder shows all of it.
+        draft = self._root.new_folder("_draft")
+        enveloped.write.parquet(draft.path, "append")
+        (draft / "_note").write_text(json.dumps({"label": label, "ends": list(ends.items())}))
+        draft.move_to(self._batch(self._batches + 1))
 
 
 Topic = KafkaTopic | FolderTopic

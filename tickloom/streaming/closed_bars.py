@@ -1,43 +1,54 @@
 """A feed of finished minute bars, for subscribers that cannot take revisions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.bars import candlesticks, summarize
-from tickloom.operators.trades import message_trades
-from tickloom.schemas import AMOUNT, TOTAL
-from tickloom.sources.tables import AppendTable
-from tickloom.streaming.runner import Schedule
-from tickloom.streaming.totals import MAX_DELAY, is_late
+from tickloom.functions.clock import MINUTE, floor_to
+from tickloom.operators.bars import merge_bars, time_bars
+from tickloom.operators.rows import spread
+from tickloom.operators.trades import MESSAGE_TRADE_SCHEMA, message_trades
+from tickloom.sources.scratch import cached
+from tickloom.sources.tables import Table
+from tickloom.streaming.runner import LiveJob
+from tickloom.streaming.totals import CANDLESTICKS, MAX_DELAY, MINUTE_BAR_SCHEMA, is_late
 
 
-class ClosedBars:
+def _is_closed(start_ms: Column, bars: DataFrame) -> Column:
+    """Whether a minute ended ``MAX_DELAY`` or more before the newest trade of these bars."""
+    newest = bars.agg(F.max("closing.time_ms")).first()[0]
+    return F.lit(False) if newest is None else start_ms + MINUTE <= newest - MAX_DELAY
+
+
+class ClosedBars(LiveJob):
     """Appends each minute bar once, when the watermark has passed its end.
 
-    A bar that has been emitted is final, so a trade read after that is left out of it. Use
+    Every valid trade is in a closed bar, in one of the ``open_bars``, or in ``omitted`` with its reason: ``late``,
+    ``dated_ahead`` of its message, which would move the watermark past all real trades, or ``bar_closed``. Spark's own
+    watermark would drop the last kind without a trace, so this one is read from the open bars. Use
     :class:`~tickloom.streaming.totals.MinuteBars` where completeness matters more than finality.
     """
 
+    query = CANDLESTICKS
+
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            f"symbol string, bar_start timestamp, open {AMOUNT}, high {AMOUNT}, low {AMOUNT}, close {AMOUNT}, "
-            f"volume {TOTAL}, trades bigint, vwap double"
+        self.table = Table(spark, f"{path}/bars", MINUTE_BAR_SCHEMA)
+        self.open_bars = Table(spark, f"{path}/open_bars", MINUTE_BAR_SCHEMA)
+        self.omitted = Table(spark, f"{path}/omitted", f"{MESSAGE_TRADE_SCHEMA}, reason string")
+
+    def process(self, messages: DataFrame, label: str) -> None:
+        # The open bars are written last: once they have moved on, the rest could not be worked out again.
+        if self.open_bars.has(label):
+            return
+        standing = self.open_bars.read()
+        reason = (
+            F.when(is_late(), "late")
+            .when(F.timestamp_millis(F.col("time_ms") - MAX_DELAY) > F.col("sent_at"), "dated_ahead")
+            .when(_is_closed(floor_to("time_ms", MINUTE), standing), "bar_closed")
         )
-        self.bars = AppendTable(spark, f"{path}/bars", schema)
-
-    def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
-        # One trade dated far ahead of its message would move the watermark past all real ones.
-        from_the_future = F.timestamp_millis(F.col("time_ms") - MAX_DELAY) > F.col("sent_at")
-        trades = (
-            message_trades(messages)
-            .where(~is_late() & ~from_the_future)
-            .withColumn("trade_time", F.timestamp_millis("time_ms"))
-            .withWatermark("trade_time", f"{MAX_DELAY} milliseconds")
-        )
-        bars = summarize(trades, "symbol", F.window("trade_time", "1 minute"), tie_breakers=("partition", "offset"))
-        closed = candlesticks(bars.withColumn("start_ms", F.unix_millis("window.start")))
-        return schedule.writer(closed).start(self.bars.path, "parquet")
-
-    def result(self) -> DataFrame:
-        return self.bars.read()
+        with cached(message_trades(spread(messages)).withColumn("reason", reason)) as trades:
+            self.omitted.append(trades.where(F.col("reason").isNotNull()).hint("rebalance"), label)
+            fresh = time_bars(trades.where(F.col("reason").isNull()), MINUTE, tie_breakers=("partition", "offset"))
+            with cached(merge_bars(standing.unionByName(fresh), "symbol", "start_ms")) as bars:
+                closed = _is_closed(F.col("start_ms"), bars)
+                self.table.append(bars.where(closed).hint("rebalance"), label)
+                self.open_bars.replace(bars.where(~closed).hint("rebalance"), label)

@@ -1,49 +1,89 @@
-"""The saved dashboard, kept current from the trade table's new files alone."""
+"""Chart data that is kept current without reading a trade twice."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.clock import DAY, HOUR, floor_to, utc_date
-from tickloom.operators.bars import bar_schema, merge_bars, time_bars, with_prices
-from tickloom.operators.charts import price_board
+from tickloom.operators.bars import bar_schema, merge_bars, time_bars
 from tickloom.operators.rows import spread
-from tickloom.operators.trades import valid_trades
-from tickloom.sources.tables import RevisedTable
-from tickloom.streaming.runner import BatchJob
+from tickloom.operators.trades import message_trades, valid_trades
+from tickloom.sources.catalog import Namespace
+from tickloom.sources.scratch import cached
+from tickloom.sources.tables import Table
+from tickloom.streaming.runner import BatchJob, LiveJob
+
+# The points of the saved dashboard: three tiles per symbol, three hourly series and three daily ones.
+SAVED_CHARTS = f"""
+    WITH hours AS (SELECT * FROM {{rows}}),
+    days AS (
+        SELECT symbol, start_ms - pmod(start_ms, {DAY}) AS day_ms, max(closing) AS closing, max(high) AS high,
+               min(low) AS low, sum(volume) AS volume, sum(trades) AS trades
+        FROM hours
+        GROUP BY ALL
+    ),
+    aged_days AS (
+        SELECT *, row_number() OVER newest_first AS age, lead(closing.price) OVER newest_first AS previous_close
+        FROM days
+        WINDOW newest_first AS (PARTITION BY symbol ORDER BY day_ms DESC)
+    ),
+    points AS (
+        SELECT symbol, stack(3,
+            'hourly_close', start_ms, double(closing.price),
+            'hourly_vwap', start_ms, least(greatest(turnover / double(volume), double(low)), double(high)),
+            'hourly_volume', start_ms, double(volume)
+        ) AS (chart, time_ms, value)
+        FROM hours
+        UNION ALL
+        SELECT symbol, stack(6,
+            'daily_high', day_ms, double(high),
+            'daily_low', day_ms, double(low),
+            'daily_trades', day_ms, double(trades),
+            'latest_price', closing.time_ms, if(age = 1, double(closing.price), NULL),
+            'day_volume', closing.time_ms, if(age = 1, double(volume), NULL),
+            'day_change_pct', closing.time_ms,
+                if(age = 1, 100 * double(closing.price - previous_close) / double(previous_close), NULL)
+        ) AS (chart, time_ms, value)
+        FROM aged_days
+    )
+    SELECT chart, symbol, timestamp_millis(time_ms) AS point_time, value FROM points WHERE value IS NOT NULL
+"""
+
+PRICE_AND_VOLUME = "SELECT symbol, timestamp_millis(start_ms) AS period_start, closing.price AS price, volume FROM {rows}"
 
-# The dashboard's charts, and the column of the price board or of the bars that each one plots.
-TILES = {"latest_price": "last_price", "day_change_pct": "change_pct", "day_volume": "day_volume"}
-HOURLY_CHARTS = {"hourly_close": "close", "hourly_vwap": "vwap", "hourly_volume": "volume"}
-DAILY_CHARTS = {"daily_high": "high", "daily_low": "low", "daily_trades": "trades"}
 
+def _bar_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, f"symbol string, start_ms bigint, {bar_schema()}", ("trade_date", utc_date("start_ms")))
 
-def _points(rows: DataFrame, time: Column, charts: dict[str, str]) -> DataFrame:
-    values = (F.col(column).cast("double").alias(chart) for chart, column in charts.items())
-    wide = rows.select("symbol", time.alias("point_time"), *values)
-    return wide.unpivot(["symbol", "point_time"], list(charts), "chart", "value").dropna(subset="value")
 
+def _merged(bars: DataFrame) -> DataFrame:
+    return merge_bars(bars, "symbol", "start_ms")
 
-class Dashboard(BatchJob):
-    """Follows the trade table into hourly bars, from which every chart is drawn without reading a trade."""
+
+class Dashboard(LiveJob):
+    """Follows the trade table into hourly bars, from which every saved chart is drawn."""
+
+    query = SAVED_CHARTS
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"symbol string, start_ms bigint, {bar_schema()}"
-        self.bars = RevisedTable(spark, f"{path}/hourly_bars", schema, ("trade_date", utc_date("start_ms")))
+        self.table = _bar_table(spark, f"{path}/hourly_bars")
 
     def process(self, records: DataFrame, label: str) -> None:
-        bars = time_bars(valid_trades(spread(records)), HOUR)
-        self.bars.upsert(bars, label, lambda both: merge_bars(both, "symbol", "start_ms"))
-
-    def result(self) -> DataFrame:
-        """The points of all charts: ``chart``, ``symbol``, ``point_time`` and ``value``."""
-        hourly = self.bars.read()
-        daily = merge_bars(hourly, "symbol", floor_to("start_ms", DAY).alias("start_ms"))
-        start = F.timestamp_millis("start_ms")
-        charts = [
-            _points(price_board(daily), F.col("last_time"), TILES),
-            _points(with_prices(hourly), start, HOURLY_CHARTS),
-            _points(daily, start, DAILY_CHARTS),
-        ]
-        return reduce(DataFrame.unionByName, charts).select("chart", "symbol", "point_time", "value")
+        self.table.upsert(time_bars(valid_trades(spread(records)), HOUR), label, _merged)
+
+
+class ChartTables(BatchJob):
+    """Follows the topic into each symbol's last price and volume per hour and per UTC day, for a BI tool.
+
+    A batch rewrites only the days that its trades fall on, however late they are.
+    """
+
+    NAMES = ("chart_hourly", "chart_daily")
+
+    def __init__(self, namespace: Namespace, path: str):
+        self.hourly, self.daily = tables = [_bar_table(namespace.spark, f"{path}/{name}") for name in self.NAMES]
+        for name, table in zip(self.NAMES, tables):
+            namespace.serve(name, table, PRICE_AND_VOLUME)
+
+    def process(self, messages: DataFrame, label: str) -> None:
+        with cached(time_bars(message_trades(spread(messages)), HOUR)) as hours:
+            self.daily.upsert(hours.withColumn("start_ms", floor_to("start_ms", DAY)), label, _merged)
+            self.hourly.upsert(hours, label, _merged)

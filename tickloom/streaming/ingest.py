@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.messages import decode_messages, good_records, rejected_messages, without_good_bytes
 from tickloom.operators.rows import spread
+from tickloom.sources.delta import DeltaTable
 from tickloom.sources.scratch import cached
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.tables import Table
 from tickloom.sources.topics import MESSAGES_PER_TASK
 from tickloom.streaming.runner import BatchJob
 
@@ -35,8 +36,8 @@ class Ingest(BatchJob):
     ``shape`` turns the decoded records into the table's rows.
     """
 
-    table: AppendTable
-    quarantine: AppendTable | None
+    table: Table | DeltaTable
+    quarantine: Table | None
     extra_fields: Sequence[str] = ()
     shape: Callable[[DataFrame], DataFrame] = fields_only
 

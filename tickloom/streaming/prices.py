@@ -10,16 +10,11 @@ from tickloom.operators.topic_health import OFFSETS_PER_STRETCH
 from tickloom.operators.trades import message_trades
 from tickloom.schemas import AMOUNT
 from tickloom.sources.scratch import cached
-from tickloom.sources.tables import AppendTable, RevisedTable
-from tickloom.streaming.runner import BatchJob, Schedule
+from tickloom.sources.tables import Table
+from tickloom.streaming.runner import LiveJob, Schedule
 
 
-def _table_of_symbols(spark: SparkSession, path: str, schema: str) -> RevisedTable:
-    """A table with few rows per symbol. Nearly every batch touches all of it, so it is one partition."""
-    return RevisedTable(spark, path, schema, ("symbols", F.lit("all")))
-
-
-class LatestPrices:
+class LatestPrices(LiveJob):
     """One row per symbol with its latest trade and its number of trades.
 
     Spark's state store holds the running figures, and each batch upserts the symbols that changed.
@@ -30,7 +25,7 @@ class LatestPrices:
             f"symbol string, trade_time timestamp, price {AMOUNT}, volume {AMOUNT}, "
             "partition int, offset bigint, trades bigint"
         )
-        self.prices = _table_of_symbols(spark, f"{path}/prices", schema)
+        self.table = Table(spark, f"{path}/prices", schema)
 
     @staticmethod
     def _most_advanced(rows: DataFrame) -> DataFrame:
@@ -45,15 +40,13 @@ class LatestPrices:
             .agg(F.max(trade).alias("latest"), F.count("*").alias("trades"))
             .select("symbol", "latest.*", "trades")
         )
-        return schedule.start(
-            changed, lambda batch, label: self.prices.upsert(batch, label, self._most_advanced), "update"
-        )
+        return schedule.start(changed, self.process, "update")
 
-    def result(self) -> DataFrame:
-        return self.prices.read()
+    def process(self, changed: DataFrame, label: str) -> None:
+        self.table.upsert(changed, label, self._most_advanced)
 
 
-class PriceJumps(BatchJob):
+class PriceJumps(LiveJob):
     """An alert for each trade priced at least ``percent`` away from its symbol's previous one in the partition.
 
     Each partition must arrive in offset order. The last price of every symbol and partition is kept in a
@@ -65,8 +58,8 @@ class PriceJumps(BatchJob):
     def __init__(self, spark: SparkSession, path: str, percent: int = 2):
         trade_schema = f"partition int, offset bigint, symbol string, trade_time timestamp, price {AMOUNT}"
         alert_schema = f"{trade_schema}, previous_offset bigint, previous_price {AMOUNT}"
-        self.last_prices = _table_of_symbols(spark, f"{path}/last_prices", trade_schema)
-        self.alerts = AppendTable(spark, f"{path}/alerts", alert_schema)
+        self.last_prices = Table(spark, f"{path}/last_prices", trade_schema)
+        self.table = Table(spark, f"{path}/alerts", alert_schema)
         self.percent = percent
 
     def process(self, messages: DataFrame, label: str) -> None:
@@ -75,7 +68,7 @@ class PriceJumps(BatchJob):
         )
         # The alerts go first: once the last prices have moved on, they could not be worked out again.
         with cached(arrived.unionByName(self.last_prices.read())) as trades:
-            self.alerts.append(self._jumps(trades).hint("rebalance"), label)
+            self.table.append(self._jumps(trades).hint("rebalance"), label)
             last = trades.groupBy(*self._KEYS).agg(F.max(F.struct("offset", "trade_time", "price")).alias("last"))
             self.last_prices.replace(last.select(*self._KEYS, "last.*"), label)
 
@@ -87,6 +80,3 @@ class PriceJumps(BatchJob):
             .where(F.abs(F.col("price") - before) * 100 >= before * self.percent)
             .select(*trades.columns, F.col("previous.offset").alias("previous_offset"), before.alias("previous_price"))
         )
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.frames import fail_fast_account, frame_trades, parse_frames, rejected_frames
 from tickloom.operators.messages import encode_messages
-from tickloom.operators.rows import spread
+from tickloom.operators.rows import task_count
 from tickloom.schemas import DEFAULT_SYMBOLS
 from tickloom.sources.scratch import cached
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic
 from tickloom.streaming.runner import BatchJob
 
@@ -29,7 +29,15 @@ class OnBadInput(StrEnum):
     FAIL = "fail"
 
 
-def quarantine_frames(parsed: DataFrame, quarantine: AppendTable, label: str, strict: bool = False) -> None:
+def in_arrival_order(frames: DataFrame) -> DataFrame:
+    """Sort frames across tasks by the time they were received, and then by their id or their place in their file."""
+    order = [name for name in ("received_at", "frame_id", "source_file", "split_start") if name in frames.columns]
+    numbered = frames.withColumn("line", F.monotonically_increasing_id())
+    ranges = numbered.repartitionByRange(max(task_count(frames), 1), *order, "line")
+    return ranges.sortWithinPartitions(*order, "line").drop("line")
+
+
+def quarantine_frames(parsed: DataFrame, quarantine: Table, label: str, strict: bool = False) -> None:
     """Keep the bad frames with their payload and reasons. If ``strict``, any of them then fails the job."""
     rejected = rejected_frames(parsed)
     quarantine.append(rejected.hint("rebalance"), label)
@@ -43,22 +51,21 @@ def quarantine_frames(parsed: DataFrame, quarantine: AppendTable, label: str, st
 class Publisher(BatchJob):
     """Publishes the trades of ``symbols``, or of every symbol if that is None.
 
-    When frames are abandoned at their first bad element, ``accounts`` records what each one sent and lost.
-    With ``keep_order``, the trades of one input split are sent in their order, by one task. Without it, a small
-    batch is shared among idle cores, which suits frames whose order means nothing.
+    A batch's trades are sent in the order in which they arrived. When frames are abandoned at their first bad
+    element, ``accounts`` records what each one sent and lost.
     """
 
     topic: Topic
-    quarantine: AppendTable
-    accounts: AppendTable
+    quarantine: Table
+    accounts: Table
     symbols: Sequence[str] | None = DEFAULT_SYMBOLS
     on_bad_input: OnBadInput = OnBadInput.SKIP_ELEMENT
-    keep_order: bool = True
 
     def process(self, frames: DataFrame, label: str) -> None:
         abandon = self.on_bad_input == OnBadInput.ABANDON_FRAME
-        with cached(parse_frames(frames if self.keep_order else spread(frames))) as parsed:
+        with cached(parse_frames(in_arrival_order(frames))) as parsed:
             quarantine_frames(parsed, self.quarantine, label, strict=self.on_bad_input == OnBadInput.FAIL)
-            self.topic.publish(encode_messages(frame_trades(parsed, self.symbols, abandon)), label)
+            with cached(encode_messages(frame_trades(parsed, self.symbols, abandon))) as messages:
+                self.topic.publish(messages, label)
             if abandon:
                 self.accounts.append(fail_fast_account(parsed), label)

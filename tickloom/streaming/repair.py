@@ -7,38 +7,57 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import json_text
 from tickloom.operators.messages import decode_messages, good_records
-from tickloom.operators.rows import with_json
+from tickloom.operators.rows import compute_once
 from tickloom.schemas import ENVELOPE_COLUMNS, NULL_TEXT, TRADE_COLUMNS
+from tickloom.sources.scratch import cached
+from tickloom.sources.tables import Table
 from tickloom.streaming.ingest import Ingest
 from tickloom.streaming.runner import BatchJob
 
 
-def _with_usual_keys(text: Column) -> Column:
-    """Lower the case of the five keys, and offer conditions of ``None`` that the message's own override."""
-    for key in TRADE_COLUMNS:
-        text = F.regexp_replace(text, rf'(?i)"{key}"(?=\s*:)', f'"{key}"')
-    return F.regexp_replace(text, r"\A\s*\{", f'{{"trade_conditions":"{NULL_TEXT}",')
-
-
 def mend_messages(rejected: DataFrame) -> DataFrame:
     """The messages with their values rewritten, for the decoder to try again.
 
-    A value is taken out of an array or out of a JSON string, its keys get their usual case, and absent conditions
-    become ``None``. A symbol, price, time or volume is never made up.
+    A value is taken out of an array or out of a JSON string, and absent conditions become ``None``. A key in another
+    case stands in only where the exact key is absent; if several do and disagree, the message is left out. A symbol,
+    price, time or volume is never made up.
     """
-    text = json_text.utf8_text(F.col("value"))
-    in_array = F.regexp_extract(text, r"(?s)\A\s*\[(.*)\]\s*\z", 1)
-    unpacked = F.coalesce(json_text.string_value(F.col("document")), F.nullif(in_array, F.lit("")), text)
-    mended = with_json(rejected, "document", text).withColumn("value", _with_usual_keys(unpacked).cast("binary"))
-    return mended.select(*ENVELOPE_COLUMNS)
+    text, entries = json_text.utf8_text(F.col("value")), F.col("entries")
+    in_array = F.nullif(F.regexp_extract(text, r"(?s)\A\s*\[(.*)\]\s*\z", 1), F.lit(""))
+    in_string = json_text.string_value(json_text.document_of(json_text.parse_document(text)))
+
+    def stands_in(entry: Column) -> Column:
+        return F.lower(entry.key).isin(*TRADE_COLUMNS) & ~F.array_contains(entries.key, F.lower(entry.key))
+
+    def disputed(entry: Column) -> Column:
+        def disagrees(other: Column) -> Column:
+            return (F.lower(other.key) == F.lower(entry.key)) & ~other.value.eqNullSafe(entry.value)
+
+        return stands_in(entry) & F.exists(entries, disagrees)
+
+    def member(entry: Column) -> Column:
+        key = F.when(stands_in(entry), F.lower(entry.key)).otherwise(entry.key)
+        return F.concat_ws(":", json_text.json_string(key), json_text.json_string(entry.value))
+
+    # Of a repeated key the last value counts, so the message's own conditions override these.
+    members = F.concat_ws(",", F.lit(f'"trade_conditions":"{NULL_TEXT}"'), F.transform(entries, member))
+    parsed = compute_once(rejected, unpacked=F.coalesce(in_string, in_array, text))
+    parsed = compute_once(parsed, entries=json_text.text_entries(F.col("unpacked"))).where(~F.exists(entries, disputed))
+    return parsed.withColumn("value", F.format_string("{%s}", members).cast("binary")).select(*ENVELOPE_COLUMNS)
 
 
 @dataclass(frozen=True)
 class Repair(BatchJob):
-    """Follows an ingest's quarantine, and appends what can be mended to its table. The quarantine keeps everything."""
+    """Follows an ingest's quarantine, and appends what can be mended to its table. The quarantine keeps everything.
+
+    ``mended`` keeps those messages as they should have been, so that audits and rebuilds count them to the topic.
+    """
 
     ingest: Ingest
+    mended: Table
 
     def process(self, rejected: DataFrame, label: str) -> None:
-        records = good_records(decode_messages(mend_messages(rejected), self.ingest.extra_fields))
-        self.ingest.table.append(self.ingest.shape(records), label)
+        decoded = decode_messages(mend_messages(rejected), self.ingest.extra_fields)
+        with cached(decoded.where(F.col("reason").isNull())) as good:
+            self.ingest.table.append(self.ingest.shape(good_records(good)), label)
+            self.mended.append(good.select(*ENVELOPE_COLUMNS), label)

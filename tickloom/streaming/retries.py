@@ -4,42 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, floor_to
+from tickloom.functions.conditions import any_of
 from tickloom.operators.messages import decode_messages
 from tickloom.operators.rows import spread
 from tickloom.schemas import TRADE_COLUMNS, TRADE_SCHEMA
 from tickloom.sources.scratch import cached
-from tickloom.sources.tables import AppendTable
-from tickloom.streaming.runner import BatchJob
+from tickloom.sources.tables import Table
+from tickloom.streaming.runner import LiveJob
 
 
-class IngestWithoutRetries(BatchJob):
+class IngestWithoutRetries(LiveJob):
     """Appends one row per set of good messages with the same partition, envelope time and value bytes.
 
-    The table is its own memory: a batch is checked against the stored periods of its envelope times. So a copy
-    is recognised however late it comes, no first copy is lost to a watermark, and no state grows.
+    The table is its own memory: a batch is checked against the stored rows within its own span of envelope times in
+    each period. So a copy is recognised however late it comes, no first copy is lost to a watermark, no state grows,
+    and a batch late in a period reads no more rows than an early one.
     """
 
+    query = f"SELECT `partition`, timestamp_micros(sent_us) AS sent_at, {', '.join(TRADE_COLUMNS)} FROM {{rows}}"
+
     def __init__(self, spark: SparkSession, path: str, period: int = HOUR):
-        schema = f"partition int, sent_at timestamp, {TRADE_SCHEMA}, value_digest binary, period bigint"
-        self.table = AppendTable(spark, f"{path}/trades", schema, partition_by="period")
-        self.period = period
+        # Envelope times are stored as numbers, as a scan cannot skip by timestamps in Spark's default encoding.
+        schema = f"partition int, sent_us bigint, {TRADE_SCHEMA}, value_digest binary"
+        partition = ("period", floor_to("sent_us", period * 1000))
+        self.table = Table(spark, f"{path}/trades", schema, partition, sort_by=["sent_us"])
 
     def process(self, messages: DataFrame, label: str) -> None:
-        records = (
-            decode_messages(spread(messages))
-            .where(F.col("reason").isNull())
-            .select(
-                "partition",
-                F.col("timestamp").alias("sent_at"),
-                "trade.*",
-                F.unhex(F.sha2("value", 256)).alias("value_digest"),
-                floor_to(F.unix_millis("timestamp"), self.period).alias("period"),
-            )
-        )
+        good = decode_messages(spread(messages)).where(F.col("reason").isNull())
+        digest = F.unhex(F.sha2("value", 256)).alias("value_digest")
+        records = good.select("partition", F.unix_micros("timestamp").alias("sent_us"), "trade.*", digest)
         with cached(records.distinct()) as arrived:
-            stored = self.table.read_partitions(row.period for row in arrived.select("period").distinct().collect())
-            first_copies = arrived.join(stored.hint("merge"), ["partition", "sent_at", "value_digest"], "left_anti")
+            spans = arrived.groupBy(self.table.partition[1]).agg(F.min("sent_us"), F.max("sent_us")).collect()
+            stored = self.table.read(period for period, _, _ in spans)
+            stored = stored.where(any_of([F.col("sent_us").between(first, last) for _, first, last in spans]))
+            first_copies = arrived.join(stored.hint("merge"), ["partition", "sent_us", "value_digest"], "left_anti")
             self.table.append(first_copies, label)
-
-    def result(self) -> DataFrame:
-        return self.table.read().select("partition", "sent_at", *TRADE_COLUMNS)

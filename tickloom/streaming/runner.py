@@ -5,11 +5,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.sources.catalog import ALL_ROWS
+from tickloom.sources.delta import DeltaTable
+from tickloom.sources.tables import Table
+
 _POLL_SECONDS = 0.05
 
 
@@ -60,14 +63,6 @@ def run(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-class LiveJob(Protocol):
-    """A job that keeps a result current. The result can be read while the job runs, also by another process."""
-
-    def start(self, stream: DataFrame, schedule: Schedule, /) -> StreamingQuery: ...
-
-    def result(self) -> DataFrame: ...
-
-
 class BatchJob(ABC):
     """A stream that is handled batch by batch. ``process`` also takes an ordinary DataFrame."""
 
@@ -77,3 +72,20 @@ class BatchJob(ABC):
 
     def start(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
         return schedule.start(stream, self.process)
+
+    def follow(self, source: Table | DeltaTable, schedule: Schedule, limit: int | None = None) -> StreamingQuery:
+        """Process the rows appended to a table, in batches of at most ``limit`` appends."""
+        return schedule.start(source.changes(limit), lambda changes, label: self.process(source.rows_of(changes), label))
+
+
+class LiveJob(BatchJob):
+    """A job that keeps a result current: ``query`` over the ``{rows}`` of its ``table``.
+
+    The query is SQL, so that the catalog can offer the result to readers that have none of this code.
+    """
+
+    table: Table
+    query = ALL_ROWS
+
+    def result(self) -> DataFrame:
+        return self.table.spark.sql(self.query, rows=self.table.read())

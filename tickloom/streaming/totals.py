@@ -13,18 +13,47 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MINUTE, SECOND, floor_to
 from tickloom.functions.values import turnover
-from tickloom.operators.bars import bar_schema, candlesticks, merge_bars, time_bars
+from tickloom.operators.bars import bar_schema, merge_bars, summarize, time_bars
 from tickloom.operators.rows import spread
 from tickloom.operators.sectors import with_sector
-from tickloom.operators.trades import message_trades
+from tickloom.operators.trades import MESSAGE_TRADE_SCHEMA, message_trades
 from tickloom.schemas import AMOUNT, TOTAL
 from tickloom.sources.datasets import SCHEMAS
 from tickloom.sources.scratch import cached
-from tickloom.sources.tables import AppendTable, RevisedTable
-from tickloom.streaming.runner import BatchJob
+from tickloom.sources.tables import Table
+from tickloom.streaming.runner import LiveJob
 from tickloom.upkeep import daily_bar_table, merge_into_daily_bars
 
 MAX_DELAY = 2 * MINUTE
+MINUTE_BAR_SCHEMA = f"symbol string, start_ms bigint, {bar_schema('partition: int, offset: bigint')}"
+
+CANDLESTICKS = """
+    SELECT symbol, timestamp_millis(start_ms) AS bar_start, opening.price AS open, high, low, closing.price AS close,
+           volume, trades, least(greatest(turnover / double(volume), double(low)), double(high)) AS vwap
+    FROM {rows}
+"""
+
+# Bursts are stored cut at the ends of periods. Only those near an end, two per symbol and period, are joined again.
+WHOLE_BURSTS = """
+    WITH pieces AS (
+        SELECT *, pmod(first_ms, {period}) < {silence} OR pmod(last_ms, {period}) >= {period} - {silence} AS near_end
+        FROM {{rows}}
+    ),
+    cut AS (
+        SELECT *, first_ms - lag(last_ms) OVER (PARTITION BY symbol ORDER BY first_ms) > {silence} AS starts_anew
+        FROM pieces
+        WHERE near_end
+    )
+    SELECT symbol, timestamp_millis(first_ms) AS first_trade, timestamp_millis(last_ms) AS last_trade,
+           trades, volume, low, high
+    FROM pieces
+    WHERE NOT near_end
+    UNION ALL
+    SELECT symbol, timestamp_millis(min(first_ms)), timestamp_millis(max(last_ms)),
+           sum(trades), sum(volume), min(low), max(high)
+    FROM (SELECT *, count_if(starts_anew) OVER (PARTITION BY symbol ORDER BY first_ms) AS burst FROM cut)
+    GROUP BY symbol, burst
+"""
 
 
 def is_late() -> Column:
@@ -36,47 +65,45 @@ def _timely_trades(messages: DataFrame) -> DataFrame:
     return message_trades(spread(messages)).where(~is_late())
 
 
-class MinuteBars(BatchJob):
+class MinuteBars(LiveJob):
     """One-minute bars of the timely trades. Late trades are kept in ``late_trades``."""
 
+    query = CANDLESTICKS
+
     def __init__(self, spark: SparkSession, path: str, period: int = HOUR):
-        schema = f"symbol string, start_ms bigint, {bar_schema('partition: int, offset: bigint')}"
-        late_schema = (
-            "partition int, offset bigint, sent_at timestamp, symbol string, trade_conditions string, "
-            f"time_ms bigint, price {AMOUNT}, volume {AMOUNT}"
-        )
-        self.bars = RevisedTable(spark, f"{path}/bars", schema, ("period", floor_to("start_ms", period)))
-        self.late_trades = AppendTable(spark, f"{path}/late_trades", late_schema)
+        self.table = Table(spark, f"{path}/bars", MINUTE_BAR_SCHEMA, ("period", floor_to("start_ms", period)))
+        self.late_trades = Table(spark, f"{path}/late_trades", MESSAGE_TRADE_SCHEMA)
 
     def process(self, messages: DataFrame, label: str) -> None:
         with cached(message_trades(spread(messages))) as trades:
             self.late_trades.append(trades.where(is_late()).hint("rebalance"), label)
             bars = time_bars(trades.where(~is_late()), MINUTE, tie_breakers=("partition", "offset"))
-            self.bars.upsert(bars, label, lambda both: merge_bars(both, "symbol", "start_ms"))
+            self.table.upsert(bars, label, lambda both: merge_bars(both, "symbol", "start_ms"))
 
-    def result(self) -> DataFrame:
-        return candlesticks(self.bars.read())
 
-
-class DailyBars(BatchJob):
+class DailyBars(LiveJob):
     """Daily bars of all trades. A late trade revises its own day."""
 
+    query = CANDLESTICKS
+
     def __init__(self, spark: SparkSession, path: str):
-        self.bars = daily_bar_table(spark, f"{path}/bars")
+        self.table = daily_bar_table(spark, f"{path}/bars")
 
     def process(self, messages: DataFrame, label: str) -> None:
-        merge_into_daily_bars(self.bars, message_trades(spread(messages)), label)
-
-    def result(self) -> DataFrame:
-        return candlesticks(self.bars.read())
+        merge_into_daily_bars(self.table, message_trades(spread(messages)), label)
 
 
-class SlidingVwap(BatchJob):
+class SlidingVwap(LiveJob):
     """The volume-weighted price of the timely trades in windows of ``minutes`` that start every minute."""
 
+    query = """
+        SELECT symbol, timestamp_millis(start_ms) AS window_start, trades, volume, turnover / double(volume) AS vwap
+        FROM {rows}
+    """
+
     def __init__(self, spark: SparkSession, path: str, period: int = HOUR, minutes: int = 5):
         schema = f"symbol string, start_ms bigint, trades bigint, volume {TOTAL}, turnover double"
-        self.windows = RevisedTable(spark, f"{path}/windows", schema, ("period", floor_to("start_ms", period)))
+        self.table = Table(spark, f"{path}/windows", schema, ("period", floor_to("start_ms", period)))
         self.minutes = minutes
 
     @staticmethod
@@ -88,19 +115,10 @@ class SlidingVwap(BatchJob):
         # Minutes, not trades, are copied into their windows.
         window = F.window(F.timestamp_millis("start_ms"), f"{self.minutes} minutes", "1 minute")
         parts = time_bars(_timely_trades(messages), MINUTE).withColumn("start_ms", F.unix_millis(window["start"]))
-        self.windows.upsert(self._add_up(parts), label, self._add_up)
+        self.table.upsert(self._add_up(parts), label, self._add_up)
 
-    def result(self) -> DataFrame:
-        return self.windows.read().select(
-            "symbol",
-            F.timestamp_millis("start_ms").alias("window_start"),
-            "trades",
-            "volume",
-            (F.col("turnover") / F.col("volume").cast("double")).alias("vwap"),
-        )
 
-
-class TradeBursts(BatchJob):
+class TradeBursts(LiveJob):
     """Each symbol's timely trades in bursts, which end at a pause of more than ``silence`` milliseconds."""
 
     def __init__(self, spark: SparkSession, path: str, period: int = HOUR, silence: int = 30 * SECOND):
@@ -108,16 +126,18 @@ class TradeBursts(BatchJob):
             f"symbol string, first_ms bigint, last_ms bigint, trades bigint, volume {TOTAL}, "
             f"low {AMOUNT}, high {AMOUNT}"
         )
-        self.bursts = RevisedTable(spark, f"{path}/bursts", schema, ("period", floor_to("last_ms", period)))
+        self.table = Table(spark, f"{path}/bursts", schema, ("period", floor_to("last_ms", period)))
         self.period = period
         self.silence = silence
+        self.query = WHOLE_BURSTS.format(period=period, silence=silence)
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         # A piece reaches half a millisecond beyond the silence, so that a pause of exactly that length joins.
         reach_ms = (F.col("last_ms") - F.col("first_ms") + self.silence).cast("decimal(14,0)")
         reach = F.make_interval(secs=(reach_ms * 2 + 1) / (2 * SECOND))
         return (
-            pieces.groupBy("symbol", F.session_window(F.timestamp_millis("first_ms"), reach))
+            pieces.withColumn(*self.table.partition)
+            .groupBy("symbol", "period", F.session_window(F.timestamp_millis("first_ms"), reach))
             .agg(
                 F.min("first_ms").alias("first_ms"),
                 F.max("last_ms").alias("last_ms"),
@@ -126,13 +146,14 @@ class TradeBursts(BatchJob):
                 F.min("low").alias("low"),
                 F.max("high").alias("high"),
             )
-            .drop("session_window")
+            .drop("period", "session_window")
         )
 
     def process(self, messages: DataFrame, label: str) -> None:
         # Trades within one interval of the silence's length always share a burst. So the clock, and not the
         # number of trades, bounds the pieces that a symbol brings to the session window.
-        cells = time_bars(_timely_trades(messages), self.silence).select(
+        cell = floor_to("time_ms", self.period).alias("period"), floor_to("time_ms", self.silence).alias("cell")
+        pieces = summarize(_timely_trades(messages), "symbol", *cell).select(
             "symbol",
             F.col("opening.time_ms").alias("first_ms"),
             F.col("closing.time_ms").alias("last_ms"),
@@ -141,26 +162,10 @@ class TradeBursts(BatchJob):
             "low",
             "high",
         )
-        with cached(cells) as pieces:
-            earliest = pieces.agg(F.min("first_ms")).first()[0]
-            if earliest is None:
-                return
-            reachable = [name for name in self.bursts.partitions() if int(name) + self.period > earliest - self.silence]
-            self.bursts.replace(self._join_up(self.bursts.read(reachable).unionByName(pieces)), label, reachable)
-
-    def result(self) -> DataFrame:
-        return self.bursts.read().select(
-            "symbol",
-            F.timestamp_millis("first_ms").alias("first_trade"),
-            F.timestamp_millis("last_ms").alias("last_trade"),
-            "trades",
-            "volume",
-            "low",
-            "high",
-        )
+        self.table.upsert(pieces, label, self._join_up)
 
 
-class SectorTurnover(BatchJob):
+class SectorTurnover(LiveJob):
     """Hourly traded value per sector. A late trade revises its own hour, however old.
 
     The instruments are read anew for each batch, so a new listing needs no restart.
@@ -169,7 +174,7 @@ class SectorTurnover(BatchJob):
     def __init__(self, spark: SparkSession, path: str, instruments_path: str, period: int = HOUR):
         schema = "sector string, hour_start timestamp, trades bigint, turnover double, largest_trade double"
         partition = ("period", floor_to(F.unix_millis("hour_start"), period))
-        self.totals = RevisedTable(spark, f"{path}/totals", schema, partition)
+        self.table = Table(spark, f"{path}/totals", schema, partition)
         self.instruments_path = instruments_path
 
     @staticmethod
@@ -189,7 +194,4 @@ class SectorTurnover(BatchJob):
             turnover().alias("turnover"),
             turnover().alias("largest_trade"),
         )
-        self.totals.upsert(self._add_up(parts), label, self._add_up)
-
-    def result(self) -> DataFrame:
-        return self.totals.read()
+        self.table.upsert(self._add_up(parts), label, self._add_up)

@@ -1,24 +1,38 @@
 """A watch on the publisher: which subscribed trades do not reach the topic in time?"""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR, MINUTE, floor_to
+from tickloom.functions.conditions import any_of
 from tickloom.functions.values import epoch_millis
 from tickloom.operators.frames import frame_trades, parse_frames
 from tickloom.operators.messages import decode_messages
 from tickloom.operators.rows import lookup
 from tickloom.schemas import DEFAULT_SYMBOLS
-from tickloom.sources.datasets import no_rows
 from tickloom.sources.scratch import cached
-from tickloom.sources.tables import AppendTable, RevisedTable
-from tickloom.streaming.runner import BatchJob
+from tickloom.sources.tables import Table
+from tickloom.streaming.runner import LiveJob
+
+log = logging.getLogger(__name__)
 
 _DEADLINE_MICROS = MINUTE * 1000
+_TRADE_COLUMNS = ("frame_id", "position", "symbol", "time_ms", "at_us")
 _TRADE_SCHEMA = "frame_id bigint, position int, symbol string, time_ms bigint, at_us bigint"
 _IDENTITY = ("symbol", "time_ms")
+_NEVER = -(1 << 62)
+
+
+class Progress(NamedTuple):
+    """In microseconds: the newest message of each partition, the newest frame, and the first arrival not yet judged."""
+
+    reached: dict[int, int]
+    feed: int = _NEVER
+    settled: int = _NEVER
 
 
 def _unconfirmed(trades: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -42,32 +56,43 @@ def _unconfirmed(trades: DataFrame, sightings: DataFrame) -> DataFrame:
     return checked.where(~F.coalesce(confirmed, F.lit(False))).select(*trades.columns)
 
 
-class UnpublishedTrades(BatchJob):
+class UnpublishedTrades(LiveJob):
     """Flags the feed's trades of ``symbols`` that no message confirms within a minute of their arrival.
 
-    An unconfirmed trade waits in a table until both streams are ``patience`` past its deadline, which allows
-    for partitions that are read later than others. Start it on :meth:`events`, and call :meth:`finish` when no
-    more input will come.
+    A trade is judged once: when every partition of the topic has been read to ``patience`` past its deadline, which
+    allows for envelope times that run backwards. So it does not matter which input is ahead, or how they are batched.
+
+    ``partitions`` are those to wait for before any message of theirs is seen. If they are unknown, nothing is judged
+    before :meth:`finish`. A topic that stops flags nothing; :meth:`stalled_partitions` tells of it. Start the job on
+    :meth:`events`.
+    """
+
+    query = """
+        SELECT frame_id, position, symbol, timestamp_millis(time_ms) AS trade_time,
+               timestamp_micros(at_us) AS received_at
+        FROM {rows}
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        partitions: Collection[int] | None = None,
         period: int = HOUR,
         symbols: Sequence[str] | None = DEFAULT_SYMBOLS,
         patience: int = 5 * MINUTE,
     ):
-        sighting_schema = "symbol string, time_ms bigint, at_us bigint, period bigint"
-        self.sightings = AppendTable(spark, f"{path}/sightings", sighting_schema, partition_by="period")
-        self.waiting = RevisedTable(spark, f"{path}/waiting", _TRADE_SCHEMA, ("trades", F.lit("all")))
-        self.flagged = AppendTable(spark, f"{path}/flagged", _TRADE_SCHEMA)
-        self.period_us = period * 1000
-        self.symbols = symbols
-        self.patience_us = patience * 1000
+        self.period_us, self.patience_us = period * 1000, patience * 1000
+        self.partitions, self.symbols = partitions, symbols
+        self.table = Table(spark, f"{path}/flagged", _TRADE_SCHEMA)
+        self.seen = Table(spark, f"{path}/seen", _TRADE_SCHEMA, ("period", floor_to("at_us", self.period_us)), ["at_us"])
+        self._progress = Table(spark, f"{path}/progress", "reached map<int,bigint>, feed bigint, settled bigint")
 
     def events(self, frames: DataFrame, messages: DataFrame) -> DataFrame:
-        """Both inputs as one: trades from the feed, and sightings on the topic, which have no ``frame_id``."""
+        """Both inputs as one: trades from the feed, and messages, which have a ``partition`` and no ``frame_id``.
+
+        A message that can confirm nothing has no ``time_ms``, but still shows how far its partition has come.
+        """
         trades = frame_trades(parse_frames(frames), self.symbols).select(
             "frame_id",
             "position",
@@ -75,46 +100,65 @@ class UnpublishedTrades(BatchJob):
             epoch_millis(F.col("timestamp")).alias("time_ms"),
             F.unix_micros("received_at").alias("at_us"),
         )
+        watched = F.lit(True) if self.symbols is None else F.col("trade.symbol").isin(*self.symbols)
         sightings = decode_messages(messages).select(
+            "partition",
             "trade.symbol",
-            epoch_millis(F.col("trade.timestamp")).alias("time_ms"),
+            F.when(watched, epoch_millis(F.col("trade.timestamp"))).alias("time_ms"),
             F.unix_micros("timestamp").alias("at_us"),
         )
-        if self.symbols is not None:
-            sightings = sightings.where(F.col("symbol").isin(*self.symbols))
-        return trades.unionByName(sightings, allowMissingColumns=True).where(F.col("time_ms").isNotNull())
+        return trades.unionByName(sightings, allowMissingColumns=True)
+
+    def progress(self) -> Progress:
+        stored = Progress(*(self._progress.read().first() or [{}]))
+        return stored._replace(reached=dict.fromkeys(self.partitions or (), _NEVER) | stored.reached)
+
+    def stalled_partitions(self, progress: Progress | None = None) -> list[int]:
+        """The partitions that lag so far behind the feed that they hold up the verdict on overdue trades."""
+        progress = progress or self.progress()
+        overdue = progress.feed - _DEADLINE_MICROS - self.patience_us
+        return sorted(partition for partition, reached in progress.reached.items() if reached < overdue)
 
     def process(self, events: DataFrame, label: str) -> None:
-        at, from_feed = F.col("at_us"), F.col("frame_id").isNotNull()
+        # The progress is written last: once it has moved on, the batch's verdicts could not be worked out again.
+        if self._progress.has(label):
+            return
+        reached, feed, settled = self.progress()
         with cached(events):
-            # The slower stream sets the clock. One that brought nothing is drained, so the other counts alone.
-            clock = events.agg(F.least(F.max(F.when(from_feed, at)), F.max(F.when(~from_feed, at)))).first()[0]
-            if clock is None:
-                return
-            seen = events.where(~from_feed).select(*_IDENTITY, at, floor_to(at, self.period_us).alias("period"))
-            self.sightings.append(seen, label)
-            trades = events.where(from_feed).unionByName(self.waiting.read())
-            with cached(_unconfirmed(trades, self._sightings_for(trades))) as unconfirmed:
-                overdue = at + _DEADLINE_MICROS + self.patience_us < clock
-                self.flagged.append(unconfirmed.where(overdue).hint("rebalance"), label)
-                self.waiting.replace(unconfirmed.where(~overdue), label, self.waiting.partitions())
-
-    def _sightings_for(self, trades: DataFrame) -> DataFrame:
-        arrival = F.col("at_us")
-        periods = F.sequence(floor_to(arrival, self.period_us), arrival + _DEADLINE_MICROS, F.lit(self.period_us))
-        return self.sightings.read_partitions(row[0] for row in trades.select(F.explode(periods)).distinct().collect())
+            newest = dict(events.groupBy("partition").agg(F.max("at_us")).collect())
+            feed = max(feed, newest.pop(None, _NEVER))
+            reached |= {partition: max(at, reached.get(partition, at)) for partition, at in newest.items()}
+            slowest = _NEVER if self.partitions is None else min(reached.values(), default=_NEVER)
+            progress = Progress(reached, feed, max(settled, slowest - _DEADLINE_MICROS - self.patience_us))
+            arrived = events.where(F.col("time_ms").isNotNull()).select(*_TRADE_COLUMNS)
+            self.seen.append(arrived, label)
+            self._settle(settled, progress, label, arrived.where(F.col("at_us") < settled))
+        if stalled := self.stalled_partitions(progress):
+            log.warning("Partitions %s of the topic lag behind the feed", stalled)
 
     def finish(self) -> None:
-        """Flag the trades that are still waiting."""
-        label = f"finish-{self.waiting.revision()}"
-        self.flagged.append(self.waiting.read(), label)
-        self.waiting.replace(no_rows(self.waiting.spark, _TRADE_SCHEMA), label, self.waiting.partitions())
-
-    def result(self) -> DataFrame:
-        return self.flagged.read().select(
-            "frame_id",
-            "position",
-            "symbol",
-            F.timestamp_millis("time_ms").alias("trade_time"),
-            F.timestamp_micros("at_us").alias("received_at"),
-        )
+        """Judge the trades that are still waiting, when no more input will come."""
+        before = self.progress()
+        if before.settled <= before.feed:
+            self._settle(before.settled, before._replace(settled=before.feed + 1), f"finish.{before.feed}")
+
+    def _seen_within(self, spans: Sequence[tuple[int, int]], kind: Column) -> DataFrame:
+        """The stored events in some spans of time. Other periods are not listed, and other row groups are skipped."""
+        periods = {int(folder.partition) for folder in self.seen.folders()}
+        touched = (at for at in periods if any(at <= last and first < at + self.period_us for first, last in spans))
+        return self.seen.read(touched).where(kind & any_of([F.col("at_us").between(*span) for span in spans]))
+
+    def _settle(self, since: int, progress: Progress, label: str, overdue: DataFrame | None = None) -> None:
+        """Judge the stored trades that have come due ``since``, and those that were ``overdue`` when they arrived."""
+        from_feed = F.col("frame_id").isNotNull()
+        due = self._seen_within([(since, progress.settled - 1)], from_feed)
+        if overdue is not None:
+            due = due.unionByName(overdue.where(from_feed))
+        spans = due.groupBy(self.seen.partition[1]).agg(F.min("at_us"), F.max("at_us") + _DEADLINE_MICROS).collect()
+        if spans:
+            sightings = self._seen_within([span[1:] for span in spans], ~from_feed)
+            self.table.append(_unconfirmed(due, sightings).hint("rebalance"), label)
+        reached = F.create_map(*(F.lit(number) for pair in progress.reached.items() for number in pair))
+        times = (F.lit(time).cast("bigint") for time in (progress.feed, progress.settled))
+        row = self.table.spark.range(1, numPartitions=1).select(reached.cast("map<int,bigint>"), *times)
+        self._progress.replace(row.toDF(*Progress._fields), label)

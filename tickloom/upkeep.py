@@ -15,32 +15,49 @@ from tickloom.operators.rows import lookup, repeat_rows
 from tickloom.operators.trades import is_valid_record, valid_trades
 from tickloom.schemas import TOTAL, TRADE_COLUMNS, TRADE_SCHEMA
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import AppendTable, RevisedTable
+from tickloom.sources.tables import Table
 
 
-def trades_by_day(spark: SparkSession, path: str, schema: str = TRADE_SCHEMA, **options) -> RevisedTable:
-    """The five-string trades by ``trade_day``, sorted so that lookups by symbol and time skip row groups."""
-    partition = ("trade_day", trade_day(F.col("timestamp")))
-    return RevisedTable(spark, path, schema, partition, sort_by=("symbol", "timestamp"), **options)
+def trade_table(spark: SparkSession, path: str, schema: str = TRADE_SCHEMA, keep_revisions: int = 1) -> Table:
+    """The five-string trades: appended as they come, and compacted by ``trade_day``.
+
+    Compacted files are sorted, so that lookups by symbol and time skip row groups.
+    """
+    day, order = ("trade_day", trade_day(F.col("timestamp"))), ("symbol", "timestamp")
+    return Table(spark, path, schema, day, order, partition_appends=False, shared=True, keep_revisions=keep_revisions)
 
 
-def daily_bar_table(spark: SparkSession, path: str) -> RevisedTable:
+def daily_bar_table(spark: SparkSession, path: str) -> Table:
     """Daily bars with the labels of the increments that created and last revised each."""
     schema = f"symbol string, start_ms bigint, {bar_schema()}, created_by string, revised_by string"
-    return RevisedTable(spark, path, schema, ("trade_date", utc_date("start_ms")))
+    return Table(spark, path, schema, ("trade_date", utc_date("start_ms")))
 
 
-def hourly_archive(spark: SparkSession, path: str) -> AppendTable:
+def hourly_archive(spark: SparkSession, path: str) -> Table:
     """What remains of expired trades. Trades that turn up after their hour has expired add a further row."""
-    return AppendTable(spark, path, f"symbol string, hour_start timestamp, trades bigint, volume {TOTAL}")
+    return Table(spark, path, f"symbol string, hour_start timestamp, trades bigint, volume {TOTAL}")
+
+
+def _is_before(day: str, cutoff: date | None) -> bool:
+    return cutoff is not None and day != UNKNOWN_DAY and day < cutoff.isoformat()
 
 
-def compact(table: RevisedTable, records: DataFrame, label: str) -> None:
-    """Add new records, rewriting each day they touch as few files. Readers switch only if the row counts agree."""
-    added = table.count_by_partition(records)
+def compact(table: Table, keep_from: date | None = None) -> None:
+    """Fold the appended batches into few files for each day that they touch, and drop the days before ``keep_from``.
+
+    Readers switch to the result in one step, and only if its row count is right. The ingest may go on meanwhile.
+    """
+    folders = table.folders()
+    appended = [folder for folder in folders if not folder.revision]
+    expired = [folder.partition for folder in folders if folder.revision and _is_before(folder.partition, keep_from)]
+    if not appended and not expired:
+        return
+    records = table.read_folders(appended)
+    added = {day: rows for day, rows in table.count_by_partition(records).items() if not _is_before(day, keep_from)}
     stored = table.read(added)
+    rows = stored.unionByName(records.where(table.partition[1].isin(list(added))))
     expected_rows = stored.count() + sum(added.values())
-    table.replace(stored.unionByName(records), label, expected_rows=expected_rows)
+    table.replace(rows, f"compact-{uuid4().hex}", expired, absorbed=appended, expected_rows=expected_rows)
 
 
 def _count_copies(stored: DataFrame, sent: DataFrame) -> DataFrame:
@@ -73,7 +90,7 @@ def audit(stored: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def backfill(table: AppendTable, messages: DataFrame, quarantine: AppendTable) -> DataFrame:
+def backfill(table: Table, messages: DataFrame, quarantine: Table) -> DataFrame:
     """Append the messages' records that the table lacks, keeping real repeats, and return them.
 
     Records are the five texts; further columns stay null. Bad messages are quarantined unless they are already.
@@ -89,8 +106,9 @@ def backfill(table: AppendTable, messages: DataFrame, quarantine: AppendTable) -
     return missing
 
 
-def rebuild_days(table: RevisedTable, records: DataFrame, days: Sequence[date]) -> None:
+def rebuild_days(table: Table, records: DataFrame, days: Sequence[date]) -> None:
     """Replace whole days with those of ``records``. A day that has no records ends up empty."""
+    compact(table)
     names = [day.isoformat() for day in days]
     fresh = records.select(*table.read([]).columns).where(trade_day(F.col("timestamp")).isin(names))
     table.replace(fresh, f"rebuild-{uuid4().hex}", names)
@@ -108,7 +126,7 @@ def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.select("trade_day", "rows_before", "rows_after", "symbols_before", "symbols_after")
 
 
-def merge_into_daily_bars(table: RevisedTable, trades: DataFrame, label: str) -> None:
+def merge_into_daily_bars(table: Table, trades: DataFrame, label: str) -> None:
     """Add an increment of valid trades, once per ``label``, rewriting only the days that it touches."""
     day = ("symbol", "start_ms")
     provenance = [
@@ -120,16 +138,16 @@ def merge_into_daily_bars(table: RevisedTable, trades: DataFrame, label: str) ->
     table.upsert(bars, label, lambda both: merge_bars(both, *day, extra=provenance))
 
 
-def expire(table: RevisedTable, archive: AppendTable, cutoff: date) -> None:
+def expire(table: Table, archive: Table, cutoff: date) -> None:
     """Fold the valid trades of the days before ``cutoff`` into hourly totals. Invalid rows stay.
 
     The totals are safely written before any trade is removed, and shown once the trades are gone. Wherever a run
     fails, the next one leaves each trade counted exactly once.
     """
-    for earlier in table.labels():
-        if earlier.startswith("expire-"):
-            archive.reveal(earlier)
-    days = [day for day in table.partitions() if day != UNKNOWN_DAY and day < cutoff.isoformat()]
+    for earlier in set(table.labels("expire-")) - set(archive.labels("expire-")):
+        archive.finish(earlier)
+    compact(table)
+    days = [day for day in table.partitions() if _is_before(day, cutoff)]
     old = table.read(days)
     expired = valid_trades(old)
     if expired.isEmpty():
@@ -140,7 +158,7 @@ def expire(table: RevisedTable, archive: AppendTable, cutoff: date) -> None:
     )
     archive.stage(hours, label)
     table.replace(old.where(~is_valid_record()), label, days)
-    archive.reveal(label)
+    archive.finish(label)
 
 
 def retention_report(records: DataFrame, archived: DataFrame) -> DataFrame:

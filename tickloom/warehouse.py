@@ -5,26 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import upkeep
 from tickloom.operators.messages import REJECTED_MESSAGE_SCHEMA, decode_messages, good_records
 from tickloom.operators.trades import TYPED_TRADE_SCHEMA, typed_trades
-from tickloom.schemas import TRADE_COLUMNS
+from tickloom.schemas import ENVELOPE_SCHEMA, TRADE_COLUMNS
 from tickloom.settings import Settings
 from tickloom.sources.catalog import Namespace
+from tickloom.sources.delta import DeltaTable
 from tickloom.sources.files import Location
 from tickloom.sources.scratch import materialize, scratch_folder
-from tickloom.sources.tables import AppendTable, RevisedTable
+from tickloom.sources.tables import Table
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickloom.streaming.closed_bars import ClosedBars
-from tickloom.streaming.dashboard import Dashboard
+from tickloom.streaming.dashboard import ChartTables, Dashboard
 from tickloom.streaming.ingest import Ingest
 from tickloom.streaming.prices import LatestPrices, PriceJumps
 from tickloom.streaming.publish import OnBadInput, Publisher
+from tickloom.streaming.repair import Repair
 from tickloom.streaming.retries import IngestWithoutRetries
 from tickloom.streaming.runner import LiveJob, Schedule, run
 from tickloom.streaming.totals import DailyBars, MinuteBars, SectorTurnover, SlidingVwap, TradeBursts
@@ -72,7 +75,7 @@ class Warehouse:
     def frames_path(self) -> str:
         return self.settings.frames_path or self.path("frames")
 
-    @property
+    @cached_property
     def topic(self) -> Topic:
         return self.topic_named(self.settings.topic)
 
@@ -85,39 +88,54 @@ class Warehouse:
         folder.make_folder()
         return FolderTopic(self.spark, folder.path, name, files_per_batch=settings.files_per_batch)
 
-    @property
-    def trades(self) -> AppendTable:
-        settings = self.settings
+    @cached_property
+    def trades(self) -> Table | DeltaTable:
+        settings, path = self.settings, self.path(self.settings.table_name)
         schema = ", ".join(f"`{name}` string" for name in (*TRADE_COLUMNS, *settings.extra_fields))
-        return AppendTable(self.spark, self.path(settings.table_name), schema, format=settings.table_format)
-
-    @property
-    def typed_trades(self) -> AppendTable:
-        path = self.beside_table("typed")
-        return AppendTable(self.spark, path, TYPED_TRADE_SCHEMA, "trade_date", self.settings.table_format)
+        if settings.table_format == "delta":
+            return DeltaTable(self.spark, path, schema)
+        return upkeep.trade_table(self.spark, path, schema, settings.keep_revisions)
 
     @property
-    def archive(self) -> AppendTable:
+    def maintained_trades(self) -> Table:
+        """The trade table, for jobs that rewrite it."""
+        if isinstance(self.trades, DeltaTable):
+            raise ValueError("A Delta table is maintained with Delta's own OPTIMIZE, DELETE and VACUUM")
+        return self.trades
+
+    @cached_property
+    def typed_trades(self) -> Table | DeltaTable:
+        if self.settings.table_format == "delta":
+            return DeltaTable(self.spark, self.beside_table("typed"), TYPED_TRADE_SCHEMA, "trade_date")
+        return Table(self.spark, self.beside_table("typed"), TYPED_TRADE_SCHEMA, ("trade_date", F.col("trade_date")))
+
+    @cached_property
+    def archive(self) -> Table:
         return upkeep.hourly_archive(self.spark, self.beside_table("archive"))
 
-    def trades_by_day(self) -> RevisedTable:
-        return upkeep.trades_by_day(self.spark, self.beside_table("by_day"), self.trades.schema)
+    @property
+    def frame_quarantine(self) -> Table:
+        return Table(self.spark, self.path("quarantine", "frames"), shared=True)
 
-    def follow_trades(self) -> DataFrame:
-        """The trade table as a stream, which may start before the first row is there."""
-        self.trades.create()
-        return self.trades.stream(self.settings.files_per_batch)
+    def message_quarantine(self, job: str = "ingest") -> Table:
+        path = self.path("quarantine", self.settings.table_name, job)
+        return Table(self.spark, path, REJECTED_MESSAGE_SCHEMA, shared=True)
 
     @property
-    def frame_quarantine(self) -> AppendTable:
-        return AppendTable(self.spark, self.path("quarantine", "frames"))
+    def mended_messages(self) -> Table:
+        return Table(self.spark, self.beside_table("mended"), ENVELOPE_SCHEMA)
 
-    def message_quarantine(self, job: str = "ingest") -> AppendTable:
-        return AppendTable(self.spark, self.path("quarantine", self.settings.table_name, job), REJECTED_MESSAGE_SCHEMA)
+    def with_repairs(self, messages: DataFrame) -> DataFrame:
+        """Messages of the topic, and beside each repaired one its mended form: all that the trade table stems from."""
+        if not self.mended_messages.exists():
+            return messages
+        firsts = materialize(messages.groupBy("partition").agg(F.min("offset").alias("first")), "first-offsets")
+        mended = self.mended_messages.read().join(firsts, "partition").where(F.col("offset") >= F.col("first"))
+        return messages.unionByName(mended.drop("first"))
 
-    def publisher(self, on_bad_input: OnBadInput = OnBadInput.SKIP_ELEMENT, keep_order: bool = True) -> Publisher:
-        accounts = AppendTable(self.spark, self.path("frame_accounts"))
-        return Publisher(self.topic, self.frame_quarantine, accounts, self.settings.symbols, on_bad_input, keep_order)
+    def publisher(self, on_bad_input: OnBadInput = OnBadInput.SKIP_ELEMENT) -> Publisher:
+        accounts = Table(self.spark, self.path("frame_accounts"), shared=True)
+        return Publisher(self.topic, self.frame_quarantine, accounts, self.settings.symbols, on_bad_input)
 
     def ingest(self, strict: bool = False) -> Ingest:
         return Ingest(self.trades, None if strict else self.message_quarantine(), self.settings.extra_fields)
@@ -125,13 +143,25 @@ class Warehouse:
     def typed_ingest(self) -> Ingest:
         return Ingest(self.typed_trades, self.message_quarantine("typed"), shape=typed_trades)
 
-    def live_job(self, name: str) -> LiveJob:
-        """One of the ``LIVE_JOBS``, with its tables beside the trade table."""
-        options = {
+    def live_job(self, name: str, **options) -> LiveJob:
+        """One of the ``LIVE_JOBS``, with its tables beside the trade table and its result in the catalog."""
+        from_settings = {
             "sector_turnover": {"instruments_path": self.settings.instruments_path or self.path("instruments")},
             "unpublished": {"symbols": self.settings.symbols},
         }
-        return LIVE_JOBS[name](self.spark, self.beside_table(name), **options.get(name, {}))
+        job = LIVE_JOBS[name](self.spark, self.beside_table(name), **from_settings.get(name, {}), **options)
+        self.namespace().serve(f"{self.settings.table_name}_{name}", job.table, job.query)
+        return job
+
+    def chart_tables(self) -> ChartTables:
+        return ChartTables(self.namespace(), self.beside_table("charts"))
+
+    def repair(self) -> None:
+        """Mend the newly quarantined messages whose trade is intact, and append them to the trade table."""
+        run(Repair(self.ingest(), self.mended_messages).follow(self.message_quarantine(), self.schedule("repair")))
+
+    def audit(self) -> DataFrame:
+        return upkeep.audit(self.trades.read(), self.with_repairs(self.topic.read()))
 
     def backfill(self) -> int:
         """Append what the topic has and the trade table lacks, and return how many rows that was.
@@ -142,10 +172,10 @@ class Warehouse:
 
         def merge(messages: DataFrame, label: str = "") -> None:
             nonlocal appended
-            appended += upkeep.backfill(self.trades, messages, self.message_quarantine()).count()
+            appended += upkeep.backfill(self.trades, self.with_repairs(messages), self.message_quarantine()).count()
 
         schedule = self.schedule("ingest")
-        if (Location(self.spark, schedule.checkpoint) / "commits").names():
+        if Location(self.spark, schedule.checkpoint).find("commits/[0-9]*"):
             so_far = materialize(self.topic.read(), "topic-so-far")
             run(self.ingest().start(self.topic.stream(), schedule))
             merge(so_far)
@@ -155,16 +185,10 @@ class Warehouse:
             run(schedule.start(unlimited.topic.stream(), merge))
         return appended
 
-    def compact(self) -> None:
-        """Fold the trade table's new files into the table by day."""
-        run(self.schedule("compact").start(self.follow_trades(), partial(upkeep.compact, self.trades_by_day())))
-
     def rebuild(self, days: Sequence[date]) -> None:
-        """Replace days of the table by day from the topic. The ingest must have read all their messages."""
-        # Files that still wait for compaction would otherwise bring their rows a second time.
-        self.compact()
-        records = good_records(decode_messages(self.topic.read(), self.settings.extra_fields))
-        upkeep.rebuild_days(self.trades_by_day(), records, days)
+        """Replace days of the trade table from the topic. The ingest must have read all their messages."""
+        messages = decode_messages(self.with_repairs(self.topic.read()), self.settings.extra_fields)
+        upkeep.rebuild_days(self.maintained_trades, good_records(messages), days)
 
     def namespace(self) -> Namespace:
         """The catalog namespace, created if it is absent."""
@@ -173,18 +197,18 @@ class Warehouse:
         return namespace
 
     def register(self) -> Namespace:
-        """Make the trade table and all that has been derived so far known to SQL, as ``<table>_<suffix>``.
+        """List the trade table in the catalog, and all that has been derived so far, mostly as ``<table>_<suffix>``.
 
-        The results of live jobs change with every batch, so they become views of this session only.
+        From then on, whatever this warehouse writes to them reaches the catalog too.
         """
         namespace, name = self.namespace(), self.settings.table_name
-        self.trades.create()
-        for suffix, table in {"": self.trades, "_typed": self.typed_trades, "_archive": self.archive}.items():
-            if table.exists():
-                namespace.register(name + suffix, table.path, table.schema, table.format, table.partition_by)
-        if (by_day := self.trades_by_day()).revision():
-            namespace.register_revised(f"{name}_by_day", by_day)
-        for job in LIVE_JOBS:
-            if Location(self.spark, self.beside_table(job)).exists():
-                self.live_job(job).result().createOrReplaceTempView(f"`{name}_{job}`")
+        namespace.serve(name, self.trades)
+        derived = {folder.removeprefix(f"{name}_") for folder in Location(self.spark, self.path()).find(f"{name}_*")}
+        for suffix, table in {"typed": self.typed_trades, "archive": self.archive}.items():
+            if suffix in derived:
+                namespace.serve(f"{name}_{suffix}", table)
+        for job in derived & LIVE_JOBS.keys():
+            self.live_job(job)
+        if "charts" in derived:
+            self.chart_tables()
         return namespace
