@@ -19,14 +19,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import offsets_of, split_words, text_ranges
 from tickloom.llm.columns import text_or_empty
 from tickloom.llm.ngrams import END, SuffixTrie, Vocabulary, hashed_below, word_hashes
 from tickloom.llm.packed import PIECE_SCHEMA, Pieces, Shards, by_kind, pack, piece_batch, sum_by, sum_chunks, unpack
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, working_space
 
 # Counts up to this one are discounted by Good-Turing.
 _RELIABLE_COUNT = 5
@@ -35,7 +35,7 @@ _LEAST_DISCOUNT = 1 / 32
 _BASE_SMOOTHING = 0.1
 _COUNT_UNIT = 1 << 16
 _LOG_UNIT = 1 << 32
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _PARTS_PER_SHARD = 8
 _MAX_SHARDS = 1 << 22
 _LOAD_SAMPLE = 50
@@ -126,6 +126,19 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return materialize(counts, "word-counts")
 
 
+def _word_statistics(texts: DataFrame, common_words: int) -> tuple[list[Row], pa.Table]:
+    """A histogram of the words by their counts, exact for small ones, and at most ``common_words`` of the commonest."""
+    band = F.when(F.col("count") < 64, F.col("count")).otherwise(F.floor(F.log2("count")) + 64)
+    figures = F.count("*").alias("words"), F.sum("count").alias("tokens"), F.min("count").alias("least")
+    ends = F.sum(F.when(F.col("word") == END, F.col("count")).otherwise(0)).alias("texts")
+    with working_space():
+        words = _word_counts(texts)
+        bands = sorted(words.groupBy(band).agg(*figures, ends).collect(), key=lambda row: -row.least)
+        sizes = np.cumsum([row.words for row in bands])
+        least = min((row.least for row, size in zip(bands, sizes) if size <= common_words), default=None)
+        return bands, words.where((F.col("count") >= least) & (F.col("word") != END)).toArrow()
+
+
 def _count_ngrams(texts: DataFrame, vocabulary: Broadcast, shards: Shards, order: int) -> DataFrame:
     """The count table. Beside its n-grams, a shard says how many of each length from 2 on have each small count."""
 
@@ -196,15 +209,8 @@ def fit_katz(
     if not 2 <= order < _TOKENS:
         raise ValueError("A backoff model has an order from 2 to 100")
     texts = documents.select(text_or_empty(text).alias("text"))
-    words = _word_counts(texts)
-    band = F.when(F.col("count") < 64, F.col("count")).otherwise(F.floor(F.log2("count")) + 64)
-    figures = F.count("*").alias("words"), F.sum("count").alias("tokens"), F.min("count").alias("least")
-    ends = F.sum(F.when(F.col("word") == END, F.col("count")).otherwise(0)).alias("texts")
-    bands = sorted(words.groupBy(band).agg(*figures, ends).collect(), key=lambda row: -row.least)
+    bands, common = _word_statistics(texts, common_words)
     tokens, distinct, ends = (sum(row[figure] for row in bands) for figure in ("tokens", "words", "texts"))
-
-    fitting = [row.least for row, total in zip(bands, np.cumsum([row.words for row in bands])) if total <= common_words]
-    common = words.where((F.col("count") >= min(fitting, default=tokens + 1)) & (F.col("word") != END)).toArrow()
     shards = Shards(min(1 + tokens // shard_tokens, _MAX_SHARDS), fan_out)
     part_size = 1 + shard_tokens // _PARTS_PER_SHARD
     vocabulary = Vocabulary.of(common["word"].to_numpy(), common["count"].to_numpy(), ends, shards.count, part_size)
@@ -228,7 +234,7 @@ class _Tasks(NamedTuple):
     shards: Shards
 
     def ask(self, shards: np.ndarray, kind: int, columns: Sequence[np.ndarray], ids: np.ndarray) -> pa.RecordBatch:
-        tasks = self.firsts[shards] + hashed_below(ids, np.diff(self.firsts)[shards])
+        tasks = self.firsts[shards] + hashed_below(ids, self.firsts[shards + 1] - self.firsts[shards])
         return self.shards.send(tasks, kind, [*columns, ids])
 
     def report(self, ids: np.ndarray, figures: Sequence[np.ndarray]) -> pa.RecordBatch:
@@ -303,9 +309,9 @@ def _match_tokens(texts: DataFrame, model: KatzModel, tasks: _Tasks) -> DataFram
             yield tasks.report(ids, [times, times * (matched == 0), times * -_log(base), times * cost])
 
             short = matched < order
-            *contexts, times, ids = part[1:, short]
-            shards = words.shard_of(contexts[0], contexts[min(1, order - 2)])
-            yield tasks.ask(shards, _BACKOFFS, [*contexts, matched[short], times], ids)
+            *backoffs, ids, times = sum_by([*part[1:order, short], matched[short], ids[short]], [times[short]])
+            shards = words.shard_of(backoffs[0], backoffs[min(1, order - 2)])
+            yield tasks.ask(shards, _BACKOFFS, [*backoffs, times], ids)
 
     return materialize(_answer(model.counts, texts.mapInArrow(requests, PIECE_SCHEMA), tasks, match), "token-matches")
 

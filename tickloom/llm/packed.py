@@ -18,17 +18,24 @@ from pyspark.sql import DataFrame
 PIECE_SCHEMA = "shard int, kind int, rows binary"
 # Numbers from here on, and negative ones, are set aside, so that a few of them do not widen a whole column.
 LARGE = (1 << 24) - 1
-_ROWS_IN_MEMORY = 1 << 20
+_ROWS_PER_CHUNK = 1 << 18
+_ROWS_PER_MERGE = 1 << 20
 
 # A shard's pieces in order of their kinds, each as its kind and an array with one row per column.
 Pieces = Iterator[tuple[int, np.ndarray]]
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Compress columns of 64-bit numbers. Each byte position is coded apart, so that small numbers shrink."""
-    arrays = []
+    """Compress columns of 64-bit numbers. Each byte position is coded apart, so that small numbers shrink.
+
+    Where a row equals the one above in all earlier columns, only the difference is kept: sorted rows shrink most.
+    """
+    arrays, same = [], np.arange(len(columns[0])) > 0
     for column in columns:
         column = np.ascontiguousarray(column, "<i8").view("<u8")
+        if same.any():
+            column = column - np.roll(column, 1) * same
+            same &= column == 0
         arrays += (np.minimum(column, LARGE), column[column >= LARGE])
     shapes = [((int(array.max(initial=0)).bit_length() + 7) // 8, len(array)) for array in arrays]
     stream = zstandard.ZstdCompressor(level=1).compressobj()
@@ -49,8 +56,14 @@ def unpack(value: bytes) -> np.ndarray:
         for position in range(width):
             arrays[-1].view(np.uint8)[position::8] = np.frombuffer(data, np.uint8, size, offset)
             offset += size
+    same = np.arange(len(arrays[0])) > 0
     for column, large in zip(arrays[::2], arrays[1::2]):
         column[column == LARGE] = large
+        if same.any():
+            starts = np.flatnonzero(~same)
+            same &= column == 0
+            column[starts[1:]] -= np.add.reduceat(column, starts)[:-1]
+            np.cumsum(column, out=column)
     return np.array(arrays[::2])
 
 
@@ -110,7 +123,7 @@ def chunks(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     for piece in pieces:
         held.append(piece)
         rows += piece.shape[1]
-        if rows >= _ROWS_IN_MEMORY:
+        if rows >= _ROWS_PER_CHUNK:
             joined, held, rows = np.hstack(held), [], 0
             yield joined
     if held:
@@ -124,11 +137,19 @@ def by_kind(pieces: Pieces) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
 
 def sum_chunks(parts: Iterable[np.ndarray], keys: int) -> list[np.ndarray]:
     """Like :func:`sum_by` over all parts, whose first columns are the keys, holding only the distinct rows."""
-    total = None
+    held, distinct = [], 0
+
+    def merged() -> list[np.ndarray]:
+        rows = np.hstack(held)
+        held.clear()
+        return sum_by(rows[:keys], rows[keys:])
+
     for part in parts:
-        rows = part if total is None else np.hstack([total, part])
-        total = sum_by(rows[:keys], rows[keys:])
-    return total
+        if sum(len(rows[0]) for rows in held) >= 2 * max(distinct, _ROWS_PER_MERGE):
+            held.append(merged())
+            distinct = len(held[0][0])
+        held.append(part)
+    return merged()
 
 
 def piece_batch(shards: Sequence[int], kind: int, values: Sequence[bytes]) -> pa.RecordBatch:
@@ -159,7 +180,7 @@ class Shards:
     def _hop(self, width: int, shards: np.ndarray, kind: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
         # The relay depends on the task alone, so a task that runs again sends each row the same way.
         firsts = shards - shards % width
-        order = sort_order(firsts)
+        order = sort_order(shards)
         parts = np.split(order, run_starts(firsts[order]))[1:]
         sender, targets = TaskContext.get().partitionId(), [int(firsts[rows[0]]) for rows in parts]
         columns = [shards, *columns] if width > 1 else columns
