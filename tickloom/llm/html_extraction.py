@@ -21,18 +21,19 @@ from tickloom.llm.html_features import BIT, FEATURES, block_features, markup_lab
 # What is believed before any page is seen. Training moves these, and leaves those that its pages never show.
 _PRIOR_WEIGHTS = {
     "bias": -2.0,
-    "in_furniture": -12.0,
+    "in_furniture": -18.0,
     "in_main_element": 6.0,
-    "outside_main_element": -4.0,
+    "outside_main_element": -8.0,
     "named_content": 1.0,
     "is_headline": 2.0,
     "many_words": 1.0,
     "mostly_links": -6.0,
     "notice_phrase": -3.0,
     "in_densest_parent": 3.0,
+    "after_densest_parent": -2.0,
     "beside_headline": 2.0,
     "before_headline": -3.0,
-    "after_closing_heading": -4.0,
+    "after_closing_heading": -7.0,
 }
 _PRIOR_TRANSITIONS = [[[0.0, -0.25], [-0.25, 0.0]], [[0.0, -1.0], [-1.0, 0.0]]]
 PRIOR = ChainCrf(
@@ -101,4 +102,5 @@ def extract_main_text(pages: DataFrame, model: ChainCrf, html: str = "html") ->
     def extract(sources: pa.Array) -> pa.Array:
         return pa.array(map(main_text, sources.to_pylist()), pa.string())
 
-    return pages.withColumn("text", F.arrow_udf(lambda batch: map_slices(extract, batch), "string")(text_or_empty(html)))
+    extractor = F.arrow_udf(lambda batch: map_slices(extract, batch), "string")
+    return pages.withColumn("text", extractor(text_or_empty(html)))

@@ -1,7 +1,8 @@
-"""What the extractor sees of a block: its ancestors' tags and names, its text and its place. Each feature is one bit."""
+"""What the extractor sees of a block, one bit per feature: its ancestors' tags and names, its text and its place."""
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import accumulate
 
 from tickloom.llm.html_blocks import HEADINGS, Block, Element, Page
@@ -23,7 +24,8 @@ _PART_NAMES = {
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:tag|category|has|with|no)-\S+")
 # Phrases of short notices, and headings under which readers' comments and teasers follow.
 _NOTICE_PHRASES = re.compile(
-    r"©|\b(?:cookies?|privacy policy|terms of (?:use|service)|subscribe|sign (?:in|up)|log in|advertisement|sponsored)\b",
+    r"©|\b(?:cookies?|privacy policy|terms of (?:use|service)|subscribe|sign (?:in|up)|log in"
+    r"|advertisement|sponsored)\b",
     re.IGNORECASE,
 )
 _CLOSING_HEADING = re.compile(
@@ -42,7 +44,7 @@ FEATURES = (
     *("nested_article", "in_furniture", "in_main_element", "outside_main_element"),
     *("is_paragraph", "is_heading", "is_headline"),
     *("few_words", "one_line", "many_words", "has_link", "mostly_links", "ends_sentence", "notice_phrase"),
-    *("in_densest_parent", "beside_headline", "before_headline", "after_closing_heading"),
+    *("in_densest_parent", "after_densest_parent", "beside_headline", "before_headline", "after_closing_heading"),
     "follows_sibling",
 )
 BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
@@ -54,6 +56,7 @@ _FURNITURE = _NAMED_FURNITURE + sum(
 )
 _HEADER = BIT["header"] | BIT["named_header"]
 _CONTENT = BIT["article"] | BIT["main"] | BIT["named_content"]
+_HALVING_DISTANCE = 100
 
 
 def _name_bits(names: str) -> int:
@@ -104,58 +107,84 @@ def _ancestor_bits(page: Page, headline: int, prose: list[int], use_markup: bool
     return inherited
 
 
+def _container(block: Block) -> Element:
+    """The element whose running text a block is part of: above its paragraph, and above wrappers of it alone."""
+    element = block.element
+    if element.tag in HEADINGS or element.tag in ("p", "pre", "blockquote", "li"):
+        element = element.parent
+    while element.end - element.first == 1 and element.parent and element.parent.tag not in ("", "html", "body"):
+        element = element.parent
+    return element
+
+
+def _regions(page: Page, headline: int, prose: list[int], use_markup: bool) -> Iterator[tuple[str, int, int]]:
+    """The features that hold for whole ranges of blocks. ``prose`` sums the text outside links and furniture."""
+    blocks = page.blocks
+
+    def closes_article(place: int) -> bool:
+        follows_text = prose[place] > prose[headline + 1]
+        return follows_text and not blocks[place].linked and bool(_CLOSING_HEADING.fullmatch(blocks[place].text))
+
+    closing = next(filter(closes_article, range(len(blocks))), len(blocks))
+    yield "after_closing_heading", closing, len(blocks)
+
+    # Text counts for less the more other text lies between the headline and its container.
+    density = Counter()
+    for place in range(headline + 1, closing):
+        container = _container(blocks[place])
+        distance = max(prose[container.first] - prose[headline + 1], 0) if headline >= 0 else 0
+        density[container] += (prose[place + 1] - prose[place]) / (1 + distance / _HALVING_DISTANCE)
+    if density.total():
+        densest = max(density, key=density.get)
+        yield "in_densest_parent", densest.first, densest.end
+        yield "after_densest_parent", densest.end, len(blocks)
+        if headline < 0:
+            yield "beside_headline", densest.first, densest.end
+
+    if headline >= 0:
+        around = blocks[headline].element
+        while around.parent and prose[around.end] == prose[headline + 1]:
+            around = around.parent
+        yield "before_headline", 0, headline
+        yield "is_headline", headline, headline + 1
+        yield "beside_headline", headline, around.end
+
+    def size(element: Element) -> int:
+        return prose[element.end] - prose[element.first]
+
+    def is_headed(element: Element) -> bool:
+        return 0 <= headline < element.end and prose[element.first] <= prose[headline + 1]
+
+    # Comments and teasers are articles too. The main one begins with the headline, or has most of the text.
+    marked = [element for element in page.elements if element.tag in ("article", "main") and size(element)]
+    marked = [element for element in marked if is_headed(element) or 3 * size(element) > 2 * prose[-1]]
+    if use_markup and marked:
+        main = max(marked, key=lambda element: (is_headed(element), element.tag == "article", size(element)))
+        first = min(main.first, headline) if is_headed(main) else main.first
+        yield "outside_main_element", 0, first
+        yield "in_main_element", first, main.end
+        yield "outside_main_element", main.end, len(blocks)
+
+
 def block_features(page: Page, use_markup: bool = True) -> list[int]:
     """The bits of each block. Without ``use_markup``, those it would have if no tag or name told its purpose."""
     blocks, headline = page.blocks, _headline(page)
     unlinked = [len(block.text) - block.linked for block in blocks]
     inherited = _ancestor_bits(page, headline, [0, *accumulate(unlinked)], use_markup)
     features = [inherited[block.element] | _text_bits(block) for block in blocks]
-
-    def mark(name: str, first: int, end: int) -> None:
-        features[first:end] = [bits | BIT[name] for bits in features[first:end]]
-
-    if headline >= 0:
-        mark("is_headline", headline, headline + 1)
-        mark("before_headline", 0, headline)
-        if features[headline] & _CONTENT:
-            features[headline] &= ~_HEADER
-    density, closing = Counter(), len(blocks)
+    if headline >= 0 and features[headline] & _CONTENT:
+        features[headline] &= ~_HEADER
     for place, block in enumerate(blocks):
         if features[place] & _FURNITURE:
             features[place] |= BIT["in_furniture"]
             unlinked[place] = 0
         if place and _container(block) is _container(blocks[place - 1]):
             features[place] |= BIT["follows_sibling"]
-        if headline < place < closing and not block.linked and _CLOSING_HEADING.fullmatch(block.text) and density.total():
-            closing = place
-        if place != headline and place < closing:
-            density[_container(block)] += unlinked[place]
-    mark("after_closing_heading", closing, len(blocks))
-
-    prose = [0, *accumulate(unlinked)]
-    if density.total():
-        densest = density.most_common(1)[0][0]
-        mark("in_densest_parent", densest.first, densest.end)
-    if headline >= 0:
-        around = blocks[headline].element
-        while around.parent and prose[around.end] == prose[headline + 1]:
-            around = around.parent
-        mark("beside_headline", headline, around.end)
-    marked = [element for element in page.elements if element.tag in ("article", "main") and use_markup]
-    if marked := [element for element in marked if prose[element.end] > prose[element.first]]:
-        main = max(marked, key=lambda it: (it.first <= headline < it.end, it.tag != "main", prose[it.end] - prose[it.first]))
-        mark("in_main_element", main.first, main.end)
-        mark("outside_main_element", 0, main.first)
-        mark("outside_main_element", main.end, len(blocks))
+    for name, first, end in _regions(page, headline, [0, *accumulate(unlinked)], use_markup):
+        features[first:end] = [bits | BIT[name] for bits in features[first:end]]
     return features
 
 
-def _container(block: Block) -> Element:
-    """The element whose running text a block is part of."""
-    element = block.element
-    return element.parent if element.tag in HEADINGS or element.tag in ("p", "pre", "blockquote", "li") else element
-
-
 def markup_labels(features: list[int]) -> list[bool] | None:
     """Which blocks the page's author marked as its main text; None if the page has no main element."""
     if not any(bits & BIT["in_main_element"] for bits in features):
