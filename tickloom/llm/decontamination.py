@@ -125,14 +125,15 @@ def _one_pass(index: BenchmarkIndex, shards: list[int], cut: bool):
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         automata = [(Automaton(*fields), item_ids) for fields, item_ids in map(pickle.loads, contents.value)]
         for texts, earlier in batches:
-            yield pa.concat_arrays([_findings(texts[rows], earlier[rows], automata, cut) for rows in text_ranges(texts)])
+            parts = [_findings(texts[rows], earlier[rows], automata, cut) for rows in text_ranges(texts)]
+            yield pa.concat_arrays(parts)
 
     # Keeps the optimizer from scanning a second time for a filter on the findings.
     return scan.asNondeterministic()
 
 
 def _scan(documents: DataFrame, index: BenchmarkIndex, text: str, name: str, cut: bool) -> DataFrame:
-    nothing = F.struct(F.array().cast("array<bigint>").alias("spans"), F.array().cast("array<string>").alias("item_ids"))
+    nothing = F.struct(F.array(), F.array()).cast("struct<spans: array<bigint>, item_ids: array<string>>")
     rows = documents.withColumn(name, nothing)
     for number, shards in enumerate(index.passes, 1):
         last = number == len(index.passes)

@@ -153,6 +153,6 @@ def keep_languages(
 ) -> DataFrame:
     """The unchanged rows that are likely enough in one of ``languages``; by default, in any that the model knows."""
     name = unused_name(documents, "prediction")
-    wanted = [language for language in (model.languages if languages is None else languages) if language != UNDETERMINED]
+    wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
     predicted = documents.withColumn(name, _predictor(documents, model)(text_or_empty(text)))
     return predicted.where(F.col(name).lang_pred.isin(wanted) & (F.col(name).score >= min_score)).drop(name)

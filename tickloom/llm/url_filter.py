@@ -155,7 +155,7 @@ def _gram_counts(examples: DataFrame, order: int, min_context: int, max_grams: i
 
 
 def logistic_curve(ratios: np.ndarray, rejected: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Platt's slope and intercept from a histogram of ratios. Softened targets keep them finite if classes are apart."""
+    """Platt's slope and intercept from a histogram of ratios. Soft targets keep them finite if classes are apart."""
     sizes = np.bincount(rejected, counts, minlength=2)
     if not sizes.all():
         return 0.0, 0.0
@@ -190,7 +190,8 @@ def fit_url_model(ruled: DataFrame, order: int = 5, *, min_context: int = 3, max
 
     def held_out(fold: int) -> pa.Table:
         ratio = F.round(UrlModel(order, counts).log_ratio(F.col("address"), fold), _RATIO_DIGITS).alias("ratio")
-        return examples.where(F.col("fold") == fold).select(ratio, "rejected").groupBy("ratio", "rejected").count().toArrow()
+        ratios = examples.where(F.col("fold") == fold).select(ratio, "rejected")
+        return ratios.groupBy("ratio", "rejected").count().toArrow()
 
     histogram = pa.concat_tables(map(held_out, range(_FOLDS)))
     histogram = histogram.sort_by([(name, "ascending") for name in histogram.column_names])
