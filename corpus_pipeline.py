@@ -54,8 +54,9 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, numbered in ``copy``. A null source is a source of its own."""
     rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    plan = plan_mix(rows, word_count("document.text"), repeating_weights(SOURCE_WEIGHTS), identity=("doc_id", "document.text"))
-    return emit_copies(plan).select(F.col("document").withField("copy", F.col("copy")).alias("document")).select("document.*")
+    size, identity = word_count("document.text"), ("doc_id", "document.text")
+    mix = emit_copies(plan_mix(rows, size, repeating_weights(SOURCE_WEIGHTS), identity=identity))
+    return mix.select(F.col("document").withField("copy", F.col("copy")).alias("document")).select("document.*")
 
 
 STAGES = [
