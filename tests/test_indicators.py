@@ -97,7 +97,7 @@ def test_few_of_a_busy_symbols_trades_reach_the_ordered_walk(spark):
 
 def test_a_day_of_swings_between_one_and_two_steps_is_walked_across_batches(spark):
     swings = [record(price=(100, 101.5, 101.2)[step % 3], time=MONDAY + step * 10_000) for step in range(6000)]
-    extremes = [record("HUGE", "9" * 20, MONDAY + step) for step in (0, HOUR)] + [record("HUGE", "1e-8", MONDAY + 2 * HOUR)]
+    extremes = [record("HUGE", price, MONDAY + hour * HOUR) for hour, price in enumerate(["9" * 20, "9" * 20, "1e-8"])]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
         marks = step_marks(trades(spark, swings + extremes)).select("symbol", "mark", "direction")
     expected = [("AAPL", mark, 1 if mark % 2 else -1) for mark in range(1, 4000)]

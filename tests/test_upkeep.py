@@ -8,7 +8,6 @@ from tickloom import upkeep
 from tickloom.functions.clock import DAY
 from tickloom.operators.bars import with_prices
 from tickloom.settings import Settings
-from tickloom.sources.tables import Table
 from tickloom.warehouse import Warehouse
 
 TUESDAY = MONDAY + DAY

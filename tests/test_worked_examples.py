@@ -34,8 +34,15 @@ ZED = trade("ZED", 5, OPEN + 20 * MINUTE, 2)
 VALUES = [value_of(FIRST), value_of(LAST), value_of(BLOCK), value_of(ZED)]
 MARKET = {
     "stored_trades": [LAST, FIRST, BLOCK, NIGHT, ZED, ZED, record(" zed", "nan", "soon", None, "None")],
-    "market_sessions": [(day, moment(MONDAY + start), moment(MONDAY + start + 40 * MINUTE)) for day, start in ((MON, OPEN), (TUE, DAY + OPEN))],
-    "instruments": [("AAPL", "Apples", "stock", "Fruit", 10), ("ZED", None, "stock", "Fruit", 2), ("IDLE", None, "coin", None, None)],
+    "market_sessions": [
+        (day, moment(MONDAY + start), moment(MONDAY + start + 40 * MINUTE))
+        for day, start in ((MON, OPEN), (TUE, DAY + OPEN))
+    ],
+    "instruments": [
+        ("AAPL", "Apples", "stock", "Fruit", 10),
+        ("ZED", None, "stock", "Fruit", 2),
+        ("IDLE", None, "coin", None, None),
+    ],
     "condition_codes": [("1", "regular", True, True), ("12", None, False, True), ("7", "off book", True, False)],
     "stock_splits": [("AAPL", TUE, 3, 2)],
     # The block trade is sent half an hour late, ZED twice under wrong keys, and the last message is empty.
@@ -49,7 +56,11 @@ MARKET = {
     ],
     "reader_offsets": [("ingest", "price", 0, 6, moment(MONDAY)), ("ingest", "price", 0, 3, moment(MONDAY + 1))],
     "feed_frames": [
-        frame(payload_of(element(time=MONDAY + OPEN, volume=10), 7, element("META", time=MONDAY + OPEN)), 1, received=MONDAY + OPEN),
+        frame(
+            payload_of(element(time=MONDAY + OPEN, volume=10), 7, element("META", time=MONDAY + OPEN)),
+            frame_id=1,
+            received=MONDAY + OPEN,
+        ),
         frame('{"type":"ping"}', 2, received=MONDAY + OPEN + 9 * SECOND),
     ],
     "feed_requests": [
@@ -72,7 +83,8 @@ EXPECTED = {
     "multi_interval_bars": [
         (5, "AAPL", T_FIRST, 100, 110, 100, 110, 1010, 2, 111_000 / 1010),
         (5, "AAPL", SLOTS[2], 99, 99, 99, 99, 30, 1, 99.0),
-        *((width, "AAPL", start, 100, 110, 99, 99, 1040, 3, 113_970 / 1040) for width, start in ((60, T_FIRST), (1440, at(0)))),
+        (60, "AAPL", T_FIRST, 100, 110, 99, 99, 1040, 3, 113_970 / 1040),
+        (1440, "AAPL", at(0), 100, 110, 99, 99, 1040, 3, 113_970 / 1040),
         *((width, "AAPL", at(DAY), 66, 66, 66, 66, 60, 1, 66.0) for width in (5, 60, 1440)),
         *((width, "ZED", start, 5, 5, 5, 5, 4, 2, 5.0) for width, start in ((5, T_ZED), (60, T_FIRST), (1440, at(0)))),
     ],
@@ -196,7 +208,12 @@ EXPECTED = {
     "stream_latest_prices": [("AAPL", T_LAST, 99, 30, 0, 1, 3), ("ZED", T_ZED, 5, 2, 1, 8, 2)],
     "stream_price_jumps": [(0, 5, "AAPL", T_BLOCK, 110, 1, 99)],
     "stream_sector_turnover": [("Fruit", T_FIRST, 5, 113_990.0, 110_000.0)],
-    "stream_drop_retries": [(0, at(OPEN + SECOND), *FIRST), (0, T_LAST, *LAST), (0, SENT_BLOCK, *BLOCK), (1, SENT_ZED, *ZED)],
+    "stream_drop_retries": [
+        (0, at(OPEN + SECOND), *FIRST),
+        (0, T_LAST, *LAST),
+        (0, SENT_BLOCK, *BLOCK),
+        (1, SENT_ZED, *ZED),
+    ],
     "stream_sliding_vwap": [
         (symbol, at(OPEN + (minute - back) * MINUTE), *figures)
         for symbol, minute, *figures in (("AAPL", 0, 1, 10, 100.0), ("AAPL", 31, 1, 30, 99.0), ("ZED", 20, 2, 4, 5.0))

@@ -58,8 +58,9 @@ def _parsed_object(text: Column, key_pattern: str, schema: str, read: Callable[[
         return F.when(whole & F.get(values, 0).isNotNull(), read(F.get(values, 0)))
 
     wrapped = _wrapped(_quote_fractions(text, key_pattern, _MARKER))
+    parse = F.from_json(wrapped, f"{_MARKER} array<{schema}>, corrupt string", _STRICT)
     # Handing the parse to a function evaluates it once, however often the function reads it.
-    return F.transform(F.array(F.from_json(wrapped, f"{_MARKER} array<{schema}>, corrupt string", _STRICT)), only_value)[0]
+    return F.transform(F.array(parse), only_value)[0]
 
 
 def _parsed_record(text: Column, keys: Sequence[str]) -> Column:

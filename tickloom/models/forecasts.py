@@ -159,7 +159,8 @@ def _walk_forward_auc(training: DataFrame, outcome: str, starts: Sequence[float]
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     areas, time = [], F.col("start_ms")
     for start, end in pairwise([*starts, float("inf")]):
-        scored = _with_probability(training.where(time < start), training.where((time >= start) & (time < end)), outcome)
+        ahead = training.where((time >= start) & (time < end))
+        scored = _with_probability(training.where(time < start), ahead, outcome)
         areas.append(evaluator.evaluate(scored.withColumn("label", F.col(outcome).cast("double"))))
     return fmean(areas or [0.5])
 

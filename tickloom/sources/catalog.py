@@ -57,7 +57,8 @@ class Namespace:
         """List ``query`` over the table's ``{rows}`` in the catalog, and keep it current as this object writes."""
         if isinstance(table, DeltaTable):
             table.create()
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} USING delta LOCATION {_string(table.path)}")
+            location = f"LOCATION {_string(table.path)}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} USING delta {location}")
         else:
             table.listeners[self._qualified(name)] = _ServedTable(self, name, table, query).update
 

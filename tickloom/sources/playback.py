@@ -34,7 +34,8 @@ class Playback:
         shares = [number / batches for number in range(1, batches)]
         cuts = sorted(set(placed.approxQuantile("place", shares, 0.01 / batches))) if shares else []
         if cuts:
-            placed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="place", outputCol="batch").transform(placed)
+            ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="place", outputCol="batch")
+            placed = ranges.transform(placed)
         staged = self._root.new_folder("_staged")
         batch = F.col("batch").cast("int") if cuts else F.lit(0)
         placed.select(*rows.columns, batch.alias("batch")).write.parquet(staged.path, "append", "batch")

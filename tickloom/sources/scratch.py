@@ -27,7 +27,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir``. It lasts as long as its :func:`working_space`, or the application."""
+    """A new folder under ``spark.checkpoint.dir``, for as long as its :func:`working_space` or the application."""
     folder = Location(spark, _shared_root(spark)).new_folder(purpose)
     folder.remove_on_exit()
     if (folders := _working_folders.get()) is not None:

@@ -51,7 +51,7 @@ class Table:
     once. A ``shared`` one is listed for every read, and takes appends from any job beside one that replaces.
 
     A folder that this object wrote is removed ``keep_revisions`` revisions after it was replaced. Folders from other
-    runs are never removed; :meth:`unused_folders` lists them. ``listeners`` are told the folders of each finished write.
+    runs are never removed; :meth:`unused_folders` lists them. ``listeners`` hear of each finished write.
     """
 
     spark: SparkSession
@@ -77,7 +77,8 @@ class Table:
         return bool(self._finished.find(f"{_batch(label)}/attempt=*"))
 
     def labels(self, prefix: str) -> list[str]:
-        return [name.split("/")[0].removeprefix("batch=") for name in self._finished.find(f"{_batch(prefix)}*/attempt=*")]
+        writes = self._finished.find(f"{_batch(prefix)}*/attempt=*")
+        return [name.split("/")[0].removeprefix("batch=") for name in writes]
 
     def _listing(self) -> set[Folder]:
         """The finished writes that have not been removed, and their partitions."""
@@ -155,8 +156,8 @@ class Table:
         writer = rows.write
         if self._partitions_write(revision):
             name = self.partition[0]
-            arranged = rows.withColumn(*self.partition).hint("rebalance", name).sortWithinPartitions(name, *self.sort_by)
-            writer = arranged.write.partitionBy(name)
+            balanced = rows.withColumn(*self.partition).hint("rebalance", name)
+            writer = balanced.sortWithinPartitions(name, *self.sort_by).write.partitionBy(name)
         limit = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")) or MAX_ROWS_PER_FILE
         writer.option("maxRecordsPerFile", limit).parquet(attempt.path, "append")
         made = [attempt, *attempt.partition_folders()]
@@ -196,7 +197,8 @@ class Table:
             return
         listing, current = set(self._listing()), set(self.folders())
         folders = self.stage(rows, label, 1 + max((folder.revision for folder in listing), default=0))
-        if expected_rows is not None and (found := self.read_folders(self._with_rows(folders)).count()) != expected_rows:
+        found = None if expected_rows is None else self.read_folders(self._with_rows(folders)).count()
+        if found != expected_rows:
             raise RuntimeError(f"{self.path_of(folders[0])} holds {found} rows instead of {expected_rows}")
         for value in set(partitions) - {folder.partition for folder in folders}:
             folders.append(Folder.named(f"{folders[0].name}/_emptied={value}"))

@@ -132,7 +132,7 @@ class FolderTopic:
         return set(self.end_offsets())
 
     def publish(self, messages: DataFrame, label: str, ordered: bool = True) -> None:
-        """Add ``key`` and ``value`` in the order of their rows, which costs nothing here, unless the label is the last one.
+        """Add ``key`` and ``value``, always in the order of their rows, unless the last batch had this label.
 
         Equal keys share a partition, whose offsets continue without gaps. The rows are read twice, and have to come
         in the same tasks both times, as files and cached rows do: first each task's keys are counted, then it numbers

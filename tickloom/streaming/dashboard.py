@@ -47,7 +47,9 @@ SAVED_CHARTS = f"""
     SELECT chart, symbol, timestamp_millis(time_ms) AS point_time, value FROM points WHERE value IS NOT NULL
 """
 
-PRICE_AND_VOLUME = "SELECT symbol, timestamp_millis(start_ms) AS period_start, closing.price AS price, volume FROM {rows}"
+PRICE_AND_VOLUME = """
+    SELECT symbol, timestamp_millis(start_ms) AS period_start, closing.price AS price, volume FROM {rows}
+"""
 
 
 def _bar_table(spark: SparkSession, path: str) -> Table:

@@ -85,7 +85,8 @@ class UnpublishedTrades(LiveJob):
         self.period_us, self.patience_us = period * 1000, patience * 1000
         self.partitions, self.symbols = partitions, symbols
         self.table = Table(spark, f"{path}/flagged", _TRADE_SCHEMA)
-        self.seen = Table(spark, f"{path}/seen", _TRADE_SCHEMA, ("period", floor_to("at_us", self.period_us)), ["at_us"])
+        by_period = ("period", floor_to("at_us", self.period_us))
+        self.seen = Table(spark, f"{path}/seen", _TRADE_SCHEMA, by_period, sort_by=["at_us"])
         self._progress = Table(spark, f"{path}/progress", "reached map<int,bigint>, feed bigint, settled bigint")
 
     def events(self, frames: DataFrame, messages: DataFrame) -> DataFrame:
