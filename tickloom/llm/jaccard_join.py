@@ -2,19 +2,21 @@
 
 1. Copies of a text collapse into one. Each distinct text enters every tree of the forest, and the trees are cut
    into subtrees at the prefix that guarantees the recall. A text that shares no subtree is done, and is never shipped.
-2. Each remaining text is compared with an anchor, the first text of its largest subtree. Jaccard distance is a
+2. Each remaining text is compared with an anchor, the most central text of its subtrees. Jaccard distance is a
    metric, so the texts within half the allowed distance of one anchor, its core, are all linked to each other.
-   A crowd of close copies thus costs one comparison per text.
+   A crowd of close copies thus costs one comparison per text. Where only classes are wanted, the core takes in
+   every text that is linked to the anchor.
 3. The texts of an anchor are dealt into blocks of bounded size. Two blocks meet in a tile only if they share a
    subtree, and bring only the texts that do. A tile searches its tries and verifies the candidates exactly.
 4. A tile returns each text's number of links and one edge of a spanning forest, never the pairs.
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import map_slices, offsets_of, utf8_bytes
@@ -26,6 +28,7 @@ from tickloom.sources.scratch import materialize
 
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1 << 19
+_BLOCKS_PER_LOT = 64
 
 
 def _signed(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -49,13 +52,18 @@ def _shared_subtrees(distinct: DataFrame, forest: Forest) -> DataFrame:
     return materialize(lookup(leaves, sizes.hint("shuffle_hash"), ["subtree"], "inner"), "shared-subtrees")
 
 
-def _anchored_texts(texts: DataFrame, distinct: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
-    """The texts that share a subtree, with their ``shingles``, their ``anchor``, and whether they are in its ``core``."""
-    firsts = leaves.groupBy("subtree").agg(F.min("key").alias("anchor"))
-    offers = lookup(leaves, firsts.hint("shuffle_hash"), ["subtree"], "inner")
-    anchors = offers.groupBy("key").agg(F.max(F.struct("members", "anchor")).anchor.alias("anchor"))
-    wanted = materialize(distinct.join(anchors, "key"), "anchors")
+def _anchors(leaves: DataFrame) -> DataFrame:
+    """Each subtree proposes its text with the most neighbours overall, and a text takes the weightiest proposal."""
+    neighbours = leaves.groupBy("key").agg(F.sum("members").alias("neighbours"))
+    rated = leaves.join(neighbours.hint("shuffle_hash"), "key")
+    proposals = rated.groupBy("subtree").agg(F.max(F.struct("neighbours", "key")).key.alias("anchor"))
+    votes = lookup(leaves, proposals.hint("shuffle_hash"), ["subtree"], "inner")
+    votes = votes.groupBy("key", "anchor").agg(F.sum("members").alias("weight"))
+    return votes.groupBy("key").agg(F.max(F.struct("weight", "anchor")).anchor.alias("anchor"))
 
+
+def _anchored_texts(texts: DataFrame, wanted: DataFrame, forest: Forest, core_similarity: Fraction) -> DataFrame:
+    """The ``wanted`` texts with their ``shingles``, and whether they are in their anchor's ``core``."""
     key = digest(F.col("text"))
     rows = pick_rows(texts, row_digest(F.col("doc_id"), key), wanted.select(row_digest(F.col("doc_id"), F.col("key"))))
     shingle_sets = F.arrow_udf(lambda batch: map_slices(forest.shingle_sets, batch), "array<bigint>")
@@ -64,37 +72,49 @@ def _anchored_texts(texts: DataFrame, distinct: DataFrame, leaves: DataFrame, fo
     pairs = lookup(wanted.join(sets, "key"), sets.toDF("anchor", "anchor_shingles"), ["anchor"], "inner")
     shared = F.size(F.array_intersect("shingles", "anchor_shingles")).cast("bigint")
     union = F.size("shingles") + F.size("anchor_shingles") - shared
-    above, below = forest.ratio.numerator, forest.ratio.denominator
-    core = 2 * below * shared >= (below + above) * union
+    core = shared * core_similarity.denominator >= union * core_similarity.numerator
     anchored = pairs.withColumns({"core": core, "size": F.size("shingles")}).drop("anchor_shingles", "doc_id")
     return materialize(anchored, "anchored-texts")
 
 
 def _core_links(anchored: DataFrame) -> DataFrame:
     members = anchored.where("core").select("key", "anchor", "copies")
-    cores = members.groupBy("anchor").agg(F.sum("copies").alias("documents"), F.min("key").alias("root"))
+    cores = members.groupBy("anchor").agg(F.sum("copies").alias("documents"))
     linked = lookup(members, cores.hint("shuffle_hash"), ["anchor"], "inner")
-    return linked.select("key", (F.col("documents") - F.col("copies")).alias("links"), "root")
+    return linked.select("key", F.col("documents") - F.col("copies"), "anchor").toDF("key", "links", "root")
 
 
-def _tile_members(anchored: DataFrame, leaves: DataFrame, block_texts: int) -> DataFrame:
-    """Each text's ``block``, once for every ``other`` block that may hold a link of it which the cores leave open."""
+def _in_blocks(anchored: DataFrame, leaves: DataFrame, block_texts: int) -> DataFrame:
+    """The leaves with their text's ``block``: one part of an anchor's core, or of the rest of its texts."""
     parts = F.greatest(F.ceil(F.count("*") / block_texts), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("parts")
     groups = anchored.groupBy("anchor", "core").agg(parts)
     texts = lookup(anchored.select("key", "anchor", "core"), groups.hint("shuffle_hash"), ["anchor", "core"], "inner")
     block = F.struct("anchor", "core", F.pmod(F.xxhash64("key"), F.col("parts")).alias("part"))
     placed = leaves.join(texts.select("key", block.alias("block")).hint("shuffle_hash"), "key").drop("members")
-    placed = materialize(placed, "blocks")
+    return materialize(placed, "blocks")
 
+
+def _tile_members(placed: DataFrame) -> DataFrame:
+    """Each text's ``block``, once for every ``other`` block that may hold a link of it which the cores leave open."""
     # All blocks of a core are one party and the other blocks another, so a core's own blocks are never paired.
     outside = F.lit(b"")
     placed = placed.withColumn("party", F.when(F.col("block.core"), F.col("block.anchor")).otherwise(outside))
-    hosts = placed.groupBy("subtree", "party", "block").count().toDF("subtree", "host", "other", "texts")
+    # Sets of blocks travel as bits, so that a text's many subtrees are merged before its blocks are listed.
+    lot = F.col("block").withField("part", F.col("block.part") - F.col("block.part") % _BLOCKS_PER_LOT)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("block.part") % _BLOCKS_PER_LOT).cast("int"))
+    hosts = placed.groupBy("subtree", "party", "block").count()
+    hosts = hosts.groupBy("subtree", F.col("party").alias("host"), lot.alias("lot")).agg(
+        F.bit_or(bit).alias("present"), F.bit_or(F.when(F.col("count") == 1, bit).otherwise(0)).alias("alone")
+    )
     invitations = placed.select("subtree", "party").distinct().join(hosts.hint("shuffle_hash"), "subtree")
     invitations = invitations.where((F.col("party") != F.col("host")) | (F.col("party") == outside))
     invited = lookup(placed, invitations.hint("shuffle_hash"), ["subtree", "party"], "inner")
-    has_company = (F.col("block") != F.col("other")) | (F.col("texts") > 1)
-    return invited.where(has_company).select("key", "block", "other").distinct()
+    only_itself = F.when(F.col("lot") == lot, F.col("alone").bitwiseAND(bit)).otherwise(0)
+    bits = F.bit_or(F.col("present").bitwiseXOR(only_itself)).alias("bits")
+    wanted = invited.groupBy("key", "block", "lot").agg(bits)
+    places = F.filter(F.sequence(F.lit(0), F.lit(_BLOCKS_PER_LOT - 1)), lambda place: F.getbit("bits", place) == 1)
+    other = F.col("lot").withField("part", F.col("lot.part") + F.col("place"))
+    return wanted.withColumn("place", F.explode(places)).select("key", "block", other.alias("other"))
 
 
 def _spanning_roots(size: int, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
@@ -125,22 +145,27 @@ def _tile_links(anchored: DataFrame, members: DataFrame, forest: Forest) -> Data
         roots = tile["key"].take(_spanning_roots(len(tile), lefts, rights))
         yield from pa.table({"key": tile["key"], "links": links, "root": roots}).filter(links > 0).to_batches()
 
-    tiles = members.join(anchored.hint("shuffle_hash"), "key").select(
+    tiles = anchored.join(members.hint("shuffle_hash"), "key").select(
         F.array(F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
         (F.col("block") > F.col("other")).alias("second"),
         *("key", "copies", "signature", "shingles"),
     )
+    # Ranges of equal numbers of rows keep the full tiles apart, which hashing would pile up by chance.
+    tiles = tiles.repartitionByRange("tile")
     return tiles.groupBy("tile").applyInArrow(search, "key binary, links bigint, root binary")
 
 
-def _classify(texts: DataFrame, forest: Forest, block_texts: int) -> tuple[DataFrame, DataFrame]:
-    """The documents' keys, and each distinct text with its class's ``root`` and its ``n_links``."""
+def _classify(
+    texts: DataFrame, forest: Forest, block_texts: int, core_similarity: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' keys, and each text with its class's ``root`` and ``n_links``. A core counts as linked."""
     signed = _signed(texts, forest)
     distinct = _distinct_texts(signed)
     leaves = _shared_subtrees(distinct, forest)
-    anchored = _anchored_texts(texts, distinct, leaves, forest)
-    links = _tile_links(anchored, _tile_members(anchored, leaves, block_texts), forest)
-    links = materialize(links.unionByName(_core_links(anchored)), "text-links")
+    wanted = materialize(distinct.join(_anchors(leaves), "key"), "anchors")
+    anchored = _anchored_texts(texts, wanted, forest, core_similarity)
+    links = _tile_links(anchored, _tile_members(_in_blocks(anchored, leaves, block_texts)), forest)
+    links = materialize(links, "tile-links").unionByName(materialize(_core_links(anchored), "core-links"))
     roots = component_roots(links.select("key", "root")).toDF("key", "root")
     counts = links.groupBy("key").agg(F.sum("links").alias("links"))
     classes = distinct.join(counts, "key", "left").join(roots, "key", "left")
@@ -153,10 +178,6 @@ def _texts(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     return documents.select(F.col(doc_id).alias("doc_id"), text_or_empty(text).alias("text"))
 
 
-def _first_document() -> Column:
-    return F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
-
-
 def jaccard_classes(
     documents: DataFrame,
     forest: Forest = Forest(),
@@ -175,7 +196,7 @@ def jaccard_classes(
     null id takes part like any other, but names no class: one without ids is null. Other columns are ignored, and an
     empty table gives no rows.
     """
-    members, classes = _classify(_texts(documents, doc_id, text), forest, block_texts)
+    members, classes = _classify(_texts(documents, doc_id, text), forest, block_texts, (1 + forest.ratio) / 2)
     names = classes.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     named = lookup(classes.drop("doc_id"), names.hint("shuffle_hash"), ["root"], "inner")
     return lookup(members, named.hint("shuffle_hash"), ["key"], "inner").select("doc_id", "class_id", "n_links")
@@ -190,7 +211,7 @@ def drop_near_duplicates(
     text: str = "text",
 ) -> DataFrame:
     """Keep one unchanged row of each class of :func:`jaccard_classes`: that with the lowest id, null counting last."""
-    _, classes = _classify(_texts(documents, doc_id, text), forest, block_texts)
-    keepers = classes.groupBy("root").agg(_first_document().alias("first"))
+    _, classes = _classify(_texts(documents, doc_id, text), forest, block_texts, forest.ratio)
+    keepers = classes.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
     wanted = keepers.select(row_digest(F.col("first.doc_id"), F.col("first.key")))
     return pick_rows(documents, row_digest(F.col(doc_id), digest(text_or_empty(text))), wanted)
