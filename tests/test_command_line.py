@@ -59,6 +59,8 @@ def test_an_ingest_that_does_its_own_upkeep_frees_what_it_replaces(spark, root,
     cli.main(["ingest", "--once", "--compact-every", "1", "--keep-from", "2025-03-11"])
     assert_rows(answer(spark, root, "sql", "SELECT timestamp FROM ticks"), [(str(MONDAY + DAY),)])
     assert len(list((root / "ticks").rglob("*.parquet"))) == 1
+    cli.main(["dashboard", "--once"])
+    assert_rows(answer(spark, root, "sql", "SELECT value FROM ticks_dashboard WHERE chart = 'daily_trades'"), [(1.0,)])
 
 
 def test_the_ingest_does_not_repeat_what_a_backfill_has_added(spark, root):

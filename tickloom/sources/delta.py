@@ -43,5 +43,5 @@ class DeltaTable:
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self.spark.readStream.load(self.path, "delta", **options)
 
-    def rows_of(self, changes: DataFrame) -> DataFrame:
+    def rows_of(self, changes: DataFrame, first: bool = False) -> DataFrame:
         return changes

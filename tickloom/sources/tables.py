@@ -23,7 +23,7 @@ from tickloom.sources.files import Location, OwnFolder
 from tickloom.sources.scratch import cached
 
 MAX_ROWS_PER_FILE = 10_000_000
-_WRITES = "batch=*/attempt=*"
+_WRITES, _APPENDS = "batch=*/attempt=*", "batch=*/attempt=0-*"
 
 
 class Folder(NamedTuple):
@@ -138,10 +138,16 @@ class Table:
     def changes(self, writes_per_batch: int | None = None) -> DataFrame:
         """A stream with one row for each append, once it is whole. :meth:`rows_of` reads a batch of them."""
         self._finished.make_folder()
-        return file_stream(self.spark, writes_per_batch).text(f"{self._finished.path}/batch=*/attempt=0-*")
-
-    def rows_of(self, changes: DataFrame) -> DataFrame:
-        return self.read_folders([Folder.named(row.value) for row in changes.collect()])
+        return file_stream(self.spark, writes_per_batch).text((self._finished / _APPENDS).path)
+
+    def rows_of(self, changes: DataFrame, first: bool = False) -> DataFrame:
+        """A follower's ``first`` batch reads the compacted files instead, if it has all the appends behind those."""
+        appends = {Folder.named(row.value) for row in changes.collect()}
+        if first:
+            ever, current = map(Folder.named, self._finished.find(_APPENDS)), set(self.folders())
+            if appends | current >= set(ever):
+                appends = {folder for folder in current if folder.revision or folder in appends}
+        return self.read_folders(list(appends))
 
     def count_by_partition(self, rows: DataFrame) -> dict[str | None, int]:
         """The partitions that these rows would be stored in, with the number of rows for each."""

@@ -75,7 +75,11 @@ class BatchJob(ABC):
 
     def follow(self, source: Table | DeltaTable, schedule: Schedule, limit: int | None = None) -> StreamingQuery:
         """Process the rows appended to a table, in batches of at most ``limit`` appends."""
-        return schedule.start(source.changes(limit), lambda batch, label: self.process(source.rows_of(batch), label))
+
+        def process(changes: DataFrame, label: str) -> None:
+            self.process(source.rows_of(changes, first=label.endswith(".0")), label)
+
+        return schedule.start(source.changes(limit), process)
 
 
 class LiveJob(BatchJob):
