@@ -58,18 +58,41 @@ BASE = Policy("base-1", ("too_short", "repeated_phrases"))
 WEB_TEXT = Policy("web-text-1", tuple(rule.name for rule in RULES))
 
 _PHRASE_WORDS = 3
+_POSITION_BITS = 32
 
 
-def _sorted_phrases(words: Column) -> Column:
-    """Every window of three words with its position, sorted so that equal windows are neighbours."""
-    count = F.greatest(F.size(words) - (_PHRASE_WORDS - 1), F.lit(0))
+def _phrase_words(words: Column, start: Column) -> list[Column]:
+    return [words[start + step] for step in range(_PHRASE_WORDS)]
 
-    def phrase(_: Column, start: Column) -> Column:
-        text = F.concat_ws(" ", *(words[start + step] for step in range(_PHRASE_WORDS)))
-        return F.struct(F.hash(text).alias("hash"), text.alias("text"), start.alias("start"))
 
-    # The hash only makes most comparisons of the sort cheap; equality is decided on the text.
-    return F.sort_array(F.transform(F.slice(words, 1, count), phrase))
+def _phrase_keys(words: Column) -> Column:
+    """For every window of three words, its hash and position in one number. Plain numbers sort many times faster."""
+
+    def key(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_phrase_words(words, start)), _POSITION_BITS).bitwiseOR(start)
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - (_PHRASE_WORDS - 1), F.lit(0))), key))
+
+
+def _suspect_phrases(words: Column, keys: Column) -> Column:
+    """The windows that share their hash, sorted by their text, which alone decides whether they are equal."""
+
+    def shares_hash(key: Column, place: Column) -> Column:
+        before, after = (F.shiftright(F.get(keys, place + step).bitwiseXOR(key), _POSITION_BITS) for step in (-1, 1))
+        return (before == 0) | (after == 0)
+
+    def phrase(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *_phrase_words(words, start)).alias("text"), start.alias("start"))
+
+    return F.sort_array(F.transform(F.filter(keys, shares_hash), phrase))
+
+
+def _with_blanks(text: Column) -> Column:
+    """The text after one blank, and with a blank for every other white space, so that words need no regex."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.concat(F.lit(" "), text)
 
 
 def _repeated_words(phrases: Column) -> Column:
@@ -85,7 +108,7 @@ def _repeated_words(phrases: Column) -> Column:
 
 
 def _measurements() -> dict[str, Column]:
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines = F.col("blanked"), F.col("words"), F.col("lines")
 
     def characters(strings: Column) -> Column:
         return F.length(F.array_join(strings, ""))
@@ -98,7 +121,7 @@ def _measurements() -> dict[str, Column]:
         "word_chars": characters(words),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_repeat_words": _repeated_words(F.col("phrases")),
-        "n_letterless_words": F.size(words) - F.regexp_count(text, F.lit(r"\p{L}[^\x20\x09-\x0D]*")),
+        "n_letterless_words": F.regexp_count(text, F.lit(r" [^ \p{L}]++(?![^ ])")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_lines": F.size(lines),
         "line_chars": characters(lines),
@@ -118,13 +141,15 @@ def rule_ledger(documents: DataFrame, keep: Sequence[str] = ("doc_id",), text: s
     0 and fails only ``too_short``. Null ids and repeated rows pass through, an empty table gives an empty ledger,
     and a kept column that has a measurement's name is replaced.
     """
-    rows = compute_once(documents.select(F.struct(*keep).alias("kept"), text), text=text_or_empty(text))
+    # An array that a lambda refers to is computed in a step of its own, or it would be rebuilt for every element.
     rows = compute_once(
-        rows,
-        words=F.regexp_extract_all("text", F.lit(WORD), 0),
+        documents.select(F.struct(*keep).alias("kept"), text_or_empty(text).alias("text")),
+        blanked=_with_blanks(F.col("text")),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
     )
-    rows = compute_once(rows, phrases=_sorted_phrases(F.col("words")))
+    rows = compute_once(rows, words=F.array_remove(F.split("blanked", " "), ""))
+    rows = compute_once(rows, keys=_phrase_keys(F.col("words")))
+    rows = compute_once(rows, phrases=_suspect_phrases(F.col("words"), F.col("keys")))
     measurements = _measurements()
     rows = compute_once(rows, **measurements).select("kept", *measurements)
     bits = (F.when(F.expr(rule.fails_if), 1 << rule.bit).otherwise(0).cast("bigint") for rule in RULES)
