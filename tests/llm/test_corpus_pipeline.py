@@ -42,7 +42,7 @@ def test_planted_cases_go_and_clean_documents_are_mixed(spark, planted_corpus, m
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
     mix = corpus_pipeline.run(spark, planted_corpus).collect()
-    assert inputs["language_id"].keys() - {300} == {*CLEAN, 301, 302, 303, 304} == inputs["near_duplicates"].keys()
+    assert inputs["language_id"].keys() == {*CLEAN, 301, 302, 303, 304} == inputs["near_duplicates"].keys()
     assert inputs["decontamination"].keys() == {*CLEAN, 303, 304}
     assert sorted(inputs["source_mixing"].values()) == [*ROWS[:120], (304, HOST, "en", "source1", len(HOST))]
     assert all(row[:5] == inputs["source_mixing"][row.doc_id] for row in mix)
@@ -61,7 +61,9 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, planted_corpus, name,
     assert list(kept[0].asDict()) == table.columns + ["copy"] * (name == "source_mixing")
     assert {(row.size, row.length_before) for row in kept} == {("mine", "mine")}
     if name != "source_mixing":
-        assert unnamed in {row.text for row in kept}
+        texts = {row.text for row in kept}
+        assert unnamed in texts and bool({None, ""} & texts) == (name in ("near_duplicates", "decontamination"))
+        assert name != "language_id" or "123 456 ..." not in texts
         assert sum(row.doc_id == 1 for row in kept) == (1 if name == "near_duplicates" else 3)
     assert stage(spark, documents(spark, []), planted_corpus).isEmpty()
 

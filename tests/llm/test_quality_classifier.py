@@ -56,6 +56,7 @@ def test_odd_rows_are_scored_and_a_long_text_is_read_to_its_end(spark):
     model = fit_quality(table, dataset(spark, "labels", [*LABELS, *LABELS[:9], (None, 1), (500, None), (999, 0)]))
     scored = score_quality(table, model).collect()
     assert len(scored) == 160 and all(0 <= row.score <= 1 for row in scored)
+    assert [row.score for row in scored if row.text in ODD_TEXTS[:3]] == [0] * 3
     kept = keep_quality(table, model).collect()
     assert sorted(row.doc_id for row in kept if row.doc_id) == [1, *(number for number, label in LABELS if label)]
     assert_clashes_kept(scored + kept)

@@ -5,18 +5,19 @@ diagonal, by amounts that cross-validation chooses. A score is the posterior of
 the two Mahalanobis log-densities. Training uses all labelled rows; only sums of a fixed size leave the executors.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import map_slices
-from tickloom.llm.columns import text_or_empty
+from tickloom.llm.columns import WORD, text_or_empty
 from tickloom.llm.text_statistics import STATISTICS, text_statistics
 from tickloom.sources.scratch import materialize
 
@@ -99,7 +100,7 @@ def _examples(documents: DataFrame, labels: DataFrame, label: str, doc_id: str,
     return measured.join(known.where(F.col("label").isin(0, 1)).distinct(), "doc_id").drop("doc_id")
 
 
-def _sum_over(examples: DataFrame, shape: tuple[int, ...], term) -> np.ndarray:
+def _sum_over(examples: DataFrame, shape: tuple[int, ...], term: Callable) -> np.ndarray:
     """Add up ``term(statistics, labels, folds)``, an array of the given shape, over all batches."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +128,7 @@ def fit_quality(
     """Learn from the documents whose id has a label of 0 or 1, with the shrinkage of the lowest Brier score.
 
     Null ids and null labels teach nothing, and a label that is given twice counts once. Copies of a text share a
-    fold, and a tie goes to the first shrinkage. If a class has no example, every text scores the smoothed share of
+    fold, and a tie goes to the first shrinkage. If a class has no example, a text scores the smoothed share of
     good examples: 0.5 when there are none at all.
     """
     examples = materialize(_examples(documents, labels, label, doc_id, text), "quality-examples")
@@ -153,10 +154,10 @@ def fit_quality(
 
 
 def quality_score(model: QualityModel, text: str = "text") -> Column:
-    """The probability that a whole text is good. A null text scores as an empty one."""
+    """The probability that a whole text is good. One that is null or has no word scores 0."""
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(text_statistics(texts)))
+        return pc.if_else(pc.match_substring_regex(texts, WORD), model.scores(text_statistics(texts)), 0.0)
 
     return F.arrow_udf(lambda texts: map_slices(score, texts), "double")(text_or_empty(text))
 
