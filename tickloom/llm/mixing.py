@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import unused_name, with_fields
-from tickloom.operators.rows import lookup
+from tickloom.operators.rows import join_summaries
 from tickloom.sources.scratch import materialize
 
 # Gives a table with one row per ``source`` a column ``weight``.
@@ -20,9 +20,10 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 # Expected copies are summed as whole numbers of this fraction, so no rounding depends on the order of the sum.
 _ONE_COPY = 1 << 24
-# A source's line is cut into bands of sizes, and the documents of one size into lots. No task sorts more than a lot.
-_SIZES_PER_BAND = 16
-_LOTS_PER_SIZE = 4096
+# The documents of one size are dealt into lots, which are the leaves of a tree over their source's line. The prefix sum
+# descends that tree, so no task sorts more than one lot, or the branches of one node.
+_BRANCHES = 64
+_LOTS_PER_SIZE = _BRANCHES**2
 
 
 def fixed_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -73,21 +74,24 @@ def source_targets(sources: DataFrame, share: float, max_repeats: float) -> Data
 
 def _lot_starts(lots: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Where each lot begins on its source's line: the random offset plus the expected copies of all before it."""
-    lots = lots.withColumns({"line": F.struct("lot.source"), "band": F.floor(F.col("lot.size") / _SIZES_PER_BAND)})
+    size, part = F.col("lot.size"), F.col("lot.part")
+    levels = {"sizes": F.floor(size / _BRANCHES), "size": size, "parts": F.floor(part / _BRANCHES), "lot": F.col("lot")}
+    lots = lots.withColumns({"line": F.struct("lot.source"), **levels})
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    lines = targets.select(
+    starts = targets.select(
         F.struct("source").alias("line"),
         "source_size",
         "target",
         F.round(rate * _ONE_COPY).cast("bigint").alias("expected"),
         F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(_ONE_COPY)).alias("start"),
     )
-    copies = F.col("documents") * F.col("expected")
-    bands = lookup(lots.groupBy("line", "band").agg(F.sum("documents").alias("documents")), lines, ["line"])
-    bands = bands.withColumn("start", F.col("start") + _sum_before(copies, ["line"], ["band"])).drop("documents")
-    start = F.col("start") + _sum_before(copies, ["line", "band"], ["lot"])
-    placed = lots.join(bands.hint("shuffle_hash"), ["line", "band"]).withColumn("start", start)
-    return placed.select("lot", F.struct("source_size", "target", "expected", "start"))
+    parent = ["line"]
+    for level in levels:
+        nodes = lots.groupBy(*parent, level).agg(F.sum("documents").alias("documents"))
+        start = F.col("start") + _sum_before(F.col("documents") * F.col("expected"), parent, [level])
+        starts = join_summaries(nodes, starts, parent).withColumn("start", start).drop("documents")
+        parent = [*parent, level]
+    return starts.select("lot", F.struct("source_size", "target", "expected", "start"))
 
 
 def plan_mix(
@@ -132,7 +136,7 @@ def plan_mix(
         F.col(line)["target"].alias("target"),
         F.floor((before % _ONE_COPY + expected) / _ONE_COPY).alias("copies"),
     )
-    return with_fields(rows.join(starts.toDF(lot, line).hint("shuffle_hash"), lot), outcome).drop(lot, line)
+    return with_fields(join_summaries(rows, starts.toDF(lot, line), [lot]), outcome).drop(lot, line)
 
 
 def emit_copies(plan: DataFrame) -> DataFrame:
