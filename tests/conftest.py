@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.retainedExecutions", "100")
         # Half an hour off the UTC hours, so that any result that depends on the session's zone fails.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .getOrCreate()

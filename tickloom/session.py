@@ -11,6 +11,8 @@ def session_options(settings: Settings | None = None) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         # Recording the call site of every column expression would take longer than a small batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Spark renders the plan anew at every adaptive step, for a web page that is switched off.
+        "spark.sql.ui.explainMode": "simple",
         # Keep the generated code of all of a batch's stages for the next batch.
         "spark.sql.codegen.cache.maxEntries": "1000",
         # Streams leave many small files: let a task take more of them, and let small inputs split further.
