@@ -34,16 +34,16 @@ def test_latest_event_at_a_probe(spark):
 
 
 @pytest.mark.parametrize("reach", [3, 12])
-def test_trailing_windows_cross_blocks(spark, monkeypatch, reach):
-    monkeypatch.setattr(sequences, "TRAILING_BLOCK_ROWS", 5)
+def test_trailing_windows_cross_stretches(spark, reach):
     found = sequences.with_trailing(
         spark.range(40).withColumn("key", F.lit("a")),
         ["key"],
         "id",
+        5,
         reach,
         lambda window: {"total": F.sum("id").over(window.rowsBetween(-reach, 0))},
     )
-    assert_rows(found, [(number, "a", sum(range(max(0, number - reach), number + 1))) for number in range(40)])
+    assert_rows(found, [("a", number, sum(range(max(0, number - reach), number + 1))) for number in range(40)])
 
 
 def test_smoothing_remembers_an_input_across_many_blocks(spark):

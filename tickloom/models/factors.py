@@ -1,7 +1,7 @@
 """The common factors behind hourly returns: principal components by a restarted block Krylov method.
 
 The covariance is never formed. Trial vectors are a DataFrame with one row per symbol, and two joins with the returns
-multiply them by it. The driver sees only their inner products, a matrix of fixed size, whatever the number of symbols.
+multiply them by it. Only their inner products are collected: a matrix of one size for any number of symbols.
 """
 
 from collections.abc import Iterator

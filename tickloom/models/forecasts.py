@@ -27,6 +27,7 @@ from tickloom.sources.scratch import materialize
 # Trading follows the exchange's clock, which moves against UTC twice a year.
 EXCHANGE_TIME_ZONE = "America/New_York"
 
+_BARS_PER_STRETCH = 10_000
 _SAME_HOUR_DAYS = 20
 # The market's move includes this many symbols that stood still, so that a single trade is not the market.
 _UNMOVED_SYMBOLS = 3
@@ -77,7 +78,7 @@ def _examples(
 
     local_time = F.from_utc_timestamp(F.timestamp_millis("start_ms"), EXCHANGE_TIME_ZONE)
     timed = bars.withColumn("local_hour", quotient(F.unix_millis(local_time), HOUR) % 24)
-    described = with_trailing(timed, ["symbol"], "number", max(lookbacks), history)
+    described = with_trailing(timed, ["symbol"], "number", _BARS_PER_STRETCH, max(lookbacks), history)
     if same_hour:
         # This window holds one bar per day.
         by_day = Window.partitionBy("symbol", "local_hour").orderBy("start_ms")

@@ -20,16 +20,16 @@ def numbered(bars: DataFrame) -> DataFrame:
 def moving_average(closes: DataFrame, bars: int = 20, deviations: float = 2.0) -> DataFrame:
     """Each close with its change, the mean of the last ``bars`` closes, and bands around that mean."""
     close = F.col("close").cast("double")
-    enough_history = F.col("number") >= bars - 1
 
     def statistics(window: WindowSpec) -> dict[str, Column]:
         recent = window.rowsBetween(1 - bars, 0)
         return {
-            "mean": F.when(enough_history, F.avg(close).over(recent)),
+            "change": (F.col("close") - F.lag("close").over(window)).cast(AMOUNT),
+            "mean": F.when(F.row_number().over(window) >= bars, F.avg(close).over(recent)),
             "spread": deviations * F.stddev_pop(close).over(recent),
         }
 
-    return with_trailing(numbered(closes), ["symbol"], "number", bars - 1, statistics).select(
+    return with_trailing(closes, ["symbol"], "start_ms", 10 * DAY, max(bars - 1, 1), statistics).select(
         "symbol",
         F.timestamp_millis("start_ms").alias("bar_start"),
         "close",

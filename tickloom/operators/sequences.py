@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import floor_to, quotient
 from tickloom.operators.rows import join_summaries, shared
 
-TRAILING_BLOCK_ROWS = 10_000
 SMOOTHING_BLOCK_ROWS = 256
 
 
@@ -82,19 +81,27 @@ def latest_at(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: s
 def with_trailing(
     rows: DataFrame,
     keys: Sequence[str],
-    number: str,
+    order: str,
+    span: int,
     reach: int,
     columns: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
-    """Add window ``columns`` that look back at most ``reach`` rows. ``number`` counts a key's rows from 0.
+    """Add window ``columns`` that look back at most ``reach`` rows. ``order`` and ``span`` cut stretches as above.
 
-    Rows are processed in blocks, and the last rows of each block are lent to the next.
+    Each stretch is lent the last rows before it, from however many stretches, so the rows are shuffled only once.
     """
-    size = max(TRAILING_BLOCK_ROWS, reach)
-    home = quotient(F.col(number), size)
-    lent = rows.withColumn("_block", F.explode(F.sequence(home, quotient(F.col(number) + reach, size))))
-    window = Window.partitionBy(*keys, "_block").orderBy(number)
-    return lent.withColumns(columns(window)).where(F.col("_block") == home).drop("_block")
+    row, stretch = F.struct(order, *rows.drop(*keys, order).columns), [*keys, "_stretch"]
+    rows = shared(rows).withColumn("_stretch", floor_to(order, span))
+    age = F.row_number().over(Window.partitionBy(*stretch).orderBy(F.desc(order)))
+    tails = rows.withColumn("_age", age).where(F.col("_age") <= reach)
+    tails = tails.groupBy(*stretch).agg(F.sort_array(F.collect_list(row)).alias("_tail"), F.max(order).alias("_last"))
+    earlier = F.collect_list("_tail").over(Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(-reach, -1))
+    loans = tails.select(*stretch, "_last", F.slice(F.reverse(F.flatten(earlier)), 1, reach).alias("_lent"))
+
+    with_lent = F.when(F.col(order) == F.col("_last"), F.array_append("_lent", row)).otherwise(F.array(row))
+    extended = join_summaries(rows, loans, stretch).select(*stretch, F.inline(with_lent))
+    computed = extended.withColumns(columns(Window.partitionBy(*stretch).orderBy(order)))
+    return computed.where(F.col(order) >= F.col("_stretch")).drop("_stretch")
 
 
 def with_smoothed(
