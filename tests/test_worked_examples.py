@@ -205,6 +205,24 @@ EXPECTED = {
     "subscribed_trades": [(1, 2, "META", 2)],
     "reconcile_feed_with_topic": [("AAPL", MON, 1, 0, 2), ("META", MON, 0, 1, 0), ("ZED", MON, 0, 0, 2)],
     "feed_to_dashboard": [("AAPL", 1, 1, 100, 100, 10, T_FIRST, 100), ("META", 1, 1, 100, 100, 1, T_FIRST, 100)],
+    "ingest_restart": [(0, 0, 1, *FIRST), (0, 1, 1, *LAST), (0, 5, 1, *BLOCK), (1, 7, 1, *ZED), (1, 8, 1, *ZED)],
+    "ingest_new_columns": [(*row, None) for row in (FIRST, LAST, BLOCK, ZED, ZED)],
+    "list_namespace_tables": [
+        ("prices", True, "symbol,last_price,timestamp,volume,trade_conditions", 7),
+        ("messages", True, "key,value,topic,partition,offset,timestamp,timestamptype", 6),
+        ("frames", True, "frame_id,connection_id,received_at,payload", 2),
+    ],
+    "serve_chart_tables": [
+        (refresh, table, symbol, start, price, volume)
+        for refresh in (1, 2)
+        for table, start in (("chart_hourly", T_FIRST), ("chart_daily", at(0)))
+        for symbol, price, volume in (("AAPL", 99, 1040), ("ZED", 5, 4))
+    ],
+    "stream_minute_bars": [
+        ("AAPL", T_FIRST, 100, 100, 100, 100, 10, 1, 100.0),
+        ("AAPL", T_LAST, 99, 99, 99, 99, 30, 1, 99.0),
+        ("ZED", T_ZED, 5, 5, 5, 5, 4, 2, 5.0),
+    ],
     "stream_latest_prices": [("AAPL", T_LAST, 99, 30, 0, 1, 3), ("ZED", T_ZED, 5, 2, 1, 8, 2)],
     "stream_price_jumps": [(0, 5, "AAPL", T_BLOCK, 110, 1, 99)],
     "stream_sector_turnover": [("Fruit", T_FIRST, 5, 113_990.0, 110_000.0)],
@@ -257,3 +275,26 @@ def test_crossovers_buy_after_the_signal_and_sell_at_the_next_open_or_the_last_c
     # The 13th close lifts the fast mean: bought at 16, and sold at 4 after the fall. Then bought at 20, out at 30.
     found = of_prices(spark, tmp_path, "backtest_crossovers", [10] * 12 + [11, 16, 1, 4, 40, 20, 30], 5 * MINUTE)
     assert_rows(found, [("AAPL", 3, 12, 2, 1, 0.375), ("AAPL", 6, 24, 0, 0, 1.0), ("AAPL", 12, 48, 0, 0, 1.0)])
+
+
+def test_the_dashboards_tiles_compare_a_symbols_last_two_days(spark, worked_market):
+    points = all_plans()["saved_dashboard_charts"](spark, worked_market)
+    tiles = points.where("symbol = 'AAPL' AND chart IN ('latest_price', 'day_change_pct', 'day_volume')")
+    expected = {"latest_price": 66.0, "day_change_pct": -100 / 3, "day_volume": 60.0}
+    assert_rows(tiles, [(chart, "AAPL", at(DAY), value) for chart, value in expected.items()])
+
+
+def test_symbols_whose_returns_are_multiples_of_one_move(spark, tmp_path):
+    # The mean of the others is -1 times the move for A, -1.5 times for B, and 1.5 times for C.
+    records = [
+        trade(symbol, 100 * math.exp(0.01 * multiple * (hour % 2)), hour * HOUR, 1)
+        for symbol, multiple in {"A": 1, "B": 2, "C": -4}.items()
+        for hour in range(21)
+    ]
+    expected = {
+        "return_correlation": [("A", "B", 20, 1.0), ("A", "C", 20, -1.0), ("B", "C", 20, -1.0)],
+        "comovement_groups": [("A", "A", 2, 1), ("B", "A", 2, 1), ("C", "C", 1, 0)],
+        "market_betas": [("A", 20, 0.0, -1.0, 1.0), ("B", 20, 0.0, -4 / 3, 1.0), ("C", 20, 0.0, -8 / 3, 1.0)],
+    }
+    for name, rows in expected.items():
+        assert_rows(all_plans()[name](spark, write_tables(tmp_path, {"stored_trades": records})), rows, margin=1e-6)
