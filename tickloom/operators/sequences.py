@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_to, quotient
+from tickloom.functions.clock import floor_to
 from tickloom.operators.rows import join_summaries, shared
 
 SMOOTHING_BLOCK_ROWS = 256
