@@ -14,6 +14,7 @@ Counts, masses and logarithms are summed as whole numbers, so scores do not depe
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import offsets_of, split_words, text_ranges
 from tickloom.llm.columns import text_or_empty
 from tickloom.llm.ngrams import END, SuffixTrie, Vocabulary, hashed_below, word_hashes
-from tickloom.llm.packed import PIECE_SCHEMA, Pieces, Shards, by_kind, pack, piece_batch, sum_by, sum_chunks, unpack
+from tickloom.llm.packed import pack, run_sums, sum_by, unpack
+from tickloom.llm.shards import PIECE_SCHEMA, Pieces, Shards, by_kind, piece_batch, regrouped, sum_chunks
 from tickloom.sources.scratch import materialize, working_space
 
 # Counts up to this one are discounted by Good-Turing.
@@ -94,14 +96,21 @@ class Smoothing(NamedTuple):
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``counts`` has each shard's n-grams, and ``weights`` its contexts with their counts and backoff weights."""
+    """``counts`` is the stored table of each shard's n-grams."""
 
     smoothing: Smoothing
     vocabulary: Broadcast
     shards: Shards
     shard_tokens: int
     counts: DataFrame
-    weights: DataFrame
+
+    @cached_property
+    def weights(self) -> DataFrame:
+        """The stored table of all contexts, with their counts and backoff weights.
+
+        It is written when it is first needed, so that it does not take up room beside the largest shuffle of scoring.
+        """
+        return _backoff_weights(self.counts, self.vocabulary, self.shards, self.smoothing)
 
 
 class _CountShard:
@@ -109,7 +118,7 @@ class _CountShard:
 
     def __init__(self, table: np.ndarray, vocabulary: Vocabulary) -> None:
         self.ngrams, self.trie = table[:-1], SuffixTrie(table[:-1])
-        counts = [np.add.reduceat(table[-1], starts) for starts in self.trie.starts]
+        counts = [run_sums(table[-1], starts) for starts in self.trie.starts]
         counts[0] = vocabulary.count_of(table[0][self.trie.starts[0]], counts[0])
         self.counts = [np.append(level, 0) for level in counts]
 
@@ -147,14 +156,14 @@ def _count_ngrams(texts: DataFrame, vocabulary: Broadcast, shards: Shards, order
         for batch in batches:
             for rows in text_ranges(batch["text"], _BLOCK_BYTES):
                 ngrams, _ = words.ngrams(split_words(batch["text"][rows]), order)
-                counted = sum_by(ngrams, [np.ones(len(ngrams[0]), np.int8)])
-                yield shards.send(words.shard_of(*counted[:2]), _COUNTS, counted)
+                yield shards.send(words.shard_of(*ngrams[:2]), _COUNTS, ngrams, [np.ones(len(ngrams[0]), np.int8)])
 
     def merge(shard: int, pieces: Pieces) -> Iterator[pa.RecordBatch]:
         for _, parts in by_kind(pieces):
             table = sum_chunks(parts, order)
             levels = _CountShard(table, Vocabulary(*vocabulary.value)).counts[1:]
-            frequencies = [np.bincount(level[level <= _RELIABLE_COUNT + 1], None, _RELIABLE_COUNT + 2) for level in levels]
+            cells = _RELIABLE_COUNT + 2
+            frequencies = [np.bincount(level[level < cells], minlength=cells) for level in levels]
             yield piece_batch([shard], _COUNTS, [pack(table)]).append_column("frequencies", [np.ravel(frequencies)])
 
     sent = shards.deliver(texts.mapInArrow(count_blocks, PIECE_SCHEMA))
@@ -171,12 +180,13 @@ def _backoff_weights(counts: DataFrame, vocabulary: Broadcast, shards: Shards, s
             for length in range(1, smoothing.order):
                 own, suffix = table.counts[length][:-1], table.counts[length - 1][table.trie.parents[length]]
                 contexts = table.ngrams[1 : length + 1].take(table.trie.starts[length], axis=1)
-                sums = sum_by(contexts, [own, smoothing.kept(length, own), smoothing.kept(length - 1, suffix)])
+                figures = [own, smoothing.kept(length, own), smoothing.kept(length - 1, suffix)]
                 if length > 1:
-                    yield shards.send(words.shard_of(*sums[:2]), length, sums)
+                    yield shards.send(words.shard_of(*contexts[:2]), length, contexts, figures)
                 else:
-                    rows, targets = words.all_shards_of(sums[0])
-                    yield shards.send(targets, length, [column[rows] for column in sums])
+                    context, *sums = sum_by(contexts, figures)
+                    rows, targets = words.all_shards_of(context)
+                    yield shards.send(targets, length, [context[rows]], [column[rows] for column in sums])
 
     def weigh(shard: int, pieces: Pieces) -> Iterator[pa.RecordBatch]:
         shorter = shorter_totals = None
@@ -222,9 +232,7 @@ def fit_katz(
         frequencies[0, row.least : row.least + 1] = row.words
     for cell, ngrams in counts.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect():
         frequencies[1:].flat[cell] = ngrams
-    smoothing = Smoothing(tokens, distinct, frequencies)
-    weights = _backoff_weights(counts, vocabulary, shards, smoothing)
-    return KatzModel(smoothing, vocabulary, shards, shard_tokens, counts, weights)
+    return KatzModel(Smoothing(tokens, distinct, frequencies), vocabulary, shards, shard_tokens, counts)
 
 
 class _Tasks(NamedTuple):
@@ -233,14 +241,15 @@ class _Tasks(NamedTuple):
     firsts: np.ndarray
     shards: Shards
 
-    def ask(self, shards: np.ndarray, kind: int, columns: Sequence[np.ndarray], ids: np.ndarray) -> pa.RecordBatch:
-        tasks = self.firsts[shards] + hashed_below(ids, self.firsts[shards + 1] - self.firsts[shards])
-        return self.shards.send(tasks, kind, [*columns, ids])
+    def ask(self, shards: np.ndarray, kind: int, keys: Sequence[np.ndarray], times: np.ndarray) -> pa.RecordBatch:
+        """Send requests, whose last key is their document's id, with how often each occurs."""
+        firsts = self.firsts.take(shards)
+        tasks = firsts + hashed_below(keys[-1], self.firsts[1:].take(shards) - firsts)
+        return self.shards.send(tasks, kind, keys, [times])
 
-    def report(self, ids: np.ndarray, figures: Sequence[np.ndarray]) -> pa.RecordBatch:
+    def report(self, ids: np.ndarray, *figures: np.ndarray) -> pa.RecordBatch:
         """Send on each document's tokens, unknown tokens, and negated base score and score."""
-        sums = sum_by([ids], figures)
-        return self.shards.send(hashed_below(sums[0], self.shards.count), _SUMS, sums)
+        return self.shards.send(hashed_below(ids, self.shards.count), _SUMS, [ids], figures)
 
 
 def _plan_tasks(texts: DataFrame, model: KatzModel) -> _Tasks:
@@ -284,17 +293,15 @@ def _match_tokens(texts: DataFrame, model: KatzModel, tasks: _Tasks) -> DataFram
             for rows in text_ranges(batch["text"], _BLOCK_BYTES):
                 ngrams, offsets = words.ngrams(split_words(batch["text"][rows]), order)
                 ids = np.repeat(batch["doc_id"][rows].to_numpy(), np.diff(offsets))
-                *ngrams, ids, times = sum_by([*ngrams, ids], [np.ones(len(ids), np.int8)])
-                yield tasks.ask(words.shard_of(*ngrams[:2]), _TOKENS, [*ngrams, times], ids)
+                yield tasks.ask(words.shard_of(*ngrams[:2]), _TOKENS, [*ngrams, ids], np.ones(len(ids), np.int8))
 
-    def match(_: int, pieces: Pieces) -> Iterator[pa.RecordBatch]:
-        words = Vocabulary(*vocabulary.value)
+    def look_up(words: Vocabulary, pieces: Pieces) -> Pieces:
         table = _CountShard(np.zeros((order + 1, 0), np.int64), words)
         for kind, part in ((kind, part) for kind, parts in by_kind(pieces) for part in parts):
             if kind == _COUNTS:
                 table = _CountShard(part, words)
                 continue
-            *ngrams, times, ids = part
+            *ngrams, ids, times = part
             counts = [level[nodes] for level, nodes in zip(table.counts, table.trie.find(ngrams))]
             counts[0] = words.count_of(ngrams[0], counts[0])
             matched = sum(level > 0 for level in counts)
@@ -306,12 +313,17 @@ def _match_tokens(texts: DataFrame, model: KatzModel, tasks: _Tasks) -> DataFram
             next_context = np.where(ngrams[0] == END, words.counts[END], counts[-2])
             cost = _log(np.maximum(next_context, 1)) - _log(kept)
             base = (counts[0] + _BASE_SMOOTHING) / (smoothing.tokens + _BASE_SMOOTHING * (smoothing.words + 1))
-            yield tasks.report(ids, [times, times * (matched == 0), times * -_log(base), times * cost])
+            yield _SUMS, sum_by([ids], [times, times * (matched == 0), times * -_log(base), times * cost])
+            short = np.flatnonzero(matched < order)
+            yield _BACKOFFS, [column[short] for column in (*ngrams[1:], matched, ids, times)]
 
-            short = matched < order
-            *backoffs, ids, times = sum_by([*part[1:order, short], matched[short], ids[short]], [times[short]])
-            shards = words.shard_of(backoffs[0], backoffs[min(1, order - 2)])
-            yield tasks.ask(shards, _BACKOFFS, [*backoffs, times], ids)
+    def match(_: int, pieces: Pieces) -> Iterator[pa.RecordBatch]:
+        words = Vocabulary(*vocabulary.value)
+        for kind, rows in regrouped(look_up(words, pieces)):
+            if kind == _SUMS:
+                yield tasks.report(*rows)
+            else:
+                yield tasks.ask(words.shard_of(rows[0], rows[min(1, order - 2)]), kind, rows[:-1], rows[-1])
 
     return materialize(_answer(model.counts, texts.mapInArrow(requests, PIECE_SCHEMA), tasks, match), "token-matches")
 
@@ -326,13 +338,13 @@ def _back_off(backoffs: DataFrame, model: KatzModel, tasks: _Tasks) -> DataFrame
             if kind != _BACKOFFS:
                 tables[kind] = SuffixTrie(part[:-2]), np.append(part[-2], 1), np.append(part[-1], 0)
                 continue
-            *contexts, matched, times, ids = part
+            *contexts, matched, ids, times = part
             cost = (matched <= 1) * _log(max(smoothing.tokens, 1))
             for length, (trie, totals, weights) in tables.items():
                 nodes = trie.find(contexts)[-1]
                 divisor = (matched == length + 1).astype(np.int64) - (length == smoothing.order - 1)
                 cost += (matched <= length) * weights[nodes] + divisor * _log(totals[nodes])
-            yield tasks.report(ids, [*np.zeros((3, len(ids)), np.int8), times * cost])
+            yield tasks.report(ids, *np.zeros((3, len(ids)), np.int8), times * cost)
 
     return _answer(model.weights, backoffs, tasks, descend)
 
@@ -349,7 +361,8 @@ def score_texts(documents: DataFrame, model: KatzModel, doc_id: str = "doc_id",
     def add_up(_: int, pieces: Pieces) -> Iterator[pa.RecordBatch]:
         for _, parts in by_kind(pieces):
             ids, tokens, unknown, base, cost = sum_chunks(parts, 1)
-            figures = [pa.array(ids, mask=ids == _NULL_ID), tokens, tokens - unknown, -base / _LOG_UNIT, -cost / _LOG_UNIT]
+            ids = pa.array(ids, mask=ids == _NULL_ID)
+            figures = [ids, tokens, tokens - unknown, -base / _LOG_UNIT, -cost / _LOG_UNIT]
             yield pa.record_batch(figures, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     ids = F.coalesce(F.col(doc_id).cast("bigint"), F.lit(_NULL_ID))
@@ -358,4 +371,5 @@ def score_texts(documents: DataFrame, model: KatzModel, doc_id: str = "doc_id",
     matches = _match_tokens(texts, model, tasks)
     corrections = _back_off(matches.where(F.col("kind") == _BACKOFFS), model, tasks)
     sums = tasks.shards.deliver(matches.where(F.col("kind") == _SUMS).union(corrections))
-    return tasks.shards.map(sums, add_up, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    return tasks.shards.map(sums, add_up, schema)

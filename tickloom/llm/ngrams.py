@@ -5,11 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tickloom.llm.batches import Words, offsets_of, scramble, spans
+from tickloom.llm.batches import Words, offsets_of, spans
 from tickloom.llm.packed import LARGE, run_starts
 
 START, END = 0, 1
 _FIRST_HASH = 1 << 62
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes(words: Words) -> np.ndarray:
@@ -20,7 +21,8 @@ def word_hashes(words: Words) -> np.ndarray:
 class Vocabulary(NamedTuple):
     """The commonest words, which are coded by their rank because small numbers pack well.
 
-    Any other word is coded by its hash, and counts all the same. ``counts`` and ``parts`` are indexed by code.
+    Any other word is coded by its hash, and counts all the same. ``counts`` and ``parts`` are indexed by code, and
+    end with an entry for all other words.
     """
 
     hashes: np.ndarray
@@ -32,14 +34,14 @@ class Vocabulary(NamedTuple):
     @classmethod
     def of(cls, hashes: np.ndarray, counts: np.ndarray, texts: int, shards: int, part_size: int) -> "Vocabulary":
         ranking = np.lexsort((hashes, -counts))
-        hashes, counts = hashes[ranking], np.concatenate([[0, texts], counts[ranking]])
+        hashes, counts = hashes[ranking], np.concatenate([[0, texts], counts[ranking], [0]])
         order = np.argsort(hashes)
         return cls(hashes[order], order + 2, counts, np.minimum(1 + counts // part_size, shards), shards)
 
     def ngrams(self, words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
         """The n-gram that ends at each token, a text's end included, and the offset of each text's tokens."""
         codes = word_hashes(words)
-        places, common = _search(self.hashes, codes)
+        places, common = _search_hashes(self.hashes, codes)
         codes[common] = self.codes[places[common]]
         lengths = np.diff(words.offsets)
         firsts = words.offsets[:-1] + order * np.arange(len(lengths)) + order - 1
@@ -48,29 +50,28 @@ class Vocabulary(NamedTuple):
         tokens = spans(firsts, lengths + 1)
         return [padded[tokens - back] for back in range(order)], offsets_of(lengths + 1)
 
-    def _common(self, words: np.ndarray) -> np.ndarray:
-        return np.where(words < len(self.counts), words, START)
-
     def count_of(self, words: np.ndarray, in_shard: np.ndarray) -> np.ndarray:
         """Whole counts of words, given those within a shard: only a common word is ever split."""
-        return np.maximum(self.counts[self._common(words)], in_shard)
+        return np.maximum(self.counts.take(words, mode="clip"), in_shard)
 
     def _shard(self, last: np.ndarray, part: np.ndarray) -> np.ndarray:
-        return (hashed_below(last, self.shards) + part) % self.shards
+        shards = hashed_below(last, self.shards) + part
+        return shards - self.shards * (shards >= self.shards)
 
     def shard_of(self, last: np.ndarray, before: np.ndarray) -> np.ndarray:
         """A run of words is kept with its last word. A frequent last word is split by the word before it."""
-        return self._shard(last, hashed_below(before, self.parts[self._common(last)]))
+        return self._shard(last, hashed_below(before, self.parts.take(last, mode="clip")))
 
     def all_shards_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every shard that holds a part of these words, after the index of the word that it belongs to."""
-        parts = self.parts[self._common(words)]
+        parts = self.parts.take(words, mode="clip")
         rows = np.repeat(np.arange(len(words)), parts)
         return rows, self._shard(words[rows], spans(np.zeros_like(parts), parts))
 
 
 def hashed_below(values: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
-    return ((scramble(values) >> np.uint64(33)).view(np.int64) * limits) >> 31
+    """Spread numbers evenly from 0 up to their limits, by Fibonacci hashing."""
+    return ((values.view(np.uint64) * _GOLDEN_RATIO >> np.uint64(33)).view(np.int64) * limits) >> 31
 
 
 def _search(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,24 +80,33 @@ def _search(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return places, keys.take(places, mode="clip") == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
+def _search_hashes(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for numbers in random order. Looking them up in order keeps the keys in the processor's cache."""
+    order, places, found = np.argsort(wanted), np.empty(len(wanted), np.int64), np.empty(len(wanted), bool)
+    places[order], found[order] = _search(keys, wanted[order])
+    return places, found
+
+
 class SuffixTrie:
     """Sorted, distinct n-grams as a trie from the newest word back. Level ``n`` has their suffixes of n + 1 words."""
 
     def __init__(self, columns: Sequence[np.ndarray]) -> None:
-        self._rare = np.unique(np.concatenate([column[column >= LARGE] for column in columns]), return_counts=True)[0]
+        rare = np.sort(np.concatenate([column[column >= LARGE] for column in columns]))
+        self._rare = rare[run_starts(rare)]
         self.starts, self.parents, self._keys = [], [], []
-        for level, column in enumerate(columns):
-            starts = run_starts(*columns[: level + 1])
-            parents = np.searchsorted(self.starts[-1], starts, side="right") - 1 if level else np.zeros_like(starts)
-            self.starts.append(starts)
-            self.parents.append(parents)
-            self._keys.append(self._key(parents, column[starts]))
+        changed = np.arange(len(columns[0])) == 0
+        for column in columns:
+            new_parent = changed.copy()
+            changed[1:] |= column[1:] != column[:-1]
+            self.starts.append(np.flatnonzero(changed))
+            self.parents.append(np.cumsum(new_parent[self.starts[-1]]) - 1)
+            self._keys.append(self._key(self.parents[-1], column[self.starts[-1]]))
 
     def _key(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        rare, words = words >= LARGE, words.copy()
-        places, known = _search(self._rare, words[rare])
-        words[rare] = LARGE + np.where(known, places, len(self._rare))
-        return parents << 32 | words
+        rare, keys = np.flatnonzero(words >= LARGE), parents << 32 | words
+        places, known = _search_hashes(self._rare, words[rare])
+        keys[rare] = parents[rare] << 32 | LARGE + np.where(known, places, len(self._rare))
+        return keys
 
     def find(self, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
         """For each level, the node of each given n-gram's suffix, or -1."""

@@ -1,70 +1,83 @@
-"""Columns of whole numbers packed into binary values, for tables with about one row per token of a corpus.
+"""Sorting, summing and compressing rows that are held as columns of 64-bit numbers."""
 
-A task sends a shard one piece, which holds many rows. Spark partitions, shuffles and stores pieces as it does any
-other values, at a few bytes per row and with no work per row in the JVM.
-"""
-
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
-PIECE_SCHEMA = "shard int, kind int, rows binary"
 # Numbers from here on, and negative ones, are set aside, so that a few of them do not widen a whole column.
 LARGE = (1 << 24) - 1
-_ROWS_PER_CHUNK = 1 << 18
-_ROWS_PER_MERGE = 1 << 20
+_BYTES_WORTH_A_CODE = 512
 
-# A shard's pieces in order of their kinds, each as its kind and an array with one row per column.
-Pieces = Iterator[tuple[int, np.ndarray]]
 
+def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
+    width = (int(numbers.max(initial=0)).bit_length() + 7) // 8
+    return [numbers.view(np.uint8)[position :: numbers.itemsize].copy() for position in range(width)]
 
-def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Compress columns of 64-bit numbers. Each byte position is coded apart, so that small numbers shrink.
+
+def pack_parts(columns: Sequence[np.ndarray], starts: Sequence[int]) -> list[bytes]:
+    """Compress the rows from each start to the next, coding each byte position apart so that small numbers shrink.
 
     Where a row equals the one above in all earlier columns, only the difference is kept: sorted rows shrink most.
     """
-    arrays, same = [], np.arange(len(columns[0])) > 0
+    bounds = np.append(starts, len(columns[0]))
+    arrays, same = [], np.ones(len(columns[0]), bool)
+    same[bounds[bounds < len(same)]] = False
     for column in columns:
         column = np.ascontiguousarray(column, "<i8").view("<u8")
         if same.any():
-            column = column - np.roll(column, 1) * same
+            column = np.append(column[:1], column[1:] - column[:-1] * same[1:])
             same &= column == 0
-        arrays += (np.minimum(column, LARGE), column[column >= LARGE])
-    shapes = [((int(array.max(initial=0)).bit_length() + 7) // 8, len(array)) for array in arrays]
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [stream.compress(np.array([len(arrays), *np.ravel(shapes)], "<i4").tobytes())]
-    for array, (width, _) in zip(arrays, shapes):
-        for position in range(width):
-            plane = array.view(np.uint8)[position::8].copy()
-            parts += (stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, stream.flush()])
+        large = np.flatnonzero(column >= LARGE)
+        arrays.append((_byte_planes(np.minimum(column, LARGE).astype("<u4")), bounds.tolist()))
+        arrays.append((_byte_planes(column[large]), np.searchsorted(large, bounds).tolist()))
+
+    compressor, values = zstandard.ZstdCompressor(level=1), []
+    for part in range(len(starts)):
+        shapes = [number for planes, cuts in arrays for number in (len(planes), cuts[part + 1] - cuts[part])]
+        stream = compressor.compressobj()
+        blocks = [stream.compress(np.array([len(arrays), *shapes], "<i4"))]
+        for plane in (plane[cuts[part] : cuts[part + 1]] for planes, cuts in arrays for plane in planes):
+            blocks.append(stream.compress(plane))
+            if len(plane) >= _BYTES_WORTH_A_CODE:
+                blocks.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        values.append(b"".join([*blocks, stream.flush()]))
+    return values
+
+
+def pack(columns: Sequence[np.ndarray]) -> bytes:
+    return pack_parts(columns, [0])[0]
 
 
 def unpack(value: bytes) -> np.ndarray:
     data = zstandard.ZstdDecompressor().decompressobj().decompress(value)
     count = int.from_bytes(data[:4], "little")
-    arrays, offset = [], 4 + 8 * count
-    for width, size in np.frombuffer(data, "<i4", 2 * count, offset=4).reshape(count, 2).tolist():
-        arrays.append(np.zeros(size, "<i8"))
-        for position in range(width):
-            arrays[-1].view(np.uint8)[position::8] = np.frombuffer(data, np.uint8, size, offset)
-            offset += size
-    same = np.arange(len(arrays[0])) > 0
-    for column, large in zip(arrays[::2], arrays[1::2]):
-        column[column == LARGE] = large
+    shapes = np.frombuffer(data, "<i4", 2 * count, offset=4).reshape(count // 2, 2, 2).tolist()
+    columns, offset = np.zeros((count // 2, shapes[0][0][1]), "<i8"), 4 + 8 * count
+    same = np.arange(columns.shape[1]) > 0
+    for column, (small_shape, large_shape) in zip(columns, shapes):
+        large = np.zeros(large_shape[1], "<i8")
+        for numbers, (width, size) in ((column, small_shape), (large, large_shape)):
+            digits = numbers.view(np.uint8)
+            for position in range(width):
+                digits[position::8] = np.frombuffer(data, np.uint8, size, offset)
+                offset += size
+        if len(large):
+            column[column == LARGE] = large
         if same.any():
             starts = np.flatnonzero(~same)
             same &= column == 0
-            column[starts[1:]] -= np.add.reduceat(column, starts)[:-1]
+            column[starts[1:]] -= run_sums(column, starts)[:-1]
             np.cumsum(column, out=column)
-    return np.array(arrays[::2])
+    return columns
+
+
+def run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run of whole numbers. On short runs this beats ``reduceat``, and an overflow cancels out."""
+    totals = np.cumsum(values, dtype=np.int64)
+    sums = np.append(totals[starts[1:] - 1], totals[-1:])
+    sums[1:] -= sums[:-1]
+    return sums
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -78,9 +91,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def _narrowed(column: np.ndarray) -> np.ndarray:
     """Numbers in the same order, with the large ones replaced by their ranks above the others."""
-    large = column.view(np.uint64) >= LARGE
-    narrow = np.where(large, 0, column)
-    narrow[large] = narrow.max(initial=0) + 1 + np.unique(column[large], return_inverse=True)[1]
+    large = np.flatnonzero(column.view(np.uint64) >= LARGE)
+    if not len(large):
+        return column - column.min(initial=LARGE)
+    narrow = column.copy()
+    narrow[large] = 0
+    narrow[large] = narrow.max() + 1 + np.unique(column[large], return_inverse=True)[1]
     return narrow
 
 
@@ -90,127 +106,32 @@ def sort_order(*columns: np.ndarray) -> np.ndarray:
     A radix sort whose digits are as wide as fits beside a row number in one machine word, because NumPy sorts plain
     numbers many times faster than it sorts indices.
     """
-    size = len(columns[0])
-    order, row_bits = np.arange(size), size.bit_length()
-    room = 63 - row_bits
-    digits, used = [], room
+    rows = np.arange(len(columns[0]))
+    row_bits = len(rows).bit_length()
+    digits, used = [], 64
     for column in map(_narrowed, reversed(columns)):
-        bits, done = int(column.max(initial=0)).bit_length(), 0
-        while done < bits:
-            if used == room:
-                digits, used = [*digits, np.zeros(size, np.int64)], 0
-            taken = min(bits - done, room - used)
-            digits[-1] |= ((column >> done) & ((1 << taken) - 1)) << used
-            done, used = done + taken, used + taken
+        bits = int(column.max(initial=0)).bit_length()
+        while bits > 0:
+            if used == 64:
+                digits, used = [*digits, np.zeros_like(rows)], row_bits
+            digits[-1] |= column << used
+            taken = min(bits, 64 - used)
+            bits, used = bits - taken, used + taken
+            if bits:
+                column >>= taken
+    order = rows
     for digit in digits:
-        keys = (digit[order] << row_bits) | np.arange(size)
-        keys.sort()
-        order = order[keys & ((1 << row_bits) - 1)]
+        keys = digit if order is rows else digit.take(order)
+        keys |= rows
+        keys.view(np.uint64).sort()
+        keys &= (1 << row_bits) - 1
+        order = keys if order is rows else order.take(keys)
     return order
 
 
 def sum_by(keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The distinct rows of ``keys`` in order, followed by the sums of ``values`` for each."""
     order = sort_order(*keys)
-    keys = [key[order] for key in keys]
+    keys = [key.take(order) for key in keys]
     starts = run_starts(*keys)
-    return [*(key[starts] for key in keys), *(np.add.reduceat(value[order], starts, dtype=np.int64) for value in values)]
-
-
-def chunks(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join pieces of one kind into arrays of a bounded number of rows."""
-    held, rows = [], 0
-    for piece in pieces:
-        held.append(piece)
-        rows += piece.shape[1]
-        if rows >= _ROWS_PER_CHUNK:
-            joined, held, rows = np.hstack(held), [], 0
-            yield joined
-    if held:
-        yield np.hstack(held)
-
-
-def by_kind(pieces: Pieces) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
-    for kind, group in groupby(pieces, itemgetter(0)):
-        yield kind, chunks(columns for _, columns in group)
-
-
-def sum_chunks(parts: Iterable[np.ndarray], keys: int) -> list[np.ndarray]:
-    """Like :func:`sum_by` over all parts, whose first columns are the keys, holding only the distinct rows."""
-    held, distinct = [], 0
-
-    def merged() -> list[np.ndarray]:
-        rows = np.hstack(held)
-        held.clear()
-        return sum_by(rows[:keys], rows[keys:])
-
-    for part in parts:
-        if sum(len(rows[0]) for rows in held) >= 2 * max(distinct, _ROWS_PER_MERGE):
-            held.append(merged())
-            distinct = len(held[0][0])
-        held.append(part)
-    return merged()
-
-
-def piece_batch(shards: Sequence[int], kind: int, values: Sequence[bytes]) -> pa.RecordBatch:
-    columns = pa.array(shards, pa.int32()), pa.array([kind] * len(values), pa.int32()), pa.array(values, pa.binary())
-    return pa.record_batch(list(columns), ["shard", "kind", "rows"])
-
-
-@dataclass(frozen=True)
-class Shards:
-    """Carries rows to ``count`` shards, each of which is one task.
-
-    Pieces would shrink to single rows if every task wrote to each of very many shards. So no task writes to more than
-    ``fan_out``: beyond that, rows go first to some shard of the right range, which packs them anew with all others
-    that it got, and passes them on.
-    """
-
-    count: int
-    fan_out: int = 256
-
-    @property
-    def _ranges(self) -> list[int]:
-        """The width of the range of shards that each hop aims at, ending with 1."""
-        widths = [1]
-        while widths[0] * self.fan_out < self.count:
-            widths.insert(0, widths[0] * self.fan_out)
-        return widths
-
-    def _hop(self, width: int, shards: np.ndarray, kind: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-        # The relay depends on the task alone, so a task that runs again sends each row the same way.
-        firsts = shards - shards % width
-        order = sort_order(shards)
-        parts = np.split(order, run_starts(firsts[order]))[1:]
-        sender, targets = TaskContext.get().partitionId(), [int(firsts[rows[0]]) for rows in parts]
-        columns = [shards, *columns] if width > 1 else columns
-        values = [pack([column[rows] for column in columns]) for rows in parts]
-        return piece_batch([first + sender % min(width, self.count - first) for first in targets], kind, values)
-
-    def send(self, shards: np.ndarray, kind: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-        """Within a task: pack rows for their shards. Pass the table of such pieces through :meth:`deliver`."""
-        return self._hop(self._ranges[0], shards, kind, columns)
-
-    def deliver(self, sent: DataFrame) -> DataFrame:
-        for width in self._ranges[1:]:
-
-            def relay(_: int, pieces: Pieces, width: int = width) -> Iterator[pa.RecordBatch]:
-                for kind, parts in by_kind(pieces):
-                    for part in parts:
-                        yield self._hop(width, part[0], kind, part[1:])
-
-            sent = self.map(sent, relay)
-        return sent
-
-    def map(
-        self, table: DataFrame, function: Callable[[int, Pieces], Iterable[pa.RecordBatch]], schema: str = PIECE_SCHEMA
-    ) -> DataFrame:
-        """Stream each shard's pieces through ``function``."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(batch["shard"], batch["kind"], batch["rows"]))
-            for shard, group in groupby(rows, lambda row: row[0].as_py()):
-                yield from function(shard, ((kind.as_py(), unpack(value.as_buffer())) for _, kind, value in group))
-
-        placed = table.select("shard", "kind", "rows").repartitionById(self.count, "shard")
-        return placed.sortWithinPartitions("shard", "kind").mapInArrow(run, schema)
+    return [key.take(starts) for key in keys] + [run_sums(value.take(order), starts) for value in values]
