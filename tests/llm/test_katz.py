@@ -10,8 +10,9 @@ import pytest
 from tests import by_hand
 from tests.compare import assert_rows, rows_of
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, documents
-from tickloom.llm import plans
+from tickloom.llm import katz, plans
 from tickloom.llm.katz import fit_katz, good_turing_counts, score_texts
+from tickloom.llm.katz_store import load_katz, save_katz
 
 
 def tokens_of(text):
@@ -90,7 +91,8 @@ def test_the_corpus_is_scored_as_by_hand_and_better_than_by_single_words(spark,
 
 
 @pytest.mark.parametrize("order", [2, 4])
-def test_other_orders_with_split_words_rare_words_and_relays(spark, order):
+def test_other_orders_with_split_words_rare_words_relays_and_busy_shards(spark, order, monkeypatch):
+    monkeypatch.setattr(katz, "_LOAD_SAMPLE", 1.0)
     training, scored = zipf_texts(200), zipf_texts(60) + ["w1 w2 " * 20] * 60
     model = fit_katz(documents(spark, enumerate(training)), order, shard_tokens=700, common_words=12, fan_out=3)
     by_hand_model = KatzByHand(training, order)
@@ -125,7 +127,7 @@ def test_good_turing_frees_the_mass_of_the_singletons():
     assert good_turing_counts([0] * 7).tolist() == list(range(6))
 
 
-def test_odd_rows_are_scored_whole_and_partitioning_changes_no_digit(spark):
+def test_odd_rows_are_scored_whole_and_neither_sharding_nor_saving_changes_a_digit(spark, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, LONG_TEXT], -3), (2**62, "one two"), (2**62, "one two"), (None, "a"), (None, "b c")]
     table, plain = documents(spark, rows), KatzByHand([text for _, text in rows[2:-1]], 3)
     expected = defaultdict(int)
@@ -133,8 +135,8 @@ def test_odd_rows_are_scored_whole_and_partitioning_changes_no_digit(spark):
         expected[doc_id] += plain.figures(text)
     found = score_texts(table, fit_katz(documents(spark, rows[2:-1])))
     assert_scores(found.collect(), expected)
-    sharded = fit_katz(documents(spark, rows[2:-1]).repartition(3), shard_tokens=80_000)
-    assert rows_of(score_texts(table.repartition(3), sharded)) == rows_of(found)
+    save_katz(fit_katz(documents(spark, rows[2:-1]).repartition(3), shard_tokens=80_000), str(tmp_path))
+    assert rows_of(score_texts(table.repartition(3), load_katz(spark, str(tmp_path)))) == rows_of(found)
 
 
 def test_empty_tables(spark):

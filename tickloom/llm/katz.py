@@ -27,7 +27,7 @@ from tickloom.llm.batches import offsets_of, split_words, text_ranges
 from tickloom.llm.columns import text_or_empty
 from tickloom.llm.ngrams import END, SuffixTrie, Vocabulary, hashed_below, word_hashes
 from tickloom.llm.packed import pack, run_sums, sum_by, unpack
-from tickloom.llm.shards import PIECE_SCHEMA, Pieces, Shards, by_kind, piece_batch, regrouped, sum_chunks
+from tickloom.llm.shards import PIECE_SCHEMA, Pieces, ShardFunction, Shards, by_kind, piece_batch, regrouped, sum_chunks
 from tickloom.sources.scratch import materialize, working_space
 
 # Counts up to this one are discounted by Good-Turing.
@@ -40,7 +40,7 @@ _LOG_UNIT = 1 << 32
 _BLOCK_BYTES = 4 << 20
 _PARTS_PER_SHARD = 8
 _MAX_SHARDS = 1 << 22
-_LOAD_SAMPLE = 50
+_LOAD_SAMPLE = 0.02
 _NULL_ID = np.iinfo(np.int64).min
 # Kinds of pieces. A table of contexts has their length as its kind, so tables always come before their requests.
 _COUNTS, _TOKENS, _BACKOFFS, _SUMS = 0, 101, 102, 103
@@ -103,6 +103,7 @@ class KatzModel:
     shards: Shards
     shard_tokens: int
     counts: DataFrame
+    saved_weights: DataFrame | None = None
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -110,6 +111,8 @@ class KatzModel:
 
         It is written when it is first needed, so that it does not take up room beside the largest shuffle of scoring.
         """
+        if self.saved_weights is not None:
+            return self.saved_weights
         return _backoff_weights(self.counts, self.vocabulary, self.shards, self.smoothing)
 
 
@@ -263,15 +266,15 @@ def _plan_tasks(texts: DataFrame, model: KatzModel) -> _Tasks:
                 pairs, _ = words.ngrams(split_words(batch["text"][rows]), 2)
                 yield pa.record_batch(list(np.unique(words.shard_of(*pairs), return_counts=True)), ["shard", "tokens"])
 
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_LOAD_SAMPLE)) == 0)
-    needed = F.round(F.sum("tokens") * _LOAD_SAMPLE / model.shard_tokens).cast("bigint").alias("tasks")
+    sample = texts.sample(_LOAD_SAMPLE, seed=0)
+    needed = F.round(F.sum("tokens") / _LOAD_SAMPLE / model.shard_tokens).cast("bigint").alias("tasks")
     busy = sample.mapInArrow(loads, "shard bigint, tokens bigint").groupBy("shard").agg(needed).where("tasks > 1")
     busy, tasks = busy.toArrow(), np.ones(count, np.int64)
     tasks[busy["shard"].to_numpy()] = busy["tasks"].to_numpy()
     return _Tasks(offsets_of(tasks), Shards(int(tasks.sum()), model.shards.fan_out))
 
 
-def _answer(table: DataFrame, requests: DataFrame, tasks: _Tasks, function) -> DataFrame:
+def _answer(table: DataFrame, requests: DataFrame, tasks: _Tasks, function: ShardFunction) -> DataFrame:
     """Stream each task's requests through ``function``, after its shard of ``table``."""
 
     def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

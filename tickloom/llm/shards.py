@@ -23,6 +23,7 @@ _ROWS_PER_MERGE = 1 << 20
 
 # A shard's pieces in order of their kinds, each as its kind and an array with one row per column.
 Pieces = Iterator[tuple[int, np.ndarray]]
+ShardFunction = Callable[[int, Pieces], Iterable[pa.RecordBatch]]
 
 
 def chunks(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -120,9 +121,7 @@ class Shards:
             sent = self.map(sent, relay)
         return sent
 
-    def map(
-        self, table: DataFrame, function: Callable[[int, Pieces], Iterable[pa.RecordBatch]], schema: str = PIECE_SCHEMA
-    ) -> DataFrame:
+    def map(self, table: DataFrame, function: ShardFunction, schema: str = PIECE_SCHEMA) -> DataFrame:
         """Stream each shard's pieces through ``function``."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
