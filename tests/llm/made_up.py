@@ -18,7 +18,7 @@ SYLLABLES = {
     "el": "κα τα λο γος πο λη μα θη ση".split(),
 }
 # Names that the operators use for their own working columns.
-CLASHING = "key place result found lot line kept words lines count root prediction probability name.with.dots".split()
+CLASHING = "key place result found draw lot line kept words lines root prediction probability name.with.dots".split()
 
 
 def words(rng: random.Random, count: int, lang: str = "en") -> list[str]:

@@ -114,16 +114,11 @@ def plan_mix(
     """
     if share < 0 or max_repeats <= 0:
         raise ValueError("share must not be negative, and max_repeats must be positive")
-    lot, line = unused_name(documents, "lot"), unused_name(documents, "line")
-    draw = F.xxhash64(*identity, F.lit(seed))
-    rows = documents.withColumn(
-        lot,
-        F.struct(
-            F.col(source).cast("string").alias("source"),
-            F.coalesce(size.cast("bigint"), F.lit(0)).alias("size"),
-            F.pmod(draw, F.lit(_LOTS_PER_SIZE)).alias("part"),
-        ),
-    )
+    draw, lot, line = (unused_name(documents, name) for name in ("draw", "lot", "line"))
+    # With the type that a lot has once it is stored, the join needs no cast, and the window reuses its shuffle.
+    place = F.struct(F.col(source), F.coalesce(size, F.lit(0)), F.pmod(F.col(draw), F.lit(_LOTS_PER_SIZE)))
+    place = place.cast("struct<source: string, size: bigint, part: bigint>")
+    rows = documents.withColumn(draw, F.xxhash64(*identity, F.lit(seed))).withColumn(lot, place)
     lots = materialize(rows.groupBy(F.col(lot).alias("lot")).agg(F.count("*").alias("documents")), "mix-lots")
     sources = lots.groupBy("lot.source").agg(F.sum(F.col("lot.size") * F.col("documents")).alias("source_size"))
     starts = _lot_starts(lots, source_targets(weighting(sources), share, max_repeats), seed)
@@ -136,7 +131,7 @@ def plan_mix(
         F.col(line)["target"].alias("target"),
         F.floor((before % _ONE_COPY + expected) / _ONE_COPY).alias("copies"),
     )
-    return with_fields(join_summaries(rows, starts.toDF(lot, line), [lot]), outcome).drop(lot, line)
+    return with_fields(join_summaries(rows, starts.toDF(lot, line), [lot]), outcome).drop(draw, lot, line)
 
 
 def emit_copies(plan: DataFrame) -> DataFrame:
