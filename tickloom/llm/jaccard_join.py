@@ -24,7 +24,7 @@ from tickloom.llm.columns import digest, pick_rows, row_digest, text_or_empty
 from tickloom.llm.lsh_forest import Block, Forest, find_links
 from tickloom.operators.components import component_roots
 from tickloom.operators.rows import lookup
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import Steps, materialize
 
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1 << 19
@@ -196,10 +196,14 @@ def jaccard_classes(
     null id takes part like any other, but names no class: one without ids is null. Other columns are ignored, and an
     empty table gives no rows.
     """
-    members, classes = _classify(_texts(documents, doc_id, text), forest, block_texts, (1 + forest.ratio) / 2)
-    names = classes.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    named = lookup(classes.drop("doc_id"), names.hint("shuffle_hash"), ["root"], "inner")
-    return lookup(members, named.hint("shuffle_hash"), ["key"], "inner").select("doc_id", "class_id", "n_links")
+
+    def classified() -> DataFrame:
+        members, classes = _classify(_texts(documents, doc_id, text), forest, block_texts, (1 + forest.ratio) / 2)
+        names = classes.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+        named = lookup(classes.drop("doc_id"), names.hint("shuffle_hash"), ["root"], "inner")
+        return lookup(members, named.hint("shuffle_hash"), ["key"], "inner").select("doc_id", "class_id", "n_links")
+
+    return Steps().advance(classified, "document-classes")
 
 
 def drop_near_duplicates(
@@ -211,7 +215,12 @@ def drop_near_duplicates(
     text: str = "text",
 ) -> DataFrame:
     """Keep one unchanged row of each class of :func:`jaccard_classes`: that with the lowest id, null counting last."""
-    _, classes = _classify(_texts(documents, doc_id, text), forest, block_texts, forest.ratio)
-    keepers = classes.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
-    wanted = keepers.select(row_digest(F.col("first.doc_id"), F.col("first.key")))
+
+    def keepers() -> DataFrame:
+        _, classes = _classify(_texts(documents, doc_id, text), forest, block_texts, forest.ratio)
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+        row = row_digest(F.col("first.doc_id"), F.col("first.key"))
+        return classes.groupBy("root").agg(first).select(row.alias("row"))
+
+    wanted = Steps().advance(keepers, "kept-rows")
     return pick_rows(documents, row_digest(F.col(doc_id), digest(text_or_empty(text))), wanted)
