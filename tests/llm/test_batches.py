@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tickloom.llm import packed, shards
-from tickloom.llm.batches import bounded_ranges, split_words
+from tickloom.llm.batches import bounded_ranges, hash_words, split_words
 
 REPEATABLE = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 NUMBERS = st.one_of(st.integers(0, 3), st.integers(packed.LARGE - 1, packed.LARGE + 1), st.integers(0, 2**63 - 1))
@@ -20,6 +20,14 @@ def test_words_are_split_as_a_regular_expression_splits_them(texts):
     assert found == [re.findall(rb"[^ \n]+", text.encode().lower()) for text in texts]
 
 
+def test_words_have_equal_hashes_exactly_if_they_are_equal():
+    stems = [letter * size for letter in "aA\x00" for size in (1, 2, 7, 8, 9, 16, 63, 64, 65, 500)]
+    texts = pa.array(["", *stems, " ".join(f"{stem}b\tb{stem}" for stem in stems), " "])
+    (hashes, offsets), words = hash_words(texts), split_words(texts)
+    assert np.array_equal(offsets, words.offsets)
+    assert np.array_equal(np.equal.outer(hashes, hashes), np.equal.outer(words.codes, words.codes))
+
+
 def test_ranges_hold_every_element_and_only_a_single_one_exceeds_the_limit():
     assert list(bounded_ranges(np.array([2, 3, 9, 1, 4, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 

@@ -13,6 +13,7 @@ from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, documents
 from tickloom.llm import katz, plans
 from tickloom.llm.katz import fit_katz, good_turing_counts, score_texts
 from tickloom.llm.katz_store import load_katz, save_katz
+from tickloom.llm.ngrams import Vocabulary
 
 
 def tokens_of(text):
@@ -97,7 +98,7 @@ def test_other_orders_with_split_words_rare_words_relays_and_busy_shards(spark,
     model = fit_katz(documents(spark, enumerate(training)), order, shard_tokens=700, common_words=12, fan_out=3)
     by_hand_model = KatzByHand(training, order)
     expected = {doc_id: by_hand_model.figures(text) for doc_id, text in enumerate(scored)}
-    assert model.shards.count == 5
+    assert model.shards.count > 3 and Vocabulary(*model.vocabulary.value).parts.max() > 1
     assert_scores(score_texts(documents(spark, enumerate(scored)), model).collect(), expected)
 
 

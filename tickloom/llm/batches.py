@@ -10,6 +10,8 @@ from xxhash import xxh3_64_intdigest
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SLICE_BYTES = 1 << 20
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_LONG_WORD_BYTES = 64
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -94,19 +96,40 @@ class Words(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        words = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+def _word_bounds(data: bytes, offsets: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each run of bytes between separators. None reaches from one text into the next."""
+    inside = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
+    joined = np.zeros(len(data) + 1, bool)
+    np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
+    joined[offsets] = False
+    starts = np.flatnonzero(inside > joined[:-1])
+    return starts, np.flatnonzero(inside > joined[1:]) + 1 - starts
 
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """Lower-case A to Z, and take the runs of characters between the given ASCII separators."""
     data, offsets = utf8_bytes(pc.ascii_lower(texts))
-    inside = np.frombuffer(data.tobytes().translate(bytes(byte not in separators for byte in range(256))), bool)
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[offsets] = False
-    starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    letters = np.frombuffer(data.tobytes().translate(None, separators), np.uint8)
-    words = binary_array(letters, offsets_of(lasts - starts + 1)).dictionary_encode()
+    starts, lengths = _word_bounds(data := data.tobytes(), offsets, separators)
+    letters = np.frombuffer(data.translate(None, separators), np.uint8)
+    words = binary_array(letters, offsets_of(lengths)).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, offsets))
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word between white space, lower-cased in A to Z, and the offset of each text's words."""
+    data, offsets = utf8_bytes(pc.ascii_lower(texts))
+    starts, lengths = _word_bounds(data := data.tobytes(), offsets, WHITE_SPACE)
+    eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+
+    def chunk(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return eight_bytes_at[starts] << (64 - 8 * np.minimum(lengths, 8)).view(np.uint64)
+
+    hashes = scramble(chunk(starts, lengths) ^ lengths.view(np.uint64) * GOLDEN_RATIO)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        hashes[longer] = scramble(hashes[longer] ^ chunk(starts[longer] + done, lengths[longer] - done))
+        longer = longer[lengths[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.searchsorted(starts, offsets)

@@ -20,12 +20,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import offsets_of, split_words, text_ranges
+from tickloom.llm.batches import offsets_of, text_ranges
 from tickloom.llm.columns import text_or_empty
-from tickloom.llm.ngrams import END, SuffixTrie, Vocabulary, hashed_below, word_hashes
+from tickloom.llm.ngrams import END, SuffixTrie, Vocabulary, distinct_words, hashed_below
 from tickloom.llm.packed import pack, run_sums, sum_by, unpack
 from tickloom.llm.shards import PIECE_SCHEMA, Pieces, ShardFunction, Shards, by_kind, piece_batch, regrouped, sum_chunks
 from tickloom.sources.scratch import materialize, working_space
@@ -40,6 +40,8 @@ _LOG_UNIT = 1 << 32
 _BLOCK_BYTES = 4 << 20
 _PARTS_PER_SHARD = 8
 _MAX_SHARDS = 1 << 22
+# The shares of the texts from which the work is planned. They decide where a token goes, never what it counts.
+_RANKING_SAMPLE = 0.125
 _LOAD_SAMPLE = 0.02
 _NULL_ID = np.iinfo(np.int64).min
 # Kinds of pieces. A table of contexts has their length as its kind, so tables always come before their requests.
@@ -60,17 +62,24 @@ def good_turing_counts(frequencies: Sequence[int]) -> np.ndarray:
     return np.where((reliable < 1) & (discounted > 0) & (discounted < counts), discounted, counts)
 
 
+def _frequencies(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, _RELIABLE_COUNT + 2), minlength=_RELIABLE_COUNT + 3)
+
+
 def _log(values: np.ndarray | float) -> np.ndarray:
     return np.rint(np.log10(values) * _LOG_UNIT).astype(np.int64)
 
 
 class Smoothing(NamedTuple):
-    """The corpus-wide figures of a model. ``frequencies[n - 1][c]`` n-grams occur c times."""
+    """A model's overall figures. ``frequencies[n - 1][c]`` n-grams occur c times, or more in the last cell."""
 
     tokens: int
-    words: int
     frequencies: np.ndarray
 
+    @property
+    def words(self) -> int:
+        return int(self.frequencies[0][1:].sum())
+
     @property
     def order(self) -> int:
         return len(self.frequencies)
@@ -78,15 +87,15 @@ class Smoothing(NamedTuple):
     def kept(self, level: int, counts: np.ndarray) -> np.ndarray:
         """The discounted counts of n-grams of ``level + 1`` words, in count units."""
         small = np.arange(_RELIABLE_COUNT + 1)
-        discounts = np.append(small - good_turing_counts(self.frequencies[level]), 0).clip(_LEAST_DISCOUNT)
+        discounts = np.append(small - good_turing_counts(self.frequencies[level][:-1]), 0).clip(_LEAST_DISCOUNT)
         return counts * _COUNT_UNIT - (discounts * _COUNT_UNIT).astype(np.int64).take(counts, mode="clip")
 
     @property
     def unseen_mass(self) -> float:
         """The probability that the discounts of single words leave for all words never seen."""
-        counts = np.arange(1, _RELIABLE_COUNT + 2)
-        words = np.append(self.frequencies[0][1:-1], self.words - self.frequencies[0][1:-1].sum())
-        return words @ (counts - self.kept(0, counts) / _COUNT_UNIT) / self.tokens if self.tokens else 1.0
+        counts = np.arange(1, len(self.frequencies[0]))
+        freed = self.frequencies[0][1:] @ (counts - self.kept(0, counts) / _COUNT_UNIT)
+        return freed / self.tokens if self.tokens else 1.0
 
     @property
     def unseen_word(self) -> float:
@@ -130,47 +139,53 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_ranges(batch["text"], _BLOCK_BYTES):
-                words = split_words(batch["text"][rows])
-                counts = np.append(np.bincount(words.codes), rows.stop - rows.start)
-                yield pa.record_batch({"word": np.append(word_hashes(words), END), "count": counts})
+                numbers, hashes, _ = distinct_words(batch["text"][rows])
+                counts = np.append(np.bincount(numbers), rows.stop - rows.start)
+                yield pa.record_batch({"word": np.append(hashes, END), "count": counts})
 
     counts = texts.mapInArrow(count, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
     return materialize(counts, "word-counts")
 
 
-def _word_statistics(texts: DataFrame, common_words: int) -> tuple[list[Row], pa.Table]:
-    """A histogram of the words by their counts, exact for small ones, and at most ``common_words`` of the commonest."""
-    band = F.when(F.col("count") < 64, F.col("count")).otherwise(F.floor(F.log2("count")) + 64)
-    figures = F.count("*").alias("words"), F.sum("count").alias("tokens"), F.min("count").alias("least")
-    ends = F.sum(F.when(F.col("word") == END, F.col("count")).otherwise(0)).alias("texts")
+def _plan_vocabulary(texts: DataFrame, common_words: int, shard_tokens: int) -> Vocabulary:
+    """Choose at most ``common_words`` words to code by rank, and the number of shards."""
     with working_space():
-        words = _word_counts(texts)
-        bands = sorted(words.groupBy(band).agg(*figures, ends).collect(), key=lambda row: -row.least)
-        sizes = np.cumsum([row.words for row in bands])
-        least = min((row.least for row, size in zip(bands, sizes) if size <= common_words), default=None)
-        return bands, words.where((F.col("count") >= least) & (F.col("word") != END)).toArrow()
+        words = _word_counts(texts.sample(_RANKING_SAMPLE, seed=0)).withColumn("band", F.floor(F.log2("count")))
+        bands = sorted(words.groupBy("band").agg(F.count("*"), F.sum("count")).collect(), reverse=True)
+        fitting = [row.band for row, size in zip(bands, np.cumsum([row[1] for row in bands])) if size <= common_words]
+        common = words.where(F.col("band").isin(fitting)).select("word", F.col("count") / _RANKING_SAMPLE).toArrow()
+    shards = min(1 + int(sum(row[2] for row in bands) / _RANKING_SAMPLE / shard_tokens), _MAX_SHARDS)
+    return Vocabulary.ranked(*(column.to_numpy() for column in common), shards, 1 + shard_tokens // _PARTS_PER_SHARD)
 
 
 def _count_ngrams(texts: DataFrame, vocabulary: Broadcast, shards: Shards, order: int) -> DataFrame:
-    """The count table. Beside its n-grams, a shard says how many of each length from 2 on have each small count."""
+    """The count table. A shard also gives its tokens, its counts of ``common`` words, and frequencies of the rest."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Vocabulary(*vocabulary.value)
         for batch in batches:
             for rows in text_ranges(batch["text"], _BLOCK_BYTES):
-                ngrams, _ = words.ngrams(split_words(batch["text"][rows]), order)
+                ngrams, _ = words.ngrams(batch["text"][rows], order)
                 yield shards.send(words.shard_of(*ngrams[:2]), _COUNTS, ngrams, [np.ones(len(ngrams[0]), np.int8)])
 
     def merge(shard: int, pieces: Pieces) -> Iterator[pa.RecordBatch]:
         for _, parts in by_kind(pieces):
             table = sum_chunks(parts, order)
-            levels = _CountShard(table, Vocabulary(*vocabulary.value)).counts[1:]
-            cells = _RELIABLE_COUNT + 2
-            frequencies = [np.bincount(level[level < cells], minlength=cells) for level in levels]
-            yield piece_batch([shard], _COUNTS, [pack(table)]).append_column("frequencies", [np.ravel(frequencies)])
-
+            words = Vocabulary(*vocabulary.value)
+            levels = _CountShard(table, words)
+            codes, (counts, *longer) = table[0][levels.trie.starts[0]], (level[:-1] for level in levels.counts)
+            common = codes < len(words.counts)
+            entries = pa.StructArray.from_arrays([codes[common], counts[common]], ["code", "count"])
+            yield (
+                piece_batch([shard], _COUNTS, [pack(table)])
+                .append_column("tokens", [counts.sum()])
+                .append_column("common", pa.ListArray.from_arrays([0, len(entries)], entries))
+                .append_column("frequencies", [np.ravel([*map(_frequencies, (counts[~common], *longer))])])
+            )
+
+    figures = "tokens bigint, common array<struct<code: bigint, count: bigint>>, frequencies array<bigint>"
     sent = shards.deliver(texts.mapInArrow(count_blocks, PIECE_SCHEMA))
-    return materialize(shards.map(sent, merge, f"{PIECE_SCHEMA}, frequencies array<bigint>"), "ngram-counts")
+    return materialize(shards.map(sent, merge, f"{PIECE_SCHEMA}, {figures}"), "ngram-counts")
 
 
 def _backoff_weights(counts: DataFrame, vocabulary: Broadcast, shards: Shards, smoothing: Smoothing) -> DataFrame:
@@ -219,23 +234,21 @@ def fit_katz(
     score. A null text is an empty one, and repeated rows count each time. An empty table gives a model under which
     every text has probability 1.
     """
-    if not 2 <= order < _TOKENS:
-        raise ValueError("A backoff model has an order from 2 to 100")
-    texts = documents.select(text_or_empty(text).alias("text"))
-    bands, common = _word_statistics(texts, common_words)
-    tokens, distinct, ends = (sum(row[figure] for row in bands) for figure in ("tokens", "words", "texts"))
-    shards = Shards(min(1 + tokens // shard_tokens, _MAX_SHARDS), fan_out)
-    part_size = 1 + shard_tokens // _PARTS_PER_SHARD
-    vocabulary = Vocabulary.of(common["word"].to_numpy(), common["count"].to_numpy(), ends, shards.count, part_size)
-    vocabulary = documents.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-
-    counts = _count_ngrams(texts, vocabulary, shards, order)
-    frequencies = np.zeros((order, _RELIABLE_COUNT + 2), np.int64)
-    for row in bands:
-        frequencies[0, row.least : row.least + 1] = row.words
+    if not 2 <= order <= 10:
+        raise ValueError("A backoff model has an order from 2 to 10")
+    texts, context = documents.select(text_or_empty(text).alias("text")), documents.sparkSession.sparkContext
+    planned = _plan_vocabulary(texts, common_words, shard_tokens)
+    shards = Shards(planned.shards, fan_out)
+    counts = _count_ngrams(texts, context.broadcast(tuple(planned)), shards, order)
+
+    words = planned._replace(counts=np.zeros_like(planned.counts))
+    codes, totals = counts.select(F.inline("common")).groupBy("code").sum("count").toArrow()
+    words.counts[codes.to_numpy()] = totals.to_numpy()
+    frequencies = np.outer(np.arange(order) == 0, _frequencies(words.counts))
     for cell, ngrams in counts.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect():
-        frequencies[1:].flat[cell] = ngrams
-    return KatzModel(Smoothing(tokens, distinct, frequencies), vocabulary, shards, shard_tokens, counts)
+        frequencies.flat[cell] += ngrams
+    smoothing = Smoothing(counts.agg(F.sum("tokens")).first()[0] or 0, frequencies)
+    return KatzModel(smoothing, context.broadcast(tuple(words)), shards, shard_tokens, counts)
 
 
 class _Tasks(NamedTuple):
@@ -263,7 +276,7 @@ def _plan_tasks(texts: DataFrame, model: KatzModel) -> _Tasks:
         words = Vocabulary(*vocabulary.value)
         for batch in batches:
             for rows in text_ranges(batch["text"], _BLOCK_BYTES):
-                pairs, _ = words.ngrams(split_words(batch["text"][rows]), 2)
+                pairs, _ = words.ngrams(batch["text"][rows], 2)
                 yield pa.record_batch(list(np.unique(words.shard_of(*pairs), return_counts=True)), ["shard", "tokens"])
 
     sample = texts.sample(_LOAD_SAMPLE, seed=0)
@@ -294,7 +307,7 @@ def _match_tokens(texts: DataFrame, model: KatzModel, tasks: _Tasks) -> DataFram
         words = Vocabulary(*vocabulary.value)
         for batch in batches:
             for rows in text_ranges(batch["text"], _BLOCK_BYTES):
-                ngrams, offsets = words.ngrams(split_words(batch["text"][rows]), order)
+                ngrams, offsets = words.ngrams(batch["text"][rows], order)
                 ids = np.repeat(batch["doc_id"][rows].to_numpy(), np.diff(offsets))
                 yield tasks.ask(words.shard_of(*ngrams[:2]), _TOKENS, [*ngrams, ids], np.ones(len(ids), np.int8))
 
@@ -307,18 +320,17 @@ def _match_tokens(texts: DataFrame, model: KatzModel, tasks: _Tasks) -> DataFram
             *ngrams, ids, times = part
             counts = [level[nodes] for level, nodes in zip(table.counts, table.trie.find(ngrams))]
             counts[0] = words.count_of(ngrams[0], counts[0])
-            matched = sum(level > 0 for level in counts)
-            kept = np.full(len(ids), smoothing.unseen_word * max(smoothing.tokens, 1))
-            for level in range(order):
-                longest = matched == level + 1
-                kept[longest] = smoothing.kept(level, counts[level][longest]) / _COUNT_UNIT
+            short = np.flatnonzero(counts[-1] == 0)
+            matched = sum(level[short] > 0 for level in counts)
+            kept = smoothing.kept(order - 1, counts[-1]) / _COUNT_UNIT
+            shorter = (smoothing.kept(level, counts[level][short]) / _COUNT_UNIT for level in range(order - 1))
+            kept[short] = np.choose(matched, [smoothing.unseen_word * max(smoothing.tokens, 1), *shorter])
             # A text's end pays for its start, whose context was seen once for each text.
             next_context = np.where(ngrams[0] == END, words.counts[END], counts[-2])
             cost = _log(np.maximum(next_context, 1)) - _log(kept)
             base = (counts[0] + _BASE_SMOOTHING) / (smoothing.tokens + _BASE_SMOOTHING * (smoothing.words + 1))
-            yield _SUMS, sum_by([ids], [times, times * (matched == 0), times * -_log(base), times * cost])
-            short = np.flatnonzero(matched < order)
-            yield _BACKOFFS, [column[short] for column in (*ngrams[1:], matched, ids, times)]
+            yield _SUMS, sum_by([ids], [times, times * (counts[0] == 0), times * -_log(base), times * cost])
+            yield _BACKOFFS, [*(column[short] for column in ngrams[1:]), matched, ids[short], times[short]]
 
     def match(_: int, pieces: Pieces) -> Iterator[pa.RecordBatch]:
         words = Vocabulary(*vocabulary.value)

@@ -22,12 +22,12 @@ def save_katz(model: KatzModel, path: str) -> None:
 def load_katz(spark: SparkSession, path: str) -> KatzModel:
     row = spark.read.parquet(f"{path}/summary").toArrow()
     arrays = {name: row[name][0].values.to_numpy() for name in row.column_names}
-    tokens, words, order, shards, fan_out, shard_tokens = (
-        int(arrays[name][0]) for name in ("tokens", "words", "order", "shards", "fan_out", "shard_tokens")
+    tokens, order, shards, fan_out, shard_tokens = (
+        int(arrays[name][0]) for name in ("tokens", "order", "shards", "fan_out", "shard_tokens")
     )
     vocabulary = Vocabulary(arrays["hashes"], arrays["codes"], arrays["counts"], arrays["parts"], shards)
     return KatzModel(
-        Smoothing(tokens, words, arrays["frequencies"].reshape(order, -1)),
+        Smoothing(tokens, arrays["frequencies"].reshape(order, -1)),
         spark.sparkContext.broadcast(tuple(vocabulary)),
         Shards(shards, fan_out),
         shard_tokens,

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tickloom.llm.batches import bounded_ranges, offsets_of, owners, scramble, spans, split_words
+from tickloom.llm.batches import bounded_ranges, hash_words, offsets_of, owners, scramble, spans
 
 _CELLS_PER_STEP = 1 << 21
 
@@ -47,11 +47,10 @@ class Forest:
 
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """64-bit hashes of the texts' shingles, and each text's offset. A text of fewer words is one shingle."""
-        words = split_words(texts)
-        lengths = np.diff(words.offsets)
-        starts = words.offsets[:-1] + self.shingle_words * np.arange(len(texts))
-        padded = np.zeros(len(words.codes) + self.shingle_words * len(texts), np.uint64)
-        padded[spans(starts, lengths)] = words.vocabulary_hashes()[words.codes]
+        words, offsets = hash_words(texts)
+        lengths, starts = np.diff(offsets), offsets[:-1] + self.shingle_words * np.arange(len(texts))
+        padded = np.zeros(len(words) + self.shingle_words * len(texts), np.uint64)
+        padded[spans(starts, lengths)] = words
         hashes = np.zeros(len(padded), np.uint64)
         for step in range(self.shingle_words):
             hashes = scramble(hashes ^ np.roll(padded, -step))

@@ -4,25 +4,28 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
-from tickloom.llm.batches import Words, offsets_of, spans
+from tickloom.llm.batches import GOLDEN_RATIO, hash_words, offsets_of, spans
 from tickloom.llm.packed import LARGE, run_starts
 
 START, END = 0, 1
 _FIRST_HASH = 1 << 62
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(words: Words) -> np.ndarray:
-    """A 62-bit hash of each distinct word, above every rank."""
-    return (words.vocabulary_hashes() >> np.uint64(2)).astype(np.int64) | _FIRST_HASH
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's number among the distinct ones, their 62-bit hashes above every rank, and the texts' offsets."""
+    hashes, offsets = hash_words(texts)
+    numbers, distinct = pd.factorize(hashes)
+    return numbers, (distinct >> np.uint64(2)).astype(np.int64) | _FIRST_HASH, offsets
 
 
 class Vocabulary(NamedTuple):
     """The commonest words, which are coded by their rank because small numbers pack well.
 
-    Any other word is coded by its hash, and counts all the same. ``counts`` and ``parts`` are indexed by code, and
-    end with an entry for all other words.
+    Any other word is coded by its hash, and counts all the same. ``counts``, and the ``parts`` that a word is split
+    into, are indexed by code and end with an entry for all other words.
     """
 
     hashes: np.ndarray
@@ -32,21 +35,23 @@ class Vocabulary(NamedTuple):
     shards: int
 
     @classmethod
-    def of(cls, hashes: np.ndarray, counts: np.ndarray, texts: int, shards: int, part_size: int) -> "Vocabulary":
-        ranking = np.lexsort((hashes, -counts))
-        hashes, counts = hashes[ranking], np.concatenate([[0, texts], counts[ranking], [0]])
-        order = np.argsort(hashes)
-        return cls(hashes[order], order + 2, counts, np.minimum(1 + counts // part_size, shards), shards)
-
-    def ngrams(self, words: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    def ranked(cls, hashes: np.ndarray, estimates: np.ndarray, shards: int, part_size: int) -> "Vocabulary":
+        """Rank and split words, the end among them, by rough counts. The exact ``counts`` are left to be filled in."""
+        ends, ranking = estimates[hashes == END].sum(), np.lexsort((hashes, -estimates))
+        ranking = ranking[hashes[ranking] != END]
+        hashes, estimates = hashes[ranking], np.concatenate([[0, ends], estimates[ranking], [0]]).astype(np.int64)
+        order, parts = np.argsort(hashes), np.minimum(1 + estimates // part_size, shards)
+        return cls(hashes[order], order + 2, np.zeros_like(parts), parts, shards)
+
+    def ngrams(self, texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
         """The n-gram that ends at each token, a text's end included, and the offset of each text's tokens."""
-        codes = word_hashes(words)
+        numbers, codes, offsets = distinct_words(texts)
         places, common = _search_hashes(self.hashes, codes)
         codes[common] = self.codes[places[common]]
-        lengths = np.diff(words.offsets)
-        firsts = words.offsets[:-1] + order * np.arange(len(lengths)) + order - 1
-        padded = np.full(len(words.codes) + order * len(lengths), START)
-        padded[spans(firsts, lengths)], padded[firsts + lengths] = codes[words.codes], END
+        lengths = np.diff(offsets)
+        firsts = offsets[:-1] + order * np.arange(len(lengths)) + order - 1
+        padded = np.full(len(numbers) + order * len(lengths), START)
+        padded[spans(firsts, lengths)], padded[firsts + lengths] = codes[numbers], END
         tokens = spans(firsts, lengths + 1)
         return [padded[tokens - back] for back in range(order)], offsets_of(lengths + 1)
 
@@ -71,7 +76,7 @@ class Vocabulary(NamedTuple):
 
 def hashed_below(values: np.ndarray, limits: np.ndarray | int) -> np.ndarray:
     """Spread numbers evenly from 0 up to their limits, by Fibonacci hashing."""
-    return ((values.view(np.uint64) * _GOLDEN_RATIO >> np.uint64(33)).view(np.int64) * limits) >> 31
+    return ((values.view(np.uint64) * GOLDEN_RATIO >> np.uint64(33)).view(np.int64) * limits) >> 31
 
 
 def _search(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ import zstandard
 # Numbers from here on, and negative ones, are set aside, so that a few of them do not widen a whole column.
 LARGE = (1 << 24) - 1
 _BYTES_WORTH_A_CODE = 512
+_SHARE_WORTH_DIFFERENCES = 0.4
 
 
 def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
@@ -18,16 +19,19 @@ def _byte_planes(numbers: np.ndarray) -> list[np.ndarray]:
 def pack_parts(columns: Sequence[np.ndarray], starts: Sequence[int]) -> list[bytes]:
     """Compress the rows from each start to the next, coding each byte position apart so that small numbers shrink.
 
-    Where a row equals the one above in all earlier columns, only the difference is kept: sorted rows shrink most.
+    In the leading columns, a row that so far equals the one above keeps only its difference: sorted rows shrink most.
     """
     bounds = np.append(starts, len(columns[0]))
-    arrays, same = [], np.ones(len(columns[0]), bool)
+    arrays, differenced, same = [], 0, np.ones(len(columns[0]), bool)
     same[bounds[bounds < len(same)]] = False
     for column in columns:
         column = np.ascontiguousarray(column, "<i8").view("<u8")
-        if same.any():
-            column = np.append(column[:1], column[1:] - column[:-1] * same[1:])
+        if np.count_nonzero(same) > _SHARE_WORTH_DIFFERENCES * len(same):
+            above = np.roll(column, 1)
+            above *= same
+            column = np.subtract(column, above, out=above)
             same &= column == 0
+            differenced += 1
         large = np.flatnonzero(column >= LARGE)
         arrays.append((_byte_planes(np.minimum(column, LARGE).astype("<u4")), bounds.tolist()))
         arrays.append((_byte_planes(column[large]), np.searchsorted(large, bounds).tolist()))
@@ -36,7 +40,7 @@ def pack_parts(columns: Sequence[np.ndarray], starts: Sequence[int]) -> list[byt
     for part in range(len(starts)):
         shapes = [number for planes, cuts in arrays for number in (len(planes), cuts[part + 1] - cuts[part])]
         stream = compressor.compressobj()
-        blocks = [stream.compress(np.array([len(arrays), *shapes], "<i4"))]
+        blocks = [stream.compress(np.array([len(columns), differenced, *shapes], "<i4"))]
         for plane in (plane[cuts[part] : cuts[part + 1]] for planes, cuts in arrays for plane in planes):
             blocks.append(stream.compress(plane))
             if len(plane) >= _BYTES_WORTH_A_CODE:
@@ -51,33 +55,40 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
 
 def unpack(value: bytes) -> np.ndarray:
     data = zstandard.ZstdDecompressor().decompressobj().decompress(value)
-    count = int.from_bytes(data[:4], "little")
-    shapes = np.frombuffer(data, "<i4", 2 * count, offset=4).reshape(count // 2, 2, 2).tolist()
-    columns, offset = np.zeros((count // 2, shapes[0][0][1]), "<i8"), 4 + 8 * count
-    same = np.arange(columns.shape[1]) > 0
-    for column, (small_shape, large_shape) in zip(columns, shapes):
-        large = np.zeros(large_shape[1], "<i8")
-        for numbers, (width, size) in ((column, small_shape), (large, large_shape)):
-            digits = numbers.view(np.uint8)
-            for position in range(width):
-                digits[position::8] = np.frombuffer(data, np.uint8, size, offset)
-                offset += size
-        if len(large):
-            column[column == LARGE] = large
-        if same.any():
-            starts = np.flatnonzero(~same)
-            same &= column == 0
-            column[starts[1:]] -= run_sums(column, starts)[:-1]
-            np.cumsum(column, out=column)
+    count, differenced = np.frombuffer(data, "<i4", 2).tolist()
+    shapes, offset = np.frombuffer(data, "<i4", 4 * count, offset=8).reshape(count, 2, 2).tolist(), 8 + 16 * count
+
+    def read(width: int, size: int, into: np.ndarray) -> np.ndarray:
+        nonlocal offset
+        planes = np.frombuffer(data, np.uint8, width * size, offset).reshape(width, size)
+        offset += planes.size
+        for position, plane in enumerate(planes):
+            into.view(np.uint8)[position::8] = plane
+        return into
+
+    columns = np.zeros((count, shapes[0][0][1]), "<i8")
+    restarts = np.arange(columns.shape[1]) == 0
+    for place, (column, (small, large)) in enumerate(zip(columns, shapes)):
+        read(*small, column)
+        if large[1]:
+            column[column == LARGE] = read(*large, np.zeros(large[1], "<i8"))
+        if place < differenced:
+            starts = np.flatnonzero(restarts)
+            restarts |= column != 0
+            firsts = column[starts]
+            column.cumsum(out=column)
+            column -= np.repeat(column[starts] - firsts, np.diff(starts, append=len(column)))
     return columns
 
 
 def run_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The sum of each run of whole numbers. On short runs this beats ``reduceat``, and an overflow cancels out."""
-    totals = np.cumsum(values, dtype=np.int64)
-    sums = np.append(totals[starts[1:] - 1], totals[-1:])
-    sums[1:] -= sums[:-1]
-    return sums
+    if len(starts) == len(values):
+        return values.astype(np.int64, copy=False)
+    totals = np.zeros(len(values) + 1, np.int64)
+    totals[1:] = values
+    totals.cumsum(out=totals)
+    return np.diff(totals.take(starts), append=totals[-1])
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
