@@ -38,6 +38,7 @@ _BASE_SMOOTHING = 0.1
 _COUNT_UNIT = 1 << 16
 _LOG_UNIT = 1 << 32
 _BLOCK_BYTES = 4 << 20
+_NGRAMS_PER_SEND = 1 << 19
 _PARTS_PER_SHARD = 8
 _MAX_SHARDS = 1 << 22
 # The shares of the texts from which the work is planned. They decide where a token goes, never what it counts.
@@ -191,13 +192,12 @@ def _count_ngrams(texts: DataFrame, vocabulary: Broadcast, shards: Shards, order
 def _backoff_weights(counts: DataFrame, vocabulary: Broadcast, shards: Shards, smoothing: Smoothing) -> DataFrame:
     """The weight table. Each n-gram sends its context its count, its discounted count and that of its suffix."""
 
-    def contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Vocabulary(*vocabulary.value)
-        for value in (value for batch in batches for value in batch["rows"]):
-            table = _CountShard(unpack(value.as_buffer()), words)
-            for length in range(1, smoothing.order):
-                own, suffix = table.counts[length][:-1], table.counts[length - 1][table.trie.parents[length]]
-                contexts = table.ngrams[1 : length + 1].take(table.trie.starts[length], axis=1)
+    def of_shard(table: _CountShard, words: Vocabulary) -> Iterator[pa.RecordBatch]:
+        for length in range(1, smoothing.order):
+            nodes = table.trie.starts[length], table.trie.parents[length], table.counts[length][:-1]
+            parts = 1 + len(nodes[0]) // _NGRAMS_PER_SEND
+            for starts, parents, own in zip(*(np.array_split(column, parts) for column in nodes)):
+                contexts, suffix = table.ngrams[1 : length + 1].take(starts, axis=1), table.counts[length - 1][parents]
                 figures = [own, smoothing.kept(length, own), smoothing.kept(length - 1, suffix)]
                 if length > 1:
                     yield shards.send(words.shard_of(*contexts[:2]), length, contexts, figures)
@@ -206,6 +206,11 @@ def _backoff_weights(counts: DataFrame, vocabulary: Broadcast, shards: Shards, s
                     rows, targets = words.all_shards_of(context)
                     yield shards.send(targets, length, [context[rows]], [column[rows] for column in sums])
 
+    def contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Vocabulary(*vocabulary.value)
+        for value in (value for batch in batches for value in batch["rows"]):
+            yield from of_shard(_CountShard(unpack(value.as_buffer()), words), words)
+
     def weigh(shard: int, pieces: Pieces) -> Iterator[pa.RecordBatch]:
         shorter = shorter_totals = None
         for length, parts in by_kind(pieces):
