@@ -1,5 +1,6 @@
 """The publisher: feed frames in, one keyed message per trade out."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -16,6 +17,9 @@ from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic
 from tickloom.streaming.runner import BatchJob
 
+FRAME_BYTES_PER_TASK = 8 << 20
+_BYTES_BESIDE_PAYLOAD = 32
+
 
 class BadFrameError(ValueError):
     """A strict job met a frame or an element that cannot be published."""
@@ -30,10 +34,15 @@ class OnBadInput(StrEnum):
 
 
 def in_arrival_order(frames: DataFrame) -> DataFrame:
-    """Sort frames across tasks by the time they were received, and then by their id or their place in their file."""
+    """Sort frames across tasks by the time they were received, and then by their id or their place in their file.
+
+    A split of a file grows many times over when it is unpacked and parsed, so the tasks are sized by the frames' text.
+    """
+    size = frames.agg(F.sum(F.zeroifnull(F.octet_length("payload")) + _BYTES_BESIDE_PAYLOAD)).first()[0] or 0
+    tasks = max(task_count(frames), math.ceil(size / FRAME_BYTES_PER_TASK), 1)
     order = [name for name in ("received_at", "frame_id", "source_file", "split_start") if name in frames.columns]
     numbered = frames.withColumn("line", F.monotonically_increasing_id())
-    ranges = numbered.repartitionByRange(max(task_count(frames), 1), *order, "line")
+    ranges = numbered.repartitionByRange(tasks, *order, "line")
     return ranges.sortWithinPartitions(*order, "line").drop("line")
 
 
