@@ -1,8 +1,15 @@
 """What one task holds stays bounded, however many rows a split of the input unpacks to."""
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tests.made_up import MONDAY, arrow_table, element, frame, payload_of
+from tickloom.operators.messages import decode_messages
+from tickloom.sources.datasets import stream_dataset
 from tickloom.streaming.publish import in_arrival_order
+from tickloom.streaming.runner import run
+from tickloom.warehouse import Warehouse
 
 
 def largest_task(rows, size) -> int:
@@ -13,3 +20,23 @@ def test_frames_are_shared_among_tasks_by_the_size_of_their_text(spark, monkeypa
     monkeypatch.setattr("tickloom.streaming.publish.FRAME_BYTES_PER_TASK", 50_000, raising=False)
     frames = spark.range(2000, numPartitions=1).selectExpr("id AS frame_id", "repeat(' ', 1000) AS payload")
     assert largest_task(in_arrival_order(frames), F.octet_length("payload")) < 100_000
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("tickloom.streaming.publish.FRAME_BYTES_PER_TASK", 2000, raising=False)
+
+
+def assert_published_in_order_by_small_tasks(warehouse, count):
+    messages = warehouse.topic.read()
+    published = decode_messages(messages).orderBy("offset").collect()
+    assert [(row.offset, int(row.trade.last_price)) for row in published] == list(enumerate(range(count)))
+    assert max(row["count"] for row in messages.groupBy(F.input_file_name()).count().collect()) < 30
+
+
+def test_a_backlog_in_one_file_is_published_in_order_by_small_tasks(spark, tmp_path, small_tasks):
+    warehouse = Warehouse.scratch(spark)
+    frames = [frame(payload_of(element(price=place)), place, received=MONDAY + place // 7) for place in range(400)]
+    pq.write_table(arrow_table("feed_frames", reversed(frames)), tmp_path / "feed_frames.parquet")
+    run(warehouse.publisher().start(stream_dataset(spark, tmp_path, "feed_frames"), warehouse.schedule("publish")))
+    assert_published_in_order_by_small_tasks(warehouse, 400)
