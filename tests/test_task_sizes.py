@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.made_up import MONDAY, arrow_table, element, frame, payload_of
 from tickloom.operators.messages import decode_messages
 from tickloom.sources.datasets import stream_dataset
+from tickloom.sources.landed_frames import stream_landed_frames
 from tickloom.streaming.publish import in_arrival_order
 from tickloom.streaming.runner import run
 from tickloom.warehouse import Warehouse
@@ -40,3 +41,10 @@ def test_a_backlog_in_one_file_is_published_in_order_by_small_tasks(spark, tmp_p
     pq.write_table(arrow_table("feed_frames", reversed(frames)), tmp_path / "feed_frames.parquet")
     run(warehouse.publisher().start(stream_dataset(spark, tmp_path, "feed_frames"), warehouse.schedule("publish")))
     assert_published_in_order_by_small_tasks(warehouse, 400)
+
+
+def test_the_lines_of_one_landed_file_are_published_in_order_by_small_tasks(spark, tmp_path, small_tasks):
+    warehouse = Warehouse.scratch(spark)
+    (tmp_path / "frames.txt").write_text("\n".join(payload_of(element(price=place)) for place in range(400)))
+    run(warehouse.publisher().start(stream_landed_frames(spark, str(tmp_path)), warehouse.schedule("publish")))
+    assert_published_in_order_by_small_tasks(warehouse, 400)
