@@ -1,13 +1,18 @@
 """What one task holds stays bounded, however many rows a split of the input unpacks to."""
 
+from collections import defaultdict
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.made_up import MONDAY, arrow_table, element, frame, payload_of
 from tickloom.operators.messages import decode_messages
 from tickloom.sources.datasets import stream_dataset
 from tickloom.sources.landed_frames import stream_landed_frames
+from tickloom.sources.scratch import session_settings
+from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.publish import in_arrival_order
 from tickloom.streaming.runner import run
 from tickloom.warehouse import Warehouse
@@ -48,3 +53,26 @@ def test_the_lines_of_one_landed_file_are_published_in_order_by_small_tasks(spar
     (tmp_path / "frames.txt").write_text("\n".join(payload_of(element(price=place)) for place in range(400)))
     run(warehouse.publisher().start(stream_landed_frames(spark, str(tmp_path)), warehouse.schedule("publish")))
     assert_published_in_order_by_small_tasks(warehouse, 400)
+
+
+def test_messages_are_numbered_in_order_without_a_sort_or_a_shuffle(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return DataFrameWriter(rows)
+
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    columns = "binary(string(nullif(id % 11, 0))) AS key", "binary(string(id)) AS value"
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explained))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        for first in (0, 300):
+            # The second of the three tasks has no rows.
+            rows = spark.range(first, first + 300, numPartitions=3).where("id % 300 NOT BETWEEN 100 AND 199")
+            topic.publish(rows.selectExpr(*columns), f"from-{first}")
+    plans = capsys.readouterr().out
+    assert "Range" in plans and "Sort" not in plans and "Exchange" not in plans
+
+    offsets = defaultdict(list)
+    for row in sorted(topic.read().collect(), key=lambda row: int(row.value)):
+        offsets[row.partition].append(row.offset)
+    assert offsets == {partition: list(range(end)) for partition, end in topic.end_offsets().items()}
+    assert sum(topic.end_offsets().values()) == 400

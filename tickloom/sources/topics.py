@@ -1,7 +1,7 @@
 """Message topics: on Kafka, or in a Parquet folder with the same envelope."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -73,6 +73,24 @@ class KafkaTopic:
         records.write.save(format="kafka", mode="append", **self.writer_options())
 
 
+def _with_offsets(placed: DataFrame, starts: np.ndarray) -> DataFrame:
+    """Number messages as they pass, from ``starts[task, partition]``. A task keeps only a counter per partition."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = np.zeros(starts.shape[1], np.int64)
+        for batch in batches:
+            partitions = batch["partition"].to_numpy()
+            offsets = starts[batch["task"].to_numpy(), partitions]
+            for partition in np.unique(partitions):
+                places = np.flatnonzero(partitions == partition)
+                offsets[places] += passed[partition] + np.arange(len(places))
+                passed[partition] += len(places)
+            yield batch.drop_columns("task").append_column("offset", pa.array(offsets))
+
+    messages = placed.select("key", "value", "partition", "task")
+    return messages.mapInArrow(number, f"{messages.drop('task').schema.toDDL()}, offset bigint")
+
+
 @dataclass
 class FolderTopic:
     """A topic kept as Parquet files, for archived message logs and for running without a broker.
@@ -136,7 +154,7 @@ class FolderTopic:
 
         Equal keys share a partition, whose offsets continue without gaps. The rows are read twice, and have to come
         in the same tasks both times, as files and cached rows do: first each task's keys are counted, then it numbers
-        its messages from where the tasks before it end. So no message is shuffled, however busy its key is.
+        its messages from where the tasks before it end. So no message is shuffled or sorted, however busy its key is.
         """
         if (self._last_note() or {}).get("label") == label:
             return
@@ -147,17 +165,14 @@ class FolderTopic:
             return
         ends = self.end_offsets()
         topic_end = counts.groupby("partition")["count"].cumsum() + [ends.get(number, 0) for number in counts.partition]
-        # Spark numbers a task's rows from its number times 2 ** 33.
-        task_end = counts.groupby("task")["count"].cumsum() + (counts.task.to_numpy(np.int64) << 33)
-        shifts = pa.table({"task": counts.task, "partition": counts.partition, "shift": topic_end - task_end})
-        row = F.monotonically_increasing_id()
-        numbered = placed.withColumn("row", row).sortWithinPartitions("partition", "row").withColumn("row", row)
-        enveloped = numbered.join(self.spark.createDataFrame(shifts), ["task", "partition"]).select(
+        starts = np.zeros((counts.task.max() + 1, self.partitions), np.int64)
+        starts[counts.task, counts.partition] = topic_end - counts["count"]
+        enveloped = _with_offsets(placed, starts).select(
             "key",
             "value",
             F.lit(self.name).alias("topic"),
             "partition",
-            (F.col("row") + F.col("shift")).alias("offset"),
+            "offset",
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestamptype"),
         )
