@@ -1,5 +1,6 @@
 """What one task holds stays bounded, however many rows a split of the input unpacks to."""
 
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -7,8 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
 from tests.made_up import MONDAY, arrow_table, element, frame, payload_of
 from tickloom.operators.messages import decode_messages
+from tickloom.operators.sequences import latest_at
 from tickloom.sources.datasets import stream_dataset
 from tickloom.sources.landed_frames import stream_landed_frames
 from tickloom.sources.scratch import session_settings
@@ -76,3 +79,33 @@ def test_messages_are_numbered_in_order_without_a_sort_or_a_shuffle(spark, tmp_p
         offsets[row.partition].append(row.offset)
     assert offsets == {partition: list(range(end)) for partition, end in topic.end_offsets().items()}
     assert sum(topic.end_offsets().values()) == 400
+
+
+def first_stage(plan: str) -> str:
+    """The steps between a plan's first scan and the shuffle after it."""
+    return plan[: plan.index("Scan")].rpartition("Exchange hashpartitioning")[2]
+
+
+def test_a_lookup_among_many_events_sorts_no_whole_split(spark, monkeypatch, capsys):
+    monkeypatch.setattr("tickloom.operators.sequences.SORTED_ROWS_PER_TASK", 50, raising=False)
+    rng = random.Random(0)
+    # Sparse events, a crowded stretch, and one crowded instant.
+    times = [*(rng.randrange(-900, 900) for _ in range(60)), *(rng.randrange(100) for _ in range(300)), *[250] * 300]
+    events = [(rng.choice("ab"), at, rng.choice([None, rng.randrange(999)])) for at in rng.sample(times, len(times))]
+    probes = {(key, at) for key in "abc" for at in (*range(-999, 999, 37), 0, 99, 100, 249, 250, 251)}
+    found = latest_at(
+        spark.createDataFrame([*probes, *probes], "key string, at long"),
+        spark.createDataFrame(events, "key string, at long, v long"),
+        ["key"],
+        "at",
+        100,
+    )
+
+    def latest(key, at):
+        earlier = [event[1:] for event in events if event[0] == key and event[1] <= at]
+        return max(earlier, key=lambda event: (event[0], -1 if event[1] is None else event[1]), default=(None, None))
+
+    picked = found.select("key", "at", F.col("latest.at").alias("event_at"), "latest.v")
+    assert_rows(picked, [(*probe, *latest(*probe)) for probe in probes])
+    found.explain()
+    assert "Sort" not in first_stage(capsys.readouterr().out)

@@ -15,6 +15,7 @@ from tickloom.functions.clock import floor_to
 from tickloom.operators.rows import join_summaries, shared
 
 SMOOTHING_BLOCK_ROWS = 256
+SORTED_ROWS_PER_TASK = 1_000_000
 
 
 def rows_before(window: WindowSpec) -> WindowSpec:
@@ -58,12 +59,48 @@ def with_earlier(
     return joined.withColumns({name: combined(name) for name in folds}).drop("_stretch", "_carried")
 
 
+def _possible_answers(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, span: int) -> DataFrame:
+    """Reduce many events to those that a probe can find: the last before each probe, and the last of each stretch.
+
+    The number of tasks follows the number of rows. A stretch with too many events for one task is dealt into
+    parts, each of which meets all of the stretch's probes.
+    """
+    stretch = floor_to(time, span)
+    name = F.xxhash64(*keys, stretch)
+    sizes = events.groupBy(name.alias("name")).count()
+    needed = F.ceil(F.col("count") / SORTED_ROWS_PER_TASK)
+    total, crowded = sizes.agg(F.sum("count"), F.collect_list(F.when(needed > 1, F.array("name", needed)))).first()
+    if (total or 0) <= SORTED_ROWS_PER_TASK:
+        return events
+
+    probes = probes.select(*keys, time).distinct()
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((total + probes.count()) / SORTED_ROWS_PER_TASK))
+    parts = F.lit(1)
+    if crowded:
+        parts = F.coalesce(F.create_map(*(F.lit(n).cast("bigint") for pair in crowded for n in pair))[name], parts)
+    # Copies of one event are told apart by their task, which a retry repeats even if it changes their order.
+    own_part = F.pmod(F.hash(time).cast("bigint") + F.spark_partition_id(), parts)
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
+    timeline = (
+        events.withColumns({"_probed": F.lit(False), "_part": own_part})
+        .unionByName(probes.withColumns({"_probed": F.lit(True), "_part": every_part}), allowMissingColumns=True)
+        .withColumn("_stretch", stretch)
+        .repartition(tasks, "_stretch", *keys, "_part")
+    )
+    values = events.drop(*keys, time).columns
+    in_order = Window.partitionBy("_stretch", *keys, "_part").orderBy(time, "_probed", *values)
+    found = timeline.withColumn("_found", F.lead("_probed", default=True).over(in_order))
+    return found.where(F.col("_found") & ~F.col("_probed")).select(events.columns)
+
+
 def latest_at(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, span: int) -> DataFrame:
     """An as-of lookup: for each distinct key and time of ``probes``, the ``latest`` event at or before it.
 
     ``latest`` is a struct of the event's time and other columns, or null. Among events of one instant the
     greatest by those other columns wins.
     """
+    events = _possible_answers(probes, events, keys, time, span)
     event = F.struct(time, *events.drop(*keys, time).columns)
     timeline = (
         events.select(*keys, time, event.alias("_event"))
