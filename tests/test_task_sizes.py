@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.made_up import MONDAY, arrow_table, element, frame, payload_of
+from tests.made_up import MONDAY, arrow_table, dataset, element, frame, moment, payload_of, record, trades
+from tickloom.functions.clock import HOUR, MINUTE
 from tickloom.operators.messages import decode_messages
 from tickloom.operators.sequences import latest_at
+from tickloom.operators.sessions import gap_filled_prices
+from tickloom.plans import all_plans
 from tickloom.sources.datasets import stream_dataset
 from tickloom.sources.landed_frames import stream_landed_frames
 from tickloom.sources.scratch import session_settings
@@ -109,3 +113,25 @@ def test_a_lookup_among_many_events_sorts_no_whole_split(spark, monkeypatch, cap
     assert_rows(picked, [(*probe, *latest(*probe)) for probe in probes])
     found.explain()
     assert "Sort" not in first_stage(capsys.readouterr().out)
+
+
+def test_gap_filling_finds_each_exact_last_price_without_sorting_the_trades(spark, odd_market, capsys):
+    all_plans()["gap_filled_prices"](spark, odd_market).explain()
+    assert "Sort" not in first_stage(capsys.readouterr().out)
+
+    # The first slot spans an instant at which the last nine digits of the time start again.
+    opens, tiny, huge = 1_742_000_000_000 - MINUTE, Decimal("1e-8"), Decimal("99999999999999999999.99999999")
+    first, second = opens + MINUTE, opens + 30 * MINUTE - 1
+    points = [(first - 1, huge), (first, tiny), (second, huge - tiny), (second, huge), (second - 1, 5)]
+    points += [(second + 1, huge), (second + 2, tiny)]
+    sessions = dataset(spark, "market_sessions", [(moment(opens).date(), moment(opens), moment(opens + HOUR))])
+    filled = gap_filled_prices(trades(spark, [record(price=price, time=time) for time, price in points]), sessions)
+    assert_rows(
+        filled.select(F.unix_millis("slot_start") - opens, "trades", "volume", "price", F.unix_millis("price_time")),
+        [
+            (0, 2, 2, tiny, first),
+            (15 * MINUTE, 3, 3, huge, second),
+            (30 * MINUTE, 2, 2, tiny, second + 2),
+            (45 * MINUTE, 0, 0, tiny, second + 2),
+        ],
+    )

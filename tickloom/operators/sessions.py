@@ -1,5 +1,7 @@
 """Trades within the market's regular sessions."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,9 +10,12 @@ from tickloom.functions.values import condition_list
 from tickloom.operators.bars import OHLC_COLUMNS, merge_bars, summarize, with_prices
 from tickloom.operators.rows import lookup
 from tickloom.operators.sequences import rows_so_far
-from tickloom.schemas import TOTAL
+from tickloom.schemas import AMOUNT, TOTAL
 
 _SESSION = ("session_date", "opens_us", "closes_us")
+# A decimal of 38 digits holds any price below a time of nine digits, with one digit to spare for exact sums.
+_PRICE_LIMIT = Decimal(10**20)
+_TIME_LIMIT = 10**9
 
 
 def in_sessions(trades: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -89,17 +94,32 @@ def trading_gaps(trades: DataFrame, sessions: DataFrame, longer_than: int = 15 *
     )
 
 
+def _totals_and_last(trades: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the number of valid ``trades``, their ``volume``, and the ``last`` one by time and then by price.
+
+    To find the greatest struct, a task would sort all of its trades. So time and price are first packed into one
+    number, of which it keeps just the greatest for each key and each period whose times fit into that number.
+    """
+    time = F.pmod("time_ms", F.lit(_TIME_LIMIT)).cast("decimal(9,0)")
+    packed = (time * F.lit(_PRICE_LIMIT)).cast("decimal(29,0)") + F.col("price").cast(AMOUNT)
+    periods = trades.groupBy(*keys, floor_to("time_ms", _TIME_LIMIT)).agg(
+        F.count("*").alias("trades"),
+        F.sum("volume").alias("volume"),
+        F.max("time_ms").alias("time_ms"),
+        F.max(packed).alias("packed"),
+    )
+    price = (F.col("packed") % F.lit(_PRICE_LIMIT)).cast(AMOUNT)
+    return periods.groupBy(*keys).agg(
+        F.sum("trades").alias("trades"),
+        F.sum("volume").alias("volume"),
+        F.max(F.struct("time_ms", price.alias("price"))).alias("last"),
+    )
+
+
 def gap_filled_prices(trades: DataFrame, sessions: DataFrame, width: int = 15 * MINUTE) -> DataFrame:
     """A row for every slot of each session in which a symbol trades, carrying its last price forward."""
-    traded = (
-        in_sessions(trades, sessions)
-        .groupBy("symbol", *_SESSION, session_slot(width).alias("traded_slot"))
-        .agg(
-            F.count("*").alias("trades"),
-            F.sum("volume").alias("volume"),
-            F.max(F.struct("time_ms", "price")).alias("last"),
-        )
-    )
+    slotted = in_sessions(trades, sessions).withColumn("traded_slot", session_slot(width))
+    traded = _totals_and_last(slotted, "symbol", *_SESSION, "traded_slot")
     # Each slot with trades also stands for the quiet slots after it, and the first for those before it.
     in_order = Window.partitionBy("symbol", "session_date").orderBy("traded_slot")
     final_slot = quotient(F.col("closes_us") - F.col("opens_us") - 1, width * 1000)
