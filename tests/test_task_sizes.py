@@ -18,9 +18,9 @@ from tickloom.operators.sessions import gap_filled_prices
 from tickloom.plans import all_plans
 from tickloom.sources.datasets import stream_dataset
 from tickloom.sources.landed_frames import stream_landed_frames
-from tickloom.sources.scratch import session_settings
+from tickloom.sources.scratch import cached, session_settings
 from tickloom.sources.topics import FolderTopic
-from tickloom.streaming.publish import in_arrival_order
+from tickloom.streaming.publish import OnBadInput, in_arrival_order
 from tickloom.streaming.runner import run
 from tickloom.warehouse import Warehouse
 
@@ -62,6 +62,39 @@ def test_the_lines_of_one_landed_file_are_published_in_order_by_small_tasks(spar
     assert_published_in_order_by_small_tasks(warehouse, 400)
 
 
+def test_the_publisher_keeps_only_what_it_sends_or_quarantines(spark, monkeypatch):
+    kept = []
+
+    def noted(rows):
+        kept.append(rows)
+        return cached(rows)
+
+    monkeypatch.setattr("tickloom.streaming.publish.cached", noted)
+    others = [element(symbol="ZED")] * 50
+    # The bad element and the broken frame are made up for the test.
+    bad = [payload_of(*others, "7", element(price=2)), '{"data":[']
+    payloads = [payload_of(element(price=0), *others, element(price=1)), payload_of(*others), payload_of(), *bad]
+    frames = dataset(spark, "feed_frames", [frame(payload, place) for place, payload in enumerate(payloads)])
+    warehouse = Warehouse.scratch(spark)
+    warehouse.publisher().process(frames, "all")
+
+    good = kept[0].where("frame_id < 3").select("frame_id", "payload", F.array_size("elements"))
+    assert_rows(good, [(0, None, 2), (1, None, 0), (2, None, 0)])
+    assert_published_in_order_by_small_tasks(warehouse, 3)
+    assert_rows(
+        warehouse.frame_quarantine.read().select("payload", F.inline("rejects")).drop("missing_keys"),
+        [(bad[0], 50, "not_object"), (bad[1], -1, "invalid_json")],
+    )
+
+
+def test_a_frames_account_still_counts_the_trades_of_other_symbols(spark):
+    publisher = Warehouse.scratch(spark).publisher(OnBadInput.ABANDON_FRAME)
+    frames = dataset(spark, "feed_frames", [frame(payload_of(element(symbol="ZED"), element()), 1)])
+    publisher.process(frames, "all")
+    assert publisher.accounts.read().select("failed", "published", "lost").collect() == [(False, 2, 0)]
+    assert publisher.topic.read().count() == 1
+
+
 def test_messages_are_numbered_in_order_without_a_sort_or_a_shuffle(spark, tmp_path, monkeypatch, capsys):
     def explained(rows):
         rows.explain()

@@ -39,6 +39,22 @@ def _is_trade(element: Column) -> Column:
     return complete
 
 
+def _is_subscribed(element: Column, symbols: Sequence[str]) -> Column:
+    return element["s"].try_cast("string").isin(*symbols)
+
+
+def slim_frames(parsed: DataFrame, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Slim parsed frames down for keeping: only those with something to reject still need to be whole.
+
+    The others lose their ``payload`` and, given ``symbols``, the trades of other symbols, which shifts positions.
+    """
+    judged = compute_once(parsed, _good=F.col("frame_error").isNull() & F.forall("elements", _is_trade))
+    good, elements = F.col("_good"), F.col("elements")
+    if symbols is not None:
+        elements = F.when(good, F.filter(elements, lambda trade: _is_subscribed(trade, symbols))).otherwise(elements)
+    return judged.withColumns({"payload": F.when(~good, F.col("payload")), "elements": elements}).drop("_good")
+
+
 def _trades_before_first_bad() -> Column:
     first_bad = F.array_position(F.transform("elements", _is_trade), False)
     return F.when(first_bad > 0, first_bad - 1).otherwise(F.coalesce(F.array_size("elements"), F.lit(0)))
@@ -59,7 +75,7 @@ def frame_trades(
     element = F.col("element")
     trades = parsed.select(*origin, F.posexplode(elements).alias("position", "element")).where(_is_trade(element))
     if symbols is not None:
-        trades = trades.where(element["s"].try_cast("string").isin(*symbols))
+        trades = trades.where(_is_subscribed(element, symbols))
     as_json = F.array(*(F.to_json(element[key]) for key in FEED_KEYS))
     spelled = compute_once(trades, texts=F.transform(as_json, feed_text))
     texts = (F.col("texts")[place].alias(name) for place, name in enumerate(FEED_KEYS.values()))

@@ -8,7 +8,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.frames import fail_fast_account, frame_trades, parse_frames, rejected_frames
+from tickloom.operators.frames import fail_fast_account, frame_trades, parse_frames, rejected_frames, slim_frames
 from tickloom.operators.messages import encode_messages
 from tickloom.operators.rows import task_count
 from tickloom.schemas import DEFAULT_SYMBOLS
@@ -72,7 +72,9 @@ class Publisher(BatchJob):
 
     def process(self, frames: DataFrame, label: str) -> None:
         abandon = self.on_bad_input == OnBadInput.ABANDON_FRAME
-        with cached(parse_frames(in_arrival_order(frames))) as parsed:
+        # An account counts a frame's trades whatever their symbol.
+        kept_symbols = None if abandon else self.symbols
+        with cached(slim_frames(parse_frames(in_arrival_order(frames)), kept_symbols)) as parsed:
             quarantine_frames(parsed, self.quarantine, label, strict=self.on_bad_input == OnBadInput.FAIL)
             with cached(encode_messages(frame_trades(parsed, self.symbols, abandon))) as messages:
                 self.topic.publish(messages, label)
