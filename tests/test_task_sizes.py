@@ -17,7 +17,7 @@ from tickloom.operators.sequences import latest_at
 from tickloom.operators.sessions import gap_filled_prices
 from tickloom.plans import all_plans
 from tickloom.sources.datasets import stream_dataset
-from tickloom.sources.landed_frames import stream_landed_frames
+from tickloom.sources.landed_frames import read_landed_frames, stream_landed_frames
 from tickloom.sources.scratch import cached, session_settings
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.publish import OnBadInput, in_arrival_order
@@ -62,6 +62,24 @@ def test_the_lines_of_one_landed_file_are_published_in_order_by_small_tasks(spar
     assert_published_in_order_by_small_tasks(warehouse, 400)
 
 
+def test_a_burst_of_large_frames_is_shared_among_tasks_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickloom.streaming.publish.FRAME_BYTES_PER_TASK", 50_000)
+    quiet = ['{"type":"ping"}'] * 1000
+    payloads = [*quiet, *(payload_of(*[element(price=place)] * 100) for place in range(80)), *quiet]
+    (tmp_path / "frames.txt").write_text("\n".join(payloads))
+    ordered = in_arrival_order(read_landed_frames(spark, str(tmp_path)))
+    assert largest_task(ordered, F.octet_length("payload")) < 100_000
+    assert [row.payload for row in ordered.collect()] == payloads
+
+
+def test_ordering_gives_back_each_frame_once_whatever_its_size(spark):
+    payloads = [None, *(" " * size for size in (0, 255, 256, 257, 5000)), None]
+    rows = [frame(payload, place) for place, payload in enumerate(payloads)]
+    frames = dataset(spark, "feed_frames", reversed(rows * 2))
+    assert in_arrival_order(frames).collect() == frames.orderBy("frame_id").collect()
+    assert in_arrival_order(frames.limit(0)).collect() == []
+
+
 def test_the_publisher_keeps_only_what_it_sends_or_quarantines(spark, monkeypatch):
     kept = []
 

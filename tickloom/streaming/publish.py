@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.frames import fail_fast_account, frame_trades, parse_frames, rejected_frames, slim_frames
 from tickloom.operators.messages import encode_messages
-from tickloom.operators.rows import task_count
+from tickloom.operators.rows import shared, task_count
 from tickloom.schemas import DEFAULT_SYMBOLS
 from tickloom.sources.scratch import cached
 from tickloom.sources.tables import Table
@@ -18,7 +18,7 @@ from tickloom.sources.topics import Topic
 from tickloom.streaming.runner import BatchJob
 
 FRAME_BYTES_PER_TASK = 8 << 20
-_BYTES_BESIDE_PAYLOAD = 32
+_BYTES_PER_ROW = 256
 
 
 class BadFrameError(ValueError):
@@ -37,13 +37,19 @@ def in_arrival_order(frames: DataFrame) -> DataFrame:
     """Sort frames across tasks by the time they were received, and then by their id or their place in their file.
 
     A split of a file grows many times over when it is unpacked and parsed, so the tasks are sized by the frames' text.
+    Spark cuts ranges of equally many rows, which would leave a burst of large frames to one task. So a frame takes
+    empty filler rows through the shuffle, until no row stands for more than ``_BYTES_PER_ROW`` of text.
     """
-    size = frames.agg(F.sum(F.zeroifnull(F.octet_length("payload")) + _BYTES_BESIDE_PAYLOAD)).first()[0] or 0
-    tasks = max(task_count(frames), math.ceil(size / FRAME_BYTES_PER_TASK), 1)
+    fillers = F.floor(F.zeroifnull(F.octet_length("payload")) / _BYTES_PER_ROW).cast("int")
+    rows = frames.agg(F.sum(fillers + 1)).first()[0] or 0
+    tasks = max(task_count(frames), math.ceil(rows * _BYTES_PER_ROW / FRAME_BYTES_PER_TASK), 1)
     order = [name for name in ("received_at", "frame_id", "source_file", "split_start") if name in frames.columns]
     numbered = frames.withColumn("line", F.monotonically_increasing_id())
-    ranges = numbered.repartitionByRange(tasks, *order, "line")
-    return ranges.sortWithinPartitions(*order, "line").drop("line")
+    payloads = F.concat(F.array("payload"), F.array_repeat(F.lit(""), fillers))
+    filled = numbered.select(*numbered.drop("payload").columns, F.posexplode(payloads).alias("filler", "payload"))
+    # Without ``shared``, the optimizer would drop the fillers before the shuffle.
+    ranges = shared(filled.repartitionByRange(tasks, *order, "line")).where(F.col("filler") == 0)
+    return ranges.sortWithinPartitions(*order, "line").select(frames.columns)
 
 
 def quarantine_frames(parsed: DataFrame, quarantine: Table, label: str, strict: bool = False) -> None:
